@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All are built-in Spark, so they stay in the JVM."""
+"""Column expressions shared by the jobs. All are built-in Spark, so they stay in the JVM.
+
+Those that every plan needs are SQL text. That is one call into the JVM instead of dozens, which
+matters to jobs that build their plans anew for each micro-batch.
+"""

@@ -1,4 +1,7 @@
-"""Event time arithmetic. Days and half hours are UTC, whatever the session's time zone is."""
+"""Event time arithmetic. Days and half hours are UTC, whatever the session's time zone is.
+
+Arguments that stand for columns are names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -21,46 +24,41 @@ def instant(moment: date | datetime) -> Column:
         moment = datetime(moment.year, moment.month, moment.day)
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    return F.lit(moment.isoformat()).cast("timestamp")
+    return F.expr(f"TIMESTAMP_LTZ '{moment.isoformat()}'")
 
 
-def from_epoch(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp; null outside the years 1 to 9999, instead of an overflow."""
-    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+def in_calendar(seconds: str) -> Column:
+    """True for epoch seconds in the years 1 to 9999."""
+    return F.expr(f"{seconds} BETWEEN {FIRST_SECOND} AND {LAST_SECOND}")
 
 
-def nearest_day(seconds: Column) -> Column:
-    """The day of epoch seconds, or the calendar's first or last day for values beyond it."""
-    clamped = (
-        F.when(seconds < FIRST_SECOND, FIRST_SECOND)
-        .when(seconds > LAST_SECOND, LAST_SECOND)
-        .otherwise(seconds)
-    )
-    return utc_day(F.timestamp_seconds(clamped))
+def from_epoch(seconds: str) -> Column:
+    """Epoch seconds as a timestamp; null outside the calendar, instead of an overflow."""
+    return F.when(in_calendar(seconds), F.expr(f"timestamp_seconds({seconds})"))
 
 
-def utc_day(timestamp: Column | str) -> Column:
-    """The calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY_SECONDS).cast("int"))
+def nearest_day(seconds: str) -> Column:
+    """The day of epoch seconds, or the calendar's first or last day for values beyond it."""
+    clamped = f"least(greatest({seconds}, {FIRST_SECOND}), {LAST_SECOND})"
+    return utc_day(f"timestamp_seconds(nvl2({seconds}, {clamped}, NULL))")
 
 
-def utc_text(timestamp: Column | str) -> Column:
-    """A timestamp as `yyyy-MM-dd HH:mm:ss`."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(timestamp), epoch).cast("string")
+def utc_day(timestamp: str) -> Column:
+    """The calendar day of a timestamp."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {DAY_SECONDS})))")
 
 
-def window_start(timestamp: Column | str, seconds: int = SESSION_SECONDS) -> Column:
+def window_start(timestamp: str, seconds: int = SESSION_SECONDS) -> Column:
     """The start of the epoch-aligned window that holds a timestamp, before 1970 too."""
-    epoch_seconds = F.unix_seconds(timestamp)
-    return F.timestamp_seconds(epoch_seconds - F.pmod(epoch_seconds, F.lit(seconds)))
+    epoch = f"unix_seconds({timestamp})"
+    return F.expr(f"timestamp_seconds({epoch} - pmod({epoch}, {seconds}))")
 
 
-def plus_seconds(timestamp: Column | str, seconds: Column | int) -> Column:
+def plus_seconds(timestamp: str, seconds: int) -> Column:
     """A timestamp of whole seconds, moved by a number of them."""
-    return F.timestamp_seconds(F.unix_seconds(timestamp) + seconds)
+    return F.expr(f"timestamp_seconds(unix_seconds({timestamp}) + {seconds})")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from `start` to `end`."""
-    return F.unix_seconds(end) - F.unix_seconds(start)
+    return F.expr(f"unix_seconds({end}) - unix_seconds({start})")

@@ -5,31 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmill.functions.clock import utc_text
-
 # The event types that the shop sends. Any other spelling is invalid.
 ACTIONS = ("click", "pageview", "scroll", "add_to_cart", "purchase", "search")
 
+# The event time as yyyy-MM-dd HH:mm:ss in UTC, and the hash of the five fields that make an event.
+_TIME_TEXT = "string(timestampadd(SECOND, unix_seconds(event_timestamp), TIMESTAMP_NTZ '1970'))"
+_ROW_HASH = f"sha2(concat_ws('|', event_id, user_id, {_TIME_TEXT}, event_type, uri), 256)"
+
 
 def is_action(action: str) -> Column:
-    """True for events of one type."""
-    return F.col("event_type") == action
+    """True for events of one of the `ACTIONS`."""
+    if action not in ACTIONS:
+        raise ValueError(f"Unknown action {action!r}")
+    return F.expr(f"event_type = '{action}'")
 
 
 def action_bit() -> Column:
     """One bit per valid action, so that `bit_or` collects distinct actions in a single number."""
-    bit = F.lit(0)
-    for position, action in enumerate(ACTIONS):
-        bit = F.when(is_action(action), 1 << position).otherwise(bit)
-    return bit
+    bits = (f"WHEN '{action}' THEN {1 << position}" for position, action in enumerate(ACTIONS))
+    return F.expr(f"CASE event_type {' '.join(bits)} END")
 
 
 def row_hash() -> Column:
     """The identity of an event: equal for all its copies, whichever file or platform sent them."""
-    content = F.concat_ws(
-        "|", "event_id", "user_id", utc_text("event_timestamp"), "event_type", "uri"
-    )
-    return F.sha2(content, 256)
+    return F.expr(_ROW_HASH)
 
 
 def copy_key() -> list[Column]:
@@ -38,21 +37,19 @@ def copy_key() -> list[Column]:
     It is the hashed text cut at the time. Events arrive roughly in time order, so sorting by it
     has little to do. Only text with a further blank could be cut elsewhere, and that is hashed.
     """
-    sender = F.concat_ws("|", "event_id", "user_id")
-    activity = F.concat_ws("|", "event_type", "uri")
-    one_cut = ~(sender.contains(" ") | activity.contains(" "))
+    has_blank = "contains(concat_ws('', event_id, user_id, event_type, uri), ' ')"
     return [
-        F.when(one_cut, F.col("event_timestamp")),
-        F.when(one_cut, sender).otherwise(row_hash()),
-        F.when(one_cut, activity),
+        F.expr(f"if({has_blank}, NULL, event_timestamp)"),
+        F.expr(f"if({has_blank}, {_ROW_HASH}, concat_ws('|', event_id, user_id))"),
+        F.expr(f"if({has_blank}, NULL, concat_ws('|', event_type, uri))"),
     ]
 
 
-def page_of(uri: Column | str) -> Column:
+def page_of(uri: str) -> Column:
     """An address without its query and fragment. It need not be a valid one."""
     return F.substring_index(F.substring_index(uri, "?", 1), "#", 1)
 
 
-def host_of(uri: Column | str) -> Column:
+def host_of(uri: str) -> Column:
     """Whatever stands between `//` and the path; empty if there is no such part."""
     return F.regexp_extract(uri, "^[^/?#]*//([^/?#]*)", 1)

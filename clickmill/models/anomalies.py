@@ -14,7 +14,8 @@ from clickmill.plans.gold import with_session_start
 from clickmill.session import stage
 from clickmill.tables import SESSION_KEY
 
-UNUSUAL_FROM_SCORE = 3.0
+# Activity has a long tail: loyal customers reach three standard deviations, but rarely four.
+UNUSUAL_FROM_SCORE = 4.0
 
 # Where nearly all sessions are alike, a small difference should still not look extreme.
 LEAST_SPREAD = 0.5
@@ -27,7 +28,7 @@ def unusual_sessions(silver: DataFrame, threshold: float = UNUSUAL_FROM_SCORE) -
     present in far more half hours, also per day, than one person is. Each score counts standard
     deviations above the ordinary, which is learned from the same data without labels.
     """
-    minutes = seconds_between(F.min("event_timestamp"), F.max("event_timestamp")) / 60 + 1
+    minutes = seconds_between("min(event_timestamp)", "max(event_timestamp)") / 60 + 1
     sessions = stage(
         with_session_start(silver)
         .groupBy(*SESSION_KEY)

@@ -4,30 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Text features are hashed, so the model has this size however many values they take.
-FEATURE_SLOTS = 4_096
 
+def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """Fit on `training`, and return the probability that `label` is 1 as a formula of `features`.
 
-def fit_and_score(
-    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, output: str
-) -> DataFrame:
-    """Fit on `training`, and give `scored` the probability that `label` is 1 as `output`.
-
-    Unless both outcomes occur in training there is nothing to fit, and the smoothed rate is used.
+    Unless both outcomes occur there is nothing to fit, and the smoothed rate is returned.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, examples):
-        return scored.withColumn(output, F.lit((positives + 1) / (examples + 2)))
+        return F.lit((positives + 1) / (examples + 2))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(labelCol=label, regParam=1e-3, maxIter=30, tol=1e-4)
-    model = Pipeline(stages=[hasher, regression]).fit(training)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(scored).select(*scored.columns, probability.alias(output))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+    model = LogisticRegression(labelCol=label, regParam=1e-3, tol=1e-3).fit(vectors)
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.clock import instant
 from clickmill.functions.events import ACTIONS, host_of, is_action
-from clickmill.models.classifier import fit_and_score
+from clickmill.models.classifier import fit_probability
 from clickmill.operators.joins import null_safe_join
 from clickmill.plans.gold import with_session_start
 from clickmill.session import stage
@@ -21,41 +21,39 @@ def infer_platforms(silver: DataFrame, train_before: date) -> DataFrame:
 
     The later ones play no part in the fit, so they show how far the predictions can be trusted.
     """
-    timed_host = F.struct("event_timestamp", host_of("uri").alias("host"))
-    features = {
-        "first_host": F.min(timed_host)["host"],
-        "last_host": F.max(timed_host)["host"],
-        **{f"{action}_events": F.log1p(F.count_if(is_action(action))) for action in ACTIONS},
-    }
+    counts = {f"{action}_events": F.log1p(F.count_if(is_action(action))) for action in ACTIONS}
+    entry_host = F.min(F.struct("event_timestamp", host_of("uri").alias("host")))["host"]
     platform = F.col("platform")
     is_known = platform.isin("web", "mobile")
     trains = is_known & (F.col("session_start") < instant(train_before))
     sessions = stage(
         with_session_start(silver)
         .groupBy(*SESSION_KEY)
-        .agg(*(feature.alias(name) for name, feature in features.items()))
+        .agg(entry_host.alias("host"), *(count.alias(name) for name, count in counts.items()))
+        .filter(platform.isNull() | is_known)
         .withColumn("is_mobile", F.when(trains, (platform == "mobile").cast("int")))
     )
-    described = _with_user_habit(sessions)
+    described = sessions
+    for column in ("host", "user_id"):
+        described = _with_mobile_odds(described, sessions, column)
+    described = stage(described)
+
     in_training = F.col("is_mobile").isNotNull()
-    scored = fit_and_score(
-        described.filter(in_training),
-        described.filter(~in_training & (platform.isNull() | is_known)),
-        [*features, "user_habit"],
-        label="is_mobile",
-        output="mobile_probability",
+    features = [*counts, "host_odds", "user_id_odds"]
+    probability = fit_probability(described.filter(in_training), features, "is_mobile")
+    return described.filter(~in_training).select(
+        *SESSION_KEY,
+        probability.alias("mobile_probability"),
+        F.when(probability >= 0.5, "mobile").otherwise("web").alias("predicted_platform"),
     )
-    predicted = F.when(F.col("mobile_probability") >= 0.5, "mobile").otherwise("web")
-    return scored.select(*SESSION_KEY, "mobile_probability", predicted.alias("predicted_platform"))
 
 
-def _with_user_habit(sessions: DataFrame) -> DataFrame:
-    """Add the log odds of mobile among the user's training sessions, leaving out the row's own."""
-    history = sessions.groupBy("user_id").agg(
-        F.count_if(F.col("is_mobile") == 1).alias("on_mobile"),
-        F.count_if(F.col("is_mobile") == 0).alias("on_web"),
-    )
-    other_mobile = F.col("on_mobile") - F.col("is_mobile").eqNullSafe(1).cast("int")
-    other_web = F.col("on_web") - F.col("is_mobile").eqNullSafe(0).cast("int")
-    habit = F.log((other_mobile + 1) / (other_web + 1))
-    return null_safe_join(sessions, history, ["user_id"]).withColumn("user_habit", habit)
+def _with_mobile_odds(rows: DataFrame, sessions: DataFrame, column: str) -> DataFrame:
+    """Add the log odds of mobile among the training sessions with the same value of `column`.
+
+    A training row's own platform is left out, or the fit would trust these odds too much.
+    """
+    mobile, web = (F.col("is_mobile").eqNullSafe(label).cast("int") for label in (1, 0))
+    history = sessions.groupBy(column).agg(F.sum(mobile).alias("mobile"), F.sum(web).alias("web"))
+    odds = F.log((F.col("mobile") - mobile + 1) / (F.col("web") - web + 1))
+    return null_safe_join(rows, history, [column]).select(*rows.columns, odds.alias(f"{column}_odds"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.clock import SESSION_SECONDS, instant, seconds_between
 from clickmill.functions.events import ACTIONS, is_action
-from clickmill.models.classifier import fit_and_score
+from clickmill.models.classifier import fit_probability
 from clickmill.plans.gold import with_session_start
 from clickmill.session import stage
 from clickmill.tables import SESSION_KEY
@@ -28,14 +28,10 @@ def score_later_sessions(silver: DataFrame, train_before: date) -> DataFrame:
         .fillna(0.0, list(features))
     )
     earlier = F.col("session_start") < instant(train_before)
-    scored = fit_and_score(
-        sessions.filter(earlier),
-        sessions.filter(~earlier),
-        [*features, "platform"],
-        label="has_purchase",
-        output="purchase_probability",
+    probability = fit_probability(sessions.filter(earlier), list(features), "has_purchase")
+    return sessions.filter(~earlier).select(
+        *SESSION_KEY, "has_purchase", probability.alias("purchase_probability")
     )
-    return scored.select(*SESSION_KEY, "has_purchase", "purchase_probability")
 
 
 def _features() -> dict[str, Column]:
@@ -51,6 +47,7 @@ def _features() -> dict[str, Column]:
     }
     return {
         **counts,
+        "on_mobile": F.col("platform") == "mobile",
         "no_browsing": first.isNull(),
         "has_cart": last_cart.isNotNull(),
         "ends_with_cart": last_cart == last,

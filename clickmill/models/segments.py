@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import ACTIONS, is_action
 from clickmill.session import stage
 
 
-def user_segments(silver: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Each user's share of every action, and their k-means `segment`. All users weigh the same."""
+def user_segments(silver: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+    """Each user's share of every action, and their k-means `segment`. All users weigh the same.
+
+    A single start may spend its segments on a few one-event users, so the best of several is kept.
+    """
     shares = {f"{action}_share": F.count_if(is_action(action)) / F.count("*") for action in ACTIONS}
     users = stage(
         silver.groupBy("user_id").agg(
@@ -21,6 +27,15 @@ def user_segments(silver: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
     )
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", F.array(*shares))
-    model = KMeans(k=segments, seed=seed, tol=2e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    points = users.withColumn("features", array_to_vector(F.array(*shares)))
+    kmeans = KMeans(k=segments, tol=2e-3)
+    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    distances = F.array(*(_squared_distance(shares, centre) for centre in best.clusterCenters()))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return users.withColumn("segment", nearest.cast("int"))
+
+
+def _squared_distance(columns: Iterable[str], centre: Iterable[float]) -> Column:
+    return F.expr(" + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(columns, centre)))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +18,12 @@ class Rule:
 
     def fails(self) -> Column:
         """True or false for every row, never null."""
-        return ~F.expr(self.predicate).eqNullSafe(True)
+        return F.expr(f"({self.predicate}) IS NOT TRUE")
 
 
 def all_pass(rules: Sequence[Rule]) -> Column:
     """The plain conjunction of the rules, which Spark can push into a scan."""
-    return reduce(and_, (F.expr(rule.predicate) for rule in rules), F.lit(True))
+    return F.expr(" AND ".join(f"({rule.predicate})" for rule in rules) or "true")
 
 
 def keep_passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -19,8 +19,8 @@ def null_safe_join(
     the aggregate's partitioning, and Spark then declines to split the partition of a hot key.
     """
     right_names = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in right_names.items()]
-    joined = left.join(right.withColumnsRenamed(right_names), matches, how)
+    matches = " AND ".join(f"`{name}` <=> `{other}`" for name, other in right_names.items())
+    joined = left.join(right.withColumnsRenamed(right_names), F.expr(matches), how)
     return joined.drop(*right_names.values())
 
 

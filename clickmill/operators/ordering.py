@@ -20,7 +20,7 @@ def top_per_group(rows: DataFrame, by: Columns, order: Columns, count: int) -> D
     `count` rows per group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).filter(F.col("position") <= count)
+    return rows.withColumn("position", position).filter(f"position <= {count}")
 
 
 def first_per_group(rows: DataFrame, by: Columns, order: Columns) -> DataFrame:

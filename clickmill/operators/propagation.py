@@ -1,21 +1,23 @@
-"""Scores that flow along the weighted edges of a graph for a fixed number of iterations.
+"""Values that flow along the weighted edges of a graph for a fixed number of steps.
 
-The edges are shuffled once and cached; an iteration moves only one number per node. A node with
-very many edges is split into shards, so that a home page does not make one task do the work.
+`nodes` have a column `node`. `edges` have a `weight`, and a `source` and `target` among the nodes.
+
+Both operators are linear, so their result is a weighted sum of what arrives after 0, 1, 2, ...
+steps. The edges are shuffled once and cached, and a step moves only one number per node. A node
+with very many edges is split into shards, so that a home page does not leave the work to one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.session import checkpoint, shuffle_width, stage
 
 EDGES_PER_SHARD = 10_000
-ITERATIONS_PER_CHECKPOINT = 5
 
 
 def page_rank(
@@ -27,48 +29,32 @@ def page_rank(
 ) -> DataFrame:
     """`nodes` with their PageRank as `score`, starting from equal scores that total 1.
 
-    `edges` has `source`, `target` and `weight`, and both ends are values of the column `node`.
-    A node without edges passes its score evenly to all nodes.
+    A node passes its score on in proportion to its edges' weights, or evenly to all if it has none.
     """
-    vertices = _vertices(nodes, edges, edges_per_shard)
-    size, senders = vertices.agg(F.count("*"), F.count("out_weight")).first()
-    if size == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    even_share, passed_on = 1 / size, senders / size
-    inflow = vertices.select("id", "shards", F.lit(0.0).alias("value"))
-    with _sharded_edges(vertices, edges, normalize=True) as links:
-        for _ in range(iterations):
-            scores = inflow.withColumn("value", damping * (F.col("value") + even_share))
-            at_senders = Observation()
-            measure = F.sum(F.when(F.col("shards") > 0, F.col("value")).otherwise(0.0))
-            inflow = checkpoint(
-                _spread(scores, links, vertices).observe(at_senders, measure.alias("inflow"))
-            )
-            # Whatever does not follow an edge is shared evenly, which keeps the total at 1.
-            even_share = (1 - damping * passed_on) / size
-            passed_on = at_senders.get["inflow"] + senders * even_share
-    return vertices.join(inflow, "id").select(
-        *nodes.columns, (F.col("value") + even_share).alias("score")
-    )
+    vertices = _vertices(nodes.withColumn("base", F.lit(1.0)), edges, edges_per_shard)
+    arrivals = _arrivals(vertices, edges, f"weight / out_weight * {damping}D", iterations)
+    totals = dict(arrivals.groupBy("step").sum("value").collect())
+
+    # Each iteration gives all nodes the even share that brings the total back to 1, and that share
+    # travels on during the later iterations. The shares follow from one total per step.
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        travelling = sum(share * totals.get(step, 0) for step, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - travelling) / totals.get(0, 1))
+    return _weighted_sum(vertices, arrivals, shares).select(*nodes.columns, "score")
 
 
 def accumulate(
     nodes: DataFrame, edges: DataFrame, iterations: int, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
-    """`nodes` with a `value` that starts at 0 and is recomputed for all nodes at once.
+    """`nodes` with a `score` that starts at 0 and is recomputed for all nodes at once.
 
-    Each time it becomes the node's `base` plus `weight` times the value of each edge's `source`
-    that has the node as its `target`.
+    Each time it becomes the node's `base`, plus `weight` times the source's score for every edge
+    that leads to the node.
     """
     vertices = _vertices(nodes, edges, edges_per_shard)
-    values = vertices.select("id", "shards", F.lit(0.0).alias("value"))
-    with _sharded_edges(vertices, edges, normalize=False) as links:
-        for remaining in reversed(range(iterations)):
-            values = _spread(values, links, vertices, base="base")
-            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
-                values = checkpoint(values)
-    return vertices.join(values, "id").select(*nodes.columns, "value")
+    arrivals = _arrivals(vertices, edges, "weight", iterations - 1)
+    return _weighted_sum(vertices, arrivals, [1.0] * iterations).select(*nodes.columns, "score")
 
 
 def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFrame:
@@ -76,42 +62,38 @@ def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataF
     fan_out = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
     )
-    described = nodes.join(fan_out, "node", "left").fillna({"shards": 0})
+    described = nodes.join(fan_out, "node", "left").fillna({"shards": 1})
     return stage(described.withColumn("id", F.monotonically_increasing_id()))
 
 
-@contextmanager
-def _sharded_edges(vertices: DataFrame, edges: DataFrame, normalize: bool) -> Iterator[DataFrame]:
-    sources = vertices.select(F.col("node").alias("source"), "id", "shards", "out_weight")
-    targets = vertices.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    weight = F.col("weight") / F.col("out_weight") if normalize else F.col("weight")
-    shard = F.pmod(F.xxhash64("target_id"), "shards")
+def _arrivals(vertices: DataFrame, edges: DataFrame, weight: str, steps: int) -> DataFrame:
+    """The `value` that reaches each `id` at each `step`, if every vertex sets out with its `base`."""
+    sources = vertices.selectExpr("node AS source", "id AS sender", "shards AS parts", "out_weight")
     links = (
         edges.join(sources, "source")
-        .join(targets, "target")
-        .select("id", shard.alias("shard"), "target_id", weight.alias("weight"))
-        .repartition(shuffle_width(edges.sparkSession), "id", "shard")
-        .sortWithinPartitions("id", "shard")
+        .join(vertices.selectExpr("node AS target", "id", "shards"), "target")
+        .selectExpr("sender", "pmod(hash(id), parts) AS shard", "id", "shards", f"{weight} AS gain")
+        .repartition(shuffle_width(edges.sparkSession), "sender", "shard")
+        .sortWithinPartitions("sender", "shard")
         .persist()
     )
+    on_shard = F.expr("sender = sent_by AND shard = sent_to")
+    inflow = F.expr("sum(value * gain) AS value")
+    waves = [vertices.filter("base != 0").selectExpr("id", "shards", "base AS value")]
     try:
         links.count()
-        yield links
+        for _ in range(steps):
+            sent = waves[-1].selectExpr(
+                "id AS sent_by", "explode(sequence(0, shards - 1)) AS sent_to", "value"
+            ).hint("merge")
+            waves.append(checkpoint(links.join(sent, on_shard).groupBy("id", "shards").agg(inflow)))
     finally:
         links.unpersist()
+    numbered = (wave.selectExpr("id", f"{step} AS step", "value") for step, wave in enumerate(waves))
+    return reduce(DataFrame.union, numbered)
 
 
-def _spread(values: DataFrame, links: DataFrame, vertices: DataFrame, base: str = "0") -> DataFrame:
-    """One iteration: every vertex's `base` plus what its incoming edges bring."""
-    sent = (
-        values.filter("shards > 0")
-        .selectExpr("id", "value", "explode(sequence(0, shards - 1)) AS shard")
-        .join(links, ["id", "shard"])
-        .selectExpr("target_id AS id", "0L AS shards", "value * weight AS value")
-    )
-    own = vertices.selectExpr("id", "shards", f"CAST({base} AS double) AS value")
-    return (
-        own.union(sent)
-        .groupBy("id")
-        .agg(F.max("shards").alias("shards"), F.sum("value").alias("value"))
-    )
+def _weighted_sum(vertices: DataFrame, arrivals: DataFrame, weights: Sequence[float]) -> DataFrame:
+    weighted = F.col("value") * F.get(F.lit(list(weights)), "step")
+    scores = arrivals.groupBy("id").agg(F.sum(weighted).alias("score"))
+    return vertices.join(scores, "id", "left").fillna({"score": 0.0})

@@ -56,9 +56,10 @@ def visits(summaries: DataFrame) -> DataFrame:
     The window therefore sees at most 48 rows a day for a user, however many events they sent.
     """
     in_order = Window.partitionBy("user_id", "platform").orderBy("first_event")
-    idle = seconds_between(F.lag("last_event").over(in_order), "first_event")
+    idle = seconds_between("previous_event", "first_event")
     grouped = (
-        summaries.withColumn("follows_a_break", idle >= SESSION_SECONDS)
+        summaries.withColumn("previous_event", F.lag("last_event").over(in_order))
+        .withColumn("follows_a_break", idle >= SESSION_SECONDS)
         .withColumn("visit", F.count_if("follows_a_break").over(in_order))
         .groupBy("user_id", "platform", "visit")
         .agg(

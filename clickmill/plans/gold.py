@@ -19,7 +19,7 @@ def with_session_start(silver: DataFrame, seconds: int = SESSION_SECONDS) -> Dat
 
 def session_status(active_from: int = ACTIVE_FROM_EVENTS) -> Column:
     """`active` or `passive`, by the row's `event_count`."""
-    return F.when(F.col("event_count") < active_from, "passive").otherwise("active")
+    return F.expr(f"if(event_count >= {active_from}, 'active', 'passive')")
 
 
 def session_figures() -> list[Column]:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.clock import FIRST_SECOND, LAST_SECOND, from_epoch, instant, utc_day
+from clickmill.functions.clock import in_calendar, instant, utc_day
 from clickmill.functions.events import ACTIONS, copy_key, row_hash
 from clickmill.operators.expectations import Rule, all_pass, keep_passing
 from clickmill.operators.ordering import first_per_group
@@ -49,7 +49,8 @@ class TimeRange:
 def with_audit_columns(raw: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Record when the rows were loaded: at `clock`, or now."""
     loaded_at = instant(clock) if clock else F.current_timestamp()
-    return raw.withColumns({"ingestion_timestamp": loaded_at, "load_date": utc_day(loaded_at)})
+    stamped = raw.withColumn("ingestion_timestamp", loaded_at)
+    return stamped.withColumn("load_date", utc_day("ingestion_timestamp"))
 
 
 def to_bronze(
@@ -59,9 +60,8 @@ def to_bronze(
 
     Wrong clocks are kept as long as a calendar can show them.
     """
-    seconds = F.col("event_date")
-    usable = keep_passing(raw, rules).filter(seconds.between(FIRST_SECOND, LAST_SECOND))
-    return with_audit_columns(usable, clock).withColumn("event_timestamp", from_epoch(seconds))
+    usable = with_audit_columns(keep_passing(raw, rules).filter(in_calendar("event_date")), clock)
+    return usable.withColumn("event_timestamp", F.timestamp_seconds("event_date"))
 
 
 def as_events(bronze: DataFrame) -> DataFrame:

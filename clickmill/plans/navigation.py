@@ -118,7 +118,7 @@ def purchase_probability_by_page(silver: DataFrame, iterations: int = ITERATIONS
     )
     chances = accumulate(pages.withColumnRenamed("page", "node"), edges, iterations)
     return chances.select(
-        F.col("node").alias("page"), "event_count", F.col("value").alias("purchase_probability")
+        F.col("node").alias("page"), "event_count", F.col("score").alias("purchase_probability")
     )
 
 

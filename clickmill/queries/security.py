@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmill.functions.clock import nearest_day
 from clickmill.jobs import refresh
@@ -110,7 +109,7 @@ def sql_policy_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return [*masked, f"{secured.filter_call('day', reader)} AS {verdict}"]
 
-    records = inputs.raw(spark, data_dir).withColumn("day", nearest_day(F.col("event_date")))
+    records = inputs.raw(spark, data_dir).withColumn("day", nearest_day("event_date"))
     return records.selectExpr(
         *calls(SENIOR_ANALYST, "", "privileged_visible"),
         *calls(ORDINARY_READER, "masked_", "visible"),

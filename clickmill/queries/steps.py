@@ -47,7 +47,7 @@ SELECT *, {LOAD_CLOCK_SQL} AS ingestion_timestamp, {LOAD_CLOCK_SQL}::DATE AS loa
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's epoch seconds as a timestamp; null where no calendar can show them."""
-    timestamp = from_epoch(F.col("event_date")).alias("event_timestamp")
+    timestamp = from_epoch("event_date").alias("event_timestamp")
     return inputs.raw(spark, data_dir).select("event_id", "event_date", timestamp)
 
 
