@@ -35,8 +35,10 @@ def compact(
 def file_sizes(table: SnapshotTable | StreamTable) -> Row:
     """The number of a table's `files`, and their `total` and `largest` size in bytes."""
     reader = table.warehouse.spark.read.format("binaryFile")
-    listing = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(table.folder)
-    sizes = listing.agg(
-        F.count("*").alias("files"), F.sum("length").alias("total"), F.max("length").alias("largest")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    sizes = reader.load(table.folder).agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("total"),
+        F.max("length").alias("largest"),
     )
     return sizes.fillna(0).first()

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import logging
+import tomllib
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.jobs.incremental import update_daily_actions, update_sessions
 from clickmill.jobs.refresh import publish_silver_changes, refresh_all
 from clickmill.plans.layers import BRONZE_RULES, TimeRange
 from clickmill.security.policies import AccessPolicies
+from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.landing import FILES_PER_MICRO_BATCH, stream_events
 from clickmill.sources.warehouse import SnapshotTable, StreamTable, Warehouse
 from clickmill.streaming.ingest import start_bronze, start_raw
+from clickmill.streaming.micro_batches import keep_current
 from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 
 log = logging.getLogger(__name__)
@@ -29,10 +34,12 @@ class JobSettings:
         location: The folder on shared storage for the tables and the streams' progress.
         function_namespace: Where the policy functions live, if not beside the tables.
         multiline: Each file is one JSON document, not JSON Lines.
-        files_per_batch: The most files that one micro-batch takes; `None` for all.
+        files_per_batch: The most files that one micro-batch takes; 0 for all.
         clock: The load time to record, if not the present.
         allowed_times: If given, bronze also drops events whose time lies outside it.
-        publish_changes: Also store what each refresh changes in silver.
+        incremental: Merge only the new bronze rows into silver and gold. The tables come out the
+            same as from a rebuild, provided that the clock advances from run to run.
+        publish_changes: Also store what each rebuild changes in silver.
     """
 
     landing_path: str
@@ -40,11 +47,24 @@ class JobSettings:
     location: str
     function_namespace: str | None = None
     multiline: bool = False
-    files_per_batch: int | None = FILES_PER_MICRO_BATCH
+    files_per_batch: int = FILES_PER_MICRO_BATCH
     clock: datetime | None = None
     allowed_times: TimeRange | None = None
+    incremental: bool = False
     publish_changes: bool = False
 
+    def __post_init__(self) -> None:
+        if self.incremental and self.publish_changes:
+            raise ValueError("Incremental silver only gains rows: its deliveries are its changes")
+
+    @classmethod
+    def from_file(cls, path: str) -> JobSettings:
+        """Read the settings of one environment from a TOML file with the attributes as keys."""
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        if "allowed_times" in values:
+            values["allowed_times"] = TimeRange(**values["allowed_times"])
+        return cls(**values)
+
 
 class DailyJob:
     """The stages of the job. A stage that fails stops the later ones; all are safe to rerun."""
@@ -53,18 +73,19 @@ class DailyJob:
         self.settings = settings
         self.warehouse = Warehouse(spark, settings.namespace, settings.location)
         self.policies = AccessPolicies(self.warehouse, settings.function_namespace)
+        silver_table = DeliveryTable if settings.incremental else SnapshotTable
+        gold_table = UpsertTable if settings.incremental else SnapshotTable
         self.raw = StreamTable(self.warehouse, RAW_EVENTS)
         self.bronze = StreamTable(self.warehouse, BRONZE_EVENTS)
+        self.silver = silver_table(self.warehouse, SILVER_EVENTS)
+        self.sessions = gold_table(self.warehouse, USER_SESSIONS)
+        self.daily = gold_table(self.warehouse, DAILY_ACTIONS)
 
     def run(self) -> None:
-        """Load the unseen files, rebuild silver and gold from all history, and secure them."""
+        """Load the unseen files, bring silver and gold up to date, and secure them."""
         self.ingest()
-        log.info("Refreshing silver and gold in %s", self.warehouse.namespace)
-        refresh_all(self.warehouse, self.bronze.read())
-        if self.settings.publish_changes:
-            publish_silver_changes(self.warehouse)
-        log.info("Applying access policies")
-        self.policies.apply()
+        self.refresh()
+        self.secure()
 
     def ingest(self) -> None:
         """Carry the files that no earlier run has loaded to raw, and their rows on to bronze."""
@@ -75,15 +96,34 @@ class DailyJob:
         new_rows = self.raw.read_stream()
         start_bronze(self.warehouse, new_rows, self.settings.clock, rules).awaitTermination()
 
+    def refresh(self) -> None:
+        """Make silver and both gold tables reflect all of bronze, however late its events are."""
+        log.info("Refreshing silver and gold in %s", self.warehouse.namespace)
+        if self.settings.incremental:
+            new_rows = self.bronze.read_stream()
+            keep_current(self.warehouse, new_rows, update_sessions, update_daily_actions)
+        else:
+            refresh_all(self.warehouse, self.bronze.read())
+        if self.settings.publish_changes:
+            publish_silver_changes(self.warehouse)
+
+    def secure(self) -> None:
+        """Bind the access policies, first restoring any catalog entries that this session lacks."""
+        log.info("Applying access policies")
+        for table in (self.silver, self.sessions, self.daily):
+            table.publish()
+        self.policies.apply()
+
     def landed_files(self) -> DataFrame:
         """The landing zone as a stream of raw rows."""
-        settings = self.settings
         return stream_events(
-            self.warehouse.spark, settings.landing_path, settings.multiline, settings.files_per_batch
+            self.warehouse.spark,
+            self.settings.landing_path,
+            self.settings.multiline,
+            self.settings.files_per_batch,
         )
 
     def tables(self) -> dict[str, DataFrame]:
         """The five stored tables by name, unmasked and as they are now."""
-        refreshed = (SILVER_EVENTS, USER_SESSIONS, DAILY_ACTIONS)
-        stored = (self.raw, self.bronze, *(SnapshotTable(self.warehouse, spec) for spec in refreshed))
+        stored = (self.raw, self.bronze, self.silver, self.sessions, self.daily)
         return {table.spec.name: table.read() for table in stored}

@@ -1,8 +1,8 @@
 """Keep silver and gold current one delivery at a time, with the result of a full rebuild.
 
 Every step reads the tables as they were before its delivery and writes one partition. A delivery
-that is repeated or was interrupted therefore ends in the same state. Use a warehouse of its own:
-these tables have the same names as those that `jobs.refresh` rebuilds.
+that is repeated or was interrupted therefore ends in the same state. The tables are published
+under the same names as those that `jobs.refresh` rebuilds, so a warehouse uses one or the other.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from clickmill.functions.clock import plus_seconds, utc_day
 from clickmill.operators.changes import adds_row, as_inserts
 from clickmill.operators.joins import null_safe_join
-from clickmill.operators.pruning import DayRanges
+from clickmill.operators.pruning import DayRanges, likely_matches
 from clickmill.plans import conversion, engagement, gold
-from clickmill.plans.layers import deduplicate, to_silver
+from clickmill.plans.layers import as_events, deduplicate, to_silver
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import TableSpec, Warehouse
 from clickmill.tables import DAILY_ACTIONS, SESSION_KEY, SILVER_EVENTS, USER_SESSIONS
@@ -130,7 +130,8 @@ def merge_silver(
 ) -> DataFrame:
     """Insert the valid events never seen before, and return them. Stored events never change."""
     silver = DeliveryTable(warehouse, table)
-    known = _earlier_events(silver, delivery)
+    earlier, arriving = _earlier_events(silver, delivery), as_events(delivery.bronze)
+    known = likely_matches(earlier, arriving, "row_hash", delivery.days.row_count)
     silver.append(to_silver(delivery.bronze).join(known, "row_hash", "left_anti"), delivery.number)
     return silver.read_delivery(delivery.number)
 

@@ -36,20 +36,23 @@ def refresh_daily_actions(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
 
 
 def refresh_all(warehouse: Warehouse, bronze: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replace silver, then the session and daily tables from the stored silver; return all three."""
+    """Replace silver, then the session and daily tables from the stored silver; return them."""
     silver = refresh_silver(warehouse, bronze)
     return silver, refresh_sessions(warehouse, silver), refresh_daily_actions(warehouse, silver)
 
 
-def publish_silver_changes(warehouse: Warehouse) -> DataFrame:
-    """Store and return how silver's newest version differs from the one before it.
+def publish_silver_changes(warehouse: Warehouse, since: int | None = None) -> DataFrame:
+    """Store and return how silver's newest version differs from the last one that was published.
 
-    The changes become the delivery of `SILVER_CHANGES` that has the version's number.
+    The changes become the delivery of `SILVER_CHANGES` that has the version's number. A refresh
+    whose run failed before publishing is covered by the next delivery, so the feed has no holes.
+    It opens with an insert for every row, unless consumers start from the version `since`.
     """
-    silver = SnapshotTable(warehouse, SILVER_EVENTS)
-    versions = silver.versions()[-2:]
-    states = [silver.read_version(version).select(*SILVER_CONTENT) for version in versions]
-    changes = diff(*states, SILVER_EVENTS.key) if len(states) == 2 else as_inserts(states[0])
-    feed = DeliveryTable(warehouse, SILVER_CHANGES)
-    feed.append(changes, versions[-1])
-    return feed.read_delivery(versions[-1])
+    silver, feed = SnapshotTable(warehouse, SILVER_EVENTS), DeliveryTable(warehouse, SILVER_CHANGES)
+    published, newest = feed.last_delivery() or since, silver.versions()[-1]
+    new = silver.read_version(newest).select(*SILVER_CONTENT)
+    if published is None:
+        feed.append(as_inserts(new), newest)
+    else:
+        feed.append(diff(silver.read_version(published), new, SILVER_EVENTS.key), newest)
+    return feed.read_delivery(newest)

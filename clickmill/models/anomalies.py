@@ -39,10 +39,11 @@ def unusual_sessions(silver: DataFrame, threshold: float = UNUSUAL_FROM_SCORE) -
             (F.count("*") / minutes).alias("events_per_minute"),
         )
     )
+    active_days = F.count_distinct(utc_day("session_start"))
     users = stage(
         sessions.groupBy("user_id").agg(
             F.count("*").alias("user_sessions"),
-            (F.count("*") / F.count_distinct(utc_day("session_start"))).alias("user_sessions_a_day"),
+            (F.count("*") / active_days).alias("user_sessions_a_day"),
         )
     )
     scores = {

@@ -56,4 +56,5 @@ def _with_mobile_odds(rows: DataFrame, sessions: DataFrame, column: str) -> Data
     mobile, web = (F.col("is_mobile").eqNullSafe(label).cast("int") for label in (1, 0))
     history = sessions.groupBy(column).agg(F.sum(mobile).alias("mobile"), F.sum(web).alias("web"))
     odds = F.log((F.col("mobile") - mobile + 1) / (F.col("web") - web + 1))
-    return null_safe_join(rows, history, [column]).select(*rows.columns, odds.alias(f"{column}_odds"))
+    joined = null_safe_join(rows, history, [column])
+    return joined.select(*rows.columns, odds.alias(f"{column}_odds"))

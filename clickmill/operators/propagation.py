@@ -67,7 +67,7 @@ def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataF
 
 
 def _arrivals(vertices: DataFrame, edges: DataFrame, weight: str, steps: int) -> DataFrame:
-    """The `value` that reaches each `id` at each `step`, if every vertex sets out with its `base`."""
+    """The `value` that reaches each `id` at each `step`, if all set out with their `base`."""
     sources = vertices.selectExpr("node AS source", "id AS sender", "shards AS parts", "out_weight")
     links = (
         edges.join(sources, "source")
@@ -89,7 +89,7 @@ def _arrivals(vertices: DataFrame, edges: DataFrame, weight: str, steps: int) ->
             waves.append(checkpoint(links.join(sent, on_shard).groupBy("id", "shards").agg(inflow)))
     finally:
         links.unpersist()
-    numbered = (wave.selectExpr("id", f"{step} AS step", "value") for step, wave in enumerate(waves))
+    numbered = (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves))
     return reduce(DataFrame.union, numbered)
 
 

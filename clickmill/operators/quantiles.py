@@ -20,7 +20,8 @@ def exact_percentiles(
     `histogram` says how often (`weight`) each whole number `value` occurs in a group. Totals per
     bucket of values show which bucket holds a position, and only that bucket is sorted.
     """
-    bucketed = histogram.select(*by, value, weight, F.shiftright(value, BUCKET_BITS).alias("bucket"))
+    bucket = F.shiftright(value, BUCKET_BITS).alias("bucket")
+    bucketed = histogram.select(*by, value, weight, bucket)
     group = Window.partitionBy(*by)
     wanted = F.array(*(F.lit(percent) for percent in sorted(set(percents.values()))))
     located = (

@@ -150,11 +150,12 @@ def arrival_lateness(bronze: DataFrame, late_after: int = SESSION_SECONDS) -> Da
         )
         .count()
     )
+    earlier_day = F.when(F.col("event_day") < day, F.col("event_day"))
     counts = histogram.groupBy("delivery_date").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(delay < 0, rows).otherwise(0)).alias("early_rows"),
         F.sum(F.when(delay > late_after, rows).otherwise(0)).alias("late_rows"),
-        F.count_distinct(F.when(F.col("event_day") < day, F.col("event_day"))).alias("earlier_days"),
+        F.count_distinct(earlier_day).alias("earlier_days"),
     )
     percents = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
     delays = exact_percentiles(histogram, ["delivery_date"], "delay", "count", percents)

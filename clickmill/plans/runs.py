@@ -50,12 +50,12 @@ def compare_states(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
     """Each table's size before and after a run, and how many earlier rows it still holds."""
 
     def compare(name: str) -> DataFrame:
-        earlier = before[name].withColumn("is_earlier", F.lit(True))
-        later = after[name].withColumn("is_earlier", F.lit(False))
+        earlier = before[name].withColumn("was", F.lit(True))
+        later = after[name].withColumn("now", F.lit(True))
         occurrences = (
-            earlier.unionByName(later)
+            earlier.unionByName(later, allowMissingColumns=True)
             .groupBy(*before[name].columns)
-            .agg(F.count_if("is_earlier").alias("was"), F.count_if(~F.col("is_earlier")).alias("now"))
+            .agg(F.count("was").alias("was"), F.count("now").alias("now"))
         )
         return occurrences.agg(
             F.lit(name).alias("table_name"),

@@ -1,4 +1,4 @@
-"""Sketches, samples and fitted models. The tests hold them to error bounds and held-out accuracy."""
+"""Sketches, samples and fitted models: judged by error bounds and held-out accuracy."""
 
 from __future__ import annotations
 

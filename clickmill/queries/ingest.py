@@ -71,8 +71,8 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered records into the bronze table."""
-    warehouse = inputs.scratch_warehouse(spark)
-    start_bronze(warehouse, inputs.raw_stream(spark, data_dir), inputs.LOAD_CLOCK).awaitTermination()
+    warehouse, raw = inputs.scratch_warehouse(spark), inputs.raw_stream(spark, data_dir)
+    start_bronze(warehouse, raw, inputs.LOAD_CLOCK).awaitTermination()
     return StreamTable(warehouse, BRONZE_EVENTS).read()
 
 

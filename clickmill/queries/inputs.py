@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.plans import gold
 from clickmill.plans.layers import to_bronze, to_silver
-from clickmill.session import scratch_folder
+from clickmill.session import apply_local_defaults, scratch_folder
 from clickmill.sources import datasets
 from clickmill.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ MAIN_LANDING_ROOT = "/landing/main/"
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    _show_times_in_utc(spark)
+    _prepare(spark)
     return datasets.load(spark, data_dir, name)
 
 
@@ -35,7 +35,7 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records as a stream, straight from their files."""
-    _show_times_in_utc(spark)
+    _prepare(spark)
     return datasets.stream(spark, data_dir, "delivered_events")
 
 
@@ -75,9 +75,10 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_namespace(), scratch_folder(spark))
 
 
-def _show_times_in_utc(spark: SparkSession) -> None:
-    """Days and half hours are UTC in any session, so their timestamps should be shown that way."""
+def _prepare(spark: SparkSession) -> None:
+    # Days and half hours are UTC in any session, so their timestamps should be shown that way.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_local_defaults(spark)
 
 
 DELIVERED_SQL = """

@@ -152,7 +152,7 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.scratch_warehouse(spark)
     for bronze in _two_snapshots(spark, data_dir):
         refresh.refresh_silver(warehouse, bronze)
-    return refresh.publish_silver_changes(warehouse)
+    return refresh.publish_silver_changes(warehouse, since=1)
 
 
 SILVER_CHANGE_FEED_SQL = f"""
@@ -172,7 +172,7 @@ def daily_actions_from_change_feed(spark: SparkSession, data_dir: str) -> DataFr
     first_silver = refresh.refresh_silver(warehouse, earlier)
     incremental.apply_silver_changes(warehouse, as_inserts(first_silver), 1)
     refresh.refresh_silver(warehouse, retained)
-    changes = refresh.publish_silver_changes(warehouse)
+    changes = refresh.publish_silver_changes(warehouse, since=1)
     incremental.apply_silver_changes(warehouse, changes, 2)
     return revisions.with_change_counts(UpsertTable(warehouse, DAILY_ACTIONS).read(), changes)
 

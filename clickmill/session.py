@@ -20,6 +20,23 @@ SESSION_DEFAULTS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was made takes several calls into the JVM per operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An incremental update has more plans than the default of 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine, the fixed costs that these remove outweigh the work. No result depends on them.
+LOCAL_DEFAULTS = {
+    # Instead of a task for every folder that is listed.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    # Instead of a class loader, and with it fresh generated code, for every run of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Instead of several shell commands for every progress file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -30,7 +47,22 @@ def build_session(
     builder = SparkSession.builder.appName("clickmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    apply_local_defaults(spark)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def apply_local_defaults(spark: SparkSession) -> None:
+    """Give a local session those of the `LOCAL_DEFAULTS` that its owner has not set."""
+    if is_local(spark):
+        for setting, value in LOCAL_DEFAULTS.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -47,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickmill-"))
     return spark.sparkContext.getCheckpointDir()

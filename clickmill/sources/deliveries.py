@@ -7,6 +7,7 @@ cost of a write follows the delivery and not the table, and earlier states stay
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -50,14 +51,15 @@ class DeliveryTable:
     def append(self, rows: DataFrame, delivery_id: int) -> None:
         """Store one delivery, unless it is stored already. Numbers must rise."""
         logs = self._logs()
-        current = max(logs, default=1)
-        if not any(delivery_id in deliveries for deliveries in logs.values()):
-            if logs and delivery_id < max(logs[current]):
-                raise ValueError(f"{self.name} is already past delivery {delivery_id}")
-            table_writer(rows, self._file_spec).mode("overwrite").save(
-                self._folder(current, delivery_id)
-            )
-        self.publish()
+        log, deliveries = max(logs.items(), default=(1, []))
+        if any(delivery_id in stored for stored in logs.values()):
+            # The run that stored it may have ended before it told the catalog.
+            self.publish()
+        elif deliveries and delivery_id < max(deliveries):
+            raise ValueError(f"{self.name} is already past delivery {delivery_id}")
+        else:
+            self._write(rows, log, delivery_id)
+            self._register(log, [delivery_id], earlier=deliveries)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it was after the delivery `through`."""
@@ -84,17 +86,26 @@ class DeliveryTable:
         reader = self.warehouse.spark.readStream.schema(self._file_spec.schema)
         return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(self._folder(1))
 
-    def exists(self) -> bool:
-        """True once a delivery is stored."""
-        return bool(self._logs())
+    def last_delivery(self) -> int | None:
+        """The number of the newest complete delivery, if there is one."""
+        return max((max(deliveries) for deliveries in self._logs().values()), default=None)
 
     def publish(self) -> None:
         """Make the catalog show the complete deliveries, for those who read the table by name."""
-        log, deliveries = max(self._logs().items())
+        self._register(*max(self._logs().items(), default=(1, [])))
+
+    def _write(self, rows: DataFrame, log: int, delivery_id: int) -> None:
+        # All that can be overwritten is what an interrupted attempt at this delivery has left.
+        table_writer(rows, self._file_spec).mode("overwrite").save(self._folder(log, delivery_id))
+
+    def _register(self, log: int, deliveries: Sequence[int], earlier: Sequence[int] = ()) -> None:
+        """Add `deliveries` to the catalog, and the `earlier` ones if the table is new to it."""
         table = f"{self.name}_log{log}"
-        self.warehouse.create_table(table, self._log_spec, self._folder(log))
-        partitions = " ".join(f"PARTITION (delivery_id = {number})" for number in deliveries)
-        self.warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        if self.warehouse.create_table(table, self._log_spec, self._folder(log)):
+            deliveries = [*earlier, *deliveries]
+        if deliveries:
+            partitions = " ".join(f"PARTITION (delivery_id = {number})" for number in deliveries)
+            self.warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.warehouse.create_view(self.name, self.spec, self._current_rows(table))
 
     def _current_rows(self, log: str) -> str:
@@ -147,9 +158,7 @@ class UpsertTable(DeliveryTable):
     def fold(self) -> None:
         """Start a new log from the current rows, so that readers skip those that were replaced."""
         log, deliveries = max(self._logs().items())
-        rows = self.read().withColumn("is_deleted", F.lit(False))
-        target = self._folder(log + 1, max(deliveries))
-        table_writer(rows, self._file_spec).mode("overwrite").save(target)
+        self._write(self.read().withColumn("is_deleted", F.lit(False)), log + 1, max(deliveries))
         self.publish()
 
     def superseded_folders(self) -> list[str]:

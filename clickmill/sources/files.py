@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return hadoop_path.getFileSystem(settings), hadoop_path
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and full folder, so that the catalog and the writers agree on it."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -32,3 +27,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return folder
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(settings), hadoop_path

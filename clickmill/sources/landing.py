@@ -16,7 +16,7 @@ BATCHES_PER_RUN = 100
 
 ISO_8601 = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX][XX][X]]"
 
-# The JSON reader would take any number or loose date for a timestamp, so that field is read as text.
+# The JSON reader would take any number or loose date for a timestamp, so it is read as text.
 _READ_SCHEMA = schema_of({**EVENT_FIELDS, "generation_time": "string"})
 
 

@@ -152,9 +152,13 @@ class SnapshotTable:
         table_writer(rows, self.spec).save(self._folder(version))
         return self.read()
 
+    def publish(self) -> None:
+        """Make the catalog show the newest version, for those who read the table by name."""
+        self.warehouse.create_view(self.name, self.spec, self._select(self._newest()))
+
     def read(self) -> DataFrame:
         """The newest version, read through the table's published name."""
-        self.warehouse.create_view(self.name, self.spec, self._select(self._newest()))
+        self.publish()
         return self.warehouse.spark.table(self.name)
 
     def read_version(self, version: int) -> DataFrame:

@@ -66,7 +66,8 @@ def close_sessions(
     admitted = F.col("set_aside_as").isNull()
 
     def screen(events: DataFrame, number: int) -> None:
-        newest = F.lit(clock.read_delivery(number - 1).first()[0] if number else None).cast("bigint")
+        newest_second = clock.read_delivery(number - 1).first().newest_second if number else None
+        newest = F.lit(newest_second).cast("bigint")
         screened.append(events.withColumn("set_aside_as", _objection(newest, patience)), number)
         latest = F.greatest(F.max(F.unix_seconds("event_timestamp")), newest)
         kept = screened.read_delivery(number).filter(admitted)
@@ -74,7 +75,7 @@ def close_sessions(
 
     valid = keep_passing(as_events(bronze), SILVER_RULES)
     for_each_micro_batch(warehouse, SCREENED_EVENTS.name, valid, screen)
-    if screened.exists():
+    if screened.last_delivery() is not None:
         sessions = _watermarked_sessions(screened.read_stream().filter(admitted), patience)
         StreamTable(warehouse, CLOSED_SESSIONS).append(sessions).awaitTermination()
 
@@ -92,7 +93,7 @@ def _objection(newest_second: Column, patience: Patience) -> Column:
 
 
 def _watermarked_sessions(events: DataFrame, patience: Patience) -> DataFrame:
-    """Two windowed aggregates: copies to events, events to sessions. Both reduce before shuffling."""
+    """Two windowed aggregates, copies to events to sessions. Both reduce before shuffling."""
     nulls_last = (part for name in COPY_PRECEDENCE for part in (F.isnull(name), F.col(name)))
     window = F.window("event_timestamp", f"{SESSION_SECONDS} seconds")
     summaries = (

@@ -2,62 +2,70 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
+from clickmill.queries import inputs
+from clickmill.queries.catalog import Query
 from clickmill.sources.datasets import SCHEMAS
+from clickmill.streaming.micro_batches import for_each_micro_batch
+from tests.frames import assert_same_rows, without_zone
+
+QUERIES_AT_ONCE = 8
+
+
+class Outcome(NamedTuple):
+    rows: pa.Table
+    plan: str
+
+
+@contextmanager
+def running(
+    spark: SparkSession, queries: Mapping[str, Query], data_dir: str
+) -> Iterator[dict[str, Future[Outcome]]]:
+    """Start the queries side by side: on small data, each leaves most of the machine idle."""
+
+    def run(query: Query) -> Outcome:
+        result = query(spark, data_dir)
+        return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+
+    # PySpark prepares itself for micro-batch functions on first use, which is not thread-safe.
+    warehouse, stream = inputs.scratch_warehouse(spark), inputs.raw_stream(spark, data_dir)
+    for_each_micro_batch(warehouse, "first_use", stream, lambda rows, number: None)
+
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    try:
+        yield {name: pool.submit(run, query) for name, query in queries.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows. Row order is free, and doubles may differ by rounding."""
-    actual, expected = without_zone(result.toArrow()), run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(_tuples(actual), _tuples(expected))
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+    """Same column names, types and rows."""
+    actual, expected = without_zone(result), run_sql(sql, data_dir)
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
+    assert_same_rows(comparable(actual), comparable(expected))
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    actual, expected = sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), (got, wanted)
-    assert len(actual) == len(expected)
-
-
-def without_zone(table: pa.Table) -> pa.Table:
-    """Timestamps as plain UTC, which is how the SQL returns them."""
-    fields = [
-        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(fields))
-
-
-def _tuples(table: pa.Table) -> list[tuple]:
-    # As text, times beyond Python's year 9999 can be compared too.
+def comparable(table: pa.Table) -> list[tuple]:
+    """Tuples with times as text, so that those beyond Python's year 9999 can be compared too."""
     columns = (
         column.cast(pa.string()) if pa.types.is_temporal(column.type) else column
-        for column in table.columns
+        for column in without_zone(table).columns
     )
     return list(zip(*(column.to_pylist() for column in columns)))
-
-
-def _exact_part(row: tuple) -> str:
-    return repr([value for value in row if not isinstance(value, float)])
-
-
-def _same_value(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted
