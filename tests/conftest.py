@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -38,6 +38,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change a session setting for the length of one test."""
+    earlier = {}
+
+    def change(setting: str, value: str) -> None:
+        earlier.setdefault(setting, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in earlier.items():
+        spark.conf.set(setting, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three scales."""
