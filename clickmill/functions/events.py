@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 # The event types that the shop sends. Any other spelling is invalid.
 ACTIONS = ("click", "pageview", "scroll", "add_to_cart", "purchase", "search")
 
-# The event time as yyyy-MM-dd HH:mm:ss in UTC, and the hash of the five fields that make an event.
+COPY_KEY = ("copy_second", "copy_digest")
+
+# The text that identifies an event, with its time as yyyy-MM-dd HH:mm:ss in UTC.
+_IDENTITY = "concat_ws('|', event_id, user_id, {time}, event_type, uri)"
 _TIME_TEXT = "string(timestampadd(SECOND, unix_seconds(event_timestamp), TIMESTAMP_NTZ '1970'))"
-_ROW_HASH = f"sha2(concat_ws('|', event_id, user_id, {_TIME_TEXT}, event_type, uri), 256)"
+
+# Only an identity with a blank outside its time could be read with another time. In all others,
+# a single blank can mark the time's place.
+_TEXT_FIELDS = "concat_ws('', event_id, user_id, event_type, uri)"
+_HAS_BLANK = f"contains({_TEXT_FIELDS}, ' ')"
+_SHORT_IDENTITY = _IDENTITY.format(time=f"if({_HAS_BLANK}, {_TIME_TEXT}, ' ')")
+_SECOND_LEFT_OUT = f"if({_HAS_BLANK}, 0, unix_seconds(event_timestamp))"
 
 
 def is_action(action: str) -> Column:
@@ -28,21 +37,27 @@ def action_bit() -> Column:
 
 def row_hash() -> Column:
     """The identity of an event: equal for all its copies, whichever file or platform sent them."""
-    return F.expr(_ROW_HASH)
+    return F.expr(f"sha2({_IDENTITY.format(time=_TIME_TEXT)}, 256)")
 
 
-def copy_key() -> list[Column]:
-    """A key that groups events exactly as `row_hash` does, but is cheaper to compute and sort.
+def copy_key() -> dict[str, Column]:
+    """The `COPY_KEY`, which groups events exactly as `row_hash` does but shuffles in fewer bytes.
 
-    It is the hashed text cut at the time. Events arrive roughly in time order, so sorting by it
-    has little to do. Only text with a further blank could be cut elsewhere, and that is hashed.
+    It is the time and a binary hash of the rest. Events arrive roughly in time order, so sorting
+    by it has little to do and keeps a visit's rows together, where they compress well.
     """
-    has_blank = "contains(concat_ws('', event_id, user_id, event_type, uri), ' ')"
-    return [
-        F.expr(f"if({has_blank}, NULL, event_timestamp)"),
-        F.expr(f"if({has_blank}, {_ROW_HASH}, concat_ws('|', event_id, user_id))"),
-        F.expr(f"if({has_blank}, NULL, concat_ws('|', event_type, uri))"),
-    ]
+    digest = f"unhex(sha2({_SHORT_IDENTITY}, 256))"
+    return dict(zip(COPY_KEY, (F.expr(_SECOND_LEFT_OUT), F.expr(digest))))
+
+
+def copy_fingerprint() -> Column:
+    """A cheap 64-bit hash that all copies of an event share, and few other events do."""
+    return F.expr(f"xxhash64({_SECOND_LEFT_OUT}, {_SHORT_IDENTITY})")
+
+
+def has_separator() -> Column:
+    """True if a hashed field holds a bar, so that different fields could give the same hash."""
+    return F.expr(f"contains({_TEXT_FIELDS}, '|')")
 
 
 def page_of(uri: str) -> Column:

@@ -7,28 +7,42 @@ under the same names as those that `jobs.refresh` rebuilds, so a warehouse uses
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import plus_seconds, utc_day
+from clickmill.functions.events import COPY_KEY, copy_fingerprint
 from clickmill.operators.changes import adds_row, as_inserts
 from clickmill.operators.joins import null_safe_join
 from clickmill.operators.pruning import DayRanges, likely_matches
 from clickmill.plans import conversion, engagement, gold
-from clickmill.plans.layers import as_events, deduplicate, to_silver
+from clickmill.plans.layers import (
+    COPY_PRECEDENCE,
+    as_events,
+    copy_order,
+    valid_first_copies,
+    without_known,
+)
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import TableSpec, Warehouse
 from clickmill.tables import DAILY_ACTIONS, SESSION_KEY, SILVER_EVENTS, USER_SESSIONS
 
-EVENT_COPIES = replace(
-    SILVER_EVENTS,
+EVENT_COPIES = TableSpec(
     name="silver_event_copies",
-    comment="Each delivery's first copy of each valid event",
-    key=(),
+    columns={
+        "copy_second": "bigint",
+        "copy_digest": "binary",
+        **{
+            name: SILVER_EVENTS.columns[name]
+            for name in ("user_id", "event_type", "event_timestamp", "event_date", *COPY_PRECEDENCE)
+        },
+    },
+    comment="What sessions need of each delivery's first copy of each valid event",
+    quality="silver",
 )
 
 SHOPPING_EVENTS = replace(
@@ -109,7 +123,8 @@ CART_MATCHES = TableSpec(
     sort_by=("purchased_at",),
 )
 
-_USER_WINDOW = ["user_id", "session_start"]
+_USER_WINDOW = ("user_id", "session_start")
+_IS_EMPTY = "event_count = 0"
 
 
 @dataclass(frozen=True)
@@ -125,22 +140,16 @@ class Delivery:
         return DayRanges.of(self.bronze, utc_day("event_timestamp"))
 
 
-def merge_silver(
-    warehouse: Warehouse, delivery: Delivery, table: TableSpec = SILVER_EVENTS
-) -> DataFrame:
+def merge_silver(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Insert the valid events never seen before, and return them. Stored events never change."""
-    silver = DeliveryTable(warehouse, table)
-    earlier, arriving = _earlier_events(silver, delivery), as_events(delivery.bronze)
-    known = likely_matches(earlier, arriving, "row_hash", delivery.days.row_count)
-    silver.append(to_silver(delivery.bronze).join(known, "row_hash", "left_anti"), delivery.number)
-    return silver.read_delivery(delivery.number)
+    return _insert_unseen(DeliveryTable(warehouse, SILVER_EVENTS), delivery)
 
 
 def update_sessions(warehouse: Warehouse, delivery: Delivery) -> None:
     """Merge a delivery into silver, and upsert the sessions that gain events, however old."""
     merge_silver(warehouse, delivery)
-    silver = DeliveryTable(warehouse, SILVER_EVENTS)
-    _revise_windows(UpsertTable(warehouse, USER_SESSIONS), silver, delivery, gold.user_sessions)
+    events = _events_of_touched(DeliveryTable(warehouse, SILVER_EVENTS), delivery, SESSION_KEY)
+    UpsertTable(warehouse, USER_SESSIONS).upsert(gold.user_sessions(events), delivery.number)
 
 
 def update_sessions_in_any_order(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -148,12 +157,16 @@ def update_sessions_in_any_order(warehouse: Warehouse, delivery: Delivery) -> No
 
     Such a copy moves its event to its own platform's session, and an emptied session is deleted.
     """
-    _revise_from_copies(warehouse, USER_SESSIONS, delivery, gold.user_sessions)
+    sessions = gold.describe_sessions(_summaries_from_copies(warehouse, delivery))
+    UpsertTable(warehouse, USER_SESSIONS).upsert(sessions, delivery.number, delete_if=_IS_EMPTY)
 
 
 def update_visits(warehouse: Warehouse, delivery: Delivery) -> None:
     """Insert, extend, join or split the visits of the users whose sessions a delivery changes."""
-    summaries = _revise_from_copies(warehouse, SESSION_SUMMARIES, delivery, gold.session_summaries)
+    summaries = UpsertTable(warehouse, SESSION_SUMMARIES)
+    revised = _summaries_from_copies(warehouse, delivery)
+    summaries.upsert(revised, delivery.number, delete_if=_IS_EMPTY)
+
     users = summaries.read_delivery(delivery.number).select("user_id").distinct()
     visits = UpsertTable(warehouse, VISITS)
     stale = visits.read(delivery.number - 1).join(users, "user_id", "left_semi")
@@ -177,7 +190,7 @@ def apply_silver_changes(warehouse: Warehouse, changes: DataFrame, number: int)
     signed = changes.groupBy(*grain).agg(F.sum(F.when(adds_row(), 1).otherwise(-1)).alias("events"))
     ledger.append(signed.filter("events != 0"), number)
 
-    touched = DayRanges.of(ledger.read_delivery(number), F.col("event_date")).hold_day("event_date")
+    touched = DayRanges.of(ledger.read_delivery(number), F.col("event_date")).hold("event_date")
     counts = (
         ledger.read(number)
         .filter(touched)
@@ -202,11 +215,10 @@ def update_user_totals(warehouse: Warehouse, delivery: Delivery) -> None:
 
 def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
     """Match new purchases with earlier cart events, and stored purchases with late cart events."""
-    relevant = delivery.bronze.filter(F.col("action").isin(*conversion.SHOPPING_ACTIONS))
-    shopping = Delivery(delivery.number, relevant)
-    new = gold.with_session_start(merge_silver(warehouse, shopping, SHOPPING_EVENTS))
-    stored = DeliveryTable(warehouse, SHOPPING_EVENTS).read(delivery.number)
-    nearby = gold.with_session_start(stored.filter(shopping.days.widened(1).hold_day("event_date")))
+    shopping = DeliveryTable(warehouse, SHOPPING_EVENTS)
+    new = gold.with_session_start(_insert_unseen(shopping, delivery, conversion.is_shopping()))
+    stored = shopping.read(delivery.number).filter(delivery.days.widened(1).hold("event_date"))
+    nearby = gold.with_session_start(stored)
 
     def around_new_events(action: str, *windows_on: int) -> DataFrame:
         shifts = (offset * conversion.CART_LOOKBACK_SECONDS for offset in windows_on)
@@ -222,36 +234,47 @@ def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
     UpsertTable(warehouse, CART_MATCHES).upsert(matches, delivery.number)
 
 
+def _insert_unseen(
+    events: DeliveryTable, delivery: Delivery, only: Column | None = None
+) -> DataFrame:
+    """Store and return the valid events of a delivery that no earlier one has stored."""
+    new = valid_first_copies(delivery.bronze, only)
+    if events.has_deliveries_before(delivery.number):
+        earlier, arriving = _earlier_events(events, delivery), as_events(delivery.bronze)
+        known = likely_matches(earlier, arriving, copy_fingerprint(), delivery.days.row_count)
+        new = without_known(new, known)
+    events.append(new, delivery.number)
+    return events.read_delivery(delivery.number)
+
+
 def _earlier_events(events: DeliveryTable, delivery: Delivery) -> DataFrame:
     """What earlier deliveries stored for the days that this one touches."""
-    return events.read(delivery.number - 1).filter(delivery.days.hold_day("event_date"))
+    return events.read(delivery.number - 1).filter(delivery.days.hold("event_date"))
 
 
-def _revise_windows(
-    table: UpsertTable,
-    events: DeliveryTable,
-    delivery: Delivery,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Summarize again just the half hours of each user in which the delivery stored events."""
+def _events_of_touched(events: DeliveryTable, delivery: Delivery, key: Sequence[str]) -> DataFrame:
+    """The events that a delivery stored, and the earlier ones that share their session `key`."""
     new = gold.with_session_start(events.read_delivery(delivery.number))
-    touched = new.select(*_USER_WINDOW).distinct()
+    if not events.has_deliveries_before(delivery.number):
+        return new
     earlier = gold.with_session_start(_earlier_events(events, delivery))
-    complete = new.unionByName(null_safe_join(earlier, touched, _USER_WINDOW, "left_semi"))
-    stored = table.read(delivery.number - 1).filter(delivery.days.hold_time("session_start"))
-    stale = stored.join(touched, _USER_WINDOW, "left_semi")
-    table.replace(stale, summarize(complete), delivery.number)
-
-
-def _revise_from_copies(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    delivery: Delivery,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> UpsertTable:
-    """Store a delivery's copies, and choose among all copies only in the half hours it touches."""
+    return new.unionByName(null_safe_join(earlier, new.select(*key).distinct(), key, "left_semi"))
+
+
+def _summaries_from_copies(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Store a delivery's copies, and summarize again each user's half hours that hold any.
+
+    An event has at most one stored copy per delivery. Those that lose count for nothing, but keep
+    their session in the result, so that one without events left can be deleted.
+    """
     copies = DeliveryTable(warehouse, EVENT_COPIES)
-    copies.append(to_silver(delivery.bronze), delivery.number)
-    table = UpsertTable(warehouse, spec)
-    _revise_windows(table, copies, delivery, lambda events: summarize(deduplicate(events)))
-    return table
+    copies.append(valid_first_copies(delivery.bronze), delivery.number)
+    place = F.row_number().over(Window.partitionBy(*COPY_KEY).orderBy(*copy_order()))
+    counted = ("event_type", "event_timestamp")
+    return (
+        _events_of_touched(copies, delivery, _USER_WINDOW)
+        .withColumn("wins", place == 1)
+        .withColumns({name: F.when(F.col("wins"), F.col(name)) for name in counted})
+        .groupBy(*SESSION_KEY)
+        .agg(*gold.session_figures())
+    )

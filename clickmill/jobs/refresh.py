@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from clickmill.operators.changes import as_inserts, diff
 from clickmill.plans import gold
 from clickmill.plans.layers import to_silver
+from clickmill.session import side_by_side
 from clickmill.sources.deliveries import DeliveryTable
 from clickmill.sources.warehouse import SnapshotTable, TableSpec, Warehouse
 from clickmill.tables import DAILY_ACTIONS, SILVER_CONTENT, SILVER_EVENTS, USER_SESSIONS
@@ -35,10 +38,16 @@ def refresh_daily_actions(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     return SnapshotTable(warehouse, DAILY_ACTIONS).replace(gold.daily_actions(silver))
 
 
-def refresh_all(warehouse: Warehouse, bronze: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def refresh_gold(warehouse: Warehouse, silver: DataFrame) -> list[DataFrame]:
+    """Replace the session table and the daily table at the same time, and return them."""
+    jobs = (partial(job, warehouse, silver) for job in (refresh_sessions, refresh_daily_actions))
+    return side_by_side(warehouse.spark, *jobs)
+
+
+def refresh_all(warehouse: Warehouse, bronze: DataFrame) -> list[DataFrame]:
     """Replace silver, then the session and daily tables from the stored silver; return them."""
     silver = refresh_silver(warehouse, bronze)
-    return silver, refresh_sessions(warehouse, silver), refresh_daily_actions(warehouse, silver)
+    return [silver, *refresh_gold(warehouse, silver)]
 
 
 def publish_silver_changes(warehouse: Warehouse, since: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import ACTIONS, is_action
-from clickmill.session import stage
+from clickmill.session import side_by_side, stage
 
 
 def user_segments(silver: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
@@ -28,8 +29,9 @@ def user_segments(silver: DataFrame, segments: int = 4, starts: int = 3) -> Data
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*shares)))
-    kmeans = KMeans(k=segments, tol=2e-3)
-    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
+    # The default solver fails on fewer distinct points than segments.
+    solvers = (KMeans(k=segments, tol=2e-3, solver="row", seed=seed) for seed in range(starts))
+    fits = side_by_side(users.sparkSession, *(partial(solver.fit, points) for solver in solvers))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     distances = F.array(*(_squared_distance(shares, centre) for centre in best.clusterCenters()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import null_safe_join
@@ -29,28 +29,35 @@ def first_per_group(rows: DataFrame, by: Columns, order: Columns) -> DataFrame:
 
 
 def with_next(
-    rows: DataFrame, by: Sequence[str], order: Columns, slice_by: Column, values: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Columns,
+    slice_by: Column | None,
+    values: Sequence[str],
 ) -> DataFrame:
     """Pair each row with the one that follows it in its group.
 
     Returns `by`, `values`, the struct `next` with the following row's `values` (null at the end
     of a group) and `is_first`. `slice_by` must never decrease along `order`. Each slice is sorted
     by itself; only its two ends meet the rest of the group, to be stitched to their neighbours.
+    Groups that are known to be small need no slices, which saves the second shuffle.
     """
-    own_values = F.struct(*values)
+    following = F.lead(F.struct(*values))
+
+    def neighbours(window: WindowSpec) -> list[Column]:
+        is_first = F.row_number().over(window) == 1
+        return [following.over(window).alias("next"), is_first.alias("is_first")]
+
+    if slice_by is None:
+        return rows.select(*by, *values, *neighbours(Window.partitionBy(*by).orderBy(*order)))
+
     inside = Window.partitionBy(*by, "_slice").orderBy(*order)
-    paired = rows.withColumn("_slice", slice_by).select(
-        *by,
-        *values,
-        "_slice",
-        F.lead(own_values).over(inside).alias("next"),
-        (F.row_number().over(inside) == 1).alias("is_first"),
-    )
+    paired = rows.withColumn("_slice", slice_by).select(*by, *values, "_slice", *neighbours(inside))
     at_an_end = F.col("is_first") | F.col("next").isNull()
     across = Window.partitionBy(*by).orderBy("_slice", F.desc("is_first"))
     stitched = paired.filter(at_an_end).withColumns(
         {
-            "next": F.coalesce("next", F.lead(own_values).over(across)),
+            "next": F.coalesce("next", following.over(across)),
             "is_first": F.row_number().over(across) == 1,
         }
     )

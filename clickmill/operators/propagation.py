@@ -2,22 +2,22 @@
 
 `nodes` have a column `node`. `edges` have a `weight`, and a `source` and `target` among the nodes.
 
-Both operators are linear, so their result is a weighted sum of what arrives after 0, 1, 2, ...
-steps. The edges are shuffled once and cached, and a step moves only one number per node. A node
-with very many edges is split into shards, so that a home page does not leave the work to one task.
+The edges are shuffled once and cached, and a step moves only one number per node. A node with
+more edges than a task's fair share is split into shards, so that a home page holds up no task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.session import checkpoint, shuffle_width, stage
 
-EDGES_PER_SHARD = 10_000
+LEAST_EDGES_PER_SHARD = 10_000
+STEPS_PER_CHECKPOINT = 5
+
+# The id of an extra vertex, which holds the total score of the nodes without edges of their own.
+_DEAD_ENDS = -1
 
 
 def page_rank(
@@ -25,75 +25,98 @@ def page_rank(
     edges: DataFrame,
     iterations: int,
     damping: float,
-    edges_per_shard: int = EDGES_PER_SHARD,
+    edges_per_shard: int | None = None,
 ) -> DataFrame:
     """`nodes` with their PageRank as `score`, starting from equal scores that total 1.
 
     A node passes its score on in proportion to its edges' weights, or evenly to all if it has none.
+    Those even shares come from one extra vertex, so a step needs no total over the whole graph.
     """
-    vertices = _vertices(nodes.withColumn("base", F.lit(1.0)), edges, edges_per_shard)
-    arrivals = _arrivals(vertices, edges, f"weight / out_weight * {damping}D", iterations)
-    totals = dict(arrivals.groupBy("step").sum("value").collect())
-
-    # Each iteration gives all nodes the even share that brings the total back to 1, and that share
-    # travels on during the later iterations. The shares follow from one total per step.
-    shares: list[float] = []
-    for _ in range(iterations + 1):
-        travelling = sum(share * totals.get(step, 0) for step, share in enumerate(shares, start=1))
-        shares.insert(0, (1 - travelling) / totals.get(0, 1))
-    return _weighted_sum(vertices, arrivals, shares).select(*nodes.columns, "score")
+    vertices = _vertices(nodes, edges)
+    share = 1 / max(vertices.count(), 1)
+    leaving = F.col("weight") / F.col("source_weight") * damping
+    even = vertices.withColumns({"sender": F.lit(_DEAD_ENDS), "gain": F.lit(damping * share)})
+    links = _links(vertices, edges, leaving).unionByName(even, allowMissingColumns=True)
+
+    def booked(rows: DataFrame, by: list[str], *amounts: str) -> DataFrame:
+        """Whatever a dead end receives, the extra vertex receives too."""
+        accounts = F.expr(f"explode(if(out_weight IS NULL, array(id, {_DEAD_ENDS}), array(id)))")
+        totals = (F.sum(amount).alias(amount) for amount in amounts)
+        return rows.withColumn("id", accounts).groupBy(*by).agg(*totals)
+
+    seeds = vertices.withColumns({"value": F.lit(share), "base": F.lit((1 - damping) * share)})
+    scores = _iterate(
+        booked(seeds, ["id"], "value", "base"),
+        booked(links, ["sender", "id"], "gain"),
+        iterations,
+        edges_per_shard,
+    )
+    return vertices.join(scores, "id").select(*nodes.columns, F.col("value").alias("score"))
 
 
 def accumulate(
-    nodes: DataFrame, edges: DataFrame, iterations: int, edges_per_shard: int = EDGES_PER_SHARD
+    nodes: DataFrame, edges: DataFrame, iterations: int, edges_per_shard: int | None = None
 ) -> DataFrame:
     """`nodes` with a `score` that starts at 0 and is recomputed for all nodes at once.
 
     Each time it becomes the node's `base`, plus `weight` times the source's score for every edge
     that leads to the node.
     """
-    vertices = _vertices(nodes, edges, edges_per_shard)
-    arrivals = _arrivals(vertices, edges, "weight", iterations - 1)
-    return _weighted_sum(vertices, arrivals, [1.0] * iterations).select(*nodes.columns, "score")
+    vertices = _vertices(nodes, edges)
+    seeds = vertices.select("id", "base", F.lit(0.0).alias("value"))
+    scores = _iterate(seeds, _links(vertices, edges, F.col("weight")), iterations, edges_per_shard)
+    return vertices.join(scores, "id").select(*nodes.columns, F.col("value").alias("score"))
 
 
-def _vertices(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """Give the nodes numbers, which shuffle faster than names, and the size of their fan-out."""
-    fan_out = edges.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
-    )
-    described = nodes.join(fan_out, "node", "left").fillna({"shards": 1})
-    return stage(described.withColumn("id", F.monotonically_increasing_id()))
-
-
-def _arrivals(vertices: DataFrame, edges: DataFrame, weight: str, steps: int) -> DataFrame:
-    """The `value` that reaches each `id` at each `step`, if all set out with their `base`."""
-    sources = vertices.selectExpr("node AS source", "id AS sender", "shards AS parts", "out_weight")
-    links = (
-        edges.join(sources, "source")
-        .join(vertices.selectExpr("node AS target", "id", "shards"), "target")
-        .selectExpr("sender", "pmod(hash(id), parts) AS shard", "id", "shards", f"{weight} AS gain")
-        .repartition(shuffle_width(edges.sparkSession), "sender", "shard")
-        .sortWithinPartitions("sender", "shard")
+def _vertices(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give the nodes numbers, which shuffle faster than names, and the weight that leaves them."""
+    leaving = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out_weight"))
+    numbered = nodes.join(leaving, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    return stage(numbered)
+
+
+def _links(vertices: DataFrame, edges: DataFrame, gain: Column) -> DataFrame:
+    """The edges between numbers: from a `sender` to the vertex `id`, with its `out_weight`."""
+    sources = vertices.selectExpr("node AS source", "id AS sender", "out_weight AS source_weight")
+    targets = vertices.selectExpr("node AS target", "id", "out_weight")
+    joined = edges.join(sources, "source").join(targets, "target")
+    return joined.select("sender", "id", "out_weight", gain.alias("gain"))
+
+
+def _iterate(
+    seeds: DataFrame, links: DataFrame, steps: int, edges_per_shard: int | None
+) -> DataFrame:
+    """Each `id` with its `value` after `steps` times `base + sum(gain * value of sender)`."""
+    width = shuffle_width(links.sparkSession)
+    # Every vertex sends itself its base, which also keeps it from dropping out.
+    loops = seeds.selectExpr("id AS sender", "id", "0D AS gain", "base")
+    links = stage(links.selectExpr("sender", "id", "gain", "0D AS base").union(loops))
+    limit = edges_per_shard or max(LEAST_EDGES_PER_SHARD, links.count() // width)
+    fan_out = links.groupBy("sender").agg(F.ceil(F.count("*") / limit).alias("shards"))
+    hubs = stage(fan_out.filter("shards > 1"))
+
+    def with_shards(rows: DataFrame, vertex: str, name: str) -> DataFrame:
+        return rows.join(hubs.toDF(vertex, name), vertex, "left").fillna({name: 1})
+
+    # Without hubs, a step's sums already lie in the partitions that the next step joins in.
+    place = ["sender"] if hubs.isEmpty() else ["sender", "shard"]
+    cached = (
+        with_shards(with_shards(links, "sender", "parts"), "id", "shards")
+        .selectExpr("sender", "pmod(hash(id), parts) AS shard", "id", "shards", "gain", "base")
+        .repartition(width, *place)
+        .sortWithinPartitions(*place)
         .persist()
     )
-    on_shard = F.expr("sender = sent_by AND shard = sent_to")
-    inflow = F.expr("sum(value * gain) AS value")
-    waves = [vertices.filter("base != 0").selectExpr("id", "shards", "base AS value")]
+    address = ["id AS sender", "explode(sequence(0, shards - 1)) AS shard"][: len(place)]
+    inflow = F.expr("sum(base + gain * value) AS value")
+    values = with_shards(seeds, "id", "shards")
     try:
-        links.count()
-        for _ in range(steps):
-            sent = waves[-1].selectExpr(
-                "id AS sent_by", "explode(sequence(0, shards - 1)) AS sent_to", "value"
-            ).hint("merge")
-            waves.append(checkpoint(links.join(sent, on_shard).groupBy("id", "shards").agg(inflow)))
+        cached.count()
+        for step in range(1, steps + 1):
+            sent = values.selectExpr(*address, "value").hint("merge")
+            values = cached.join(sent, place).groupBy("id", "shards").agg(inflow)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                values = checkpoint(values)
     finally:
-        links.unpersist()
-    numbered = (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves))
-    return reduce(DataFrame.union, numbered)
-
-
-def _weighted_sum(vertices: DataFrame, arrivals: DataFrame, weights: Sequence[float]) -> DataFrame:
-    weighted = F.col("value") * F.get(F.lit(list(weights)), "step")
-    scores = arrivals.groupBy("id").agg(F.sum(weighted).alias("score"))
-    return vertices.join(scores, "id", "left").fillna({"score": 0.0})
+        cached.unpersist()
+    return values.select("id", "value")

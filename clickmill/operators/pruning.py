@@ -1,4 +1,4 @@
-"""Spare most of a large stored table when only the rows that a small delivery touches matter.
+"""Spare most of a large table when few of its rows matter: those of a delivery, or the repeats.
 
 These filters may let more rows through than are needed. That costs time, but changes no result.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import DAY_SECONDS, FIRST_SECOND, LAST_SECOND
+from clickmill.session import stage
 
 MAX_LISTED_DAYS = 10_000
 MAX_RANGES = 16
@@ -45,23 +46,18 @@ class DayRanges:
         wider = tuple((first - days, last + days) for first, last in self.ranges)
         return replace(self, ranges=wider)
 
-    def hold_day(self, column: str) -> Column:
+    def hold(self, column: str) -> Column:
         """True if the date column lies in a range. A Parquet scan can use this filter."""
-        return self._hold(column, "date_from_unix_date({})")
-
-    def hold_time(self, column: str) -> Column:
-        """True if the timestamp column lies in a range. A Parquet scan can use this filter."""
-        return self._hold(column, f"timestamp_seconds({{}}L * {DAY_SECONDS})")
-
-    def _hold(self, column: str, bound: str) -> Column:
         tests = (
-            f"({column} >= {bound.format(first)} AND {column} < {bound.format(last + 1)})"
+            f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
             for first, last in self.ranges
         )
         return F.expr(" OR ".join(tests) or "false")
 
 
-def likely_matches(stored: DataFrame, new: DataFrame, key: str, new_rows: float) -> DataFrame:
+def likely_matches(
+    stored: DataFrame, new: DataFrame, key: Column | str, new_rows: float
+) -> DataFrame:
     """At least the `stored` rows that share their `key` with one of the `new_rows` rows of `new`.
 
     An anti join cannot broadcast the side that it keeps, so it would shuffle all that is stored.
@@ -71,3 +67,15 @@ def likely_matches(stored: DataFrame, new: DataFrame, key: str, new_rows: float)
         return stored
     wanted = F.broadcast(new.select(F.xxhash64(key).alias("_wanted")))
     return stored.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
+def flag_likely_repeats(rows: DataFrame, key: Column) -> DataFrame:
+    """Add `may_repeat`, which is true at least for the rows whose `key` occurs more than once.
+
+    Keys are counted as 64-bit hashes. The repeated ones are stored, so that Spark knows their
+    size: it broadcasts them while they are few, and otherwise can split the join of a hot key.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    counted = hashed.groupBy("_hash").agg((F.count("*") > 1).alias("may_repeat"))
+    flagged = hashed.join(stage(counted.filter("may_repeat")), "_hash", "left")
+    return flagged.drop("_hash").fillna({"may_repeat": False})

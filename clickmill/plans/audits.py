@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import SESSION_SECONDS, seconds_between, utc_day
+from clickmill.functions.events import copy_fingerprint, has_separator
 from clickmill.operators.expectations import count_outcomes, failed_rule_names
-from clickmill.operators.joins import null_safe_join
+from clickmill.operators.pruning import flag_likely_repeats
 from clickmill.operators.quantiles import exact_percentiles
-from clickmill.plans.layers import BRONZE_RULES, SILVER_RULES, TimeRange, as_events, deduplicate
+from clickmill.plans.layers import (
+    BRONZE_RULES,
+    SILVER_RULES,
+    TimeRange,
+    as_events,
+    deduplicate,
+    to_silver,
+)
 from clickmill.session import stage
 
 
@@ -104,11 +112,11 @@ def reconcile_layers(
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     """The events delivered more than once, flagged if their copies disagree on the platform."""
-    copies = as_events(bronze).select("row_hash", "source_filename", "platform", "generation_time")
     # Inside a struct, the null platform counts as a value.
     platforms = F.count_distinct(F.struct("platform"))
     return (
-        _repeated(copies, "row_hash")
+        flag_likely_repeats(as_events(bronze), copy_fingerprint())
+        .filter("may_repeat")
         .groupBy("row_hash")
         .agg(
             F.count("*").alias("copies"),
@@ -118,13 +126,19 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
             F.min("generation_time").alias("first_delivered"),
             F.max("generation_time").alias("last_delivered"),
         )
+        .filter("copies > 1")
     )
 
 
-def reused_event_ids(silver: DataFrame) -> DataFrame:
-    """The event ids that stand for several different events, and in what those differ."""
+def reused_event_ids(bronze: DataFrame) -> DataFrame:
+    """The event ids that stand for several different silver events, and in what those differ.
+
+    Only rows with a repeated id are deduplicated, along with those that could share their hash.
+    """
+    flagged = flag_likely_repeats(as_events(bronze), F.col("event_id"))
+    suspects = flagged.filter(F.col("may_repeat") | has_separator())
     return (
-        _repeated(silver, "event_id")
+        to_silver(suspects)
         .groupBy("event_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -135,6 +149,7 @@ def reused_event_ids(silver: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("first_event"),
             F.max("event_timestamp").alias("last_event"),
         )
+        .filter("event_count > 1")
     )
 
 
@@ -162,11 +177,5 @@ def arrival_lateness(bronze: DataFrame, late_after: int = SESSION_SECONDS) -> Da
     return counts.join(delays, "delivery_date")
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once, so that distinct counts expand only those."""
-    repeated_keys = rows.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    return null_safe_join(rows, repeated_keys, [key], "left_semi")
-
-
 def _stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), frames)

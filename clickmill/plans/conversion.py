@@ -13,10 +13,14 @@ from clickmill.plans.gold import with_session_start
 from clickmill.session import stage
 from clickmill.tables import SESSION_KEY
 
-SHOPPING_ACTIONS = ("add_to_cart", "purchase")
 CART_LOOKBACK_SECONDS = SESSION_SECONDS
 
 
+def is_shopping() -> Column:
+    """True for cart events and purchases, which are all that the reports on carts read."""
+    return is_action("add_to_cart") | is_action("purchase")
+
+
 def purchase_rate_trend(sessions: DataFrame) -> DataFrame:
     """Each day's purchase rate, that of the last seven days, and its change on the seven before."""
     days = purchase_rate(sessions.withColumn("day", utc_day("session_start")), "day")
@@ -160,5 +164,5 @@ def _time_of(action: str) -> Column:
 
 def _shopping_events(silver: DataFrame, detail: Column | str) -> DataFrame:
     """The small part of silver that concerns carts, set aside because it is read several times."""
-    shopping = silver.filter(F.col("event_type").isin(*SHOPPING_ACTIONS))
+    shopping = silver.filter(is_shopping())
     return stage(shopping.select("user_id", "event_timestamp", "event_type", detail))

@@ -11,6 +11,9 @@ from clickmill.tables import DAILY_ACTIONS, SESSION_KEY, USER_SESSIONS
 
 ACTIVE_FROM_EVENTS = 3
 
+# All that the two tables read of silver.
+SUMMARIZED_COLUMNS = ("user_id", "platform", "event_type", "event_timestamp", "event_date")
+
 
 def with_session_start(silver: DataFrame, seconds: int = SESSION_SECONDS) -> DataFrame:
     """Place each event in its clock window. 10:29:59 and 10:30:00 are in different ones."""
@@ -27,7 +30,7 @@ def session_figures() -> list[Column]:
     return [
         F.min("event_timestamp").alias("first_event"),
         F.max("event_timestamp").alias("last_event"),
-        F.count("*").alias("event_count"),
+        F.count("event_timestamp").alias("event_count"),
         F.bit_or(action_bit()).alias("action_bits"),
         F.count_if(is_action("purchase")).alias("purchase_count"),
         F.count_if(is_action("add_to_cart")).alias("add_to_cart_count"),

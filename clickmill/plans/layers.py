@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import in_calendar, instant, utc_day
-from clickmill.functions.events import ACTIONS, copy_key, row_hash
+from clickmill.functions.events import ACTIONS, COPY_KEY, copy_key, has_separator, row_hash
 from clickmill.operators.expectations import Rule, all_pass, keep_passing
 from clickmill.operators.ordering import first_per_group
 from clickmill.tables import SILVER_EVENTS
@@ -71,15 +71,42 @@ def as_events(bronze: DataFrame) -> DataFrame:
     ).withColumn("row_hash", row_hash())
 
 
+def copy_order() -> list[Column]:
+    """The order of an event's copies. The first supplies all its columns."""
+    return [F.asc_nulls_last(name) for name in COPY_PRECEDENCE]
+
+
 def deduplicate(events: DataFrame) -> DataFrame:
-    """Keep the first copy of each event by `COPY_PRECEDENCE`: one row per `row_hash`."""
-    precedence = [F.asc_nulls_last(name) for name in COPY_PRECEDENCE]
-    winners = first_per_group(events, copy_key(), precedence)
-    # Hashing the winners keeps the hash out of the shuffle, and out of plans that do not use it.
-    return winners.withColumn("row_hash", row_hash())
+    """Keep the first copy of each event: one row per `row_hash`."""
+    return _first_copies(events).select(*events.columns)
+
+
+def valid_first_copies(bronze: DataFrame, only: Column | None = None) -> DataFrame:
+    """The first copy of each event, with its `COPY_KEY`, if it passes the rules and `only`.
+
+    Like the `SILVER_RULES`, the condition `only` may read just the five hashed fields. Copies
+    then pass or fail together, and those that fail are dropped before the shuffle. The exception
+    is a bar in a field, which can make a failing row the first copy of a passing one.
+    """
+    wanted = all_pass(SILVER_RULES) if only is None else all_pass(SILVER_RULES) & only
+    judged = as_events(bronze).withColumn("is_wanted", wanted)
+    return _first_copies(judged.filter(F.col("is_wanted") | has_separator())).filter("is_wanted")
 
 
-def to_silver(bronze: DataFrame, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
-    """One row per distinct event whose first copy passes the rules."""
-    judged = as_events(bronze).withColumn("is_valid", all_pass(rules))
-    return deduplicate(judged).filter("is_valid").select(*SILVER_EVENTS.columns)
+def to_silver(bronze: DataFrame, only: Column | None = None) -> DataFrame:
+    """One row per distinct valid event. `only` narrows them, as in `valid_first_copies`."""
+    return valid_first_copies(bronze, only).select(*SILVER_EVENTS.columns)
+
+
+def without_known(first_copies: DataFrame, known: DataFrame) -> DataFrame:
+    """The `valid_first_copies` that are not among the silver rows `known`.
+
+    The join reuses the partitions of the deduplication, so the new rows are shuffled only once.
+    """
+    return first_copies.join(known.withColumns(copy_key()), list(COPY_KEY), "left_anti")
+
+
+def _first_copies(events: DataFrame) -> DataFrame:
+    winners = first_per_group(events.withColumns(copy_key()), COPY_KEY, copy_order())
+    # Hashing the winners keeps the hash out of the shuffle, and out of plans that do not use it.
+    return winners.withColumn("row_hash", row_hash())

@@ -17,26 +17,52 @@ from clickmill.tables import SESSION_KEY
 # Time alone leaves ties, because several events may share a second.
 EVENT_ORDER = ("event_timestamp", "event_id", "event_type", "uri")
 
+# One task sorts a session of this many events in a fraction of a second.
+CROWDED_FROM_EVENTS = 20_000
+
 ITERATIONS = 20
 DAMPING = 0.85
 
 
-def session_events(silver: DataFrame) -> DataFrame:
-    """Silver events with their `session_start` and `page`."""
-    return with_session_start(silver).withColumn("page", page_of("uri"))
+def has_crowded_sessions(events: DataFrame, crowded_from: int = CROWDED_FROM_EVENTS) -> bool:
+    """True if, in bronze or silver, any user has `crowded_from` events in one half hour."""
+    sizes = with_session_start(events).groupBy("user_id", "session_start").count()
+    return bool(sizes.agg(F.max("count") >= crowded_from).first()[0])
 
 
-def session_steps(events: DataFrame, *values: str) -> DataFrame:
-    """The `values` of each of `session_events`, and as `next` those of the event that follows.
+class SessionPaths:
+    """Silver events in the order of their sessions, each with its `session_start` and `page`.
 
     A shared id can make one session enormous, and a stuck clock can put it all in one second. So
-    sessions are sorted in slices: by second, and inside a second by how the event id begins.
+    unless sessions are known not to be `crowded`, none is ever gathered in one task.
     """
-    slice_by = F.struct("event_timestamp", F.left("event_id", F.lit(2)))
-    return with_next(events, SESSION_KEY, EVENT_ORDER, slice_by, values)
 
+    def __init__(self, silver: DataFrame, crowded: bool = True) -> None:
+        self.events = with_session_start(silver).withColumn("page", page_of("uri"))
+        self.crowded = crowded
+
+    def steps(self, *values: str) -> DataFrame:
+        """The `values` of each event, and as `next` those of the event that follows it."""
+        slice_by = F.struct("event_timestamp", F.left("event_id", F.lit(2)))
+        return with_next(
+            self.events, SESSION_KEY, EVENT_ORDER, slice_by if self.crowded else None, values
+        )
 
-def action_transitions(silver: DataFrame) -> DataFrame:
+    def up_to_first_purchase(self) -> SessionPaths:
+        """The same sessions, each cut off after its first purchase."""
+        buys = is_action("purchase")
+        if self.crowded:
+            place = F.struct(*EVENT_ORDER)
+            firsts = self.events.filter(buys).groupBy(*SESSION_KEY).agg(F.min(place).alias("cut"))
+            events = null_safe_join(self.events, firsts, SESSION_KEY, "left")
+            is_kept = F.col("cut").isNull() | (place <= F.col("cut"))
+        else:
+            so_far = Window.partitionBy(*SESSION_KEY).orderBy(*EVENT_ORDER)
+            events, is_kept = self.events, F.count_if(buys).over(so_far) == buys.cast("int")
+        return SessionPaths(events.withColumn("is_kept", is_kept).filter("is_kept"), self.crowded)
+
+
+def action_transitions(paths: SessionPaths) -> DataFrame:
     """How often each action follows another, with `start` and `end` for entries and exits."""
 
     def move(origin: Column, destination: Column, seconds: Column) -> Column:
@@ -53,7 +79,7 @@ def action_transitions(silver: DataFrame) -> DataFrame:
     )
     moves = F.when(F.col("is_first"), F.array(entry, onward)).otherwise(F.array(onward))
     counted = (
-        session_steps(session_events(silver), "event_type", "event_timestamp")
+        paths.steps("event_type", "event_timestamp")
         .select(F.inline(moves))
         .groupBy("from_action", "to_action")
         .agg(F.count("*").alias("transitions"), F.avg("seconds").alias("avg_seconds"))
@@ -77,11 +103,11 @@ def top_pages_per_day(silver: DataFrame, count: int = 10) -> DataFrame:
 
 
 def page_importance(
-    silver: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
+    paths: SessionPaths, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """Each page's PageRank in the graph of moves between different pages of a session."""
     steps = stage(
-        session_steps(session_events(silver), "page")
+        paths.steps("page")
         .groupBy(F.col("page").alias("source"), F.nullif("next.page", "page").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
@@ -95,14 +121,15 @@ def page_importance(
     return page_rank(pages, moves, iterations, damping).withColumnRenamed("node", "page")
 
 
-def purchase_probability_by_page(silver: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def purchase_probability_by_page(paths: SessionPaths, iterations: int = ITERATIONS) -> DataFrame:
     """The chance of buying within `iterations` steps from each page, moving as visitors did.
 
     Sessions are followed up to their first purchase. Each step buys, leaves or opens a page.
     """
     buys = F.col("next.event_type") == "purchase"
     outcomes = stage(
-        session_steps(_up_to_first_purchase(session_events(silver)), "page", "event_type")
+        paths.up_to_first_purchase()
+        .steps("page", "event_type")
         .filter(~is_action("purchase"))
         .groupBy("page", F.when(~buys, F.col("next.page")).alias("next_page"))
         .agg(F.count("*").alias("steps"), F.count_if(buys).alias("purchases"))
@@ -120,14 +147,3 @@ def purchase_probability_by_page(silver: DataFrame, iterations: int = ITERATIONS
     return chances.select(
         F.col("node").alias("page"), "event_count", F.col("score").alias("purchase_probability")
     )
-
-
-def _up_to_first_purchase(events: DataFrame) -> DataFrame:
-    place = F.struct(*EVENT_ORDER)
-    first_purchases = (
-        events.filter(is_action("purchase"))
-        .groupBy(*SESSION_KEY)
-        .agg(F.min(place).alias("first_purchase"))
-    )
-    joined = null_safe_join(events, first_purchases, SESSION_KEY, "left")
-    return joined.filter(F.col("first_purchase").isNull() | (place <= F.col("first_purchase")))

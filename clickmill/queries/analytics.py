@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.events import is_action
 from clickmill.plans import conversion, engagement, gold, identity, navigation
 from clickmill.queries import inputs
 from clickmill.queries.inputs import LAYERS_SQL
@@ -129,7 +130,7 @@ FROM carts GROUP BY platform"""
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that filled a cart without buying, and when that user next bought."""
-    return conversion.abandoned_carts(inputs.silver(spark, data_dir))
+    return conversion.abandoned_carts(inputs.silver(spark, data_dir, conversion.is_shopping()))
 
 
 ABANDONED_CARTS_SQL = f"""{LAYERS_SQL}
@@ -146,7 +147,7 @@ GROUP BY ALL"""
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each purchase to the page on which that user last added to the cart."""
-    return conversion.purchase_attribution(inputs.silver(spark, data_dir))
+    return conversion.purchase_attribution(inputs.silver(spark, data_dir, conversion.is_shopping()))
 
 
 PURCHASE_ATTRIBUTION_SQL = f"""{LAYERS_SQL}
@@ -161,7 +162,7 @@ GROUP BY page"""
 
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which action follows which within sessions, with entries, exits and the time between."""
-    return navigation.action_transitions(inputs.silver(spark, data_dir))
+    return navigation.action_transitions(_session_paths(spark, data_dir))
 
 
 ACTION_TRANSITIONS_SQL = f"""{LAYERS_SQL},
@@ -180,7 +181,7 @@ FROM moves GROUP BY from_action, to_action"""
 
 def top_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most viewed pages."""
-    return navigation.top_pages_per_day(inputs.silver(spark, data_dir))
+    return navigation.top_pages_per_day(inputs.silver(spark, data_dir, is_action("pageview")))
 
 
 TOP_PAGES_PER_DAY_SQL = f"""{LAYERS_SQL}
@@ -196,7 +197,7 @@ QUALIFY position <= 10"""
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every page by how strongly navigation within sessions leads to it."""
-    return navigation.page_importance(inputs.silver(spark, data_dir))
+    return navigation.page_importance(_session_paths(spark, data_dir))
 
 
 PAGE_IMPORTANCE_SQL = f"""{LAYERS_SQL},
@@ -223,7 +224,7 @@ FROM ranks LEFT JOIN moves ON target = page WHERE step = 20 GROUP BY ALL"""
 
 def purchase_probability_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page, the chance that a visitor on it goes on to buy."""
-    return navigation.purchase_probability_by_page(inputs.silver(spark, data_dir))
+    return navigation.purchase_probability_by_page(_session_paths(spark, data_dir))
 
 
 PURCHASE_PROBABILITY_BY_PAGE_SQL = f"""{LAYERS_SQL},
@@ -259,3 +260,9 @@ reached AS (
 SELECT user_id, min(member) AS group_id, count(*) AS group_users,
        sum(events)::BIGINT AS group_events
 FROM reached JOIN users USING (member) GROUP BY user_id"""
+
+
+def _session_paths(spark: SparkSession, data_dir: str) -> navigation.SessionPaths:
+    # Bronze bounds the size of the sessions too, and need not be deduplicated to tell.
+    crowded = navigation.has_crowded_sessions(inputs.bronze(spark, data_dir))
+    return navigation.SessionPaths(inputs.silver(spark, data_dir), crowded)

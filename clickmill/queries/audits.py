@@ -115,7 +115,7 @@ FROM copies GROUP BY row_hash HAVING count(*) > 1"""
 
 def reused_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids that survive deduplication more than once."""
-    return audits.reused_event_ids(inputs.silver(spark, data_dir))
+    return audits.reused_event_ids(inputs.bronze(spark, data_dir))
 
 
 REUSED_EVENT_IDS_SQL = f"""{LAYERS_SQL}

@@ -10,7 +10,7 @@ from clickmill.plans.landing_audits import batch_contents
 from clickmill.queries import inputs
 from clickmill.queries.inputs import BATCH_NUMBERS_SQL, DELIVERED_SQL, LAYERS_SQL
 from clickmill.security.policies import Reader
-from clickmill.session import scratch_folder
+from clickmill.session import scratch_folder, shuffle_width
 from clickmill.sources import archive, landing
 from clickmill.sources.warehouse import StreamTable
 from clickmill.streaming.ingest import load_backlog, start_bronze, start_raw
@@ -47,8 +47,9 @@ LANDED_LAYERS_SQL = inputs.LAYERS_TEMPLATE.format(raw=RAW_EVENTS_SQL, clock=inpu
 def raw_events_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived files that each hold one JSON document into the raw table."""
     folder = _restored_documents(spark, data_dir)
-    # Documents hold a handful of events each, so a micro-batch can take very many.
-    return _stored_raw(landing.stream_events(spark, folder, multiline=True, files_per_batch=10_000))
+    # Documents hold a handful of events each, so a micro-batch and its tasks can take very many.
+    landed = landing.stream_events(spark, folder, multiline=True, files_per_batch=10_000)
+    return _stored_raw(landed.coalesce(shuffle_width(spark)))
 
 
 RAW_EVENTS_MULTILINE_SQL = rf"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickmill.plans import gold
 from clickmill.plans.layers import to_bronze, to_silver
@@ -44,9 +44,9 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(raw(spark, data_dir), LOAD_CLOCK)
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct valid events, computed on reading."""
-    return to_silver(bronze(spark, data_dir))
+def silver(spark: SparkSession, data_dir: str, only: Column | None = None) -> DataFrame:
+    """The distinct valid events, computed on reading; `only` as for `to_silver`."""
+    return to_silver(bronze(spark, data_dir), only)
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:

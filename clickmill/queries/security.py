@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.clock import nearest_day
 from clickmill.jobs import refresh
-from clickmill.plans import dashboard, requests
+from clickmill.plans import dashboard, gold, requests
 from clickmill.queries import dashboard as widgets
 from clickmill.queries import inputs
 from clickmill.queries.inputs import LAYERS_SQL, TODAY
 from clickmill.security import directory, policies, reports
 from clickmill.security.policies import AccessPolicies, Reader
+from clickmill.session import stage
 from clickmill.sources.warehouse import SnapshotTable, TableSpec
 from clickmill.tables import DAILY_ACTIONS, SILVER_EVENTS, USER_SESSIONS
 
@@ -73,7 +74,9 @@ SECURED_DAILY_ACTIONS_SQL = f"{LAYERS_SQL} SELECT * FROM daily WHERE {IS_RECENT_
 
 def apply_access_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secure silver and both gold tables, and measure what each kind of reader sees of them."""
-    secured = _secured_warehouse(spark, data_dir)
+    secured = _new_policies(spark)
+    refresh.refresh_all(secured.warehouse, inputs.bronze(spark, data_dir))
+    secured.apply()
     seen = (reports.exposure(secured, reader) for reader in (SENIOR_ANALYST, ORDINARY_READER))
     return reduce(DataFrame.unionByName, seen)
 
@@ -99,7 +102,7 @@ SELECT 'users', 'gold_daily_actions', count(*), NULL, NULL, NULL FROM daily WHER
 
 def sql_policy_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the four registered functions on every unchecked record, for both kinds of reader."""
-    secured = AccessPolicies(inputs.scratch_warehouse(spark))
+    secured = _new_policies(spark)
     secured.register_functions()
 
     def calls(reader: Reader, prefix: str, verdict: str) -> list[str]:
@@ -125,9 +128,10 @@ FROM delivered_events"""
 
 def masked_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and buying per host, from silver and sessions as an unprivileged analyst has them."""
-    secured = _secured_warehouse(spark, data_dir)
-    masked = (secured.read(table, ORDINARY_READER) for table in (SILVER_EVENTS, USER_SESSIONS))
-    return reports.host_traffic(*masked)
+    secured = _new_policies(spark)
+    silver = refresh.refresh_silver(secured.warehouse, inputs.bronze(spark, data_dir))
+    refresh.refresh_sessions(secured.warehouse, silver)
+    return reports.host_traffic(*_as_ordinary_reader(secured, SILVER_EVENTS, USER_SESSIONS))
 
 
 MASKED_HOST_TRAFFIC_SQL = f"""{LAYERS_SQL}
@@ -142,9 +146,10 @@ GROUP BY ALL"""
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine dashboard queries from one state of the secured tables, without privileges."""
-    secured = _secured_warehouse(spark, data_dir)
-    visible = (secured.read(table, ORDINARY_READER) for table in (DAILY_ACTIONS, USER_SESSIONS))
-    return dashboard.all_widgets(*visible)
+    secured = _new_policies(spark)
+    silver = stage(inputs.silver(spark, data_dir).select(*gold.SUMMARIZED_COLUMNS))
+    refresh.refresh_gold(secured.warehouse, silver)
+    return dashboard.all_widgets(*_as_ordinary_reader(secured, DAILY_ACTIONS, USER_SESSIONS))
 
 
 DASHBOARD_REFRESH_SQL = f"""
@@ -217,18 +222,19 @@ LEFT JOIN daily ON (privileged OR event_date >= make_timestamp(epoch_us(requeste
 GROUP BY ALL"""
 
 
-def _read_unprivileged(table: TableSpec, rows: DataFrame) -> DataFrame:
-    secured = AccessPolicies(inputs.scratch_warehouse(rows.sparkSession))
-    SnapshotTable(secured.warehouse, table).replace(rows)
-    secured.apply(table)
-    return secured.read(table, ORDINARY_READER)
+def _new_policies(spark: SparkSession) -> AccessPolicies:
+    return AccessPolicies(inputs.scratch_warehouse(spark), inputs.scratch_namespace())
 
 
-def _secured_warehouse(spark: SparkSession, data_dir: str) -> AccessPolicies:
-    secured = AccessPolicies(inputs.scratch_warehouse(spark), inputs.scratch_namespace())
-    refresh.refresh_all(secured.warehouse, inputs.bronze(spark, data_dir))
-    secured.apply()
-    return secured
+def _as_ordinary_reader(secured: AccessPolicies, *tables: TableSpec) -> list[DataFrame]:
+    secured.apply(*tables)
+    return [secured.read(table, ORDINARY_READER) for table in tables]
+
+
+def _read_unprivileged(table: TableSpec, rows: DataFrame) -> DataFrame:
+    secured = _new_policies(rows.sparkSession)
+    SnapshotTable(secured.warehouse, table).replace(rows)
+    return _as_ordinary_reader(secured, table)[0]
 
 
 def _privileges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,20 @@ name can leave the landing zone or be taken for a hidden file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.functions.batches import file_name, parent_folder
 from clickmill.session import shuffle_width
+from clickmill.sources import files
 
 LINES_PER_PIECE = 250_000
 
 _PLACE = ("batch_folder", "landed_as")
-_RESTORED_PATH = "/batch_folder=([^/]*)/landed_as=([^/]*)/[^/]*$"
+_RESTORED_PATH = "/batch_folder=([^/]*)/landed_as=([^/]*)(/[^/]*)?$"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,7 +40,10 @@ def restore_lines(
 def restore_documents(documents: DataFrame, landing_path: str) -> None:
     """Land each row of `file_path` and `body` as a file of its own."""
     spread = _with_place(documents).repartition(shuffle_width(documents.sparkSession), *_PLACE)
-    _land(spread, "body", landing_path)
+    if mount := files.mounted_path(documents.sparkSession, landing_path):
+        _land_on_mount(spread, mount)
+    else:
+        _land(spread, "body", landing_path)
 
 
 def original_path(file_uri: Column) -> Column:
@@ -56,3 +63,19 @@ def _with_place(archived: DataFrame) -> DataFrame:
 
 def _land(placed: DataFrame, text: str, landing_path: str) -> None:
     placed.select(text, *_PLACE).write.mode("append").partitionBy(*_PLACE).text(landing_path)
+
+
+def _land_on_mount(placed: DataFrame, root: str) -> None:
+    """Write each `body` straight from its task. Hadoop would start three shell commands for it."""
+
+    def write(document: Row) -> None:
+        target = Path(root, document.place)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        # Readers skip hidden files, and a repeated task puts the same text in the same place.
+        draft = target.with_name(f".{uuid.uuid4().hex}")
+        draft.write_bytes(document.body)
+        draft.replace(target)
+
+    parts = (F.concat(F.lit(f"{name}="), F.url_encode(name)) for name in _PLACE)
+    place = F.concat_ws("/", *parts).alias("place")
+    placed.select(place, F.col("body").cast("binary")).foreach(write)

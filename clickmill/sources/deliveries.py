@@ -90,6 +90,10 @@ class DeliveryTable:
         """The number of the newest complete delivery, if there is one."""
         return max((max(deliveries) for deliveries in self._logs().values()), default=None)
 
+    def has_deliveries_before(self, delivery_id: int) -> bool:
+        """False for a table's first delivery, which has nothing to be compared with."""
+        return any(min(deliveries) < delivery_id for deliveries in self._logs().values())
+
     def publish(self) -> None:
         """Make the catalog show the complete deliveries, for those who read the table by name."""
         self._register(*max(self._logs().items(), default=(1, [])))
@@ -138,9 +142,12 @@ class UpsertTable(DeliveryTable):
 
     bookkeeping_columns = {"is_deleted": "boolean"}
 
-    def upsert(self, rows: DataFrame, delivery_id: int) -> None:
-        """Insert `rows`, replacing stored rows with the same key."""
-        self._store(rows.withColumn("is_deleted", F.lit(False)), delivery_id)
+    def upsert(self, rows: DataFrame, delivery_id: int, delete_if: str = "false") -> None:
+        """Insert `rows`, replacing stored rows with the same key.
+
+        A row that satisfies the SQL condition `delete_if` removes its key instead.
+        """
+        self._store(rows.withColumn("is_deleted", F.expr(delete_if)), delivery_id)
 
     def replace(self, stale: DataFrame, rows: DataFrame, delivery_id: int) -> None:
         """Put `rows` in the place of the stored rows `stale`. Only differences are written."""

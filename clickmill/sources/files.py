@@ -12,6 +12,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """`path` as the operating system knows it, or None if it lies on other storage."""
+    location = qualified(spark, path)
+    return location.removeprefix("file:") if location.startswith("file:") else None
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`. Meant for version markers, not for data files."""
     file_system, hadoop_path = _resolve(spark, pattern)

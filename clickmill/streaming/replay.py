@@ -12,28 +12,33 @@ from clickmill.sources.warehouse import ANY_FILE_AGE
 
 INSTALMENTS = 3
 
+# Row groups this small let several tasks share one file of an instalment.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def replay(raw: DataFrame, instalments: int = INSTALMENTS) -> Iterator[DataFrame]:
-    """Yield one stream again and again, each time with a further instalment of `raw` in it.
+    """Yield the same feed again and again, each time with a further instalment of `raw` in it.
 
     A job that is run on it each time resumes from its stored progress, as it does on a schedule.
     Instalments are about equally large and follow `generation_time`; rows without one go first.
     """
     spark = raw.sparkSession
-    feed = scratch_folder(spark)
-    stream = spark.readStream.schema(raw.schema).options(**ANY_FILE_AGE).parquet(feed)
-    for period in _periods(raw, instalments):
-        raw.filter(period).write.mode("append").parquet(feed)
-        yield stream
-
-
-def _periods(raw: DataFrame, count: int) -> list[Column]:
-    """Filters on `generation_time` that together take each row once."""
-    arrival = F.col("generation_time")
+    feed = f"{scratch_folder(spark)}/feed"
+    (
+        raw.withColumn("instalment", _instalment(raw, instalments))
+        .write.option("parquet.block.size", ROW_GROUP_BYTES)
+        .partitionBy("instalment")
+        .parquet(feed)
+    )
+    reader = spark.readStream.schema(raw.schema).options(**ANY_FILE_AGE)
+    for count in range(1, instalments + 1):
+        released = ",".join(map(str, range(count)))
+        yield reader.parquet(f"{feed}/instalment={{{released}}}")
+
+
+def _instalment(raw: DataFrame, count: int) -> Column:
+    """Each row's instalment from 0: how many of the quantiles of arrival lie before its own."""
+    arrival = F.unix_micros("generation_time")
     shares = [number / count for number in range(1, count + 1)]
-    quantiles = raw.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0]
-    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set((quantiles or [])[:-1]))]
-    if not cuts:
-        return [F.lit(True)]
-    between = [(arrival >= start) & (arrival < end) for start, end in zip(cuts, cuts[1:])]
-    return [arrival.isNull() | (arrival < cuts[0]), *between, arrival >= cuts[-1]]
+    quantiles = raw.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    return sum((F.when(arrival > cut, 1).otherwise(0) for cut in quantiles[:-1]), F.lit(0))

@@ -56,7 +56,6 @@ SILVER_EVENTS = TableSpec(
     comment="Each valid event once, however often it was delivered",
     quality="silver",
     key=("row_hash",),
-    partition_by=("event_date",),
 )
 
 # Silver without the time of loading, which differs between rebuilds of the same events.

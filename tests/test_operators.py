@@ -165,14 +165,22 @@ def test_day_ranges_stay_few_and_miss_no_day(spark, chance, day_count):
     rows = frame(spark, "day date", days)
     covered = pruning.DayRanges.of(rows, F.col("day"))
     assert len(covered.ranges) <= pruning.MAX_RANGES
-    assert covered.row_count >= rows.filter(covered.hold_day("day")).count() == day_count
+    assert covered.row_count >= rows.filter(covered.hold("day")).count() == day_count
 
 
-def test_day_ranges_end_at_midnight(spark):
-    covered = pruning.DayRanges.of(frame(spark, "day date", [(date(1970, 1, 1),)]), F.col("day"))
-    times = frame(spark, "t timestamp", [(at(n),) for n in (-1, 0, 86_399, 86_400)])
-    assert_same_rows(times.filter(covered.hold_time("t")), [(at(0),), (at(86_399),)])
-    assert times.filter(covered.widened(1).hold_time("t")).count() == 4
+def test_day_ranges_hold_no_other_day_unless_widened(spark):
+    days = frame(spark, "day date", [(date(1970, 1, 1) + timedelta(n),) for n in range(-2, 3)])
+    covered = pruning.DayRanges.of(days.filter("day = '1970-01-01'"), F.col("day"))
+    assert tuples(days.filter(covered.hold("day"))) == [(date(1970, 1, 1),)]
+    assert days.filter(covered.widened(1).hold("day")).count() == 3
+
+
+def test_every_repeated_key_is_flagged_and_no_row_is_lost(spark):
+    rows = frame(spark, "k string", [("hot",)] * 50 + [(None,)] * 2 + [("",), ("once",)])
+    assert_same_rows(
+        pruning.flag_likely_repeats(rows, F.col("k")),
+        [("hot", True)] * 50 + [(None, True)] * 2 + [("", False), ("once", False)],
+    )
 
 
 def test_keys_are_broadcast_only_while_they_are_few(spark):
