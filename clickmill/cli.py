@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from clickmill.jobs import compaction
 from clickmill.jobs.daily import DailyJob, JobSettings
 from clickmill.jobs.land import land_new_batches
+from clickmill.jobs.quarantine import quarantine_rows
+from clickmill.jobs.reports import REPORTS, run_report
 from clickmill.plans.audits import reconcile_layers
 from clickmill.plans.dashboard import Selection, all_widgets
 from clickmill.queries.catalog import named_queries
+from clickmill.security.directory import look_up
 from clickmill.security.policies import Reader
 from clickmill.session import build_session
 from clickmill.sources.landing import BATCHES_PER_RUN
@@ -55,10 +58,32 @@ def dashboard(options: argparse.Namespace) -> None:
     job = DailyJob(build_session(), options.settings)
     job.secure()
     reader = Reader(tuple(options.group), options.today)
+    if options.login:
+        login, directory = options.login
+        reader = look_up(job.warehouse.spark.read.parquet(directory), login, options.today)
     visible = (job.policies.read(table, reader) for table in (DAILY_ACTIONS, USER_SESSIONS))
     _deliver(all_widgets(*visible, options.day, options.platform), options.output)
 
 
+def report(options: argparse.Namespace) -> None:
+    """Run an audit or analysis on the stored tables, unmasked."""
+    _deliver(run_report(DailyJob(build_session(), options.settings), options.name), options.output)
+
+
+def quarantine(options: argparse.Namespace) -> None:
+    """Store the raw rows that the quality rules drop, each with the rules that it fails."""
+    job = DailyJob(build_session(), options.settings)
+    log.info("Quarantined %d rows", quarantine_rows(job.warehouse, job.raw.read()).count())
+
+
+def superseded(options: argparse.Namespace) -> None:
+    """List the folders of old table versions, which a retention rule may remove."""
+    job = DailyJob(build_session(), options.settings)
+    for table in (job.silver, job.sessions, job.daily):
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def compact(options: argparse.Namespace) -> None:
     """Copy raw or bronze into a table of few, evenly sized files, named <table>_compacted."""
     job = DailyJob(build_session(), options.settings)
@@ -107,9 +132,18 @@ def _parser() -> argparse.ArgumentParser:
 
     add(daily, settings)
     add(reconcile, settings)
+    add(quarantine, settings)
+    add(superseded, settings)
+
+    command = add(report, settings, output)
+    command.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
 
     command = add(dashboard, settings, output)
-    command.add_argument("--group", action="append", default=[], help="a group of the reader")
+    reader = command.add_mutually_exclusive_group()
+    reader.add_argument("--group", action="append", default=[], help="a group of the reader")
+    reader.add_argument(
+        "--login", nargs=2, metavar=("NAME", "MEMBERS"), help="a reader and a table of memberships"
+    )
     command.add_argument("--today", type=date.fromisoformat, help="the day of the reading")
     command.add_argument("--day", type=date.fromisoformat, help="the day selector")
     command.add_argument(

@@ -10,6 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 SESSION_SECONDS = 1_800
 

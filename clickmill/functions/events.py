@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,9 @@ def page_of(uri: str) -> Column:
 def host_of(uri: str) -> Column:
     """Whatever stands between `//` and the path; empty if there is no such part."""
     return F.regexp_extract(uri, "^[^/?#]*//([^/?#]*)", 1)
+
+
+def query_parameter(uri: str, name: str) -> Column:
+    """The first value of a query parameter, as it is written; null if it is absent or empty."""
+    pattern = rf"^[^?#]*\?(?:[^#]*?&)??{re.escape(name)}=([^&#]*)"
+    return F.nullif(F.regexp_extract(uri, pattern, 1), F.lit(""))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tomllib
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
@@ -17,7 +18,7 @@ from clickmill.security.policies import AccessPolicies
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.landing import FILES_PER_MICRO_BATCH, stream_events
 from clickmill.sources.warehouse import SnapshotTable, StreamTable, Warehouse
-from clickmill.streaming.ingest import start_bronze, start_raw
+from clickmill.streaming.ingest import rule_failures, start_bronze, start_raw
 from clickmill.streaming.micro_batches import keep_current
 from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 
@@ -87,14 +88,21 @@ class DailyJob:
         self.refresh()
         self.secure()
 
-    def ingest(self) -> None:
-        """Carry the files that no earlier run has loaded to raw, and their rows on to bronze."""
+    def ingest(self) -> Counter[str]:
+        """Carry the files that no earlier run has loaded to raw, and their rows on to bronze.
+
+        Returns how many of those rows each bronze rule dropped.
+        """
         log.info("Loading new files from %s", self.settings.landing_path)
         start_raw(self.warehouse, self.landed_files()).awaitTermination()
         allowed = self.settings.allowed_times
         rules = (*BRONZE_RULES, allowed.rule) if allowed else BRONZE_RULES
-        new_rows = self.raw.read_stream()
-        start_bronze(self.warehouse, new_rows, self.settings.clock, rules).awaitTermination()
+        loading = start_bronze(self.warehouse, self.raw.read_stream(), self.settings.clock, rules)
+        loading.awaitTermination()
+        failures = rule_failures(loading)
+        for rule_name, rows in failures.items():
+            log.info("%d new rows failed %s", rows, rule_name)
+        return failures
 
     def refresh(self) -> None:
         """Make silver and both gold tables reflect all of bronze, however late its events are."""

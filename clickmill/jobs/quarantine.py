@@ -24,7 +24,7 @@ QUARANTINED_EVENTS = TableSpec(
 )
 
 
-def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def quarantine_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store every raw row as either accepted or quarantined, and return the quarantine."""
     judged = with_verdict(raw)
     is_rejected = F.col("layer").isNotNull()

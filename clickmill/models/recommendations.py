@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.batches import parent_folder
 from clickmill.functions.clock import instant
 from clickmill.functions.events import page_of
-from clickmill.operators.joins import null_safe_join
+from clickmill.operators.joins import as_lookup, null_safe_join
 from clickmill.operators.ordering import number_rows, top_per_group
 from clickmill.session import shuffle_width, stage
 
@@ -28,6 +28,9 @@ CROWD_WEIGHT = 30
 
 RANKS_PER_ROW = 1_024
 
+# What a row of the popularity lists takes in memory, apart from its page and section.
+BYTES_BESIDE_TEXT = 128
+
 
 def recommend_pages(
     silver: DataFrame, train_before: date, count: int = 10, crowd_weight: float = CROWD_WEIGHT
@@ -42,11 +45,17 @@ def recommend_pages(
     both_lists = F.array(parent_folder(F.col("page")), F.lit(None))
     listed = visited.withColumn("section", F.explode(both_lists))
 
-    own_weight = F.when(F.col("section").isNull(), 0).otherwise(F.col("seen"))
-    score = own_weight * F.col("share") + crowd_weight * F.col("visitors") / max(visited.count(), 1)
-    candidates = null_safe_join(
-        _ranks_worth_scoring(listed, count), _popularity_lists(listed), ["section", "position"]
-    )
+    pages = stage(listed.groupBy("section", "page").agg(F.count("*").alias("visitors")))
+    whole_site = F.col("section").isNull()
+    visits, list_bytes = pages.agg(
+        F.sum(F.when(whole_site, F.col("visitors"))),
+        F.sum(2 * F.octet_length("page") + BYTES_BESIDE_TEXT),
+    ).first()
+
+    lists = as_lookup(_popularity_lists(pages), list_bytes or 0)
+    candidates = null_safe_join(_ranks_worth_scoring(listed, count), lists, ["section", "position"])
+    own_weight = F.when(whole_site, 0).otherwise(F.col("seen"))
+    score = own_weight * F.col("share") + crowd_weight * F.col("visitors") / (visits or 1)
     unvisited = (
         candidates.groupBy("user_id", "page")
         .agg(F.max(score).alias("score"))
@@ -56,9 +65,8 @@ def recommend_pages(
     return best.select("user_id", "position", "page", "score")
 
 
-def _popularity_lists(listed: DataFrame) -> DataFrame:
-    """Each page's `visitors`, and its `position` and `share` in each of its two lists."""
-    pages = stage(listed.groupBy("section", "page").agg(F.count("*").alias("visitors")))
+def _popularity_lists(pages: DataFrame) -> DataFrame:
+    """Add each page's `position` and `share` in its list, both by `visitors`."""
     totals = pages.groupBy("section").agg(F.sum("visitors").alias("total"))
     ranked = number_rows(pages, ["section"], [F.desc("visitors"), "page"])
     share = F.col("visitors") / F.col("total")

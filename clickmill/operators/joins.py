@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.clock import DAY_SECONDS
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def as_lookup(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Have a join broadcast `rows` if their measured size allows it, and otherwise neither side.
+
+    This is for joins with exploded rows, whose size Spark takes to be that before the explosion.
+    """
+    return rows.hint("broadcast" if size_bytes <= MAX_BROADCAST_BYTES else "merge")
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"

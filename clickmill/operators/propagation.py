@@ -8,6 +8,8 @@ more edges than a task's fair share is split into shards, so that a home page ho
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,36 +89,39 @@ def _iterate(
     seeds: DataFrame, links: DataFrame, steps: int, edges_per_shard: int | None
 ) -> DataFrame:
     """Each `id` with its `value` after `steps` times `base + sum(gain * value of sender)`."""
-    width = shuffle_width(links.sparkSession)
     # Every vertex sends itself its base, which also keeps it from dropping out.
     loops = seeds.selectExpr("id AS sender", "id", "0D AS gain", "base")
     links = stage(links.selectExpr("sender", "id", "gain", "0D AS base").union(loops))
-    limit = edges_per_shard or max(LEAST_EDGES_PER_SHARD, links.count() // width)
-    fan_out = links.groupBy("sender").agg(F.ceil(F.count("*") / limit).alias("shards"))
-    hubs = stage(fan_out.filter("shards > 1"))
-
-    def with_shards(rows: DataFrame, vertex: str, name: str) -> DataFrame:
-        return rows.join(hubs.toDF(vertex, name), vertex, "left").fillna({name: 1})
-
-    # Without hubs, a step's sums already lie in the partitions that the next step joins in.
-    place = ["sender"] if hubs.isEmpty() else ["sender", "shard"]
+    shards = _shards_of_sender(links, edges_per_shard)
+    place = ["sender", "shard"]
     cached = (
-        with_shards(with_shards(links, "sender", "parts"), "id", "shards")
-        .selectExpr("sender", "pmod(hash(id), parts) AS shard", "id", "shards", "gain", "base")
-        .repartition(width, *place)
+        links.withColumn("shard", F.pmod(F.hash("id"), shards))
+        .repartition(shuffle_width(links.sparkSession), *place)
         .sortWithinPartitions(*place)
         .persist()
     )
-    address = ["id AS sender", "explode(sequence(0, shards - 1)) AS shard"][: len(place)]
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     inflow = F.expr("sum(base + gain * value) AS value")
-    values = with_shards(seeds, "id", "shards")
+    values = seeds.select("id", "value")
     try:
         cached.count()
         for step in range(1, steps + 1):
-            sent = values.selectExpr(*address, "value").hint("merge")
-            values = cached.join(sent, place).groupBy("id", "shards").agg(inflow)
+            sent = values.toDF("sender", "value").withColumn("shard", every_shard)
+            values = cached.join(sent.hint("merge"), place).groupBy("id").agg(inflow)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 values = checkpoint(values)
     finally:
         cached.unpersist()
-    return values.select("id", "value")
+    return values
+
+
+def _shards_of_sender(links: DataFrame, edges_per_shard: int | None) -> Column:
+    """Into how many shards the links of a `sender` are split: one, unless it is a hub.
+
+    No more senders than there are tasks can exceed a task's fair share, which bounds the hubs.
+    """
+    fair_share = links.count() // shuffle_width(links.sparkSession)
+    limit = edges_per_shard or max(LEAST_EDGES_PER_SHARD, fair_share)
+    hubs = dict(links.groupBy("sender").count().filter(F.col("count") > limit).collect())
+    shards = math.ceil(max(hubs.values(), default=1) / limit)
+    return F.when(F.col("sender").isin(list(hubs)), shards).otherwise(1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.events import is_action
-from clickmill.plans import conversion, engagement, gold, identity, navigation
+from clickmill.plans import acquisition, conversion, engagement, gold, identity, navigation
 from clickmill.queries import inputs
 from clickmill.queries.inputs import LAYERS_SQL
 
@@ -262,6 +262,59 @@ SELECT user_id, min(member) AS group_id, count(*) AS group_users,
 FROM reached JOIN users USING (member) GROUP BY user_id"""
 
 
+def entry_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page that sessions begin on, how many of them bounce and how many buy."""
+    return acquisition.entry_pages(inputs.silver(spark, data_dir))
+
+
+ENTRY_PAGE_PERFORMANCE_SQL = f"""{LAYERS_SQL}
+SELECT page, count(*) AS session_count, count(*) FILTER (events = 1) AS bounces,
+       count(*) FILTER (bought) AS purchasing_sessions, bounces / session_count AS bounce_rate,
+       purchasing_sessions / session_count AS purchase_rate
+FROM (SELECT first(page ORDER BY event_timestamp, event_id, event_type, uri) AS page,
+             count(*) AS events, bool_or(event_type = 'purchase') AS bought
+      FROM session_events GROUP BY user_id, platform, session_start)
+GROUP BY page"""
+
+# The report on the query parameter `{parameter}` of the events that satisfy `{condition}`.
+PURCHASES_AFTER_TEMPLATE = r""",
+labelled AS (
+    SELECT *, max(event_timestamp) FILTER (event_type = 'purchase')
+                  OVER (PARTITION BY user_id, platform, session_start) AS bought_at,
+           string_split(regexp_extract(uri, '^[^?#]*\?([^#]*)', 1), '&') AS pairs,
+           [pair FOR pair IN pairs IF starts_with(pair, '{parameter}=')][1] AS first_pair,
+           first_pair[length('{parameter}=') + 1:] AS label
+    FROM session_events)
+SELECT label AS {name}, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT (user_id, platform, session_start)) AS session_count,
+       count(DISTINCT (user_id, platform, session_start)) FILTER (bought_at >= event_timestamp)
+           AS purchasing_sessions,
+       purchasing_sessions / session_count AS purchase_rate
+FROM labelled WHERE label <> '' AND {condition} GROUP BY label"""
+
+
+def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each campaign named in an address, the sessions that it brought and those that bought."""
+    silver = inputs.silver(spark, data_dir, acquisition.has_query_or_buys())
+    return acquisition.campaign_conversion(silver)
+
+
+CAMPAIGN_CONVERSION_SQL = LAYERS_SQL + PURCHASES_AFTER_TEMPLATE.format(
+    name="campaign", parameter="campaign", condition="true"
+)
+
+
+def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search term, the sessions that looked for it and those that then bought."""
+    silver = inputs.silver(spark, data_dir, acquisition.has_query_or_buys())
+    return acquisition.search_term_conversion(silver)
+
+
+SEARCH_TERM_CONVERSION_SQL = LAYERS_SQL + PURCHASES_AFTER_TEMPLATE.format(
+    name="search_term", parameter="q", condition="event_type = 'search'"
+)
+
+
 def _session_paths(spark: SparkSession, data_dir: str) -> navigation.SessionPaths:
     # Bronze bounds the size of the sessions too, and need not be deduplicated to tell.
     crowded = navigation.has_crowded_sessions(inputs.bronze(spark, data_dir))

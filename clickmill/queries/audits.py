@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.jobs.quarantine import quarantine
+from clickmill.jobs.quarantine import quarantine_rows
 from clickmill.jobs.refresh import refresh_all
-from clickmill.plans import audits, landing_audits
+from clickmill.plans import audits, landing_audits, monitoring
 from clickmill.plans.layers import TimeRange
 from clickmill.queries import inputs
 from clickmill.queries.inputs import BATCH_NUMBERS_SQL, DELIVERED_SQL, LAYERS_SQL
@@ -38,7 +38,7 @@ FROM (SELECT 'bronze' AS layer, count(*) AS checked_rows,
 
 def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records that the rules would drop, with every rule that they fail."""
-    return quarantine(inputs.scratch_warehouse(spark), inputs.raw(spark, data_dir))
+    return quarantine_rows(inputs.scratch_warehouse(spark), inputs.raw(spark, data_dir))
 
 
 QUARANTINE_REJECTED_EVENTS_SQL = f"""
@@ -144,6 +144,42 @@ FROM (SELECT generation_time::DATE AS delivery_date, event_timestamp::DATE AS ev
 GROUP BY delivery_date"""
 
 
+def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of the quarter beside its usual traffic, with outages and surges marked."""
+    return monitoring.hourly_volume(inputs.silver(spark, data_dir), FIRST_QUARTER)
+
+
+HOURLY_VOLUME_ANOMALIES_SQL = f"""{LAYERS_SQL},
+hours AS MATERIALIZED (
+    SELECT hour_start, count(user_id) AS event_count, count(DISTINCT user_id) AS unique_users
+    FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR) grid(hour_start)
+    LEFT JOIN silver ON date_trunc('hour', event_timestamp) = hour_start GROUP BY ALL)
+SELECT *, 2 * (sqrt(unique_users) - sqrt(usual_users)) AS deviations,
+       CASE WHEN deviations >= 3.5 AND unique_users >= 1.5 * usual_users THEN 'surge'
+            WHEN deviations <= -3.5 AND 1.5 * unique_users <= usual_users THEN 'drop'
+            ELSE 'normal' END AS verdict
+FROM (SELECT own.*, median(other.unique_users) AS usual_users
+      FROM hours own JOIN hours other
+        ON abs(date_diff('hour', own.hour_start, other.hour_start)) IN (168, 336, 504, 672)
+      GROUP BY ALL)"""
+
+
+def rejected_action_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions that silver rejects, each with the valid one that its sender likely meant."""
+    return monitoring.rejected_actions(inputs.raw(spark, data_dir))
+
+
+REJECTED_ACTION_SPELLINGS_SQL = rf"""
+SELECT action, count(*) AS row_count, count(DISTINCT source_filename) AS file_count,
+       min(generation_time) AS first_delivered, max(generation_time) AS last_delivered,
+       (SELECT first(valid ORDER BY errors, valid)
+        FROM (SELECT valid, levenshtein(
+                  regexp_replace(lower(trim(action, ' ')), '[^ -~]', '?', 'g'), valid) AS errors
+              FROM unnest([{ACTIONS_SQL[1:-1]}]) actions(valid))
+        WHERE errors <= 2) AS likely_action
+FROM ({DELIVERED_SQL}) WHERE action NOT IN {ACTIONS_SQL} GROUP BY action"""
+
+
 def landing_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fixed schema silently loses: unknown fields, wrong types and broken lines."""
     return landing_audits.schema_audit(inputs.table(spark, data_dir, "landing_lines"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.reachability import shortest_paths
-from clickmill.security.policies import PRIVILEGED_GROUP
+from clickmill.security.policies import PRIVILEGED_GROUP, Reader
 
 
 def reader_groups(members: DataFrame) -> DataFrame:
@@ -37,3 +39,9 @@ def reader_privileges(members: DataFrame) -> DataFrame:
     """One row per known reader, with whether they are `privileged`."""
     memberships = reader_groups(members)
     return memberships.groupBy("reader_name").agg(F.bool_or("grants_privilege").alias("privileged"))
+
+
+def look_up(members: DataFrame, login: str, today: date | None = None) -> Reader:
+    """A login as the access policies need it. An unknown one is in no group."""
+    groups = reader_groups(members).filter(F.col("reader_name") == login).select("group_name")
+    return Reader(tuple(sorted(name for (name,) in groups.collect())), today)

@@ -37,6 +37,8 @@ LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     # Instead of a class loader, and with it fresh generated code, for every run of a stream.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Instead of compiling the same generated code again for every place that it has in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Instead of several shell commands for every progress file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."

@@ -7,8 +7,10 @@ cost of a write follows the delivery and not the table, and earlier states stay
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,30 @@ from clickmill.sources.warehouse import (
     COMPLETE_MARKER,
     TableSpec,
     Warehouse,
+    sql_text,
     table_writer,
 )
 
 FOLD_AFTER_DELIVERIES = 32
 
+_PART_PATH = re.compile(r"/log(\d+)/delivery_id=(-?\d+)/attempt=(\w+)/\w+$")
+
+
+class _Part(NamedTuple):
+    """One write. Every attempt has its own folder, so an interrupted one is in nobody's way."""
+
+    log: int
+    delivery_id: int
+    attempt: str
+
+    @property
+    def subfolder(self) -> str:
+        return f"delivery_id={self.delivery_id}/attempt={self.attempt}"
+
+
+def _newest_log(parts: Sequence[_Part]) -> list[_Part]:
+    return [part for part in parts if part.log == parts[-1].log]
+
 
 class DeliveryTable:
     """Rows that are only ever added: the table `<name>_log<number>` behind the view `<name>`."""
@@ -50,16 +71,15 @@ class DeliveryTable:
 
     def append(self, rows: DataFrame, delivery_id: int) -> None:
         """Store one delivery, unless it is stored already. Numbers must rise."""
-        logs = self._logs()
-        log, deliveries = max(logs.items(), default=(1, []))
-        if any(delivery_id in stored for stored in logs.values()):
+        parts = self._parts()
+        if any(part.delivery_id == delivery_id for part in parts):
             # The run that stored it may have ended before it told the catalog.
             self.publish()
-        elif deliveries and delivery_id < max(deliveries):
+        elif parts and delivery_id < parts[-1].delivery_id:
             raise ValueError(f"{self.name} is already past delivery {delivery_id}")
         else:
-            self._write(rows, log, delivery_id)
-            self._register(log, [delivery_id], earlier=deliveries)
+            written = self._write(rows, parts[-1].log if parts else 1, delivery_id)
+            self._register(written.log, [written], earlier=_newest_log(parts))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it was after the delivery `through`."""
@@ -67,70 +87,82 @@ class DeliveryTable:
 
     def history(self, through: int | None = None) -> DataFrame:
         """The stored rows, each with the `delivery_id` that wrote it."""
-        for log, deliveries in sorted(self._logs().items(), reverse=True):
-            wanted = [number for number in deliveries if through is None or number <= through]
-            if wanted:
-                return self._scan(log, wanted)
+        parts = [part for part in self._parts() if through is None or part.delivery_id <= through]
+        if parts:
+            return self._scan(_newest_log(parts))
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._log_spec.columns.items())
         return self.warehouse.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def read_delivery(self, delivery_id: int) -> DataFrame:
         """The rows that one delivery wrote."""
-        logs = [log for log, deliveries in self._logs().items() if delivery_id in deliveries]
-        if not logs:
+        parts = [part for part in self._parts() if part.delivery_id == delivery_id]
+        if not parts:
             raise LookupError(f"{self.name} holds no delivery {delivery_id}")
-        return self._scan(min(logs), [delivery_id]).drop("delivery_id")
+        return self._scan(parts[:1]).drop("delivery_id")
 
     def read_stream(self) -> DataFrame:
-        """New deliveries as a stream. Start it only while no delivery is being written."""
+        """The deliveries that are complete now, as a stream that skips those it has seen."""
+        log = self._log_folder(1)
+        complete = ",".join(part.subfolder for part in self._parts())
         reader = self.warehouse.spark.readStream.schema(self._file_spec.schema)
-        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(self._folder(1))
+        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(
+            f"{log}/{{{complete}}}"
+        )
 
     def last_delivery(self) -> int | None:
         """The number of the newest complete delivery, if there is one."""
-        return max((max(deliveries) for deliveries in self._logs().values()), default=None)
+        return max((part.delivery_id for part in self._parts()), default=None)
 
     def has_deliveries_before(self, delivery_id: int) -> bool:
         """False for a table's first delivery, which has nothing to be compared with."""
-        return any(min(deliveries) < delivery_id for deliveries in self._logs().values())
+        return any(part.delivery_id < delivery_id for part in self._parts())
 
     def publish(self) -> None:
         """Make the catalog show the complete deliveries, for those who read the table by name."""
-        self._register(*max(self._logs().items(), default=(1, [])))
+        parts = _newest_log(self._parts())
+        self._register(parts[0].log if parts else 1, parts)
 
-    def _write(self, rows: DataFrame, log: int, delivery_id: int) -> None:
-        # All that can be overwritten is what an interrupted attempt at this delivery has left.
-        table_writer(rows, self._file_spec).mode("overwrite").save(self._folder(log, delivery_id))
+    def superseded_folders(self) -> list[str]:
+        """The logs that have been folded into a later one."""
+        return [self._log_folder(log) for log in sorted({part.log for part in self._parts()})[:-1]]
 
-    def _register(self, log: int, deliveries: Sequence[int], earlier: Sequence[int] = ()) -> None:
-        """Add `deliveries` to the catalog, and the `earlier` ones if the table is new to it."""
+    def _write(self, rows: DataFrame, log: int, delivery_id: int) -> _Part:
+        part = _Part(log, delivery_id, uuid.uuid4().hex)
+        table_writer(rows, self._file_spec).save(self._folder(part))
+        return part
+
+    def _register(self, log: int, parts: Sequence[_Part], earlier: Sequence[_Part] = ()) -> None:
+        """Add `parts` to the catalog, and the `earlier` ones if the table is new to it."""
         table = f"{self.name}_log{log}"
-        if self.warehouse.create_table(table, self._log_spec, self._folder(log)):
-            deliveries = [*earlier, *deliveries]
-        if deliveries:
-            partitions = " ".join(f"PARTITION (delivery_id = {number})" for number in deliveries)
+        if self.warehouse.create_table(table, self._log_spec, self._log_folder(log)):
+            parts = [*earlier, *parts]
+        partitions = " ".join(
+            f"PARTITION (delivery_id = {part.delivery_id}) LOCATION {sql_text(self._folder(part))}"
+            for part in parts
+        )
+        if partitions:
             self.warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         self.warehouse.create_view(self.name, self.spec, self._current_rows(table))
 
     def _current_rows(self, log: str) -> str:
         return f"SELECT {', '.join(self.spec.columns)} FROM {log}"
 
-    def _folder(self, log: int | str, delivery_id: int | str | None = None) -> str:
-        folder = f"{self.warehouse.location}/{self.spec.name}/log{log}"
-        return folder if delivery_id is None else f"{folder}/delivery_id={delivery_id}"
+    def _log_folder(self, log: int | str) -> str:
+        return f"{self.warehouse.location}/{self.spec.name}/log{log}"
 
-    def _logs(self) -> dict[int, list[int]]:
-        logs: dict[int, list[int]] = {}
-        pattern = f"{self._folder('*', '*')}/{COMPLETE_MARKER}"
-        for marker in files.glob(self.warehouse.spark, pattern):
-            log, delivery_id = re.search(r"log(\d+)/delivery_id=(-?\d+)/\w+$", marker).groups()
-            logs.setdefault(int(log), []).append(int(delivery_id))
-        return logs
+    def _folder(self, part: _Part) -> str:
+        return f"{self._log_folder(part.log)}/{part.subfolder}"
 
-    def _scan(self, log: int, deliveries: list[int]) -> DataFrame:
-        reader = self.warehouse.spark.read.schema(self._log_spec.schema)
-        folders = (self._folder(log, number) for number in deliveries)
-        return reader.option("basePath", self._folder(log)).parquet(*folders)
+    def _parts(self) -> list[_Part]:
+        """The complete writes, oldest first."""
+        pattern = f"{self._log_folder('*')}/*/*/{COMPLETE_MARKER}"
+        names = (_PART_PATH.search(marker) for marker in files.glob(self.warehouse.spark, pattern))
+        return sorted(_Part(int(name[1]), int(name[2]), name[3]) for name in names)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(f"{self._log_spec.schema}, attempt string")
+        reader = reader.option("basePath", self._log_folder(parts[0].log))
+        return reader.parquet(*map(self._folder, parts)).drop("attempt")
 
 
 class UpsertTable(DeliveryTable):
@@ -164,18 +196,14 @@ class UpsertTable(DeliveryTable):
 
     def fold(self) -> None:
         """Start a new log from the current rows, so that readers skip those that were replaced."""
-        log, deliveries = max(self._logs().items())
-        self._write(self.read().withColumn("is_deleted", F.lit(False)), log + 1, max(deliveries))
+        newest = self._parts()[-1]
+        current = self.read().withColumn("is_deleted", F.lit(False))
+        self._write(current, newest.log + 1, newest.delivery_id)
         self.publish()
 
-    def superseded_folders(self) -> list[str]:
-        """The logs that have been folded into a later one."""
-        return [self._folder(log) for log in sorted(self._logs())[:-1]]
-
     def _store(self, rows: DataFrame, delivery_id: int) -> None:
         self.append(rows, delivery_id)
-        _, deliveries = max(self._logs().items())
-        if len(deliveries) > FOLD_AFTER_DELIVERIES:
+        if len(_newest_log(self._parts())) > FOLD_AFTER_DELIVERIES:
             self.fold()
 
     def _current_rows(self, log: str) -> str:

@@ -150,16 +150,16 @@ class SnapshotTable:
         """Store `rows` as the new version, publish it and return it."""
         version = max(self._attempts(), default=0) + 1
         table_writer(rows, self.spec).save(self._folder(version))
-        return self.read()
+        self.publish()
+        return self.warehouse.spark.table(self.name)
 
     def publish(self) -> None:
         """Make the catalog show the newest version, for those who read the table by name."""
         self.warehouse.create_view(self.name, self.spec, self._select(self._newest()))
 
     def read(self) -> DataFrame:
-        """The newest version, read through the table's published name."""
-        self.publish()
-        return self.warehouse.spark.table(self.name)
+        """The newest version."""
+        return self.read_version(self._newest())
 
     def read_version(self, version: int) -> DataFrame:
         """One of `versions()`."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from clickmill.sources.warehouse import StreamTable, TableSpec, Warehouse
 from clickmill.streaming.micro_batches import for_each_micro_batch
 from clickmill.tables import BRONZE_EVENTS, RAW_EVENTS
 
+RULE_FAILURES = "bronze_rule_failures"
+
 RULE_METRICS = TableSpec(
     name="bronze_rule_metrics",
     columns={
@@ -42,8 +45,22 @@ def start_bronze(
     clock: datetime | None = None,
     rules: Sequence[Rule] = BRONZE_RULES,
 ) -> StreamingQuery:
-    """Start appending the usable rows of a raw stream to the bronze table."""
-    return StreamTable(warehouse, BRONZE_EVENTS).append(to_bronze(raw, clock, rules))
+    """Start appending the usable rows of a raw stream to the bronze table.
+
+    The rules' failures are counted on the way, for `rule_failures` and for Spark's listeners.
+    """
+    failures = [F.count_if(rule.fails()).alias(rule.name) for rule in rules]
+    counted = raw.observe(RULE_FAILURES, *failures) if failures else raw
+    return StreamTable(warehouse, BRONZE_EVENTS).append(to_bronze(counted, clock, rules))
+
+
+def rule_failures(loading: StreamingQuery) -> Counter[str]:
+    """How many rows failed each rule in the recent micro-batches of `start_bronze`."""
+    failures: Counter[str] = Counter()
+    for progress in loading.recentProgress:
+        if RULE_FAILURES in progress.observedMetrics:
+            failures.update(progress.observedMetrics[RULE_FAILURES].asDict())
+    return failures
 
 
 def load_backlog(warehouse: Warehouse, landed: DataFrame) -> DataFrame:

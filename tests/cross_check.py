@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,11 +13,18 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from clickmill.queries import inputs
-from clickmill.queries.catalog import Query
+from clickmill.queries.catalog import Query, named_queries
 from clickmill.sources.datasets import SCHEMAS
 from clickmill.streaming.micro_batches import for_each_micro_batch
 from tests.frames import assert_same_rows, without_zone
 
+QUERIES = named_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
 QUERIES_AT_ONCE = 8
 
 

@@ -111,10 +111,23 @@ def test_failed_ingestion_stops_the_job_and_a_restart_doubles_nothing(spark, job
 def test_optional_time_rule_keeps_wrong_clocks_out_of_bronze(spark, job_settings):
     land(job_settings, "0000", [Event(event_date=TEN + second) for second in (-1, 0, 59, 60)])
     job = DailyJob(spark, replace(job_settings, allowed_times=TimeRange(TEN, TEN + 60)))
-    job.ingest()
+    assert job.ingest()["event_date_in_range"] == 2
     assert_same_rows(job.bronze.read().select("event_date"), [(TEN,), (TEN + 59,)])
 
 
+def test_each_run_counts_the_rows_that_its_rules_drop(spark, job_settings):
+    land(job_settings, "0000", [*MORNING, Event(None, action=None)])
+    job = DailyJob(spark, job_settings)
+    assert job.ingest() == {"user_id_not_null": 2, "action_not_null": 2, "event_date_exists": 1}
+    assert job.ingest() == {}
+
+
+@pytest.mark.parametrize("environment", ["dev", "prod"])
+def test_example_settings_are_valid(environment):
+    example = Path(__file__).parents[1] / "conf" / f"{environment}.toml"
+    assert JobSettings.from_file(str(example)).incremental == (environment == "prod")
+
+
 @pytest.fixture
 def settings_file(job_settings, tmp_path):
     path = tmp_path / "job.toml"
@@ -135,16 +148,20 @@ def test_settings_are_read_from_a_file(job_settings, settings_file):
     assert JobSettings.from_file(settings_file) == expected
 
 
-def test_commands_land_load_check_and_report(spark, settings_file, tmp_path):
+def test_commands_land_load_check_and_report(spark, settings_file, tmp_path, capsys):
     events.raw(spark, MORNING).write.parquet(str(tmp_path / "events"))
     cli.main(["land", settings_file, str(tmp_path / "events")])
-    for command in ("daily", "reconcile"):
+    for command in ("daily", "reconcile", "quarantine"):
         cli.main([command, settings_file])
 
     cli.main(["compact", settings_file, "bronze"])
     job = DailyJob(spark, JobSettings.from_file(settings_file))
     compacted = spark.table(job.warehouse.name_of("bronze_events_compacted"))
     assert_same_rows(compacted, job.bronze.read())
+    assert spark.table(job.warehouse.name_of("quarantined_events")).count() == 6
+
+    cli.main(["report", settings_file, "rejected_action_spellings"])
+    assert "Click" in capsys.readouterr().out
 
     output = str(tmp_path / "widgets")
     cli.main(["dashboard", settings_file, "--today=2024-01-04", "--platform", "--output", output])
@@ -155,6 +172,9 @@ def test_commands_land_load_check_and_report(spark, settings_file, tmp_path):
     job.daily.replace(job.daily.read().limit(1))
     with pytest.raises(SystemExit, match="layers disagree"):
         cli.main(["reconcile", settings_file])
+    for command in ("daily", "reconcile", "superseded"):
+        cli.main([command, settings_file])
+    assert capsys.readouterr().out.split() == [f"{job.warehouse.location}/gold_daily_actions/v1"]
 
 
 def test_named_queries_can_be_listed_and_run(spark, awkward_data, capsys):

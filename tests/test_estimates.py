@@ -68,7 +68,8 @@ def test_user_sketches_stay_small_and_merge_into_any_period(spark):
 
 def test_duration_quantiles_are_within_half_a_percent_of_their_rank(silver):
     sessions, durations = gold.user_sessions(silver), defaultdict(list)
-    for *group, seconds in tuples(sessions, "platform", "session_status", "session_duration_seconds"):
+    columns = ("platform", "session_status", "session_duration_seconds")
+    for *group, seconds in tuples(sessions, *columns):
         durations[tuple(group)].append(seconds)
 
     estimates = tuples(sketches.approx_duration_quantiles(sessions))
@@ -77,7 +78,8 @@ def test_duration_quantiles_are_within_half_a_percent_of_their_rank(silver):
         values = np.array(durations[platform, status])
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles):
             assert quantile in values
-            assert (values < quantile).mean() - 0.005 <= share <= (values <= quantile).mean() + 0.005
+            assert (values < quantile).mean() <= share + 0.005
+            assert (values <= quantile).mean() >= share - 0.005
 
 
 def test_dev_sample_holds_all_masked_sessions_of_a_stable_tenth(warehouse, silver):

@@ -8,7 +8,7 @@ import pytest
 
 from clickmill.jobs.land import land_new_batches
 from clickmill.plans import landing_audits
-from clickmill.sources import archive, landing
+from clickmill.sources import archive, files, landing
 from clickmill.sources.datasets import SCHEMAS
 from tests import awkward, events
 from tests.events import Event
@@ -105,6 +105,20 @@ def test_archived_files_keep_their_paths_and_stay_inside_the_zone(spark, tmp_pat
     )
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_archived_documents_keep_their_paths_on_any_storage(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda spark, path: None)
+    documents = [(path, '[{"user_id":"é"},\r\n{}]') for path in awkward.FILE_PATHS]
+    zone = tmp_path / "a zone"
+    archive.restore_documents(frame(spark, SCHEMAS["landing_documents"], documents), str(zone))
+    assert list(tmp_path.iterdir()) == [zone]
+    assert_same_rows(
+        landing.read_events(spark, str(zone), multiline=True).select("source_filename", "user_id"),
+        [(path, user) for path in awkward.FILE_PATHS for user in ("é", None)],
+    )
+
+
 def test_schema_audit_tells_the_json_types_apart(spark):
     texts = [
         '{"event_date":1,"file_index":1.0,"uri":null,"Uri":[]}',

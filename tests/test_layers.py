@@ -89,6 +89,19 @@ def test_events_are_the_same_exactly_if_their_hashed_text_is(spark):
     assert_same_rows(events.silver(spark, rows).select("file_index"), [(1,), (3,), (5,)])
 
 
+def test_rules_and_conditions_judge_the_first_copy(spark):
+    rows = [
+        Event("a|b", event_id=None, file_index=1),
+        Event("b", event_id="a", file_index=2),
+        Event("y|z", event_id="x", file_index=3),
+        Event("z", event_id="x|y", file_index=4),
+        Event("z", file_index=5),
+    ]
+    bronze = events.bronze(spark, rows)
+    assert_same_rows(to_silver(bronze).select("file_index"), [(3,), (5,)])
+    assert tuples(to_silver(bronze, only=F.col("user_id") == "z"), "file_index") == [(5,)]
+
+
 def test_silver_ignores_order_repeats_and_partitioning(spark):
     feed = events.random_feed(seed=2)
     disturbed = events.bronze(spark, feed[::-1] + feed[:100]).repartition(5)
@@ -133,7 +146,8 @@ def test_share_is_rounded_from_a_double(spark):
 
 
 def widgets(silver, **selection):
-    rows = dashboard.all_widgets(gold.daily_actions(silver), gold.user_sessions(silver), **selection)
+    daily, sessions = gold.daily_actions(silver), gold.user_sessions(silver)
+    rows = dashboard.all_widgets(daily, sessions, **selection)
     return {(widget, day, category): measure for widget, day, category, measure in tuples(rows)}
 
 

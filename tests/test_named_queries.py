@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from collections import Counter
 
 import pytest
 
-from clickmill.queries.catalog import named_queries
 from clickmill.queries.inputs import LAYERS_SQL
 from clickmill.sources.landing import FILES_PER_MICRO_BATCH
 from clickmill.tables import SILVER_CONTENT
-from tests.cross_check import assert_matches_sql, comparable, run_sql, running
-
-QUERIES = named_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+from tests.cross_check import QUERIES, SQL, assert_matches_sql, comparable, run_sql, running
 
 
 @pytest.fixture(scope="module")

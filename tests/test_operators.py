@@ -80,9 +80,9 @@ def test_asof_join_finds_the_nearest_row(spark, chance, numbers, forward, slice_
     )
 
 
-@pytest.mark.parametrize("slice_width", [1, 16, 10_000])
+@pytest.mark.parametrize("slice_width", [1, 16, 10_000, None])
 def test_each_row_meets_its_successor_however_it_is_sliced(spark, numbers, slice_width):
-    slice_by = F.floor((F.col("n") + 300) / slice_width)
+    slice_by = slice_width and F.floor((F.col("n") + 300) / slice_width)
     rows = frame(spark, "k string, n int", numbers)
     paired = ordering.with_next(rows, ["k"], ["n"], slice_by, ["n"])
     expected = [

@@ -116,9 +116,11 @@ def test_privilege_is_inherited_through_groups_only(spark):
         ("unit", "reader", "guests"),
         ("guests", "service", "senior_analysts"),
     ]
-    schema = "member_name string, member_kind string, group_name string"
+    table = frame(spark, "member_name string, member_kind string, group_name string", members)
+    assert directory.look_up(table, "ada") == Reader(("senior_analysts", "team", "unit"))
+    assert directory.look_up(table, "ADA") == Reader()
     assert_same_rows(
-        directory.reader_groups(frame(spark, schema, members)),
+        directory.reader_groups(table),
         [
             ("ada", "team", 1, False),
             ("ada", "unit", 2, False),

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from clickmill import session
 from clickmill.jobs import compaction, refresh
-from clickmill.jobs.quarantine import ACCEPTED_EVENTS, quarantine
+from clickmill.jobs.quarantine import ACCEPTED_EVENTS, quarantine_rows
 from clickmill.queries.inputs import scratch_namespace
 from clickmill.sources import deliveries
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
-from clickmill.sources.warehouse import SnapshotTable, TableSpec, Warehouse
+from clickmill.sources.warehouse import SnapshotTable, StreamTable, TableSpec, Warehouse
 from tests import events
 from tests.events import Event
 from tests.frames import assert_same_rows, frame, tuples
@@ -76,6 +76,20 @@ def test_interrupted_delivery_is_invisible_and_a_repeated_one_harmless(
         table.append(scores(("c", 3)), 0)
 
 
+def test_a_stream_of_deliveries_skips_what_an_interrupted_one_left(warehouse, scores):
+    table, copy = DeliveryTable(warehouse, SCORES), replace(SCORES, name="copy")
+    table.append(scores(("a", 1)), 1)
+    written = next(Path(urlparse(warehouse.location).path).rglob("*.parquet"))
+    leftover = written.parents[2] / "delivery_id=2" / "attempt=broken"
+    leftover.mkdir(parents=True)
+    (leftover / written.name).write_text("made up for the test: no Parquet")
+
+    for number in (2, 3):
+        StreamTable(warehouse, copy).append(table.read_stream()).awaitTermination()
+        table.append(scores(("b", number)), number)
+    assert_same_rows(StreamTable(warehouse, copy).read(), [("a", 1), ("b", 2)])
+
+
 def test_upserts_write_only_changes_and_keep_earlier_states(spark, warehouse, scores):
     table = UpsertTable(warehouse, SCORES)
     first, second = [("same", 1), ("gone", 2), (None, 3)], [("same", 1), (None, None), ("new", 4)]
@@ -132,7 +146,8 @@ def test_change_feed_covers_a_refresh_that_was_never_published(spark, warehouse)
         refresh.refresh_silver(warehouse, events.bronze(spark, rows))
 
     def publish():
-        return tuples(refresh.publish_silver_changes(warehouse), "change_type", "user_id", "platform")
+        changes = refresh.publish_silver_changes(warehouse)
+        return tuples(changes, "change_type", "user_id", "platform")
 
     rebuild(Event("same"), Event("moved"), Event("gone"))
     assert_same_rows(publish(), [("insert", user, "web") for user in ("same", "moved", "gone")])
@@ -150,7 +165,7 @@ def test_change_feed_covers_a_refresh_that_was_never_published(spark, warehouse)
 
 def test_accepted_and_quarantined_rows_are_together_the_input(spark, warehouse):
     rows = [*events.MORNING, Event(None, action=None, uri=None), Event(action="", uri=None)] * 2
-    rejected = quarantine(warehouse, events.raw(spark, rows))
+    rejected = quarantine_rows(warehouse, events.raw(spark, rows))
     accepted = SnapshotTable(warehouse, ACCEPTED_EVENTS).read()
     assert_same_rows(accepted.union(rejected.select(*accepted.columns)), rows)
     reasons = tuples(rejected, "layer", "failed_rules")
@@ -164,6 +179,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         assert Path(urlparse(name).path).is_relative_to(shared)
 
 
+def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, warehouse, scores, failing):
+    table = SnapshotTable(warehouse, SCORES)
+    with pytest.raises(Exception, match="task lost"):
+        session.side_by_side(spark, failing.collect, lambda: table.replace(scores(("a", 1))))
+    assert tuples(table.read()) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_SETTING", "spark.clickmill.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
