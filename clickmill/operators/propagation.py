@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmill.session import checkpoint, shuffle_width, stage
 
-LEAST_EDGES_PER_SHARD = 10_000
+LEAST_EDGES_PER_TASK = 20_000
 STEPS_PER_CHECKPOINT = 5
 
 # The id of an extra vertex, which holds the total score of the nodes without edges of their own.
@@ -92,11 +92,13 @@ def _iterate(
     # Every vertex sends itself its base, which also keeps it from dropping out.
     loops = seeds.selectExpr("id AS sender", "id", "0D AS gain", "base")
     links = stage(links.selectExpr("sender", "id", "gain", "0D AS base").union(loops))
-    shards = _shards_of_sender(links, edges_per_shard)
+    link_count = links.count()
+    tasks = min(shuffle_width(links.sparkSession), link_count // LEAST_EDGES_PER_TASK + 1)
+    shards = _shards_of_sender(links, edges_per_shard or link_count // tasks + 1)
     place = ["sender", "shard"]
     cached = (
         links.withColumn("shard", F.pmod(F.hash("id"), shards))
-        .repartition(shuffle_width(links.sparkSession), *place)
+        .repartition(tasks, *place)
         .sortWithinPartitions(*place)
         .persist()
     )
@@ -115,13 +117,11 @@ def _iterate(
     return values
 
 
-def _shards_of_sender(links: DataFrame, edges_per_shard: int | None) -> Column:
-    """Into how many shards the links of a `sender` are split: one, unless it is a hub.
+def _shards_of_sender(links: DataFrame, limit: int) -> Column:
+    """Into how many shards the links of a `sender` are split: one, unless they exceed `limit`.
 
     No more senders than there are tasks can exceed a task's fair share, which bounds the hubs.
     """
-    fair_share = links.count() // shuffle_width(links.sparkSession)
-    limit = edges_per_shard or max(LEAST_EDGES_PER_SHARD, fair_share)
     hubs = dict(links.groupBy("sender").count().filter(F.col("count") > limit).collect())
     shards = math.ceil(max(hubs.values(), default=1) / limit)
     return F.when(F.col("sender").isin(list(hubs)), shards).otherwise(1)

@@ -1,8 +1,8 @@
 """Restore a landing zone from a table that archives its files, to load them again.
 
-Spark chooses the names of the files it writes, so each archived file becomes a folder,
-`batch_folder=<its folder>/landed_as=<its name>/`. Both parts are URL-encoded, so that no archived
-name can leave the landing zone or be taken for a hidden file.
+Spark chooses the names of the files it writes, so each archived file is landed under
+`batch_folder=@<its folder>/landed_as=@<its name>`. Both parts are escaped, so that no archived
+name can leave the landing zone or be taken for a hidden file, and the `@` lets them be empty.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from clickmill.sources import files
 LINES_PER_PIECE = 250_000
 
 _PLACE = ("batch_folder", "landed_as")
-_RESTORED_PATH = "/batch_folder=([^/]*)/landed_as=([^/]*)(/[^/]*)?$"
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_MARK, _NAME_MARK = (f"/{name}=@" for name in _PLACE)
 
 
 def restore_lines(
@@ -48,16 +47,20 @@ def restore_documents(documents: DataFrame, landing_path: str) -> None:
 
 def original_path(file_uri: Column) -> Column:
     """The archived path of a restored file. Any other file's URI is returned as it is."""
-    parts = [F.regexp_extract(file_uri, _RESTORED_PATH, group) for group in (1, 2)]
-    encoded = F.concat_ws("", *(F.nullif(part, F.lit(_EMPTY_PARTITION)) for part in parts))
-    # The URI, the partition folder and `_with_place` have each escaped the text once.
-    decoded = F.try_url_decode(F.try_url_decode(F.try_url_decode(encoded)))
-    return F.when(file_uri.rlike(_RESTORED_PATH), decoded).otherwise(file_uri)
+    place = F.substring_index(file_uri, _FOLDER_MARK, -1)
+    escaped = F.substring_index(F.replace(place, F.lit(_NAME_MARK)), "/", 1)
+    path = F.try_url_decode(F.replace(escaped, F.lit("~"), F.lit("%")))
+    return F.when(file_uri.contains(_NAME_MARK), path).otherwise(file_uri)
 
 
 def _with_place(archived: DataFrame) -> DataFrame:
+    def escaped(text: Column) -> Column:
+        # URL encoding with ~ for %, which partition folders and URIs would each escape again.
+        encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
+        return F.concat(F.lit("@"), F.replace(encoded, F.lit("%"), F.lit("~")))
+
     path = F.col("file_path")
-    parts = (F.url_encode(parent_folder(path)), F.url_encode(file_name(path)))
+    parts = (escaped(parent_folder(path)), escaped(file_name(path)))
     return archived.withColumns(dict(zip(_PLACE, parts)))
 
 
@@ -76,6 +79,5 @@ def _land_on_mount(placed: DataFrame, root: str) -> None:
         draft.write_bytes(document.body)
         draft.replace(target)
 
-    parts = (F.concat(F.lit(f"{name}="), F.url_encode(name)) for name in _PLACE)
-    place = F.concat_ws("/", *parts).alias("place")
-    placed.select(place, F.col("body").cast("binary")).foreach(write)
+    place = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in _PLACE))
+    placed.select(place.alias("place"), F.col("body").cast("binary")).foreach(write)

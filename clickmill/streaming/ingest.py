@@ -83,4 +83,11 @@ def monitor_rules(
         "failure_rate", F.col("failed_rows") / (F.col("passed_rows") + F.col("failed_rows"))
     )
     table = UpsertTable(warehouse, RULE_METRICS)
-    for_each_micro_batch(warehouse, RULE_METRICS.name, metrics, table.upsert)
+
+    def store(changed: DataFrame, number: int) -> None:
+        if table.last_delivery() == number:
+            # A repeated micro-batch is not stored again, but must run to commit its state.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(changed, number)
+
+    for_each_micro_batch(warehouse, RULE_METRICS.name, metrics, store)
