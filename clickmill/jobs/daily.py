@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tomllib
 from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
@@ -41,6 +42,8 @@ class JobSettings:
         incremental: Merge only the new bronze rows into silver and gold. The tables come out the
             same as from a rebuild, provided that the clock advances from run to run.
         publish_changes: Also store what each rebuild changes in silver.
+        partition_by: The columns that become folders, for rebuilt tables by name. Readers of a
+            few days of silver gain from `event_date`, while each rebuild pays a further shuffle.
     """
 
     landing_path: str
@@ -53,10 +56,13 @@ class JobSettings:
     allowed_times: TimeRange | None = None
     incremental: bool = False
     publish_changes: bool = False
+    partition_by: Mapping[str, Sequence[str]] | None = None
 
     def __post_init__(self) -> None:
         if self.incremental and self.publish_changes:
             raise ValueError("Incremental silver only gains rows: its deliveries are its changes")
+        if self.incremental and self.partition_by:
+            raise ValueError("Incremental tables are partitioned by delivery")
 
     @classmethod
     def from_file(cls, path: str) -> JobSettings:
@@ -72,7 +78,9 @@ class DailyJob:
 
     def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
         self.settings = settings
-        self.warehouse = Warehouse(spark, settings.namespace, settings.location)
+        self.warehouse = Warehouse(
+            spark, settings.namespace, settings.location, settings.partition_by
+        )
         self.policies = AccessPolicies(self.warehouse, settings.function_namespace)
         silver_table = DeliveryTable if settings.incremental else SnapshotTable
         gold_table = UpsertTable if settings.incremental else SnapshotTable

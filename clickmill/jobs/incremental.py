@@ -124,6 +124,7 @@ CART_MATCHES = TableSpec(
 )
 
 _USER_WINDOW = ("user_id", "session_start")
+_ACCOUNT = (*DAILY_ACTIONS.key, "user_id")
 _IS_EMPTY = "event_count = 0"
 
 
@@ -182,26 +183,28 @@ def update_daily_actions(warehouse: Warehouse, delivery: Delivery) -> None:
 def apply_silver_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> None:
     """Bring the daily table up to date from one delivery of silver's change feed alone.
 
-    Distinct users cannot be added or subtracted. So each user's events per day and action are
-    kept as signed counts, and a user counts for as long as their sum is positive.
+    Distinct users cannot simply be added or subtracted. So a ledger keeps each user's events per
+    day and action as signed counts, and a user counts for as long as their sum is positive.
     """
-    grain = [*DAILY_ACTIONS.key, "user_id"]
     ledger = DeliveryTable(warehouse, DAILY_USER_ACTIONS)
-    signed = changes.groupBy(*grain).agg(F.sum(F.when(adds_row(), 1).otherwise(-1)).alias("events"))
-    ledger.append(signed.filter("events != 0"), number)
+    signed_count = F.sum(F.when(adds_row(), 1).otherwise(-1)).alias("events")
+    ledger.append(changes.groupBy(*_ACCOUNT).agg(signed_count).filter("events != 0"), number)
 
-    touched = DayRanges.of(ledger.read_delivery(number), F.col("event_date")).hold("event_date")
+    daily = UpsertTable(warehouse, DAILY_ACTIONS)
+    booked = ledger.read_delivery(number)
+    earlier, stored = ledger.read(number - 1), daily.read(number - 1)
+    if ledger.has_deliveries_before(number):
+        days = DayRanges.of(booked, F.col("event_date"))
+        earlier, stored = (rows.filter(days.hold("event_date")) for rows in (earlier, stored))
+        earlier = likely_matches(earlier, booked, F.struct(*_ACCOUNT), days.row_count)
+
+    movements = _daily_movements(earlier, booked)
     counts = (
-        ledger.read(number)
-        .filter(touched)
-        .groupBy(*grain)
-        .agg(F.sum("events").alias("events"))
-        .filter("events > 0")
+        movements.unionByName(stored.select(*movements.columns))
         .groupBy(*DAILY_ACTIONS.key)
-        .agg(F.sum("events").alias("event_count"), F.count("*").alias("unique_users"))
+        .agg(F.sum("event_count").alias("event_count"), F.sum("unique_users").alias("unique_users"))
     )
-    daily = UpsertTable(warehouse, DAILY_ACTIONS)
-    daily.replace(daily.read(number - 1).filter(touched), gold.with_daily_shares(counts), number)
+    daily.upsert(gold.with_daily_shares(counts), number, delete_if=_IS_EMPTY)
 
 
 def update_user_totals(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -252,6 +255,21 @@ def _earlier_events(events: DeliveryTable, delivery: Delivery) -> DataFrame:
     return events.read(delivery.number - 1).filter(delivery.days.hold("event_date"))
 
 
+def _daily_movements(earlier: DataFrame, booked: DataFrame) -> DataFrame:
+    """By how many events and users each account of the ledger moves its day and action."""
+    before, change = F.sum("before"), F.sum("change")
+    return (
+        earlier.selectExpr(*_ACCOUNT, "events AS before", "0 AS change")
+        .union(booked.selectExpr(*_ACCOUNT, "0 AS before", "events AS change"))
+        .groupBy(*_ACCOUNT)
+        .agg(
+            change.alias("event_count"),
+            ((before + change > 0).cast("int") - (before > 0).cast("int")).alias("unique_users"),
+        )
+        .drop("user_id")
+    )
+
+
 def _events_of_touched(events: DeliveryTable, delivery: Delivery, key: Sequence[str]) -> DataFrame:
     """The events that a delivery stored, and the earlier ones that share their session `key`."""
     new = gold.with_session_start(events.read_delivery(delivery.number))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clickmill.plans.landing_audits import next_batch_numbers
+from clickmill.sources.files import make_folder
 from clickmill.sources.landing import BATCHES_PER_RUN, append_batches, list_entries
 
 
@@ -19,6 +20,7 @@ def land_new_batches(
     `entries` is the zone's listing, where storage keeps an inventory; otherwise it is listed now.
     """
     if entries is None:
+        make_folder(events.sparkSession, landing_path)
         entries = list_entries(events.sparkSession, landing_path)
     root = next_batch_numbers(entries).first()
     first_number = root.next_index if root else 0

@@ -82,7 +82,7 @@ def with_daily_shares(counts: DataFrame) -> DataFrame:
     The share is rounded from a double, so 23 of 160 is 14.37 and a day need not total 100.
     """
     total = F.sum("event_count").over(Window.partitionBy("event_date"))
-    share = F.col("event_count") / F.col("total_daily_events") * 100
+    share = F.try_divide("event_count", "total_daily_events") * 100
     return counts.withColumn("total_daily_events", total).withColumn(
         "action_share_pct", share.cast(DAILY_ACTIONS.columns["action_share_pct"])
     )

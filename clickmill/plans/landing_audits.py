@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.batches import batch_number, is_batch_folder, parent_folder
 from clickmill.operators.ordering import missing_ranges
+from clickmill.sources.landing import STRICT_JSON
 from clickmill.tables import EVENT_FIELDS
 
 DECLARED_JSON_TYPES = {
@@ -88,29 +89,26 @@ def schema_audit(lines: DataFrame) -> DataFrame:
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
-    """One row per line and field, or one without a name for a line that is no object."""
+    """One row per line, field and type, or one without a name for a line that is no object."""
+
+    def field(name: Column, json_type: Column) -> Column:
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
     # The parser stops after the first value. Inside an array, trailing text makes it fail.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "line_text", F.lit(",{}]")))
-    parsed = lines.withColumn("values", wrapped.try_cast("array<map<string,variant>>"))
-    objects = parsed.withColumn("fields", F.when(F.size("values") == 2, F.get("values", 0)))
-    exploded = objects.select(
-        "file_path",
-        "line_text",
-        F.col("fields").isNull().alias("is_broken"),
-        F.explode_outer("fields").alias("field_name", "value"),
-    )
-    json_type = F.when(F.col("is_broken"), "invalid").otherwise(_json_type())
-    return (
-        exploded.filter("is_broken OR field_name IS NOT NULL")
-        .withColumn("kind", F.schema_of_variant("value"))
-        .select("file_path", "field_name", json_type.alias("json_type"))
+    wrapped = F.concat(F.lit("["), "line_text", F.lit(",{}]"))
+    values = F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON)
+    fields = F.when(F.size("values") == 2, F.get("values", 0))
+    kinds = F.map_entries(F.transform_values(fields, lambda _, value: F.schema_of_variant(value)))
+    typed = F.transform(kinds, lambda kind: field(kind.key, _json_type(kind.key, kind.value)))
+    broken = F.array(field(F.lit(None), F.lit("invalid")))
+    return lines.withColumn("values", values).select(
+        "file_path", F.inline(F.coalesce(F.array_distinct(typed), broken))
     )
 
 
-def _json_type() -> Column:
-    kind = F.col("kind")
+def _json_type(name: Column, kind: Column) -> Column:
     # `1.0` and a very long integer parse to the same type, so those few are judged by their text.
-    text = F.try_element_at(F.from_json("line_text", "map<string,string>"), "field_name")
+    text = F.try_element_at(F.from_json("line_text", "map<string,string>"), name)
     return (
         F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
         .when(kind == "BIGINT", "integer")

@@ -6,6 +6,8 @@ instalment and resumes from its stored progress for the next.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs import incremental
@@ -13,14 +15,17 @@ from clickmill.plans.layers import to_bronze
 from clickmill.queries import inputs
 from clickmill.queries.analytics import INACTIVITY_SESSIONS_SQL
 from clickmill.queries.inputs import DELIVERED_SQL, LAYERS_SQL, LAYERS_TEMPLATE, LOAD_CLOCK_SQL
+from clickmill.session import shuffle_width
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import StreamTable, Warehouse
 from clickmill.streaming.closed_sessions import CLOSED_SESSIONS, close_sessions
 from clickmill.streaming.ingest import RULE_METRICS, monitor_rules, start_bronze
 from clickmill.streaming.micro_batches import Update, keep_current
-from clickmill.streaming.replay import replay
+from clickmill.streaming.replay import INSTALMENTS, replay
 from clickmill.tables import DAILY_ACTIONS, SILVER_CONTENT, SILVER_EVENTS, USER_SESSIONS
 
+EVENTS_PER_STATE_PARTITION = 250_000
+
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each valid event to silver once, however late its copies arrive."""
@@ -109,8 +114,10 @@ GROUP BY file_index, rule_name"""
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each session once, about an hour after it ends, without late events and wrong clocks."""
-    warehouse = inputs.scratch_warehouse(spark)
-    for stream in replay(inputs.raw(spark, data_dir)):
+    warehouse, raw = inputs.scratch_warehouse(spark), inputs.raw(spark, data_dir)
+    # The watermark moves only between micro-batches, so their size bounds the state.
+    needed = math.ceil(raw.count() / (shuffle_width(spark) * EVENTS_PER_STATE_PARTITION))
+    for stream in replay(raw, max(INSTALMENTS, needed)):
         close_sessions(warehouse, to_bronze(stream, inputs.LOAD_CLOCK))
     return StreamTable(warehouse, CLOSED_SESSIONS).read()
 

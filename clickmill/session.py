@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -94,7 +93,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
+    return files.make_temporary_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -56,17 +56,11 @@ class DeliveryTable:
         self.warehouse = warehouse
         self.spec = spec
         self.name = warehouse.name_of(spec.name)
+        columns = {**spec.columns, **self.bookkeeping_columns}
         # Late events touch most days, so a folder per delivery and day would mean tiny files.
-        self._file_spec = replace(
-            spec,
-            columns={**spec.columns, **self.bookkeeping_columns},
-            partition_by=(),
-            sort_by=spec.partition_by + spec.sort_by,
-        )
+        self._file_spec = replace(spec, columns=columns, partition_by=())
         self._log_spec = replace(
-            spec,
-            columns={**self._file_spec.columns, "delivery_id": "bigint"},
-            partition_by=("delivery_id",),
+            spec, columns={**columns, "delivery_id": "bigint"}, partition_by=("delivery_id",)
         )
 
     def append(self, rows: DataFrame, delivery_id: int) -> None:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,9 +28,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(hadoop_path) or ()]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that does not exist yet, and have it removed when the application ends."""
-    folder = f"{parent}/{name}"
+def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The columns that name the subfolders of a written table, outermost first."""
+    file_system, pattern = _resolve(spark, f"{folder}/*=*")
+    subfolders = file_system.globStatus(pattern)
+    if not subfolders:
+        return ()
+    first = subfolders[0].getPath()
+    return (first.getName().partition("=")[0], *partition_columns(spark, first.toString()))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside `parent`, and have it removed when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, hadoop_path = _resolve(spark, folder)
     if file_system.exists(hadoop_path):
         raise FileExistsError(folder)
@@ -35,6 +55,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside `parent`, and remove it when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()

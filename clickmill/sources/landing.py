@@ -14,6 +14,9 @@ from clickmill.tables import EVENT_FIELDS
 FILES_PER_MICRO_BATCH = 20
 BATCHES_PER_RUN = 100
 
+# By default Spark accepts these two, although they are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 ISO_8601 = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX][XX][X]]"
 
 # The JSON reader would take any number or loose date for a timestamp, so it is read as text.
@@ -101,8 +104,7 @@ def _json_options(multiline: bool) -> dict[str, bool | str]:
         "recursiveFileLookup": True,
         "multiLine": multiline,
         "lineSep": "\n",
-        "allowSingleQuotes": False,
-        "allowNonNumericNumbers": False,
+        **STRICT_JSON,
     }
 
 

@@ -8,8 +8,8 @@ has marked it complete. Nothing is deleted: `superseded_folders` tells a retenti
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -72,10 +72,19 @@ class Warehouse:
 
     The folder is the source of truth and catalog entries are restored from it, so the session's
     catalog need not outlive the application. Each table expects one writer at a time.
+
+    `partition_by` gives snapshot tables, by name, other partition columns than their specs have.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str,
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
         self.spark = spark
+        self.partition_by = partition_by or {}
         self.namespace = sql_name(namespace)
         self.location = files.qualified(spark, location)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self.location)}")
@@ -92,6 +101,7 @@ class Warehouse:
         """Register `folder` as the table `name`. False if the catalog knows the name already."""
         if self.spark.catalog.tableExists(name):
             return False
+        files.make_folder(self.spark, folder)
         partitions = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({spec.schema}) USING parquet {partitions} "
@@ -127,8 +137,9 @@ class SnapshotTable:
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+        partition_by = warehouse.partition_by.get(spec.name, spec.partition_by)
         self.warehouse = warehouse
-        self.spec = spec
+        self.spec = replace(spec, partition_by=tuple(partition_by))
         self.name = warehouse.name_of(spec.name)
 
     @property
@@ -179,10 +190,12 @@ class SnapshotTable:
         return sorted(int(folder.split("/")[-1][1:]) for folder in folders)
 
     def _select(self, version: int) -> str:
-        table = f"{self.name}_v{version}"
-        is_new = self.warehouse.create_table(table, self.spec, self._folder(version))
-        if is_new and self.spec.partition_by:
-            self.warehouse.spark.catalog.recoverPartitions(table)
+        spark = self.warehouse.spark
+        table, folder = f"{self.name}_v{version}", self._folder(version)
+        # An earlier version may have been written under other settings.
+        stored = replace(self.spec, partition_by=files.partition_columns(spark, folder))
+        if self.warehouse.create_table(table, stored, folder) and stored.partition_by:
+            spark.catalog.recoverPartitions(table)
         return f"SELECT {', '.join(self.spec.columns)} FROM {table}"
 
 

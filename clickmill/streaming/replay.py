@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.session import scratch_folder
+from clickmill.session import shared_folder
+from clickmill.sources.files import temporary_folder
 from clickmill.sources.warehouse import ANY_FILE_AGE
 
 INSTALMENTS = 3
@@ -21,24 +22,26 @@ def replay(raw: DataFrame, instalments: int = INSTALMENTS) -> Iterator[DataFrame
 
     A job that is run on it each time resumes from its stored progress, as it does on a schedule.
     Instalments are about equally large and follow `generation_time`; rows without one go first.
+    The feed is a copy of `raw`, which is removed as soon as the loop ends.
     """
     spark = raw.sparkSession
-    feed = f"{scratch_folder(spark)}/feed"
-    (
-        raw.withColumn("instalment", _instalment(raw, instalments))
-        .write.option("parquet.block.size", ROW_GROUP_BYTES)
-        .partitionBy("instalment")
-        .parquet(feed)
-    )
     reader = spark.readStream.schema(raw.schema).options(**ANY_FILE_AGE)
-    for count in range(1, instalments + 1):
-        released = ",".join(map(str, range(count)))
-        yield reader.parquet(f"{feed}/instalment={{{released}}}")
+    with temporary_folder(spark, shared_folder(spark)) as feed:
+        (
+            raw.withColumn("instalment", _instalment(raw, instalments))
+            .write.option("parquet.block.size", ROW_GROUP_BYTES)
+            .partitionBy("instalment")
+            .parquet(feed, mode="append")
+        )
+        for count in range(1, instalments + 1):
+            released = ",".join(map(str, range(count)))
+            yield reader.parquet(f"{feed}/instalment={{{released}}}")
 
 
 def _instalment(raw: DataFrame, count: int) -> Column:
     """Each row's instalment from 0: how many of the quantiles of arrival lie before its own."""
-    arrival = F.unix_micros("generation_time")
+    arrival = "unix_micros(generation_time)"
     shares = [number / count for number in range(1, count + 1)]
-    quantiles = raw.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    return sum((F.when(arrival > cut, 1).otherwise(0) for cut in quantiles[:-1]), F.lit(0))
+    quantiles = raw.agg(F.percentile_approx(F.expr(arrival), shares, 50 * count)).first()[0] or []
+    cases = (f"WHEN {arrival} <= {cut} THEN {number}" for number, cut in enumerate(quantiles))
+    return F.expr(f"CASE WHEN {arrival} IS NULL THEN 0 {' '.join(cases)} ELSE {count - 1} END")

@@ -37,6 +37,8 @@ BRONZE_EVENTS = TableSpec(
     quality="bronze",
 )
 
+# Deduplication leaves each file in time order, so filters on the day skip most of it. A folder
+# per day costs a second shuffle and one folder for every wrong clock, so it is left to a setting.
 SILVER_EVENTS = TableSpec(
     name="silver_events",
     columns={

@@ -82,7 +82,6 @@ def test_batches_survive_a_round_trip_and_replace_only_themselves(spark, tmp_pat
 
 def test_new_batches_take_the_next_free_numbers(spark, tmp_path):
     zone = tmp_path / "landing zone"
-    zone.mkdir()
     run = events.raw(spark, [Event(file_index=number) for number in (None, -1, 4)])
     assert land_new_batches(run, str(zone), batches=3) == 0
     assert land_new_batches(run, str(zone), batches=3) == 3
@@ -121,7 +120,7 @@ def test_archived_documents_keep_their_paths_on_any_storage(spark, tmp_path, mon
 
 def test_schema_audit_tells_the_json_types_apart(spark):
     texts = [
-        '{"event_date":1,"file_index":1.0,"uri":null,"Uri":[]}',
+        '{"event_date":1,"file_index":1.0,"uri":null,"uri":null,"Uri":[]}',
         '{"event_date":"1","file_index":123456789012345678901234567890}',
         '{"event_date":2} trailing',
         '[{"event_date":3}]',

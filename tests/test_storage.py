@@ -15,6 +15,7 @@ from clickmill.jobs.quarantine import ACCEPTED_EVENTS, quarantine_rows
 from clickmill.queries.inputs import scratch_namespace
 from clickmill.sources import deliveries
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
+from clickmill.sources.files import temporary_folder
 from clickmill.sources.warehouse import SnapshotTable, StreamTable, TableSpec, Warehouse
 from tests import events
 from tests.events import Event
@@ -125,6 +126,19 @@ def test_a_new_catalog_is_restored_from_the_folder(spark, warehouse, scores):
         assert_same_rows(spark.table(reopened.name_of(name)), [("a", 1), (None, 2)])
 
 
+def test_versions_stay_readable_when_the_partitioning_changes(spark, warehouse, scores):
+    def reopened(*columns):
+        layout = {SCORES.name: columns}
+        same_folder = Warehouse(spark, scratch_namespace(), warehouse.location, layout)
+        return SnapshotTable(same_folder, SCORES)
+
+    rows = [("a", 1), (None, 2)]
+    reopened().replace(scores(*rows))
+    assert all("/k=" in name for name in reopened("k").replace(scores(*rows)).inputFiles())
+    assert_same_rows(reopened("k").read_version(1), rows)
+    assert_same_rows(reopened().read_version(2), rows)
+
+
 def test_names_that_are_not_plain_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not a valid"):
         Warehouse(spark, "two words", str(tmp_path))
@@ -179,6 +193,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         assert Path(urlparse(name).path).is_relative_to(shared)
 
 
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with temporary_folder(spark, str(tmp_path)) as folder:
+        Path(folder, "rows").touch()
+    assert list(tmp_path.iterdir()) == [tmp_path / "kept"]
+
+
 def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, warehouse, scores, failing):
     table = SnapshotTable(warehouse, SCORES)
     with pytest.raises(Exception, match="task lost"):
