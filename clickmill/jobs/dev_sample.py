@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.security.policies import MASK_USER_ID
 from clickmill.sources.warehouse import SnapshotTable, Warehouse
 from clickmill.tables import USER_SESSIONS
 
+SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 2024
 
 
-def sample_users(rows: DataFrame, fraction: float, seed: int = SAMPLE_SEED) -> DataFrame:
-    """All rows of a fraction of the users.
+def is_sampled(fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> Column:
+    """True for all rows of a fraction of the users.
 
     The draw is a hash of the user id, so it needs no shuffle and picks the same users in every
     table and on every run.
     """
-    draw = F.xxhash64(F.lit(seed), "user_id") / 2.0**64 + 0.5
-    return rows.filter(draw < fraction)
+    return F.xxhash64(F.lit(seed), "user_id") / 2.0**64 + 0.5 < fraction
 
 
 def store_dev_sample(
-    development: Warehouse, sessions: DataFrame, fraction: float = 0.1, seed: int = SAMPLE_SEED
+    development: Warehouse,
+    sessions: DataFrame,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """Store the sampled users' sessions in the development warehouse, masked before they land."""
-    sample = sample_users(sessions, fraction, seed)
+    sample = sessions.filter(is_sampled(fraction, seed))
     masked = sample.withColumn("user_id", MASK_USER_ID.apply("user_id"))
     return SnapshotTable(development, USER_SESSIONS).replace(masked)

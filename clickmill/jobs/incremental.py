@@ -7,7 +7,6 @@ under the same names as those that `jobs.refresh` rebuilds, so a warehouse uses
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -123,8 +122,9 @@ CART_MATCHES = TableSpec(
     sort_by=("purchased_at",),
 )
 
-_USER_WINDOW = ("user_id", "session_start")
+# What the ledger `DAILY_USER_ACTIONS` keeps a balance of events for.
 _ACCOUNT = (*DAILY_ACTIONS.key, "user_id")
+
 _IS_EMPTY = "event_count = 0"
 
 
@@ -148,9 +148,17 @@ def merge_silver(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 def update_sessions(warehouse: Warehouse, delivery: Delivery) -> None:
     """Merge a delivery into silver, and upsert the sessions that gain events, however old."""
-    merge_silver(warehouse, delivery)
-    events = _events_of_touched(DeliveryTable(warehouse, SILVER_EVENTS), delivery, SESSION_KEY)
-    UpsertTable(warehouse, USER_SESSIONS).upsert(gold.user_sessions(events), delivery.number)
+    new = gold.with_session_start(merge_silver(warehouse, delivery))
+    events, silver = new.withColumn("is_new", F.lit(True)), DeliveryTable(warehouse, SILVER_EVENTS)
+    if silver.has_deliveries_before(delivery.number):
+        earlier = gold.with_session_start(_earlier_events(silver, delivery))
+        related = likely_matches(earlier, new, F.struct(*SESSION_KEY), delivery.days.row_count)
+        events = events.unionByName(related, allowMissingColumns=True)
+    summaries = events.groupBy(*SESSION_KEY).agg(
+        *gold.session_figures(), F.bool_or("is_new").alias("has_grown")
+    )
+    sessions = gold.describe_sessions(summaries.filter("has_grown"))
+    UpsertTable(warehouse, USER_SESSIONS).upsert(sessions, delivery.number)
 
 
 def update_sessions_in_any_order(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -228,7 +236,7 @@ def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
         starts = F.array(*(plus_seconds("session_start", shift) for shift in shifts))
         windows = new.select("user_id", F.explode(starts).alias("session_start")).distinct()
         events = nearby.filter(F.col("event_type") == action)
-        return null_safe_join(events, windows, _USER_WINDOW, "left_semi")
+        return null_safe_join(events, windows, windows.columns, "left_semi")
 
     # A new event bears on purchases in its own half hour and the next, which each look one back.
     purchases = around_new_events("purchase", 0, 1)
@@ -270,29 +278,32 @@ def _daily_movements(earlier: DataFrame, booked: DataFrame) -> DataFrame:
     )
 
 
-def _events_of_touched(events: DeliveryTable, delivery: Delivery, key: Sequence[str]) -> DataFrame:
-    """The events that a delivery stored, and the earlier ones that share their session `key`."""
-    new = gold.with_session_start(events.read_delivery(delivery.number))
-    if not events.has_deliveries_before(delivery.number):
-        return new
-    earlier = gold.with_session_start(_earlier_events(events, delivery))
-    return new.unionByName(null_safe_join(earlier, new.select(*key).distinct(), key, "left_semi"))
+def _summaries_from_copies(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Store a delivery's copies, and summarize again each user's half hours that hold any."""
+    copies = DeliveryTable(warehouse, EVENT_COPIES)
+    copies.append(valid_first_copies(delivery.bronze), delivery.number)
 
+    def placed(rows: DataFrame) -> DataFrame:
+        # Copies may differ in where a bar splits event id from user, but not in the last part.
+        user_tail = F.substring_index("user_id", "|", -1)
+        return gold.with_session_start(rows).withColumn("user_tail", user_tail)
 
-def _summaries_from_copies(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Store a delivery's copies, and summarize again each user's half hours that hold any.
+    events = placed(copies.read_delivery(delivery.number))
+    if copies.has_deliveries_before(delivery.number):
+        touched = events.select("user_tail", "session_start").distinct()
+        earlier = placed(_earlier_events(copies, delivery))
+        related = null_safe_join(earlier, touched, touched.columns, "left_semi")
+        events = _void_losers(events.unionByName(related))
+    return events.groupBy(*SESSION_KEY).agg(*gold.session_figures())
 
-    An event has at most one stored copy per delivery. Those that lose count for nothing, but keep
-    their session in the result, so that one without events left can be deleted.
+
+def _void_losers(copies: DataFrame) -> DataFrame:
+    """Make all but each event's first copy count for nothing. There is at most one per delivery.
+
+    They still keep their session in the summaries, so that an emptied one can be deleted.
     """
-    copies = DeliveryTable(warehouse, EVENT_COPIES)
-    copies.append(valid_first_copies(delivery.bronze), delivery.number)
     place = F.row_number().over(Window.partitionBy(*COPY_KEY).orderBy(*copy_order()))
     counted = ("event_type", "event_timestamp")
-    return (
-        _events_of_touched(copies, delivery, _USER_WINDOW)
-        .withColumn("wins", place == 1)
-        .withColumns({name: F.when(F.col("wins"), F.col(name)) for name in counted})
-        .groupBy(*SESSION_KEY)
-        .agg(*gold.session_figures())
+    return copies.withColumn("wins", place == 1).withColumns(
+        {name: F.when(F.col("wins"), F.col(name)) for name in counted}
     )

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import null_safe_join
-from clickmill.session import stage
+from clickmill.session import shuffle_width, stage
 
 Columns = Sequence[Column | str]
 
+# One task sorts a smaller group than this in a fraction of a second.
+LEAST_LARGE_GROUP = 20_000
+
+ROWS_PER_BLOCK = 2_048
+
 
 def top_per_group(rows: DataFrame, by: Columns, order: Columns, count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
@@ -28,52 +33,63 @@ def first_per_group(rows: DataFrame, by: Columns, order: Columns) -> DataFrame:
     return top_per_group(rows, by, order, 1).drop("position")
 
 
+def has_large_groups(rows: DataFrame, by: Columns, least_rows: int = LEAST_LARGE_GROUP) -> bool:
+    """True if a group has `least_rows` rows or more, and more than one task's share of them all."""
+    size = F.col("count")
+    largest, fair_share = F.max(size), F.sum(size) / shuffle_width(rows.sparkSession)
+    is_large = (largest >= least_rows) & (largest > fair_share)
+    return bool(rows.groupBy(*by).count().agg(is_large).first()[0])
+
+
 def with_next(
     rows: DataFrame,
     by: Sequence[str],
     order: Columns,
-    slice_by: Column | None,
     values: Sequence[str],
+    large_groups: bool = True,
 ) -> DataFrame:
     """Pair each row with the one that follows it in its group.
 
     Returns `by`, `values`, the struct `next` with the following row's `values` (null at the end
-    of a group) and `is_first`. `slice_by` must never decrease along `order`. Each slice is sorted
-    by itself; only its two ends meet the rest of the group, to be stitched to their neighbours.
-    Groups that are known to be small need no slices, which saves the second shuffle.
+    of a group) and `is_first`. Without `large_groups` that is a plain window. With them, all rows
+    are numbered and cut into equal blocks, each of which borrows one row from either neighbour.
     """
     following = F.lead(F.struct(*values))
-
-    def neighbours(window: WindowSpec) -> list[Column]:
-        is_first = F.row_number().over(window) == 1
-        return [following.over(window).alias("next"), is_first.alias("is_first")]
-
-    if slice_by is None:
-        return rows.select(*by, *values, *neighbours(Window.partitionBy(*by).orderBy(*order)))
-
-    inside = Window.partitionBy(*by, "_slice").orderBy(*order)
-    paired = rows.withColumn("_slice", slice_by).select(*by, *values, "_slice", *neighbours(inside))
-    at_an_end = F.col("is_first") | F.col("next").isNull()
-    across = Window.partitionBy(*by).orderBy("_slice", F.desc("is_first"))
-    stitched = paired.filter(at_an_end).withColumns(
-        {
-            "next": F.coalesce("next", following.over(across)),
-            "is_first": F.row_number().over(across) == 1,
-        }
+    if not large_groups:
+        whole = Window.partitionBy(*by).orderBy(*order)
+        neighbours = {"next": following.over(whole), "is_first": F.row_number().over(whole) == 1}
+        return rows.withColumns(neighbours).select(*by, *values, *neighbours)
+
+    def block(offset: int) -> Column:
+        return F.expr(f"(position + {offset}) DIV {ROWS_PER_BLOCK}")
+
+    group, in_block = F.struct(*by), Window.partitionBy("_block").orderBy("position")
+    neighbours = {
+        "next": F.when(F.lead(group).over(in_block) == group, following.over(in_block)),
+        "is_first": ~F.lag(group).over(in_block).eqNullSafe(group),
+    }
+    return (
+        number_rows(rows, [], [*by, *order], keep=[*by, *values])
+        .withColumn("_block", F.explode(F.sequence(block(-1), block(1))))
+        .withColumns(neighbours)
+        .filter(F.col("_block") == block(0))
+        .select(*by, *values, *neighbours)
     )
-    return paired.filter(~at_an_end).unionByName(stitched).drop("_slice")
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Columns) -> DataFrame:
+def number_rows(
+    rows: DataFrame, by: Sequence[str], order: Columns, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Add every row's `position` in its group, from 1. With no `by`, in the whole input.
 
     Range partitioning spreads a large group over many tasks. Each numbers its own share, and
-    the shares' sizes give the offsets. The placement is stored because it rests on a sample.
+    the shares' sizes give the offsets. The placement is stored because it rests on a sample;
+    `keep` narrows what is stored and returned to some columns, those of `by` among them.
     """
+    keep = keep or rows.columns
+    place = (F.spark_partition_id().alias("_share"), F.monotonically_increasing_id().alias("_row"))
     placed = stage(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_share": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).select(*keep, *place)
     )
     through_this = Window.partitionBy(*by).orderBy("_share")
     offsets = (
@@ -81,15 +97,18 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Columns) -> DataFrame
         .agg(F.count("*").alias("size"), F.max("_row").alias("last"))
         .select(*by, "_share", (F.sum("size").over(through_this) - F.col("last")).alias("_offset"))
     )
+    if not by:
+        # There is one offset for each task, and no more.
+        offsets = F.broadcast(offsets)
     return null_safe_join(placed, offsets, [*by, "_share"]).select(
-        *rows.columns, (F.col("_row") + F.col("_offset")).alias("position")
+        *keep, (F.col("_row") + F.col("_offset")).alias("position")
     )
 
 
 def missing_ranges(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame:
     """The runs `gap_start` to `gap_end` of whole numbers absent between those of each group."""
-    block = F.shiftright(number, 12)
-    neighbours = with_next(rows.select(*by, number).distinct(), by, [number], block, [number])
+    numbers = rows.select(*by, number).distinct()
+    neighbours = with_next(numbers, by, [number], [number], has_large_groups(rows, by))
     return neighbours.filter(F.col("next")[number] - F.col(number) > 1).select(
         *by, (F.col(number) + 1).alias("gap_start"), (F.col("next")[number] - 1).alias("gap_end")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.clock import seconds_between
 from clickmill.functions.events import is_action, page_of
 from clickmill.operators.joins import null_safe_join
-from clickmill.operators.ordering import top_per_group, with_next
+from clickmill.operators.ordering import has_large_groups, top_per_group, with_next
 from clickmill.operators.propagation import accumulate, page_rank
 from clickmill.plans.gold import with_session_start
 from clickmill.session import stage
@@ -17,24 +17,20 @@ from clickmill.tables import SESSION_KEY
 # Time alone leaves ties, because several events may share a second.
 EVENT_ORDER = ("event_timestamp", "event_id", "event_type", "uri")
 
-# One task sorts a session of this many events in a fraction of a second.
-CROWDED_FROM_EVENTS = 20_000
-
 ITERATIONS = 20
 DAMPING = 0.85
 
 
-def has_crowded_sessions(events: DataFrame, crowded_from: int = CROWDED_FROM_EVENTS) -> bool:
-    """True if, in bronze or silver, any user has `crowded_from` events in one half hour."""
-    sizes = with_session_start(events).groupBy("user_id", "session_start").count()
-    return bool(sizes.agg(F.max("count") >= crowded_from).first()[0])
+def has_crowded_sessions(events: DataFrame) -> bool:
+    """True if, in bronze or silver, some user's half hour holds too many events for one task."""
+    return has_large_groups(with_session_start(events), ["user_id", "session_start"])
 
 
 class SessionPaths:
     """Silver events in the order of their sessions, each with its `session_start` and `page`.
 
-    A shared id can make one session enormous, and a stuck clock can put it all in one second. So
-    unless sessions are known not to be `crowded`, none is ever gathered in one task.
+    A shared id or a stuck clock can make one session enormous. So unless sessions are known not
+    to be `crowded`, none is ever gathered in one task.
     """
 
     def __init__(self, silver: DataFrame, crowded: bool = True) -> None:
@@ -43,10 +39,7 @@ class SessionPaths:
 
     def steps(self, *values: str) -> DataFrame:
         """The `values` of each event, and as `next` those of the event that follows it."""
-        slice_by = F.struct("event_timestamp", F.left("event_id", F.lit(2)))
-        return with_next(
-            self.events, SESSION_KEY, EVENT_ORDER, slice_by if self.crowded else None, values
-        )
+        return with_next(self.events, SESSION_KEY, EVENT_ORDER, values, self.crowded)
 
     def up_to_first_purchase(self) -> SessionPaths:
         """The same sessions, each cut off after its first purchase."""

@@ -15,6 +15,7 @@ from clickmill.functions.clock import utc_day
 from clickmill.operators.joins import null_safe_join
 from clickmill.plans.dashboard import purchase_measures
 from clickmill.security.policies import first_visible_day
+from clickmill.session import stage
 
 _SUMMED = ("event_count", "total_daily_events", "unique_users", "action_share_pct")
 _DAILY_FIGURES = ("day_count", *(f"sum_{name}" for name in _SUMMED))
@@ -48,11 +49,13 @@ def daily_page(requests: DataFrame, daily: DataFrame, privileges: DataFrame) ->
     )
     selected = F.col("selected_date")
     day = F.when(selected.isNull(), first_day).when(selected >= first_day, selected)
-    asked = requests.join(privileges, "reader_name", "left").select(
-        "request_id",
-        privileged.alias("privileged"),
-        day.alias("event_date"),
-        selected.isNull().alias("and_later"),
+    asked = stage(
+        null_safe_join(requests, privileges.dropna(), ["reader_name"], "left").select(
+            "request_id",
+            privileged.alias("privileged"),
+            day.alias("event_date"),
+            selected.isNull().alias("and_later"),
+        )
     )
     answered = asked.join(_answers_by_day(daily, asked), "event_date", "left").select(
         "request_id",

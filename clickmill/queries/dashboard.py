@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.plans import dashboard, requests
+from clickmill.functions.events import is_action
+from clickmill.plans import dashboard, gold, requests
 from clickmill.queries import inputs
 from clickmill.queries.inputs import LAYERS_SQL
 
@@ -66,7 +67,8 @@ PURCHASE_RATE_SQL = f"{LAYERS_SQL} SELECT {PURCHASE_MEASURES_SQL} FROM sessions"
 
 def avg_purchases_per_purchasing_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter: the mean number of purchases in the sessions that have any."""
-    return dashboard.avg_purchases(inputs.sessions(spark, data_dir))
+    purchases = inputs.silver(spark, data_dir, is_action("purchase"))
+    return dashboard.avg_purchases(gold.user_sessions(purchases))
 
 
 AVG_PURCHASES_PER_PURCHASING_SESSION_SQL = f"""{LAYERS_SQL}

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmill.jobs.dev_sample import store_dev_sample
+from clickmill.jobs.dev_sample import is_sampled, store_dev_sample
 from clickmill.models import anomalies, forecast, platforms, purchases, recommendations, segments
-from clickmill.plans import sketches
+from clickmill.plans import gold, sketches
 from clickmill.queries import inputs
 from clickmill.queries.inputs import LAYERS_SQL
 from clickmill.sources.warehouse import SnapshotTable
@@ -47,7 +48,8 @@ GROUP BY user_id QUALIFY approx_rows * 1000 >= total_rows"""
 
 def sample_users_for_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all sessions of a repeatable tenth of the users, masked, in a separate namespace."""
-    return store_dev_sample(inputs.scratch_warehouse(spark), inputs.sessions(spark, data_dir))
+    sessions = gold.user_sessions(inputs.silver(spark, data_dir, is_sampled()))
+    return store_dev_sample(inputs.scratch_warehouse(spark), sessions)
 
 
 def session_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ FROM series JOIN fits USING (event_type, weekday) WHERE day >= 84"""
 
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unvisited pages that each user is most likely to open next."""
-    return recommendations.recommend_pages(inputs.silver(spark, data_dir), TRAIN_BEFORE)
+    training = inputs.silver(spark, data_dir, F.col("event_date") < TRAIN_BEFORE)
+    return recommendations.recommend_pages(training, TRAIN_BEFORE)
 
 
 def unusual_session_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,6 @@ class _Part(NamedTuple):
         return f"delivery_id={self.delivery_id}/attempt={self.attempt}"
 
 
-def _newest_log(parts: Sequence[_Part]) -> list[_Part]:
-    return [part for part in parts if part.log == parts[-1].log]
-
-
 class DeliveryTable:
     """Rows that are only ever added: the table `<name>_log<number>` behind the view `<name>`."""
 
@@ -65,15 +61,15 @@ class DeliveryTable:
 
     def append(self, rows: DataFrame, delivery_id: int) -> None:
         """Store one delivery, unless it is stored already. Numbers must rise."""
-        parts = self._parts()
-        if any(part.delivery_id == delivery_id for part in parts):
+        parts = self._live_parts()
+        if any(part.delivery_id == delivery_id for part in self._parts()):
             # The run that stored it may have ended before it told the catalog.
             self.publish()
         elif parts and delivery_id < parts[-1].delivery_id:
             raise ValueError(f"{self.name} is already past delivery {delivery_id}")
         else:
             written = self._write(rows, parts[-1].log if parts else 1, delivery_id)
-            self._register(written.log, [written], earlier=_newest_log(parts))
+            self._register(written.log, [written], earlier=parts)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it was after the delivery `through`."""
@@ -81,9 +77,8 @@ class DeliveryTable:
 
     def history(self, through: int | None = None) -> DataFrame:
         """The stored rows, each with the `delivery_id` that wrote it."""
-        parts = [part for part in self._parts() if through is None or part.delivery_id <= through]
-        if parts:
-            return self._scan(_newest_log(parts))
+        if parts := self._live_parts(through):
+            return self._scan(parts)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._log_spec.columns.items())
         return self.warehouse.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
@@ -96,12 +91,10 @@ class DeliveryTable:
 
     def read_stream(self) -> DataFrame:
         """The deliveries that are complete now, as a stream that skips those it has seen."""
-        log = self._log_folder(1)
         complete = ",".join(part.subfolder for part in self._parts())
+        pattern = f"{self._log_folder(1)}/{{{complete}}}"
         reader = self.warehouse.spark.readStream.schema(self._file_spec.schema)
-        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(
-            f"{log}/{{{complete}}}"
-        )
+        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(pattern)
 
     def last_delivery(self) -> int | None:
         """The number of the newest complete delivery, if there is one."""
@@ -113,7 +106,7 @@ class DeliveryTable:
 
     def publish(self) -> None:
         """Make the catalog show the complete deliveries, for those who read the table by name."""
-        parts = _newest_log(self._parts())
+        parts = self._live_parts()
         self._register(parts[0].log if parts else 1, parts)
 
     def superseded_folders(self) -> list[str]:
@@ -153,6 +146,11 @@ class DeliveryTable:
         names = (_PART_PATH.search(marker) for marker in files.glob(self.warehouse.spark, pattern))
         return sorted(_Part(int(name[1]), int(name[2]), name[3]) for name in names)
 
+    def _live_parts(self, through: int | None = None) -> list[_Part]:
+        """The writes that make up the table after the delivery `through`: those of one log."""
+        parts = [part for part in self._parts() if through is None or part.delivery_id <= through]
+        return [part for part in parts if part.log == parts[-1].log]
+
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self.warehouse.spark.read.schema(f"{self._log_spec.schema}, attempt string")
         reader = reader.option("basePath", self._log_folder(parts[0].log))
@@ -186,7 +184,10 @@ class UpsertTable(DeliveryTable):
 
         Filters and semi joins on key columns reach the scan, before the latest rows are chosen.
         """
-        return self.warehouse.spark.sql(self._current_rows("{log}"), log=self.history(through))
+        history = self.history(through)
+        if len(self._live_parts(through)) <= 1:
+            return history.filter("NOT is_deleted").select(*self.spec.columns)
+        return self.warehouse.spark.sql(self._current_rows("{log}"), log=history)
 
     def fold(self) -> None:
         """Start a new log from the current rows, so that readers skip those that were replaced."""
@@ -197,7 +198,7 @@ class UpsertTable(DeliveryTable):
 
     def _store(self, rows: DataFrame, delivery_id: int) -> None:
         self.append(rows, delivery_id)
-        if len(_newest_log(self._parts())) > FOLD_AFTER_DELIVERIES:
+        if len(self._live_parts()) > FOLD_AFTER_DELIVERIES:
             self.fold()
 
     def _current_rows(self, log: str) -> str:

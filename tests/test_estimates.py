@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import ACTIONS, page_of
-from clickmill.jobs.dev_sample import sample_users, store_dev_sample
+from clickmill.jobs.dev_sample import is_sampled, store_dev_sample
 from clickmill.models import anomalies, forecast, platforms, purchases, recommendations, segments
 from clickmill.plans import gold, sketches
 from clickmill.queries import inputs
@@ -90,7 +90,7 @@ def test_dev_sample_holds_all_masked_sessions_of_a_stable_tenth(warehouse, silve
     assert abs(len(chosen) - users / 10) <= 1.5 * math.sqrt(users) + 1
     assert_same_rows(sample, [row for row in everything if row[0] in chosen])
 
-    later = sample_users(silver.filter(IS_HELD_OUT), 0.1).select(MASK_USER_ID.apply("user_id"))
+    later = silver.filter(IS_HELD_OUT).filter(is_sampled()).select(MASK_USER_ID.apply("user_id"))
     assert {user for (user,) in later.distinct().collect()} <= chosen
 
 

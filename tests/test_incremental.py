@@ -97,6 +97,15 @@ def test_a_winning_copy_moves_its_event_and_the_emptied_session_vanishes(deliver
     assert platforms(2, Event(platform="mobile", file_index=1)) == [("mobile",)]
 
 
+def test_copies_that_split_their_ids_at_different_bars_are_one_event(deliver):
+    def users(number, row):
+        update = incremental.update_sessions_in_any_order
+        return deliver(update, number, [row], USER_SESSIONS, "user_id")
+
+    assert users(0, Event("c", event_id="a|b", file_index=2)) == [("c",)]
+    assert users(1, Event("b|c", event_id="a", file_index=1)) == [("b|c",)]
+
+
 def test_a_late_event_joins_two_visits_and_its_departure_splits_them(deliver):
     def visits(number, *rows):
         columns = ("platform", "session_start", "event_count")

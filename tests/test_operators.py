@@ -80,11 +80,11 @@ def test_asof_join_finds_the_nearest_row(spark, chance, numbers, forward, slice_
     )
 
 
-@pytest.mark.parametrize("slice_width", [1, 16, 10_000, None])
-def test_each_row_meets_its_successor_however_it_is_sliced(spark, numbers, slice_width):
-    slice_by = slice_width and F.floor((F.col("n") + 300) / slice_width)
+@pytest.mark.parametrize("block_rows", [1, 16, 10_000, None])
+def test_each_row_meets_its_successor_however_it_is_cut(spark, numbers, monkeypatch, block_rows):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", block_rows)
     rows = frame(spark, "k string, n int", numbers)
-    paired = ordering.with_next(rows, ["k"], ["n"], slice_by, ["n"])
+    paired = ordering.with_next(rows, ["k"], ["n"], ["n"], large_groups=block_rows is not None)
     expected = [
         (group, number, following, number == members[0])
         for group, members in sorted_groups(numbers).items()
@@ -93,6 +93,14 @@ def test_each_row_meets_its_successor_however_it_is_sliced(spark, numbers, slice
     assert_same_rows(paired.select("k", "n", F.col("next.n").alias("next"), "is_first"), expected)
 
 
+def test_a_group_is_large_if_it_exceeds_both_a_floor_and_its_share(spark):
+    rows = spark.range(900).selectExpr("id % 3 AS third", "id % 30 AS thirtieth")
+    assert ordering.has_large_groups(rows, ["third"], least_rows=300)
+    assert not ordering.has_large_groups(rows, ["third"], least_rows=301)
+    assert not ordering.has_large_groups(rows, ["thirtieth"], least_rows=1)
+    assert not ordering.has_large_groups(rows.limit(0), ["third"], least_rows=0)
+
+
 def test_rows_are_numbered_across_tasks(spark, numbers, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = frame(spark, "k string, n int", numbers)

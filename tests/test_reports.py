@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from clickmill.functions.events import query_parameter
+from clickmill.operators.ordering import LEAST_LARGE_GROUP
 from clickmill.plans import acquisition, audits, monitoring, navigation
 from clickmill.plans.layers import TimeRange
 from clickmill.plans.navigation import SessionPaths
+from clickmill.session import stage
 from tests import events
 from tests.events import DAY, HOUR, TEN, Event, at
 from tests.frames import assert_same_rows, frame, tuples
@@ -32,18 +34,18 @@ def test_purchase_chance_follows_sessions_only_to_their_first_purchase(spark, cr
     assert_same_rows(chances, [("/a", 1, 0.5), ("/b", 2, 0.5)])
 
 
-def test_sliced_sessions_give_the_steps_of_whole_ones(spark):
+def test_sessions_cut_into_blocks_give_the_steps_of_whole_ones(spark):
     stuck_clock = [
-        Event("shared", action="purchase" if n == 300 else "click", uri=f"/{n}", event_id=f"{n:x}")
-        for n in range(600)
+        Event("shared", action="click" if n < 9_990 else "purchase", uri=f"/{n}", event_id=f"e{n}")
+        for n in range(LEAST_LARGE_GROUP)
     ]
-    silver = events.silver(spark, [*events.random_feed(seed=7), *stuck_clock])
-    assert navigation.has_crowded_sessions(silver, crowded_from=600)
-    assert not navigation.has_crowded_sessions(silver, crowded_from=601)
+    silver = stage(events.silver(spark, [*events.random_feed(seed=7), *stuck_clock]))
+    assert navigation.has_crowded_sessions(silver)
+    assert not navigation.has_crowded_sessions(silver.filter("uri != '/0'"))
 
-    sliced, whole = (SessionPaths(silver, crowded) for crowded in (True, False))
-    assert_same_rows(navigation.action_transitions(sliced), navigation.action_transitions(whole))
-    assert_same_rows(*(paths.up_to_first_purchase().steps("page") for paths in (sliced, whole)))
+    cut, whole = (SessionPaths(silver, crowded) for crowded in (True, False))
+    assert_same_rows(navigation.action_transitions(cut), navigation.action_transitions(whole))
+    assert_same_rows(*(paths.up_to_first_purchase().steps("page") for paths in (cut, whole)))
 
 
 def test_a_session_counts_for_the_page_that_it_began_on(spark):
