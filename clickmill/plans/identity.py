@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import null_safe_join
+from clickmill.operators.pruning import flag_likely_repeats
 from clickmill.operators.reachability import connected_components
 from clickmill.session import stage
 
@@ -17,7 +18,8 @@ def linked_users(silver: DataFrame) -> DataFrame:
     group is named after its first user id. Empty ids tie nothing.
     """
     events = stage(silver.select("event_id", "user_id"))
-    linking = events.filter((F.col("event_id") != "") & (F.col("user_id") != ""))
+    named = events.filter((F.col("event_id") != "") & (F.col("user_id") != ""))
+    linking = flag_likely_repeats(named, F.col("event_id")).filter("may_repeat")
     # Tying each sender to the first one connects them as well as all their pairs would.
     first_senders = (
         linking.groupBy("event_id")

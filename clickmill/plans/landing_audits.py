@@ -89,26 +89,27 @@ def schema_audit(lines: DataFrame) -> DataFrame:
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
-    """One row per line, field and type, or one without a name for a line that is no object."""
-
-    def field(name: Column, json_type: Column) -> Column:
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
+    """One row per line and field, or one without a name for a line that is no object."""
     # The parser stops after the first value. Inside an array, trailing text makes it fail.
     wrapped = F.concat(F.lit("["), "line_text", F.lit(",{}]"))
-    values = F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON)
     fields = F.when(F.size("values") == 2, F.get("values", 0))
-    kinds = F.map_entries(F.transform_values(fields, lambda _, value: F.schema_of_variant(value)))
-    typed = F.transform(kinds, lambda kind: field(kind.key, _json_type(kind.key, kind.value)))
-    broken = F.array(field(F.lit(None), F.lit("invalid")))
-    return lines.withColumn("values", values).select(
-        "file_path", F.inline(F.coalesce(F.array_distinct(typed), broken))
+    # Of a field that a line names twice, the loader takes the last value.
+    is_last = F.array_position("names", F.col("field_name")) == F.size("names") - F.col("place")
+    json_type = F.when(F.col("names").isNull(), "invalid").otherwise(_json_type())
+    return (
+        lines.withColumn("values", F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON))
+        .withColumn("names", F.reverse(F.map_keys(fields)))
+        .select("*", F.posexplode_outer(fields).alias("place", "field_name", "value"))
+        .filter(F.col("names").isNull() | is_last)
+        .withColumn("kind", F.schema_of_variant("value"))
+        .select("file_path", "field_name", json_type.alias("json_type"))
     )
 
 
-def _json_type(name: Column, kind: Column) -> Column:
+def _json_type() -> Column:
+    kind = F.col("kind")
     # `1.0` and a very long integer parse to the same type, so those few are judged by their text.
-    text = F.try_element_at(F.from_json("line_text", "map<string,string>"), name)
+    text = F.try_element_at(F.from_json("line_text", "map<string,string>"), "field_name")
     return (
         F.when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
         .when(kind == "BIGINT", "integer")
