@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.events import ACTIONS, page_of
 from clickmill.jobs.dev_sample import is_sampled, store_dev_sample
 from clickmill.models import anomalies, forecast, platforms, purchases, recommendations, segments
+from clickmill.operators import joins
 from clickmill.plans import gold, sketches
 from clickmill.queries import inputs
 from clickmill.queries.estimates import TRAIN_BEFORE
@@ -183,7 +184,11 @@ def test_recommendations_beat_the_most_popular_pages(silver):
     assert hits > popular_hits
 
 
-def test_recommendations_equal_those_from_scoring_every_page(spark):
+@pytest.mark.parametrize("huge_site", [False, True])
+def test_recommendations_equal_those_from_scoring_every_page(spark, monkeypatch, huge_site):
+    if huge_site:
+        monkeypatch.setattr(recommendations, "RANKS_PER_ROW", 4)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     chance = random.Random(8)
     site = ["", *(f"/{section}/{number}" for section in "abc" for number in range(9))]
     seen = {f"u{n}": set(chance.sample(site, chance.randint(1, 12))) for n in range(20)}
