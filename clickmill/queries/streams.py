@@ -24,7 +24,9 @@ from clickmill.streaming.micro_batches import Update, keep_current
 from clickmill.streaming.replay import INSTALMENTS, replay
 from clickmill.tables import DAILY_ACTIONS, SILVER_CONTENT, SILVER_EVENTS, USER_SESSIONS
 
-EVENTS_PER_STATE_PARTITION = 250_000
+# What one state store should get of a micro-batch: worth its files, but small enough for memory.
+LEAST_EVENTS_PER_STORE = 10_000
+MOST_EVENTS_PER_STORE = 250_000
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +117,12 @@ GROUP BY file_index, rule_name"""
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each session once, about an hour after it ends, without late events and wrong clocks."""
     warehouse, raw = inputs.scratch_warehouse(spark), inputs.raw(spark, data_dir)
+    events = raw.count()
+    stores = min(shuffle_width(spark), events // (INSTALMENTS * LEAST_EVENTS_PER_STORE) + 1)
     # The watermark moves only between micro-batches, so their size bounds the state.
-    needed = math.ceil(raw.count() / (shuffle_width(spark) * EVENTS_PER_STATE_PARTITION))
+    needed = math.ceil(events / (stores * MOST_EVENTS_PER_STORE))
     for stream in replay(raw, max(INSTALMENTS, needed)):
-        close_sessions(warehouse, to_bronze(stream, inputs.LOAD_CLOCK))
+        close_sessions(warehouse, to_bronze(stream, inputs.LOAD_CLOCK), state_stores=stores)
     return StreamTable(warehouse, CLOSED_SESSIONS).read()
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from clickmill.sources import files
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -73,7 +75,18 @@ def apply_local_defaults(spark: SparkSession) -> None:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session is configured to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's `shuffle_width` for the length of a block; None leaves it as it is."""
+    configured = shuffle_width(spark)
+    spark.conf.set(SHUFFLE_SETTING, partitions or configured)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, configured)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -16,6 +16,7 @@ from clickmill.functions.clock import SESSION_SECONDS, window_start
 from clickmill.operators.expectations import keep_passing
 from clickmill.plans import gold
 from clickmill.plans.layers import COPY_PRECEDENCE, SILVER_RULES, as_events
+from clickmill.session import shuffling_into
 from clickmill.sources.deliveries import DeliveryTable
 from clickmill.sources.warehouse import StreamTable, TableSpec, Warehouse
 from clickmill.streaming.micro_batches import for_each_micro_batch
@@ -58,9 +59,15 @@ class Patience:
 
 
 def close_sessions(
-    warehouse: Warehouse, bronze: DataFrame, patience: Patience = Patience()
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    patience: Patience = Patience(),
+    state_stores: int | None = None,
 ) -> None:
-    """Screen the new rows of a bronze stream, then append the sessions that they close."""
+    """Screen the new rows of a bronze stream, then append the sessions that they close.
+
+    The first run fixes the number of `state_stores`, by default one per shuffle partition.
+    """
     screened = DeliveryTable(warehouse, SCREENED_EVENTS)
     clock = DeliveryTable(warehouse, FEED_CLOCK)
     admitted = F.col("set_aside_as").isNull()
@@ -77,7 +84,9 @@ def close_sessions(
     for_each_micro_batch(warehouse, SCREENED_EVENTS.name, valid, screen)
     if screened.last_delivery() is not None:
         sessions = _watermarked_sessions(screened.read_stream().filter(admitted), patience)
-        StreamTable(warehouse, CLOSED_SESSIONS).append(sessions).awaitTermination()
+        with shuffling_into(warehouse.spark, state_stores):
+            closing = StreamTable(warehouse, CLOSED_SESSIONS).append(sessions)
+        closing.awaitTermination()
 
 
 def _objection(newest_second: Column, patience: Patience) -> Column:

@@ -78,16 +78,22 @@ def load_backlog(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 def monitor_rules(
     warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = BRONZE_RULES
 ) -> None:
-    """Keep running pass and fail counts per landed batch; the state is one row for each batch."""
-    metrics = count_outcomes(raw, rules, by=["file_index"]).withColumn(
-        "failure_rate", F.col("failed_rows") / (F.col("passed_rows") + F.col("failed_rows"))
-    )
+    """Keep running pass and fail counts per landed batch, adding each micro-batch to the table."""
     table = UpsertTable(warehouse, RULE_METRICS)
-
-    def store(changed: DataFrame, number: int) -> None:
-        if table.last_delivery() == number:
-            # A repeated micro-batch is not stored again, but must run to commit its state.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(changed, number)
-
-    for_each_micro_batch(warehouse, RULE_METRICS.name, metrics, store)
+    passed, failed = F.sum("passed_rows"), F.sum("failed_rows")
+
+    def add(rows: DataFrame, number: int) -> None:
+        new = count_outcomes(rows, rules, by=["file_index"]).withColumn("is_new", F.lit(True))
+        totals = (
+            new.unionByName(table.read(number - 1), allowMissingColumns=True)
+            .groupBy(*RULE_METRICS.key)
+            .agg(
+                passed.alias("passed_rows"),
+                failed.alias("failed_rows"),
+                (failed / (passed + failed)).alias("failure_rate"),
+                F.bool_or("is_new").alias("has_grown"),
+            )
+        )
+        table.upsert(totals.filter("has_grown"), number)
+
+    for_each_micro_batch(warehouse, RULE_METRICS.name, raw, add)

@@ -15,14 +15,14 @@ Update = Callable[[Warehouse, Delivery], object]
 def for_each_micro_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, action: Callable[[DataFrame, int], None]
 ) -> None:
-    """Call `action` with the new or changed rows and the number of each micro-batch, then end.
+    """Call `action` with the rows and the number of each micro-batch, then end.
 
     Progress is kept under `name`. After a failure Spark repeats the last micro-batch with the
-    same number and rows, so `action` must be safe to repeat.
+    same number and rows, so `action` must be safe to repeat. If `stream` has state, it must also
+    read all the rows every time, or Spark cannot commit that state.
     """
     (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(action)
+        stream.writeStream.foreachBatch(action)
         .option("checkpointLocation", warehouse.progress_folder(name))
         .trigger(availableNow=True)
         .start()

@@ -200,6 +200,13 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [tmp_path / "kept"]
 
 
+def test_a_changed_shuffle_width_is_restored_even_after_a_failure(spark):
+    with pytest.raises(OSError), session.shuffling_into(spark, 3):
+        assert session.shuffle_width(spark) == 3
+        raise OSError
+    assert session.shuffle_width(spark) == 8
+
+
 def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, warehouse, scores, failing):
     table = SnapshotTable(warehouse, SCORES)
     with pytest.raises(Exception, match="task lost"):
