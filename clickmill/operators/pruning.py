@@ -60,7 +60,7 @@ def likely_matches(
 ) -> DataFrame:
     """At least the `stored` rows that share their `key` with one of the `new_rows` rows of `new`.
 
-    An anti join cannot broadcast the side that it keeps, so it would shuffle all that is stored.
+    Comparing the two by an anti join or an aggregate would shuffle all that is stored.
     This drops the unrelated rows during the scan, unless there are too many keys to broadcast.
     """
     if new_rows > MAX_BROADCAST_KEYS:

@@ -1,4 +1,4 @@
-"""The Spark session, and the shared storage that holds intermediate results."""
+"""The Spark session: its settings, its concurrent jobs and its intermediate results."""
 
 from __future__ import annotations
 

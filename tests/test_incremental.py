@@ -17,7 +17,8 @@ from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import StreamTable
 from clickmill.streaming import closed_sessions
 from clickmill.streaming.ingest import RULE_METRICS, monitor_rules
-from clickmill.streaming.micro_batches import keep_current
+from clickmill.streaming.micro_batches import for_each_micro_batch, keep_current
+from clickmill.streaming.replay import replay
 from clickmill.tables import DAILY_ACTIONS, RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 from tests import events
 from tests.events import DAY, HOUR, LOADED_AT, MINUTE, TEN, Event, at
@@ -148,6 +149,17 @@ def test_only_the_days_that_change_are_written(spark, warehouse):
     )
 
 
+def test_replay_releases_each_row_once_in_order_of_arrival(spark, warehouse):
+    rows = [Event(), *(Event(generation_time=at(TEN - second)) for second in range(30))]
+    batches = []
+    for stream in replay(events.raw(spark, rows)):
+        for_each_micro_batch(warehouse, "seen", stream, lambda new, _: batches.append(tuples(new)))
+
+    assert len(batches) == 3
+    for batch, expected in zip(batches, ([rows[0], *rows[21:]], rows[11:21], rows[1:11])):
+        assert_same_rows(batch, expected)
+
+
 def test_rule_counts_add_up_across_restarts(warehouse, arrive):
     for rows in ([Event(), Event(None, file_index=None)], [], [Event(None, action=None)] * 3):
         monitor_rules(warehouse, arrive(*rows))
