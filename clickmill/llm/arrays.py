@@ -77,6 +77,11 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def flat(table: pa.Table, column: str) -> np.ndarray:
+    """The lists of a column end to end."""
+    return pc.list_flatten(table[column]).to_numpy()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     mixed = values ^ (values >> 30)
