@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import packing
 from clickmill.llm.decontamination import find_overlaps
+from clickmill.llm.html_extraction import extract_main_text
+from clickmill.llm.jaccard_join import similar_groups
 from clickmill.llm.language_id import identify_languages, train_languages
+from clickmill.llm.line_dedup import dedup_lines
+from clickmill.llm.search import build_index, search
 from clickmill.llm.sharding import ShardTree, assign_shards
 from clickmill.llm.token_store import read_tokens, write_tokens
 from clickmill.llm.tokens import Vocabulary
@@ -19,6 +23,7 @@ from clickmill.session import scratch_folder
 
 END_ID = 2
 SHARDS = 16
+QUERY_EVERY = 50
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,6 +41,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 0.9 alike."""
+    groups = similar_groups(load(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    return groups.select("doc.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents as ORC, and report what the files hold for each."""
     vocabulary = Vocabulary.named("byte_bpe_50k.json", END_ID, by_word=True)
@@ -60,6 +71,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from every page."""
+    extracted = extract_main_text(load(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents with the whole text of every fiftieth, for its ten best matches."""
+    docs = load(spark, data_dir, "documents")
+    asked = docs.filter(F.col("doc_id") % QUERY_EVERY == 0)
+    return search(build_index(docs), asked.select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the lines that came before, exactly or with small edits."""
+    return dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into two regions of eight shards, and say where a third would take them.
 
