@@ -175,6 +175,9 @@ class _Reader:
         self.pieces, self.link_chars = [], 0
 
     def _summarize(self, node: Node) -> None:
+        # Containers without a name are told apart by how they begin.
+        if node.label in ("div", "section", "td") and node.children:
+            node.label += f":{node.children[0].tag}"
         node.holds = frozenset({node.tag} & {"main", "article", "h1"})
         for child in node.children:
             if child.tag != TEXT:

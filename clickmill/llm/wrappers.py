@@ -198,7 +198,8 @@ def _article(node: Node, slot: Slot, in_landmark: bool) -> Iterator[tuple[str, b
     rivals = landmarks or parts
     best, best_slot = max(rivals, key=lambda part: part[1].weight)
     stands_out = best_slot.weight > DOMINANT_SHARE * sum(place.weight for _, place in rivals)
-    if not landmarks and (in_landmark or not stands_out or best_slot.pattern.repeats):
+    is_container = best.tag not in PROSE | {TEXT} and not best_slot.pattern.repeats
+    if not landmarks and (in_landmark or not stands_out or not is_container):
         yield from _blocks(node, slot, in_landmark)
         return
     for child, place in parts:
