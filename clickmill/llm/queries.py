@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ END_ID = 2
 SHARDS = 16
 QUERY_EVERY = 50
 
+LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+WORDS_SQL = rf"regexp_extract_all({LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `documents`, `pages` or `benchmark` from a data folder."""
@@ -47,6 +51,29 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))]) AS gram
+    FROM (SELECT doc_id, regexp_extract_all({LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)
+    WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(gram) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT source, target
+    FROM (SELECT a.doc_id AS source, b.doc_id AS target, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (gram) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = source JOIN sizes b ON b.doc_id = target
+    WHERE 100 * shared >= 90 * (a.n_shingles + b.n_shingles - shared)),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, target FROM reached JOIN links ON source = other)
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents as ORC, and report what the files hold for each."""
     vocabulary = Vocabulary.named("byte_bpe_50k.json", END_ID, by_word=True)
@@ -71,6 +98,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH passages AS (
+    SELECT item_id, least(len(words), 10) AS size, unnest(
+        [array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
+    FROM (SELECT item_id, {WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0),
+texts AS (SELECT doc_id, {WORDS_SQL} AS words FROM documents),
+runs AS (
+    SELECT doc_id, unnest(starts) AS start,
+           unnest([array_to_string(words[n:n + size - 1], ' ') FOR n IN starts]) AS run
+    FROM (SELECT *, range(1, len(words) - size + 2) AS starts
+          FROM texts JOIN (SELECT DISTINCT size FROM passages) ON size <= len(words))),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+          FROM runs JOIN passages USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article from every page."""
     extracted = extract_main_text(load(spark, data_dir, "pages"))
@@ -84,6 +132,24 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(docs), asked.select(F.col("doc_id").alias("query_id"), "text"))
 
 
+RELATED_DOCUMENTS_SQL = f"""
+WITH texts AS (SELECT doc_id, {WORDS_SQL} AS words FROM documents),
+counts AS (
+    SELECT doc_id, size, term, count(*) AS n
+    FROM (SELECT doc_id, len(words) AS size, unnest(words) AS term FROM texts) GROUP BY ALL),
+shares AS (
+    SELECT doc_id, term,
+           ln(((SELECT count(*) FROM texts) + 1) / (count(*) OVER (PARTITION BY term) + 0.5))
+           * 2.2 * n / (n + 0.3 + 0.9 * size / (SELECT avg(len(words)) FROM texts)) AS share
+    FROM counts),
+scores AS (
+    SELECT asked.doc_id AS query_id, shares.doc_id, round(sum(share), 6) AS score
+    FROM counts asked JOIN shares USING (term) WHERE asked.doc_id % {QUERY_EVERY} = 0 GROUP BY ALL)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10"""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the lines that came before, exactly or with small edits."""
     return dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
