@@ -121,7 +121,8 @@ class Words:
         long = np.flatnonzero(self.lengths > 8)
         reads = (self.lengths[long] - 1) // 8
         word, skipped = np.repeat(long, reads), 8 * ranges(np.ones_like(long), reads)
-        np.add.at(hashes, word, scrambled(self.starts[word] + skipped, self.lengths[word] - skipped))
+        later = scrambled(self.starts[word] + skipped, self.lengths[word] - skipped)
+        np.add.at(hashes, word, later)
         return hashes
 
     def owners(self) -> np.ndarray:

@@ -72,7 +72,7 @@ def find_overlaps(
             .withColumn("row", F.monotonically_increasing_id())
         )
         prints = winnowed.select("row", F.inline("prints"))
-        offered = item_prints.select("fingerprint", "item_id", F.col("context").alias("item_context"))
+        offered = item_prints.selectExpr("fingerprint", "item_id", "context AS item_context")
         sizes = prints.groupBy("fingerprint").agg(F.count("*").alias("size"))
         spans = _extend(spread_join(prints, offered, "fingerprint", "row", sizes))
         found = spans.groupBy("row").agg(
@@ -90,7 +90,8 @@ def drop_contaminated(
     """The rows of `docs`, unchanged, in which `find_overlaps` hits no word."""
     hit = find_overlaps(docs, benchmark, window, gram).filter(F.size("hit_words") > 0)
     contaminated = hit.select(identity(F.col("text_hash")))
-    return docs.select(whole_row(docs), identity()).join(contaminated, "doc", "anti").select("row.*")
+    rows = docs.select(whole_row(docs), identity())
+    return rows.join(contaminated, "doc", "anti").select("row.*")
 
 
 def winnow(grams: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

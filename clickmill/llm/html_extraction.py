@@ -60,8 +60,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, same_host in groupby(rows, lambda row: (row["host"], row["slice"])):
         for cohort in _cohorts(same_host):
             pages = [read_page(row["html"].decode(errors="replace")) for row in cohort]
-            wrapper = Wrapper(pages)
-            extracted = [{**row, "text": wrapper.main_text(page)} for row, page in zip(cohort, pages)]
+            texts = map(Wrapper(pages).main_text, pages)
+            extracted = [{**row, "text": text} for row, text in zip(cohort, texts)]
             yield pa.RecordBatch.from_pylist(extracted, EXTRACTED)
 
 

@@ -106,10 +106,11 @@ def _links(segments: DataFrame, fragments: int, ratio: Fraction, pairs: DataFram
         *((F.col(side) * fragments + F.col("fragment")).alias(side) for side in pairs.columns),
     )
     values = segments.select("segment", F.struct("n_shingles", "shingles"))
+    shared = F.array_intersect("source_value.shingles", "target_value.shingles")
     partial_overlaps = with_both_sides(segment_pairs, values).select(
         "pair.*",
         (F.col("source_value.n_shingles") + F.col("target_value.n_shingles")).alias("both_sizes"),
-        F.size(F.array_intersect("source_value.shingles", "target_value.shingles")).alias("overlap"),
+        F.size(shared).alias("overlap"),
     )
     overlaps = partial_overlaps.groupBy("source", "target", "both_sizes").agg(
         F.sum("overlap").alias("overlap")

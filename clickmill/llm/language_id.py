@@ -98,11 +98,11 @@ def train_languages(docs: DataFrame, order: int = 3, max_grams: int = 2_000_000)
     )
     with workspace(docs.sparkSession) as keep:
         table = _most_frequent(keep(counts), max_grams).toArrow().sort_by("gram")
-    languages = sorted(table["lang"].unique().to_pylist())
-    parts = {lang: table.filter(pc.field("lang") == lang) for lang in languages}
-    return LanguageModel(
-        order, {lang: (own["gram"].to_numpy(), own["count"].to_numpy()) for lang, own in parts.items()}
-    )
+    per_language = {}
+    for lang in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.equal(table["lang"], lang))
+        per_language[lang] = own["gram"].to_numpy(), own["count"].to_numpy()
+    return LanguageModel(order, per_language)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -200,7 +200,8 @@ def _predict(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> p
     score, bits_per_byte = np.zeros((2, len(texts)))
     if judged.any():
         encoded = pa.array(windows).dictionary_encode()
-        distinct, indices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        distinct = encoded.dictionary.to_numpy()
+        indices = encoded.indices.to_numpy().astype(np.intp)
         costs = (tree.code_lengths(distinct).take(indices) for tree in trees.values())
         bits = np.array([np.add.reduceat(cost, bounds[:-1][judged]) for cost in costs])
         best[judged] = bits.argmin(axis=0)

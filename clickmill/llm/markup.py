@@ -111,7 +111,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if raw and not self.stack[-1].is_hidden:
-            text = html.unescape(HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = html.unescape(HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self.pieces.append(text)
             self.link_chars += len(text.strip()) * self.stack[-1].is_link
 

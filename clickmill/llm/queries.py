@@ -54,7 +54,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMILAR_DOCUMENTS_SQL = rf"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))]) AS gram
+        [array_to_string(words[n:n + 2], ' ')
+         FOR n IN range(1, greatest(len(words) - 1, 2))]) AS gram
     FROM (SELECT doc_id, regexp_extract_all({LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
           FROM documents)
     WHERE len(words) > 0),
@@ -101,7 +102,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 BENCHMARK_OVERLAP_SQL = f"""
 WITH passages AS (
     SELECT item_id, least(len(words), 10) AS size, unnest(
-        [array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
+        [array_to_string(words[n:n + 9], ' ')
+         FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
     FROM (SELECT item_id, {WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0),
 texts AS (SELECT doc_id, {WORDS_SQL} AS words FROM documents),
 runs AS (
@@ -183,11 +185,16 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary.named("word_bpe_49k.json", END_ID, by_word=True)
     sequences = packing.pack_examples(docs, vocabulary)
     width = packing.ID_BYTES
-    return (
-        sequences.select("sequence_id", "ids", F.inline("segments"))
-        .withColumn("ids", F.substr("ids", F.col("offset") * width + 1, F.col("length") * width))
-        .withColumn("ids_crc32", F.crc32("ids"))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+    ids = F.substr("ids", F.col("offset") * width + 1, F.col("length") * width)
+    return sequences.select("sequence_id", "ids", F.inline("segments")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        ids.alias("ids"),
     )
 
 

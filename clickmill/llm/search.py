@@ -140,7 +140,8 @@ def search(
             "hits array<struct<negated_score: double, unnamed: boolean, doc_id: long>>",
         )
     )
-    hits = _merged(best, index.shards, k).select("query_id", F.posexplode("hits").alias("at", "hit"))
+    merged = _merged(best, index.shards, k)
+    hits = merged.select("query_id", F.posexplode("hits").alias("at", "hit"))
     return hits.select(
         "query_id",
         (F.col("at") + 1).alias("rank"),
@@ -270,7 +271,8 @@ def _search_shard(parts: pa.Table, block: pa.Table, bm25: Bm25, k: int) -> pa.Ta
         return pa.table({})
     starts, _ = runs(asked >> 32)
     queries = asked[starts] >> 32
-    answers = [shard.top(places[own], weights[own], k) for own in np.split(asked % 2**32, starts[1:])]
+    own_terms = np.split(asked % 2**32, starts[1:])
+    answers = [shard.top(places[own], weights[own], k) for own in own_terms]
 
     best, scores = map(np.concatenate, zip(*answers))
     doc_ids = shard.doc_ids.take(best)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickmill.llm.queries import load
 from tests.frames import frame
 from tests.llm.corpora import CLASHING, ODD_DOCS, keeps_clashing_columns, records
 
@@ -26,7 +27,7 @@ def run_on(spark, data_root, tmp_path, monkeypatch):
     def run(rows):
         docs = frame(spark, DOCUMENTS, rows).select("*", *(F.lit(x).alias(x) for x in CLASHING))
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        load(spark, f"{data_root}/sf0.001", "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
+        shutil.copy(data_root / "sf0.001/benchmark.parquet", tmp_path)
         monkeypatch.setattr(corpus_pipeline, "store", remember)
         assert corpus_pipeline.run(spark, str(tmp_path)) is stored[-1]
         assert all(stage.dtypes == docs.dtypes for stage in stored[:-1])

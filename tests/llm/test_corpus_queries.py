@@ -68,7 +68,7 @@ def test_held_out_languages_are_predicted(spark, folder, docs):
 def test_stored_tokens_are_those_of_each_text(spark, folder, docs):
     ids = dict(sorted(encoded(docs, "byte_bpe_50k.json").items()))
     starts = accumulate(map(len, ids.values()), initial=0)
-    expected = [(n, start, len(own), zlib.crc32(own)) for (n, own), start in zip(ids.items(), starts)]
+    expected = zip(ids, starts, map(len, ids.values()), map(zlib.crc32, ids.values()))
     assert_same_rows(queries.stored_tokens(spark, folder), expected)
 
 
@@ -93,7 +93,8 @@ def test_shards_hold_every_text_and_grow_only_into_the_new_one(spark, folder, do
 
 
 def test_packed_pieces_tile_their_documents_and_fill_their_sequences(spark, folder, docs):
-    ids, pieces = encoded(docs, "word_bpe_49k.json"), tuples(queries.packed_documents(spark, folder))
+    ids = encoded(docs, "word_bpe_49k.json")
+    pieces = tuples(queries.packed_documents(spark, folder))
     covered, filled = defaultdict(int), defaultdict(int)
     for doc_id, start, length, checksum, size, _, _ in sorted(pieces):
         assert (start, size) == (covered[doc_id], len(ids[doc_id]))

@@ -31,7 +31,8 @@ def test_no_link_is_lost_where_pivots_link_to_nothing(spark):
         for a, b in combinations(seats, 2)
         if a[0] == b[0] and (seats[a] or seats[b]) and abs(a[1] - b[1]) in (13, 26, 39)
     ]
-    expected = [(n, min(group)) for n, group in components(range(150), links).items() if group - {n}]
+    reached = components(range(150), links)
+    expected = [(n, min(group)) for n, group in reached.items() if len(group) > 1]
     assert sorted(tuples(groups)) == expected
 
 

@@ -27,7 +27,8 @@ LAYOUTS = {
         <aside><article>{{advert}}</article></aside><!-- <p>no</p> --><footer>{{link}}""",
     "classes": f"""<form><div class=with-sidebar><div id=topMenu>{MENU}</div>
         <div class="story s-{{number}}"><h1>{{title}}</h1><div class=copy>{{body}}</div></div>
-        <div class=sidebar>{{advert}}</div><div class=comment-list>{{comments}}</div></div></form>""",
+        <div class=sidebar>{{advert}}</div>
+        <div class=comment-list>{{comments}}</div></div></form>""",
     "nameless": f"""<div>{MENU}</div><div><p>{prose(0, 400)}</p></div>
         <div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div><div>{{comments}}</div>
         <p>All rights reserved</p>""",
@@ -37,8 +38,10 @@ LAYOUTS = {
 
 def page(layout, number):
     """A page of a layout, and its article."""
-    blocks = [prose(number + 1, 5), *(prose(100 * number + n + 50, 60) for n in range(number % 4 + 1))]
-    comments = "".join(f"<div><b>Reader</b><p>{prose(n - number, 9)}</div>" for n in range(number % 3))
+    paragraphs = (prose(100 * number + n + 50, 60) for n in range(number % 4 + 1))
+    blocks = [prose(number + 1, 5), *paragraphs]
+    remarks = (prose(n - number, 9) for n in range(number % 3))
+    comments = "".join(f"<div><b>Reader</b><p>{remark}</div>" for remark in remarks)
     source = LAYOUTS[layout].format(
         number=number,
         title=blocks[0],
@@ -71,11 +74,13 @@ def test_mismatches_become_optional_and_repeated_groups():
 
 def test_a_wrapper_matches_every_page_that_it_was_aligned_with():
     def stream(node):
-        return TEXT if node.tag == TEXT else f"<{node.label}>{''.join(map(stream, node.children))}</>"
+        inside = "".join(map(stream, node.children))
+        return TEXT if node.tag == TEXT else f"<{node.label}>{inside}</>"
 
     chance = random.Random(4)
     for _ in range(1_500):
-        rows = [chance.choices("abcde", k=chance.randrange(7)) for _ in range(chance.randrange(1, 4))]
+        sizes = chance.choices(range(7), k=chance.randrange(1, 4))
+        rows = [chance.choices("abcde", k=size) for size in sizes]
         pages = [read_page("".join(f"<div class={name}></div>" for name in row)) for row in rows]
         expression = str(Wrapper(pages))
         assert all(re.fullmatch(expression, stream(parsed)) for parsed in pages), rows
@@ -91,7 +96,8 @@ def test_copies_and_versions_of_an_article_are_no_template():
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<P>a &amp;amp; <I>b</I>c\n\t&#233;&lt;p&gt;<br>d<p><b>e<br><p>f", "a &amp; bc é<p> d\n\ne\n\nf"),
+        ("<P>a &amp;amp; <I>b</I>c\n\t&#233;&lt;p&gt;<br>d", "a &amp; bc é<p> d"),
+        ("<p>a<p><b>b<br><p>c", "a\n\nb\n\nc"),
         ("plain 1 < 2 text", "plain 1 < 2 text"),
         ("<p>a<span hidden>b</span><span class=ad>c</span></i></div>d<style>p{}", "a\n\nd"),
         ("<nav>only a menu</nav><article></article><footer>and a footer", ""),
@@ -99,7 +105,7 @@ def test_copies_and_versions_of_an_article_are_no_template():
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
         ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
     ],
-    ids=["inline", "plain", "hidden", "no-article", "cut", "deep", "huge-reference"],
+    ids=["inline", "unclosed", "plain", "hidden", "no-article", "cut", "deep", "huge-reference"],
 )
 def test_broken_and_lonely_pages(source, text):
     assert extracted(source) == [text]
@@ -107,9 +113,11 @@ def test_broken_and_lonely_pages(source, text):
 
 def test_every_row_of_hot_small_and_missing_hosts_gets_its_article(spark):
     hosts = {"nameless": 300, "table": 5, "classes": 1}
-    rows = [(n, f"http://{x}.test/{n}", *page(x, n)) for x, size in hosts.items() for n in range(size)]
+    numbered = ((host, n) for host, size in hosts.items() for n in range(size))
+    rows = [(n, f"http://{host}.test/{n}", *page(host, n)) for host, n in numbered]
     long_text = prose(1, 200_000)
-    rows += [rows[0], (None, None, None, ""), (1, "", "", ""), (2, None, f"<p>{long_text}", long_text)]
+    rows += [rows[0], (None, None, None, ""), (1, "", "", "")]
+    rows.append((2, None, f"<p>{long_text}", long_text))
     pages = frame(spark, PAGES, [row[:3] for row in rows])
     clashing = pages.withColumns({name: F.lit(1) for name in ("host", "text", "size", "slices")})
     expected = Counter((page_id, url, text) for page_id, url, _, text in rows)

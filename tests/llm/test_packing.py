@@ -27,7 +27,7 @@ def expected_tokens(vocabulary, examples):
     """Each id with its document, its place there, the document's size and whether it bears loss."""
     tokenizer, found = Tokenizer.from_file(vocabulary.path), Counter()
     for doc_id, prompt, text in examples:
-        asked, answer = (tokenizer.encode(x or "", add_special_tokens=False) for x in (prompt, text))
+        asked, answer = tokenizer.encode_batch([prompt or "", text or ""], add_special_tokens=False)
         ids = [*asked.ids, *answer.ids, END_ID]
         found.update((doc_id, at, x, len(ids), at >= len(asked)) for at, x in enumerate(ids))
     return found
@@ -64,7 +64,8 @@ def test_documents_are_packed_whole_with_little_padding(spark, vocabulary, monke
 def test_instructions_keep_all_three_limits(spark, vocabulary):
     chance, limits = random.Random(2), Limits(tokens=128, segments=4, loss_tokens=48)
     sizes = (0, 1, 2, 5, 20, 60)
-    examples = [(n, prose(n, chance.choice(sizes)), prose(-n, chance.choice(sizes))) for n in range(200)]
+    drawn = (chance.choices(sizes, k=2) for _ in range(200))
+    examples = [(n, prose(n, asked), prose(-n, answer)) for n, (asked, answer) in enumerate(drawn)]
     examples += [(None, None, None), (1, "a question", None)]
     rows = frame(spark, "doc_id long, question string, text string", examples)
     sequences = records(pack_examples(rows, vocabulary, limits, prompt="question"))

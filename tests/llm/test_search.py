@@ -65,4 +65,5 @@ def test_most_matching_documents_are_never_scored(spark):
 def test_either_side_may_be_empty(spark):
     assert tuples(search(build_index(corpus(spark, [(1, "a")])), frame(spark, QUERIES, []))) == []
     for docs in ([], [(1, None)]):
-        assert tuples(search(build_index(corpus(spark, docs)), frame(spark, QUERIES, [(1, "a")]))) == []
+        index = build_index(corpus(spark, docs))
+        assert tuples(search(index, frame(spark, QUERIES, [(1, "a")]))) == []

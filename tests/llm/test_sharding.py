@@ -59,7 +59,7 @@ def test_slots_are_gapless_and_do_not_depend_on_the_partitioning(spark, configur
         configure("spark.sql.shuffle.partitions", str(partitions))
         given = corpus(spark, docs).withColumn("slot", F.lit("old")).repartition(partitions)
         rows = records(assign_shards(given, TREE))
-        placements.append({(row["shard"], row["slot"]): (row["doc_id"], row["text"]) for row in rows})
+        placements.append({(x["shard"], x["slot"]): (x["doc_id"], x["text"]) for x in rows})
     assert placements[0] == placements[1] and keeps_clashing_columns(rows)
     assert Counter(placements[0].values()) == Counter(docs)
     assert all(slot == 0 or (shard, slot - 1) in placements[0] for shard, slot in placements[0])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_classifier
