@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.batches import batch_number, is_batch_folder, parent_folder
 from clickmill.operators.ordering import missing_ranges
-from clickmill.sources.landing import STRICT_JSON
+from clickmill.sources.json_records import STRICT_JSON, has_content, is_one_object
 from clickmill.tables import EVENT_FIELDS
 
 DECLARED_JSON_TYPES = {
@@ -81,7 +81,7 @@ def schema_audit(lines: DataFrame) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        _typed_fields(lines.filter(F.col("line_text").rlike(r"\S")))
+        _typed_fields(lines.filter(has_content(F.col("line_text"))))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("line_count"), F.count_distinct("file_path").alias("file_count"))
         .select("field_name", "json_type", verdict.alias("verdict"), "line_count", "file_count")
@@ -90,14 +90,13 @@ def schema_audit(lines: DataFrame) -> DataFrame:
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
     """One row per line and field, or one without a name for a line that is no object."""
-    # The parser stops after the first value. Inside an array, trailing text makes it fail.
-    wrapped = F.concat(F.lit("["), "line_text", F.lit(",{}]"))
-    fields = F.when(F.size("values") == 2, F.get("values", 0))
+    line, fields = F.col("line_text"), F.col("fields")
+    whole = F.when(is_one_object(line), line)
     # Of a field that a line names twice, the loader takes the last value.
     is_last = F.array_position("names", F.col("field_name")) == F.size("names") - F.col("place")
     json_type = F.when(F.col("names").isNull(), "invalid").otherwise(_json_type())
     return (
-        lines.withColumn("values", F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON))
+        lines.withColumn("fields", F.from_json(whole, "map<string,variant>", STRICT_JSON))
         .withColumn("names", F.reverse(F.map_keys(fields)))
         .select("*", F.posexplode_outer(fields).alias("place", "field_name", "value"))
         .filter(F.col("names").isNull() | is_last)

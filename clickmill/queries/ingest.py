@@ -39,7 +39,7 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_EVENTS_SQL = rf"""
 SELECT {RECORD_FIELDS_SQL}
 FROM (SELECT file_path, if(json_valid(line_text), line_text, NULL) AS record
-      FROM landing_lines WHERE regexp_matches(line_text, '\S'))"""
+      FROM landing_lines WHERE regexp_matches(line_text, '[^\s\v]'))"""
 
 LANDED_LAYERS_SQL = inputs.LAYERS_TEMPLATE.format(raw=RAW_EVENTS_SQL, clock=inputs.LOAD_CLOCK_SQL)
 
@@ -57,7 +57,7 @@ WITH documents AS (
     SELECT file_path, split_part(body, chr(10), 1) AS first_line,
            CASE WHEN json_valid(body) THEN body WHEN json_valid(first_line) THEN first_line END
                AS document
-    FROM landing_documents WHERE regexp_matches(body, '\S'))
+    FROM landing_documents WHERE regexp_matches(body, '[^\s\v]'))
 SELECT {RECORD_FIELDS_SQL}
 FROM (SELECT file_path,
              unnest(if(json_type(document) = 'ARRAY', document->'$[*]', [document::JSON])) AS record

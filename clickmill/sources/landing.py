@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.batches import batch_name
-from clickmill.sources import files
+from clickmill.sources import files, json_records
 from clickmill.sources.archive import original_path
 from clickmill.sources.warehouse import ANY_FILE_AGE, schema_of
 from clickmill.tables import EVENT_FIELDS
@@ -14,14 +14,6 @@ from clickmill.tables import EVENT_FIELDS
 FILES_PER_MICRO_BATCH = 20
 BATCHES_PER_RUN = 100
 
-# By default Spark accepts these two, although they are not JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-ISO_8601 = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX][XX][X]]"
-
-# The JSON reader would take any number or loose date for a timestamp, so it is read as text.
-_READ_SCHEMA = schema_of({**EVENT_FIELDS, "generation_time": "string"})
-
 
 def read_events(spark: SparkSession, landing_path: str, multiline: bool = False) -> DataFrame:
     """Every landed record in the columns of the raw table.
@@ -30,8 +22,7 @@ def read_events(spark: SparkSession, landing_path: str, multiline: bool = False)
     value becomes null, and a broken record becomes a row of nulls. Files hold JSON Lines, or
     with `multiline` one document each: an object or an array of them.
     """
-    reader = spark.read.schema(_READ_SCHEMA).options(**_json_options(multiline))
-    return _as_raw(reader.json(landing_path))
+    return _as_raw(spark.read.format("text").load(landing_path, **_options(multiline)), multiline)
 
 
 def stream_events(
@@ -41,10 +32,10 @@ def stream_events(
     files_per_batch: int | None = FILES_PER_MICRO_BATCH,
 ) -> DataFrame:
     """`read_events` as a stream of unseen files, at most `files_per_batch` at a time."""
-    reader = spark.readStream.schema(_READ_SCHEMA).options(**_json_options(multiline))
+    reader = spark.readStream.format("text").options(**_options(multiline), **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_raw(reader.options(**ANY_FILE_AGE).json(landing_path))
+    return _as_raw(reader.load(landing_path), multiline)
 
 
 def write_batches(events: DataFrame, landing_path: str) -> None:
@@ -80,38 +71,42 @@ def read_batches(spark: SparkSession, landing_path: str) -> DataFrame:
 
 
 def list_entries(spark: SparkSession, landing_path: str) -> DataFrame:
-    """The files and non-empty folders directly inside a landing zone. Folder names end in `/`."""
+    """The files and non-empty folders directly inside a landing zone. Folder names end in `/`.
+
+    Paths are spelled as in the raw table's `source_filename`. A folder of `write_batches` is named
+    as its batch, without the `batch_name=` that Spark puts before it.
+    """
     root = files.qualified(spark, landing_path).rstrip("/") + "/"
     landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    entry_name = F.regexp_extract(F.substr("path", F.lit(len(root) + 1)), "^[^/]*/?", 0)
-    is_file = ~F.col("entry_name").endswith("/")
+    parts = f"^(([^/]*/){{{root.count('/')}}})[^/]*/?"
+    entry_path, landing_root = F.col("entry_path"), F.col("landing_root")
+    name = F.regexp_replace(F.substr(entry_path, F.length(landing_root) + 1), "^batch_name=", "")
     return (
-        landed.groupBy(entry_name.alias("entry_name"))
+        landed.groupBy(F.regexp_extract("_metadata.file_path", parts, 0).alias("entry_path"))
         .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("modified_at"))
+        .withColumn("landing_root", F.regexp_extract(entry_path, parts, 1))
         .select(
-            F.concat(F.lit(root), "entry_name").alias("entry_path"),
-            F.lit(root).alias("landing_root"),
-            "entry_name",
-            F.when(is_file, F.col("bytes")).otherwise(0).alias("size_bytes"),
+            entry_path,
+            landing_root,
+            name.alias("entry_name"),
+            F.when(entry_path.endswith("/"), 0).otherwise(F.col("bytes")).alias("size_bytes"),
             "modified_at",
         )
     )
 
 
-def _json_options(multiline: bool) -> dict[str, bool | str]:
-    return {
-        # Batches are folders, and without this their files are skipped in silence.
-        "recursiveFileLookup": True,
-        "multiLine": multiline,
-        "lineSep": "\n",
-        **STRICT_JSON,
-    }
+def _options(multiline: bool) -> dict[str, bool | str]:
+    # Batches are folders, and without the first of these their files are skipped in silence.
+    return {"recursiveFileLookup": True, "wholetext": multiline, "lineSep": "\n"}
 
 
-def _as_raw(records: DataFrame) -> DataFrame:
-    return records.withColumns(
-        {
-            "generation_time": F.try_to_timestamp("generation_time", F.lit(ISO_8601)),
-            "source_filename": original_path(F.col("_metadata.file_path")),
-        }
-    )
+def _as_raw(texts: DataFrame, multiline: bool) -> DataFrame:
+    text = F.col("value")
+    if multiline:
+        records = json_records.records_of_document(F.regexp_replace(text, "\\A\ufeff", ""))
+    else:
+        records = F.array(json_records.record_of_line(text))
+    path = original_path(F.col("_metadata.file_path")).alias("source_filename")
+    filled = texts.filter(json_records.has_content(text))
+    parsed = filled.select(F.explode(records).alias("record"), path)
+    return parsed.select(*json_records.event_fields(F.col("record")), "source_filename")

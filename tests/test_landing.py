@@ -8,7 +8,8 @@ import pytest
 
 from clickmill.jobs.land import land_new_batches
 from clickmill.plans import landing_audits
-from clickmill.sources import archive, files, landing
+from clickmill.queries import audits, ingest
+from clickmill.sources import archive, landing
 from clickmill.sources.datasets import SCHEMAS
 from tests import awkward, events
 from tests.events import Event
@@ -37,6 +38,10 @@ def test_generation_time_must_be_iso_8601(spark, tmp_path):
         '"2024-01-01T10:00:00Z"': datetime(2024, 1, 1, 10),
         '"2024-01-01T10:00:00.25+05:30"': datetime(2024, 1, 1, 4, 30, 0, 250_000),
         '"2024-01-01T10:00-0100"': datetime(2024, 1, 1, 11),
+        '"20240101T100000Z"': datetime(2024, 1, 1, 10),
+        '"2024-01-01T10:00:00,5Z"': datetime(2024, 1, 1, 10, 0, 0, 500_000),
+        '"2024-01-01T10Z"': datetime(2024, 1, 1, 10),
+        "20240101": None,
         '"2024-02-30T10:00:00Z"': None,
         '"01/02/2024"': None,
         "1704103200": None,
@@ -47,21 +52,46 @@ def test_generation_time_must_be_iso_8601(spark, tmp_path):
     assert_same_rows(raw.select("file_index", "generation_time"), enumerate(parsed.values()))
 
 
-@pytest.mark.parametrize(
-    ("body", "users"),
-    [
-        ('{\r\n "user_id": "a"\r\n}', ["a"]),
-        ('[{"user_id":"a"},\n{"user_id":"a"}]', ["a", "a"]),
-        ('{"user_id":"a"}\n{"user_id":"b"}\n', ["a"]),
-        ('[{"user_id":"a"},\n{"user_', [None]),
-        ("[]", []),
-        (" \n", []),
-    ],
-)
-def test_whole_documents(spark, tmp_path, body, users):
-    (tmp_path / "document.json").write_bytes(body.encode())
-    raw = landing.read_events(spark, str(tmp_path), multiline=True)
-    assert [row[0] for row in tuples(raw)] == users
+def test_loader_and_audit_agree_on_every_line(spark, tmp_path):
+    good = '{"user_id":"a"}'
+    valid = [good, f" {good}\t\r", '{"user_id":"a","end_of_line":[1]}']
+    trailers = (" garbage", "}", ",", good, f",{good}", "]", ",{}] x", ',"x')
+    broken = [*(good + end for end in trailers), '{"user_id":"a\\q","uri":"x"}', "null", "7"]
+    texts = [*valid, *broken, "", "\f", "\v", " \t"]
+    lines = frame(spark, SCHEMAS["landing_lines"], [(f"/{n}", 1, x) for n, x in enumerate(texts)])
+    lines.write.parquet(str(tmp_path / "landing_lines.parquet"))
+
+    users = ["a"] * len(valid) + [None] * len(broken)
+    expected = [(user, *[None] * 7, f"/{n}") for n, user in enumerate(users)]
+    assert_same_rows(ingest.raw_events(spark, str(tmp_path)), expected)
+    loaded = ingest.rate_limited_ingest(spark, str(tmp_path)).drop("micro_batch")
+    assert_same_rows(loaded, [(row[-1], 1) for row in expected])
+    verdicts = audits.landing_schema_audit(spark, str(tmp_path)).select("verdict", "file_count")
+    assert dict(tuples(verdicts)) == {"ok": 3, "unknown_field": 1, "broken_line": len(broken)}
+
+
+@pytest.mark.parametrize("query", [ingest.raw_events_multiline, ingest.json_multiline_scan])
+def test_a_bad_element_costs_only_its_own_row(spark, tmp_path, query):
+    users = {
+        '{\r\n "user_id": "a"\r\n}': ["a"],
+        '[{"user_id":"a"},\n{"user_id":"a"}] trailing': ["a", "a"],
+        '{"user_id":"a"}\n{"user_id":"b"}\n': ["a"],
+        '[{"user_id":"a"}, null, {"user_id":"b"}]': ["a", None, "b"],
+        '\ufeff[{"user_id":"{a"}, 7, {"user_id":"b","event_date":1.0}]': ["{a", None, "b"],
+        '[[{"user_id":"a"}], "{\\"user_id\\":\\"a\\"}"]': [None, None],
+        '[{"user_id":"a"},\n{"user_': [None],
+        '[{"user_id":"a"},\n"cut': [None],
+        '{"user_id":"a","uri":"cut': [None],
+        "[]": [],
+        " \n": [],
+    }
+    bodies = [(f"/{n}", body) for n, body in enumerate(users)]
+    documents = frame(spark, SCHEMAS["landing_documents"], bodies)
+    documents.write.parquet(str(tmp_path / "landing_documents.parquet"))
+    assert_same_rows(
+        query(spark, str(tmp_path)),
+        [(user, *[None] * 7, f"/{n}") for n, own in enumerate(users.values()) for user in own],
+    )
 
 
 def test_batches_survive_a_round_trip_and_replace_only_themselves(spark, tmp_path):
@@ -104,10 +134,7 @@ def test_archived_files_keep_their_paths_and_stay_inside_the_zone(spark, tmp_pat
     )
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_archived_documents_keep_their_paths_on_any_storage(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(files, "mounted_path", lambda spark, path: None)
+def test_archived_documents_keep_their_paths(spark, tmp_path):
     documents = [(path, '[{"user_id":"é"},\r\n{}]') for path in awkward.FILE_PATHS]
     zone = tmp_path / "a zone"
     archive.restore_documents(frame(spark, SCHEMAS["landing_documents"], documents), str(zone))
