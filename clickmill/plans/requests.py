@@ -23,7 +23,7 @@ _DAILY_FIGURES = ("day_count", *(f"sum_{name}" for name in _SUMMED))
 
 def daily_rows_per_reader(daily: DataFrame, privileges: DataFrame, today: date) -> DataFrame:
     """How much of the daily table each reader sees on one day."""
-    is_recent = F.col("event_date") >= first_visible_day(F.lit(today))
+    is_recent = F.col("event_date") >= first_visible_day(f"DATE '{today}'")
     two_views = (
         daily.withColumn("privileged", F.explode(F.lit([True, False])))
         .filter(F.col("privileged") | is_recent)
@@ -45,12 +45,13 @@ def daily_page(requests: DataFrame, daily: DataFrame, privileges: DataFrame) ->
     """
     privileged = F.coalesce("privileged", F.lit(False))
     first_day = F.when(privileged, F.lit("0001-01-01").cast("date")).otherwise(
-        first_visible_day(utc_day("requested_at"))
+        first_visible_day("requested_on")
     )
     selected = F.col("selected_date")
     day = F.when(selected.isNull(), first_day).when(selected >= first_day, selected)
+    dated = requests.withColumn("requested_on", utc_day("requested_at"))
     asked = stage(
-        null_safe_join(requests, privileges.dropna(), ["reader_name"], "left").select(
+        null_safe_join(dated, privileges.dropna(), ["reader_name"], "left").select(
             "request_id",
             privileged.alias("privileged"),
             day.alias("event_date"),

@@ -110,7 +110,7 @@ FROM sessions GROUP BY ALL"""
 
 def filter_by_date(spark: SparkSession, data_dir: str, day: date = inputs.TODAY) -> DataFrame:
     """The daily rows that the charts draw when the day selector is set."""
-    return dashboard.select_day(inputs.daily(spark, data_dir), day)
+    return gold.daily_actions(inputs.silver(spark, data_dir, only=F.col("event_date") == day))
 
 
 FILTER_BY_DATE_SQL = f"{LAYERS_SQL} SELECT * FROM daily WHERE event_date = '{inputs.TODAY}'"

@@ -224,7 +224,7 @@ DAILY_ACTIONS_SORTED_SQL = f"{LAYERS_SQL} SELECT * FROM daily ORDER BY event_dat
 
 def recent_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily row with whether the row filter shows it to an unprivileged reader."""
-    visible = F.col("event_date") >= first_visible_day(F.lit(inputs.TODAY))
+    visible = F.col("event_date") >= first_visible_day(f"DATE '{inputs.TODAY}'")
     return inputs.daily(spark, data_dir).withColumn("visible", visible)
 
 

@@ -21,8 +21,8 @@ from clickmill.sources.warehouse import TableSpec, Warehouse, sql_name, sql_text
 from clickmill.tables import DAILY_ACTIONS, SILVER_EVENTS, USER_SESSIONS
 
 PRIVILEGED_GROUP = "senior_analysts"
-VISIBLE_PAST_DAYS = 2
 ROW_FILTER = "rls_recent_date_filter"
+FIRST_VISIBLE_DAY = "date_sub({today}, 2)"
 
 
 @dataclass(frozen=True)
@@ -80,9 +80,9 @@ BINDINGS = {
 }
 
 
-def first_visible_day(today: Column) -> Column:
-    """The earliest day that the row filter shows to an unprivileged reader."""
-    return F.date_sub(today, VISIBLE_PAST_DAYS)
+def first_visible_day(today: str) -> Column:
+    """The earliest day that the row filter shows an unprivileged reader; `today` is SQL."""
+    return F.expr(FIRST_VISIBLE_DAY.format(today=today))
 
 
 class AccessPolicies:
@@ -107,7 +107,8 @@ class AccessPolicies:
         spark.sql(
             f"CREATE OR REPLACE FUNCTION {self._function(ROW_FILTER)}"
             "(day DATE, reader_groups ARRAY<STRING>, today DATE DEFAULT current_date()) "
-            f"RETURNS BOOLEAN RETURN ({privileged} OR day >= today - {VISIBLE_PAST_DAYS}) IS TRUE"
+            "RETURNS BOOLEAN "
+            f"RETURN ({privileged} OR day >= {FIRST_VISIBLE_DAY.format(today='today')}) IS TRUE"
         )
 
     def apply(self, *tables: TableSpec) -> None:
