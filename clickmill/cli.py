@@ -6,12 +6,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from clickmill.jobs import compaction
 from clickmill.jobs.daily import DailyJob, JobSettings
 from clickmill.jobs.land import land_new_batches
 from clickmill.jobs.quarantine import quarantine_rows
@@ -23,7 +21,7 @@ from clickmill.security.directory import look_up
 from clickmill.security.policies import Reader
 from clickmill.session import build_session
 from clickmill.sources.landing import BATCHES_PER_RUN
-from clickmill.sources.warehouse import SnapshotTable
+from clickmill.sources.warehouse import TARGET_FILE_BYTES
 from clickmill.tables import DAILY_ACTIONS, USER_SESSIONS
 
 PREVIEW_ROWS = 50
@@ -79,17 +77,20 @@ def quarantine(options: argparse.Namespace) -> None:
 def superseded(options: argparse.Namespace) -> None:
     """List the folders of old table versions, which a retention rule may remove."""
     job = DailyJob(build_session(), options.settings)
-    for table in (job.silver, job.sessions, job.daily):
+    for table in (job.bronze, job.silver, job.sessions, job.daily):
         for folder in table.superseded_folders():
             print(folder)
 
 
 def compact(options: argparse.Namespace) -> None:
-    """Copy raw or bronze into a table of few, evenly sized files, named <table>_compacted."""
-    job = DailyJob(build_session(), options.settings)
-    source = {"raw": job.raw, "bronze": job.bronze}[options.layer]
-    spec = replace(source.spec, name=f"{source.spec.name}_compacted")
-    compaction.compact(source, SnapshotTable(job.warehouse, spec), options.file_bytes)
+    """Rewrite the small files of bronze, silver and gold into few, evenly sized ones."""
+    DailyJob(build_session(), options.settings).compact(options.file_bytes)
+
+
+def rules(options: argparse.Namespace) -> None:
+    """Show how many rows passed and failed each quality rule, from the latest run backwards."""
+    runs = DailyJob(build_session(), options.settings).rule_log.read()
+    _deliver(runs.orderBy(runs.run_no.desc(), "layer", "rule_name"), options.output)
 
 
 def query(options: argparse.Namespace) -> None:
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     add(reconcile, settings)
     add(quarantine, settings)
     add(superseded, settings)
+    add(rules, settings, output)
 
     command = add(report, settings, output)
     command.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
@@ -151,8 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command = add(compact, settings)
-    command.add_argument("layer", choices=("raw", "bronze"))
-    command.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+    command.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
 
     command = add(query, output)
     command.add_argument("name", choices=named_queries(), metavar="name")

@@ -7,9 +7,7 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickmill.sources.warehouse import SnapshotTable, StreamTable
-
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+from clickmill.sources.warehouse import TARGET_FILE_BYTES, SnapshotTable, StreamTable
 
 
 def compact(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import tomllib
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,15 +11,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.jobs.incremental import update_daily_actions, update_sessions
+from clickmill.jobs.incremental import Delivery, SilverLog, update_daily_actions, update_sessions
 from clickmill.jobs.refresh import publish_silver_changes, refresh_all
-from clickmill.plans.layers import BRONZE_RULES, TimeRange
+from clickmill.jobs.run_log import RuleLog, publish_merged_changes
+from clickmill.plans.layers import BRONZE_RULES, TimeRange, as_events, deduplicate
 from clickmill.security.policies import AccessPolicies
+from clickmill.session import side_by_side
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.landing import FILES_PER_MICRO_BATCH, stream_events
-from clickmill.sources.warehouse import SnapshotTable, StreamTable, Warehouse
-from clickmill.streaming.ingest import rule_failures, start_bronze, start_raw
-from clickmill.streaming.micro_batches import keep_current
+from clickmill.sources.warehouse import TARGET_FILE_BYTES, SnapshotTable, StreamTable, Warehouse
+from clickmill.streaming.ingest import deliver_bronze, start_raw
 from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 
 log = logging.getLogger(__name__)
@@ -37,11 +37,14 @@ class JobSettings:
         function_namespace: Where the policy functions live, if not beside the tables.
         multiline: Each file is one JSON document, not JSON Lines.
         files_per_batch: The most files that one micro-batch takes; 0 for all.
+        bytes_per_batch: The most bytes of raw that bronze and silver take at a time, and so what
+            a failure can cost. By default, a full-sized file for each shuffle partition.
         clock: The load time to record, if not the present.
         allowed_times: If given, bronze also drops events whose time lies outside it.
         incremental: Merge only the new bronze rows into silver and gold. The tables come out the
             same as from a rebuild, provided that the clock advances from run to run.
-        publish_changes: Also store what each rebuild changes in silver.
+        publish_changes: Also store what each run changes in silver.
+        file_bytes: If given, each run ends by compacting bronze, silver and gold to this size.
         partition_by: The columns that become folders, for rebuilt tables by name. Readers of a
             few days of silver gain from `event_date`, while each rebuild pays a further shuffle.
     """
@@ -52,15 +55,15 @@ class JobSettings:
     function_namespace: str | None = None
     multiline: bool = False
     files_per_batch: int = FILES_PER_MICRO_BATCH
+    bytes_per_batch: int | None = None
     clock: datetime | None = None
     allowed_times: TimeRange | None = None
     incremental: bool = False
     publish_changes: bool = False
+    file_bytes: int | None = None
     partition_by: Mapping[str, Sequence[str]] | None = None
 
     def __post_init__(self) -> None:
-        if self.incremental and self.publish_changes:
-            raise ValueError("Incremental silver only gains rows: its deliveries are its changes")
         if self.incremental and self.partition_by:
             raise ValueError("Incremental tables are partitioned by delivery")
 
@@ -82,51 +85,61 @@ class DailyJob:
             spark, settings.namespace, settings.location, settings.partition_by
         )
         self.policies = AccessPolicies(self.warehouse, settings.function_namespace)
-        silver_table = DeliveryTable if settings.incremental else SnapshotTable
-        gold_table = UpsertTable if settings.incremental else SnapshotTable
+        allowed = settings.allowed_times
+        self.bronze_rules = (*BRONZE_RULES, allowed.rule) if allowed else BRONZE_RULES
         self.raw = StreamTable(self.warehouse, RAW_EVENTS)
-        self.bronze = StreamTable(self.warehouse, BRONZE_EVENTS)
-        self.silver = silver_table(self.warehouse, SILVER_EVENTS)
+        self.bronze = DeliveryTable(self.warehouse, BRONZE_EVENTS)
+        if settings.incremental:
+            self.silver, gold_table = SilverLog(self.warehouse), UpsertTable
+        else:
+            self.silver, gold_table = SnapshotTable(self.warehouse, SILVER_EVENTS), SnapshotTable
         self.sessions = gold_table(self.warehouse, USER_SESSIONS)
         self.daily = gold_table(self.warehouse, DAILY_ACTIONS)
+        self.rule_log = RuleLog(self.warehouse)
 
     def run(self) -> None:
         """Load the unseen files, bring silver and gold up to date, and secure them."""
         self.ingest()
         self.refresh()
+        if self.settings.file_bytes:
+            self.compact(self.settings.file_bytes)
         self.secure()
 
-    def ingest(self) -> Counter[str]:
-        """Carry the files that no earlier run has loaded to raw, and their rows on to bronze.
-
-        Returns how many of those rows each bronze rule dropped.
-        """
+    def ingest(self) -> None:
+        """Carry the files that no earlier run has loaded to raw, and their rows on to bronze."""
         log.info("Loading new files from %s", self.settings.landing_path)
         start_raw(self.warehouse, self.landed_files()).awaitTermination()
-        allowed = self.settings.allowed_times
-        rules = (*BRONZE_RULES, allowed.rule) if allowed else BRONZE_RULES
-        loading = start_bronze(self.warehouse, self.raw.read_stream(), self.settings.clock, rules)
-        loading.awaitTermination()
-        failures = rule_failures(loading)
-        for rule_name, rows in failures.items():
-            log.info("%d new rows failed %s", rows, rule_name)
-        return failures
+        new_rows = self.raw.read_stream(self.settings.bytes_per_batch)
+        deliver_bronze(self.warehouse, new_rows, self.settings.clock, self.bronze_rules)
 
     def refresh(self) -> None:
-        """Make silver and both gold tables reflect all of bronze, however late its events are."""
+        """Make silver and gold reflect all of bronze, and log what the rules did to new rows."""
         log.info("Refreshing silver and gold in %s", self.warehouse.namespace)
         if self.settings.incremental:
-            new_rows = self.bronze.read_stream()
-            keep_current(self.warehouse, new_rows, update_sessions, update_daily_actions)
+            self._merge_new_deliveries()
+            self._log_run(self.silver.history())
         else:
-            refresh_all(self.warehouse, self.bronze.read())
-        if self.settings.publish_changes:
+            side_by_side(
+                self.warehouse.spark,
+                lambda: refresh_all(self.warehouse, self.bronze.read()),
+                lambda: self._log_run(deduplicate(as_events(self.bronze.history()))),
+            )
+        if self.settings.publish_changes and self.settings.incremental:
+            publish_merged_changes(self.warehouse)
+        elif self.settings.publish_changes:
             publish_silver_changes(self.warehouse)
 
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Fold the tables that grow by deliveries. A rebuilt one has no files of earlier runs."""
+        log.info("Compacting to files of %d bytes", file_bytes)
+        for table in (self.bronze, self.silver, self.sessions, self.daily):
+            if isinstance(table, DeliveryTable):
+                table.fold(file_bytes)
+
     def secure(self) -> None:
         """Bind the access policies, first restoring any catalog entries that this session lacks."""
         log.info("Applying access policies")
-        for table in (self.silver, self.sessions, self.daily):
+        for table in (self.bronze, self.silver, self.sessions, self.daily):
             table.publish()
         self.policies.apply()
 
@@ -143,3 +156,17 @@ class DailyJob:
         """The five stored tables by name, unmasked and as they are now."""
         stored = (self.raw, self.bronze, self.silver, self.sessions, self.daily)
         return {table.spec.name: table.read() for table in stored}
+
+    def _merge_new_deliveries(self) -> None:
+        """The daily table is written last, so it tells how far an earlier run has come."""
+        merged, loaded = (
+            -1 if number is None else number
+            for number in (self.daily.last_delivery(), self.bronze.last_delivery())
+        )
+        for number in range(merged + 1, loaded + 1):
+            delivery = Delivery(number, self.bronze.read_delivery(number))
+            update_sessions(self.warehouse, delivery)
+            update_daily_actions(self.warehouse, delivery)
+
+    def _log_run(self, first_copies: DataFrame) -> None:
+        self.rule_log.add_run(self.bronze_rules, first_copies, self.settings.clock)

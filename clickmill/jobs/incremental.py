@@ -3,49 +3,82 @@
 Every step reads the tables as they were before its delivery and writes one partition. A delivery
 that is repeated or was interrupted therefore ends in the same state. The tables are published
 under the same names as those that `jobs.refresh` rebuilds, so a warehouse uses one or the other.
+
+Whatever a step must remember is stored in buckets of the key that it is looked up by. Only the
+delivery and the stored rows that it touches are shuffled, however large or late it is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.clock import plus_seconds, utc_day
-from clickmill.functions.events import COPY_KEY, copy_fingerprint
+from clickmill.functions.clock import SESSION_SECONDS, plus_seconds
+from clickmill.functions.events import COPY_KEY, action_bit, copy_key, has_separator, is_action
 from clickmill.operators.changes import adds_row, as_inserts
-from clickmill.operators.joins import null_safe_join
-from clickmill.operators.pruning import DayRanges, likely_matches
+from clickmill.operators.expectations import all_pass
 from clickmill.plans import conversion, engagement, gold
 from clickmill.plans.layers import (
     COPY_PRECEDENCE,
+    SILVER_RULES,
     as_events,
     copy_order,
-    valid_first_copies,
-    without_known,
+    first_copies,
 )
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import TableSpec, Warehouse
 from clickmill.tables import DAILY_ACTIONS, SESSION_KEY, SILVER_EVENTS, USER_SESSIONS
 
+_COPY_KEY_COLUMNS = dict(zip(COPY_KEY, ("bigint", "binary")))
+
+# A user's half hour on all platforms. Even the busiest user is spread over the buckets by it.
+_HALF_HOUR = ("user_id", "session_start")
+
+# What the ledger `DAILY_USER_ACTIONS` keeps a balance of events for.
+_ACCOUNT = (*DAILY_ACTIONS.key, "user_id")
+
+_IS_EMPTY = "event_count = 0"
+
+
+def _silver_columns(*names: str) -> dict[str, str]:
+    return {name: SILVER_EVENTS.columns[name] for name in names}
+
+
 EVENT_COPIES = TableSpec(
     name="silver_event_copies",
     columns={
-        "copy_second": "bigint",
-        "copy_digest": "binary",
-        **{
-            name: SILVER_EVENTS.columns[name]
-            for name in ("user_id", "event_type", "event_timestamp", "event_date", *COPY_PRECEDENCE)
-        },
+        **_COPY_KEY_COLUMNS,
+        **_silver_columns("user_id", "event_type", "event_timestamp", *COPY_PRECEDENCE),
+        "is_valid": "boolean",
     },
-    comment="What sessions need of each delivery's first copy of each valid event",
+    comment="What sessions need of each delivery's first copy of each event",
     quality="silver",
+    bucket_by=COPY_KEY,
 )
 
-SHOPPING_EVENTS = replace(
-    SILVER_EVENTS, name="silver_shopping_events", comment="Each cart event and purchase once"
+SESSION_LEDGER = TableSpec(
+    name="session_ledger",
+    columns={
+        **_silver_columns("user_id", "platform", "event_timestamp", "event_type"),
+        "session_start": "timestamp",
+        "events": "bigint",
+    },
+    comment="The events that each delivery added to or took from a session, per second and action",
+    quality="silver",
+    bucket_by=_HALF_HOUR,
+)
+
+SHOPPING_EVENTS = TableSpec(
+    name="silver_shopping_events",
+    columns={
+        **_silver_columns("event_id", "user_id", "event_type", "event_timestamp", "uri"),
+        "session_start": "timestamp",
+    },
+    comment="Each cart event and purchase once",
+    quality="silver",
+    bucket_by=_HALF_HOUR,
 )
 
 DAILY_USER_ACTIONS = TableSpec(
@@ -53,7 +86,7 @@ DAILY_USER_ACTIONS = TableSpec(
     columns={"event_date": "date", "event_type": "string", "user_id": "string", "events": "bigint"},
     comment="The events that each delivery added or removed, per day, action and user",
     quality="silver",
-    sort_by=("event_date",),
+    bucket_by=_ACCOUNT,
 )
 
 SESSION_SUMMARIES = TableSpec(
@@ -72,7 +105,15 @@ SESSION_SUMMARIES = TableSpec(
     comment="The half hours that visits are made of",
     quality="silver",
     key=SESSION_KEY,
-    sort_by=("session_start",),
+    bucket_by=("user_id",),
+)
+
+SESSION_PARTS = TableSpec(
+    name="session_parts",
+    columns=SESSION_SUMMARIES.columns,
+    comment="What each delivery added to each session",
+    quality="silver",
+    bucket_by=_HALF_HOUR,
 )
 
 VISITS = TableSpec(
@@ -88,6 +129,7 @@ VISITS = TableSpec(
     comment="Each user's visits per platform, ended by 30 idle minutes",
     quality="gold",
     key=SESSION_KEY,
+    bucket_by=("user_id",),
 )
 
 USER_TOTALS = TableSpec(
@@ -104,6 +146,7 @@ USER_TOTALS = TableSpec(
     comment="Each user's totals and latest action",
     quality="gold",
     key=("user_id",),
+    bucket_by=("user_id",),
 )
 
 CART_MATCHES = TableSpec(
@@ -122,11 +165,6 @@ CART_MATCHES = TableSpec(
     sort_by=("purchased_at",),
 )
 
-# What the ledger `DAILY_USER_ACTIONS` keeps a balance of events for.
-_ACCOUNT = (*DAILY_ACTIONS.key, "user_id")
-
-_IS_EMPTY = "event_count = 0"
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -135,30 +173,41 @@ class Delivery:
     number: int
     bronze: DataFrame
 
-    @cached_property
-    def days(self) -> DayRanges:
-        """The event days that it touches. Stored rows of other days need not be read."""
-        return DayRanges.of(self.bronze, utc_day("event_timestamp"))
+
+class SilverLog(DeliveryTable):
+    """Silver as deliveries of first copies, each with its key. Readers see only the valid ones.
+
+    The others are kept so that their later copies are known as repeats, as a rebuild knows them.
+    """
+
+    bookkeeping_columns = {**_COPY_KEY_COLUMNS, "is_valid": "boolean"}
+    visible_if = "is_valid"
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse, replace(SILVER_EVENTS, bucket_by=COPY_KEY))
+
+    def unseen(self, delivery: Delivery) -> DataFrame:
+        """The first copies of a delivery whose key no earlier one has brought."""
+        events = as_events(delivery.bronze)
+        known = self.matching(events.withColumns(copy_key()), delivery.number - 1)
+        new = first_copies(events).join(known.hint("shuffle_hash"), list(COPY_KEY), "left_anti")
+        return new.withColumn("is_valid", all_pass(SILVER_RULES))
 
 
 def merge_silver(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Insert the valid events never seen before, and return them. Stored events never change."""
-    return _insert_unseen(DeliveryTable(warehouse, SILVER_EVENTS), delivery)
+    silver = SilverLog(warehouse)
+    silver.append(silver.unseen(delivery), delivery.number)
+    stored = silver.read_delivery(delivery.number)
+    return stored.filter(silver.visible_if).select(*SILVER_EVENTS.columns)
 
 
 def update_sessions(warehouse: Warehouse, delivery: Delivery) -> None:
     """Merge a delivery into silver, and upsert the sessions that gain events, however old."""
-    new = gold.with_session_start(merge_silver(warehouse, delivery))
-    events, silver = new.withColumn("is_new", F.lit(True)), DeliveryTable(warehouse, SILVER_EVENTS)
-    if silver.has_deliveries_before(delivery.number):
-        earlier = gold.with_session_start(_earlier_events(silver, delivery))
-        related = likely_matches(earlier, new, F.struct(*SESSION_KEY), delivery.days.row_count)
-        events = events.unionByName(related, allowMissingColumns=True)
-    summaries = events.groupBy(*SESSION_KEY).agg(
-        *gold.session_figures(), F.bool_or("is_new").alias("has_grown")
-    )
-    sessions = gold.describe_sessions(summaries.filter("has_grown"))
-    UpsertTable(warehouse, USER_SESSIONS).upsert(sessions, delivery.number)
+    number, parts = delivery.number, DeliveryTable(warehouse, SESSION_PARTS)
+    parts.append(gold.session_summaries(merge_silver(warehouse, delivery)), number)
+    summaries = _changed_summaries(parts.matching(parts.read_delivery(number), number), number)
+    UpsertTable(warehouse, USER_SESSIONS).upsert(gold.describe_sessions(summaries), number)
 
 
 def update_sessions_in_any_order(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -171,16 +220,17 @@ def update_sessions_in_any_order(warehouse: Warehouse, delivery: Delivery) -> No
 
 
 def update_visits(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Insert, extend, join or split the visits of the users whose sessions a delivery changes."""
-    summaries = UpsertTable(warehouse, SESSION_SUMMARIES)
-    revised = _summaries_from_copies(warehouse, delivery)
-    summaries.upsert(revised, delivery.number, delete_if=_IS_EMPTY)
+    """Insert, extend, join or split the visits beside the sessions that a delivery changes."""
+    number, summaries = delivery.number, UpsertTable(warehouse, SESSION_SUMMARIES)
+    summaries.upsert(_summaries_from_copies(warehouse, delivery), number, delete_if=_IS_EMPTY)
 
-    users = summaries.read_delivery(delivery.number).select("user_id").distinct()
-    visits = UpsertTable(warehouse, VISITS)
-    stale = visits.read(delivery.number - 1).join(users, "user_id", "left_semi")
-    sessions = summaries.read(delivery.number).join(users, "user_id", "left_semi")
-    visits.replace(stale, engagement.visits(sessions), delivery.number)
+    visits, changed = UpsertTable(warehouse, VISITS), summaries.read_delivery(number)
+    start, end = F.col("session_start"), F.col("session_end")
+    beside = _spans(changed, *(plus_seconds("session_start", n * SESSION_SECONDS) for n in (-1, 2)))
+    stale = _overlapping(visits, number - 1, (start, end), beside)
+    rebuilt = beside.union(_spans(stale, start, end))
+    sessions = _overlapping(summaries, number, (F.col("first_event"), F.col("last_event")), rebuilt)
+    visits.replace(stale, engagement.visits(sessions), number)
 
 
 def update_daily_actions(warehouse: Warehouse, delivery: Delivery) -> None:
@@ -198,15 +248,10 @@ def apply_silver_changes(warehouse: Warehouse, changes: DataFrame, number: int)
     signed_count = F.sum(F.when(adds_row(), 1).otherwise(-1)).alias("events")
     ledger.append(changes.groupBy(*_ACCOUNT).agg(signed_count).filter("events != 0"), number)
 
-    daily = UpsertTable(warehouse, DAILY_ACTIONS)
-    booked = ledger.read_delivery(number)
-    earlier, stored = ledger.read(number - 1), daily.read(number - 1)
-    if ledger.has_deliveries_before(number):
-        days = DayRanges.of(booked, F.col("event_date"))
-        earlier, stored = (rows.filter(days.hold("event_date")) for rows in (earlier, stored))
-        earlier = likely_matches(earlier, booked, F.struct(*_ACCOUNT), days.row_count)
-
-    movements = _daily_movements(earlier, booked)
+    daily, booked = UpsertTable(warehouse, DAILY_ACTIONS), ledger.read_delivery(number)
+    days = booked.select("event_date").distinct()
+    stored = daily.read(number - 1).join(days, "event_date", "left_semi")
+    movements = _daily_movements(ledger.matching(booked, number), number)
     counts = (
         movements.unionByName(stored.select(*movements.columns))
         .groupBy(*DAILY_ACTIONS.key)
@@ -217,26 +262,23 @@ def apply_silver_changes(warehouse: Warehouse, changes: DataFrame, number: int)
 
 def update_user_totals(warehouse: Warehouse, delivery: Delivery) -> None:
     """Merge a delivery into silver, and add its new events to their users' stored totals."""
-    events = merge_silver(warehouse, delivery)
-    totals = UpsertTable(warehouse, USER_TOTALS)
-    users = events.select("user_id").distinct()
-    earlier = totals.read(delivery.number - 1).join(users, "user_id", "left_semi")
+    events, totals = merge_silver(warehouse, delivery), UpsertTable(warehouse, USER_TOTALS)
+    earlier = totals.matching(events, delivery.number - 1).select(*USER_TOTALS.columns)
     totals.upsert(engagement.user_totals(events, earlier), delivery.number)
 
 
 def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
     """Match new purchases with earlier cart events, and stored purchases with late cart events."""
     shopping = DeliveryTable(warehouse, SHOPPING_EVENTS)
-    new = gold.with_session_start(_insert_unseen(shopping, delivery, conversion.is_shopping()))
-    stored = shopping.read(delivery.number).filter(delivery.days.widened(1).hold("event_date"))
-    nearby = gold.with_session_start(stored)
+    events = merge_silver(warehouse, delivery)
+    new = gold.with_session_start(events.filter(conversion.is_shopping()))
+    shopping.append(new, delivery.number)
 
     def around_new_events(action: str, *windows_on: int) -> DataFrame:
         shifts = (offset * conversion.CART_LOOKBACK_SECONDS for offset in windows_on)
         starts = F.array(*(plus_seconds("session_start", shift) for shift in shifts))
-        windows = new.select("user_id", F.explode(starts).alias("session_start")).distinct()
-        events = nearby.filter(F.col("event_type") == action)
-        return null_safe_join(events, windows, windows.columns, "left_semi")
+        windows = new.select("user_id", F.explode(starts).alias("session_start"))
+        return shopping.matching(windows, delivery.number).filter(is_action(action))
 
     # A new event bears on purchases in its own half hour and the next, which each look one back.
     purchases = around_new_events("purchase", 0, 1)
@@ -245,65 +287,80 @@ def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
     UpsertTable(warehouse, CART_MATCHES).upsert(matches, delivery.number)
 
 
-def _insert_unseen(
-    events: DeliveryTable, delivery: Delivery, only: Column | None = None
-) -> DataFrame:
-    """Store and return the valid events of a delivery that no earlier one has stored."""
-    new = valid_first_copies(delivery.bronze, only)
-    if events.has_deliveries_before(delivery.number):
-        earlier, arriving = _earlier_events(events, delivery), as_events(delivery.bronze)
-        known = likely_matches(earlier, arriving, copy_fingerprint(), delivery.days.row_count)
-        new = without_known(new, known)
-    events.append(new, delivery.number)
-    return events.read_delivery(delivery.number)
-
-
-def _earlier_events(events: DeliveryTable, delivery: Delivery) -> DataFrame:
-    """What earlier deliveries stored for the days that this one touches."""
-    return events.read(delivery.number - 1).filter(delivery.days.hold("event_date"))
-
-
-def _daily_movements(earlier: DataFrame, booked: DataFrame) -> DataFrame:
-    """By how many events and users each account of the ledger moves its day and action."""
-    before, change = F.sum("before"), F.sum("change")
-    return (
-        earlier.selectExpr(*_ACCOUNT, "events AS before", "0 AS change")
-        .union(booked.selectExpr(*_ACCOUNT, "0 AS before", "events AS change"))
-        .groupBy(*_ACCOUNT)
-        .agg(
-            change.alias("event_count"),
-            ((before + change > 0).cast("int") - (before > 0).cast("int")).alias("unique_users"),
-        )
-        .drop("user_id")
-    )
+def _daily_movements(entries: DataFrame, number: int) -> DataFrame:
+    """By how many events and users a delivery moves the day and action of each account."""
+    balance = F.sum("events")
+    change = F.sum(F.when(F.col("delivery_id") == number, F.col("events")))
+    users = (balance > 0).cast("int") - (balance - change > 0).cast("int")
+    accounts = entries.groupBy(*_ACCOUNT)
+    return accounts.agg(change.alias("event_count"), users.alias("unique_users")).drop("user_id")
 
 
-def _summaries_from_copies(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Store a delivery's copies, and summarize again each user's half hours that hold any."""
-    copies = DeliveryTable(warehouse, EVENT_COPIES)
-    copies.append(valid_first_copies(delivery.bronze), delivery.number)
+def _changed_summaries(parts: DataFrame, number: int) -> DataFrame:
+    """Add up the parts of each session that has one from the delivery `number`."""
+    newest = F.max("delivery_id").alias("newest")
+    summaries = parts.groupBy(*SESSION_KEY).agg(*gold.merged_figures(), newest)
+    return summaries.filter(f"newest = {number}")
+
 
-    def placed(rows: DataFrame) -> DataFrame:
-        # Copies may differ in where a bar splits event id from user, but not in the last part.
-        user_tail = F.substring_index("user_id", "|", -1)
-        return gold.with_session_start(rows).withColumn("user_tail", user_tail)
+def _summaries_from_copies(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Book the copies that a delivery makes or unmakes winners, and sum up their sessions again."""
+    number = delivery.number
+    copies, ledger = (DeliveryTable(warehouse, spec) for spec in (EVENT_COPIES, SESSION_LEDGER))
+    events = as_events(delivery.bronze).withColumn("is_valid", all_pass(SILVER_RULES))
+    # Without a bar in a field, an invalid row cannot be the copy of a valid one.
+    copies.append(first_copies(events.filter(F.col("is_valid") | has_separator())), number)
+
+    entry = (*SESSION_KEY, "event_timestamp", "event_type")
+    moves = _changes_of_winner(copies.matching(copies.read_delivery(number), number), number)
+    booked = gold.with_session_start(moves).groupBy(*entry).agg(F.sum("events").alias("events"))
+    ledger.append(booked.filter("events != 0"), number)
+
+    count = F.col("events")
+    balances = (
+        ledger.matching(ledger.read_delivery(number), number)
+        .groupBy(*entry)
+        .agg(F.sum(count).alias("events"), F.max("delivery_id").alias("delivery_id"))
+    )
+    figures = {
+        "first_event": F.when(count > 0, F.col("event_timestamp")),
+        "last_event": F.when(count > 0, F.col("event_timestamp")),
+        "action_bits": F.when(count > 0, action_bit()),
+        "event_count": count,
+        "purchase_count": count * is_action("purchase").cast("int"),
+        "add_to_cart_count": count * is_action("add_to_cart").cast("int"),
+    }
+    return _changed_summaries(balances.withColumns(figures), number)
+
+
+def _changes_of_winner(copies: DataFrame, number: int) -> DataFrame:
+    """As `events`, 1 for a new copy that comes first, and -1 for the stored one that it beats."""
+    in_order = Window.partitionBy(*COPY_KEY).orderBy(*copy_order(), "delivery_id")
+    ranked = copies.withColumns(
+        {"place": F.row_number().over(in_order), "winner": F.first("delivery_id").over(in_order)}
+    )
+    moved = ranked.filter(f"winner = {number} AND place <= 2 AND is_valid")
+    return moved.withColumn("events", F.expr("if(place = 1, 1, -1)"))
 
-    events = placed(copies.read_delivery(delivery.number))
-    if copies.has_deliveries_before(delivery.number):
-        touched = events.select("user_tail", "session_start").distinct()
-        earlier = placed(_earlier_events(copies, delivery))
-        related = null_safe_join(earlier, touched, touched.columns, "left_semi")
-        events = _void_losers(events.unionByName(related))
-    return events.groupBy(*SESSION_KEY).agg(*gold.session_figures())
 
+def _spans(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.select("user_id", "platform", first.alias("first"), last.alias("last"))
 
-def _void_losers(copies: DataFrame) -> DataFrame:
-    """Make all but each event's first copy count for nothing. There is at most one per delivery.
 
-    They still keep their session in the summaries, so that an emptied one can be deleted.
-    """
-    place = F.row_number().over(Window.partitionBy(*COPY_KEY).orderBy(*copy_order()))
-    counted = ("event_type", "event_timestamp")
-    return copies.withColumn("wins", place == 1).withColumns(
-        {name: F.when(F.col("wins"), F.col(name)) for name in counted}
+def _overlapping(
+    table: UpsertTable, through: int, extent: tuple[Column, Column], spans: DataFrame
+) -> DataFrame:
+    """The rows whose `extent` meets the hull of their user's `spans` on their platform."""
+    hulls = (
+        spans.groupBy("user_id", "platform")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("platform", "first", "last")).alias("hulls"))
     )
+
+    def meets(hull: Column) -> Column:
+        overlaps = (extent[0] <= hull["last"]) & (extent[1] >= hull["first"])
+        return hull["platform"].eqNullSafe(F.col("platform")) & overlaps
+
+    nearby = table.matching(hulls, through).join(hulls, "user_id")
+    return nearby.filter(F.exists("hulls", meets)).select(*table.spec.columns)

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import null_safe_join
-
 INSERT = "insert"
 DELETE = "delete"
 BEFORE_UPDATE = "update_preimage"
@@ -47,9 +45,3 @@ def diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
         .when(before != after, F.array(change(BEFORE_UPDATE, before), change(AFTER_UPDATE, after)))
     )
     return pairs.select(F.inline(changes)).select("change_type", "image.*")
-
-
-def apply_changes(old: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The state that `changes` lead to from `old`. Applying them again changes nothing."""
-    untouched = null_safe_join(old, changes.select(*key), key, "left_anti")
-    return untouched.unionByName(changes.filter(adds_row()).drop("change_type"))

@@ -1,73 +1,15 @@
-"""Spare most of a large table when few of its rows matter: those of a delivery, or the repeats.
+"""Spare most of a large table when only its repeats matter.
 
-These filters may let more rows through than are needed. That costs time, but changes no result.
+The filter may let more rows through than are needed. That costs time, but changes no result.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.clock import DAY_SECONDS, FIRST_SECOND, LAST_SECOND
 from clickmill.session import stage
 
-MAX_LISTED_DAYS = 10_000
-MAX_RANGES = 16
-
-# As 64-bit hashes, this many keys make a broadcast of well under 100 MB.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-@dataclass(frozen=True)
-class DayRanges:
-    """Inclusive ranges of days since 1970 that hold some rows, and at most how many those are."""
-
-    ranges: tuple[tuple[int, int], ...]
-    row_count: float = math.inf
-
-    @classmethod
-    def of(cls, rows: DataFrame, day: Column) -> DayRanges:
-        """Cover every `day` of `rows`; the whole calendar if there are too many to list."""
-        listed = rows.groupBy(F.unix_date(day)).count().take(MAX_LISTED_DAYS + 1)
-        if len(listed) > MAX_LISTED_DAYS:
-            return cls(((FIRST_SECOND // DAY_SECONDS, LAST_SECOND // DAY_SECONDS),))
-        days = sorted(number for number, _ in listed if number is not None)
-        gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > 1]
-        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-        firsts = days[:1] + [after for _, after in widest]
-        lasts = [before for before, _ in widest] + days[-1:]
-        return cls(tuple(zip(firsts, lasts)), sum(count for _, count in listed))
-
-    def widened(self, days: int) -> DayRanges:
-        """The same ranges with `days` more on both sides."""
-        wider = tuple((first - days, last + days) for first, last in self.ranges)
-        return replace(self, ranges=wider)
-
-    def hold(self, column: str) -> Column:
-        """True if the date column lies in a range. A Parquet scan can use this filter."""
-        tests = (
-            f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-            for first, last in self.ranges
-        )
-        return F.expr(" OR ".join(tests) or "false")
-
-
-def likely_matches(
-    stored: DataFrame, new: DataFrame, key: Column | str, new_rows: float
-) -> DataFrame:
-    """At least the `stored` rows that share their `key` with one of the `new_rows` rows of `new`.
-
-    Comparing the two by an anti join or an aggregate would shuffle all that is stored.
-    This drops the unrelated rows during the scan, unless there are too many keys to broadcast.
-    """
-    if new_rows > MAX_BROADCAST_KEYS:
-        return stored
-    wanted = F.broadcast(new.select(F.xxhash64(key).alias("_wanted")))
-    return stored.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
-
 
 def flag_likely_repeats(rows: DataFrame, key: Column) -> DataFrame:
     """Add `may_repeat`, which is true at least for the rows whose `key` occurs more than once.

@@ -42,6 +42,18 @@ def session_summaries(silver: DataFrame, seconds: int = SESSION_SECONDS) -> Data
     return with_session_start(silver, seconds).groupBy(*SESSION_KEY).agg(*session_figures())
 
 
+def merged_figures() -> list[Column]:
+    """Aggregates that add up the `session_figures` of the parts of a session."""
+    return [
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.bit_or("action_bits").alias("action_bits"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("purchase_count").alias("purchase_count"),
+        F.sum("add_to_cart_count").alias("add_to_cart_count"),
+    ]
+
+
 def describe_sessions(
     summaries: DataFrame, seconds: int = SESSION_SECONDS, active_from: int = ACTIVE_FROM_EVENTS
 ) -> DataFrame:

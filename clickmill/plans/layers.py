@@ -78,7 +78,7 @@ def copy_order() -> list[Column]:
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """Keep the first copy of each event: one row per `row_hash`."""
-    return _first_copies(events).select(*events.columns)
+    return first_copies(events).select(*events.columns)
 
 
 def valid_first_copies(bronze: DataFrame, only: Column | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def valid_first_copies(bronze: DataFrame, only: Column | None = None) -> DataFra
     """
     wanted = all_pass(SILVER_RULES) if only is None else all_pass(SILVER_RULES) & only
     judged = as_events(bronze).withColumn("is_wanted", wanted)
-    return _first_copies(judged.filter(F.col("is_wanted") | has_separator())).filter("is_wanted")
+    return first_copies(judged.filter(F.col("is_wanted") | has_separator())).filter("is_wanted")
 
 
 def to_silver(bronze: DataFrame, only: Column | None = None) -> DataFrame:
@@ -98,15 +98,8 @@ def to_silver(bronze: DataFrame, only: Column | None = None) -> DataFrame:
     return valid_first_copies(bronze, only).select(*SILVER_EVENTS.columns)
 
 
-def without_known(first_copies: DataFrame, known: DataFrame) -> DataFrame:
-    """The `valid_first_copies` that are not among the silver rows `known`.
-
-    The join reuses the partitions of the deduplication, so the new rows are shuffled only once.
-    """
-    return first_copies.join(known.withColumns(copy_key()), list(COPY_KEY), "left_anti")
-
-
-def _first_copies(events: DataFrame) -> DataFrame:
+def first_copies(events: DataFrame) -> DataFrame:
+    """The first copy of each event, valid or not, with its `COPY_KEY`."""
     winners = first_per_group(events.withColumns(copy_key()), COPY_KEY, copy_order())
     # Hashing the winners keeps the hash out of the shuffle, and out of plans that do not use it.
     return winners.withColumn("row_hash", row_hash())

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.clock import utc_day
 from clickmill.plans.layers import as_events
-from clickmill.tables import DAILY_ACTIONS
+from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, SILVER_EVENTS, USER_SESSIONS
 
 
 def ingest_log(states: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -71,3 +72,22 @@ def with_bronze_rows(daily: DataFrame, bronze: DataFrame) -> DataFrame:
     """Each daily row with the bronze rows behind it, in which a file loaded twice would show."""
     counts = as_events(bronze).groupBy(*DAILY_ACTIONS.key).agg(F.count("*").alias("bronze_rows"))
     return daily.join(counts, list(DAILY_ACTIONS.key), "left").fillna({"bronze_rows": 0})
+
+
+def rows_per_day(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and events of bronze, silver and gold per day of loading and day of the event."""
+    loaded, one = F.col("load_date"), F.lit(1)
+    never, counted = F.lit(None).cast("date"), F.col("event_count")
+    sources = {
+        BRONZE_EVENTS.name: (loaded, utc_day("event_timestamp"), one),
+        SILVER_EVENTS.name: (loaded, F.col("event_date"), one),
+        USER_SESSIONS.name: (never, utc_day("session_start"), counted),
+        DAILY_ACTIONS.name: (never, F.col("event_date"), counted),
+    }
+    rows = (tables[name].select(F.lit(name), *columns) for name, columns in sources.items())
+    return (
+        reduce(DataFrame.union, rows)
+        .toDF("table_name", "load_date", "event_date", "events")
+        .groupBy("table_name", "load_date", "event_date")
+        .agg(F.count("*").alias("row_count"), F.sum("events").alias("event_count"))
+    )

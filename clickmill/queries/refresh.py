@@ -15,12 +15,12 @@ from clickmill.plans import gold, revisions
 from clickmill.plans.layers import to_bronze, to_silver
 from clickmill.queries import inputs
 from clickmill.queries.inputs import DELIVERED_SQL, LAYERS_SQL, LAYERS_TEMPLATE, LOAD_CLOCK_SQL
-from clickmill.sources.deliveries import DeliveryTable, UpsertTable
+from clickmill.sources.deliveries import UpsertTable
 from clickmill.sources.warehouse import SnapshotTable, StreamTable, Warehouse
 from clickmill.streaming.ingest import start_bronze
 from clickmill.streaming.micro_batches import Update
 from clickmill.streaming.replay import replay
-from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, SILVER_EVENTS, USER_SESSIONS
+from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, USER_SESSIONS
 
 # An earlier load took what had been delivered by this time.
 EARLIER_LOAD = datetime(2024, 3, 1)
@@ -107,7 +107,7 @@ LATE_EVENT_REFRESH_SQL = GOLD_USER_SESSIONS_SQL
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two deliveries into stored silver; the second inserts only events never seen."""
     warehouse = _after_two_deliveries(spark, data_dir, incremental.merge_silver)
-    return DeliveryTable(warehouse, SILVER_EVENTS).read()
+    return incremental.SilverLog(warehouse).read()
 
 
 SILVER_INCREMENTAL_MERGE_SQL = f"{TWO_LOAD_LAYERS_SQL} SELECT * FROM silver"

@@ -1,38 +1,32 @@
 """Tables kept current from the event stream.
 
-The delivered records are replayed in their order of arrival. Each job is stopped after every
-instalment and resumes from its stored progress for the next.
+The delivered records are replayed in their order of arrival. Jobs that revise their tables are
+stopped after every instalment, and resume from their stored progress for the next.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.events import ACTIONS
 from clickmill.jobs import incremental
 from clickmill.plans.layers import to_bronze
 from clickmill.queries import inputs
 from clickmill.queries.analytics import INACTIVITY_SESSIONS_SQL
 from clickmill.queries.inputs import DELIVERED_SQL, LAYERS_SQL, LAYERS_TEMPLATE, LOAD_CLOCK_SQL
-from clickmill.session import shuffle_width
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
-from clickmill.sources.warehouse import StreamTable, Warehouse
+from clickmill.sources.warehouse import Warehouse
 from clickmill.streaming.closed_sessions import CLOSED_SESSIONS, close_sessions
 from clickmill.streaming.ingest import RULE_METRICS, monitor_rules, start_bronze
 from clickmill.streaming.micro_batches import Update, keep_current
-from clickmill.streaming.replay import INSTALMENTS, replay
-from clickmill.tables import DAILY_ACTIONS, SILVER_CONTENT, SILVER_EVENTS, USER_SESSIONS
-
-# What one state store should get of a micro-batch: worth its files, but small enough for memory.
-LEAST_EVENTS_PER_STORE = 10_000
-MOST_EVENTS_PER_STORE = 250_000
+from clickmill.streaming.replay import in_arrival_order, replay
+from clickmill.tables import DAILY_ACTIONS, SILVER_CONTENT, USER_SESSIONS
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each valid event to silver once, however late its copies arrive."""
     warehouse = _kept_current(spark, data_dir, incremental.merge_silver)
-    return DeliveryTable(warehouse, SILVER_EVENTS).read().select(*SILVER_CONTENT)
+    return incremental.SilverLog(warehouse).read().select(*SILVER_CONTENT)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,26 +110,32 @@ GROUP BY file_index, rule_name"""
 
 def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each session once, about an hour after it ends, without late events and wrong clocks."""
-    warehouse, raw = inputs.scratch_warehouse(spark), inputs.raw(spark, data_dir)
-    events = raw.count()
-    stores = min(shuffle_width(spark), events // (INSTALMENTS * LEAST_EVENTS_PER_STORE) + 1)
-    # The watermark moves only between micro-batches, so their size bounds the state.
-    needed = math.ceil(events / (stores * MOST_EVENTS_PER_STORE))
-    for stream in replay(raw, max(INSTALMENTS, needed)):
-        close_sessions(warehouse, to_bronze(stream, inputs.LOAD_CLOCK), state_stores=stores)
-    return StreamTable(warehouse, CLOSED_SESSIONS).read()
+    warehouse = inputs.scratch_warehouse(spark)
+    with in_arrival_order(inputs.raw(spark, data_dir)) as backlog:
+        close_sessions(warehouse, backlog, inputs.LOAD_CLOCK)
+    return DeliveryTable(warehouse, CLOSED_SESSIONS).read()
 
 
-TIMELY_RECORDS_SQL = f"""
-SELECT * EXCLUDE (arrival)
+IS_TIMELY_SQL = "event_date <= arrival + 300 AND arrival < floor(event_date / 1800) * 1800 + 5400"
+
+# The span of the feed clock, for a backlog that fits into one micro-batch.
+FEED_CLOCK_SQL = f"""
+SELECT min(event_date) AS earliest, max(event_date) AS latest
 FROM (SELECT *, floor(epoch(least(generation_time, {LOAD_CLOCK_SQL}))) AS arrival
-      FROM ({DELIVERED_SQL}) WHERE generation_time IS NOT NULL)
-WHERE event_date <= arrival + 300 AND arrival < (floor(event_date / 1800) + 1) * 1800 + 3600"""
+      FROM ({DELIVERED_SQL}))
+WHERE generation_time || user_id || event_id || uri IS NOT NULL AND action IN {ACTIONS}
+  AND {IS_TIMELY_SQL}"""
+
+TIMELY_RECORDS_SQL = f"""
+SELECT * EXCLUDE (arrival, earliest, latest)
+FROM (SELECT *, if(generation_time IS NULL, least(greatest(event_date, earliest), latest),
+                   floor(epoch(least(generation_time, {LOAD_CLOCK_SQL})))) AS arrival
+      FROM ({DELIVERED_SQL}) JOIN ({FEED_CLOCK_SQL}) ON latest IS NOT NULL)
+WHERE {IS_TIMELY_SQL}"""
 
 STREAM_CLOSED_SESSIONS_SQL = f"""
 {LAYERS_TEMPLATE.format(raw=TIMELY_RECORDS_SQL, clock=LOAD_CLOCK_SQL)}
-SELECT * FROM sessions
-WHERE session_end <= (SELECT max(event_timestamp) - INTERVAL 3900 SECOND FROM silver)"""
+SELECT * FROM sessions WHERE epoch(session_end) <= (SELECT latest - 3900 FROM ({FEED_CLOCK_SQL}))"""
 
 
 def _kept_current(spark: SparkSession, data_dir: str, update: Update) -> Warehouse:

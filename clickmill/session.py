@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,8 +31,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine, the fixed costs that these remove outweigh the work. No result depends on them.
-LOCAL_DEFAULTS = {
+# For the owner of a session on one machine, where the fixed costs that these remove outweigh the
+# work. The library never applies them itself, and no result depends on them.
+LOCAL_TUNING = {
     # Instead of a task for every folder that is listed.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     # Instead of a class loader, and with it fresh generated code, for every run of a stream.
@@ -55,9 +55,7 @@ def build_session(
     builder = SparkSession.builder.appName("clickmill")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-    apply_local_defaults(spark)
-    return spark
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -65,30 +63,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def apply_local_defaults(spark: SparkSession) -> None:
-    """Give a local session those of the `LOCAL_DEFAULTS` that its owner has not set."""
-    if is_local(spark):
-        for setting, value in LOCAL_DEFAULTS.items():
-            if spark.conf.get(setting, None) is None:
-                spark.conf.set(setting, value)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session is configured to shuffle into."""
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's `shuffle_width` for the length of a block; None leaves it as it is."""
-    configured = shuffle_width(spark)
-    spark.conf.set(SHUFFLE_SETTING, partitions or configured)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_SETTING, configured)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

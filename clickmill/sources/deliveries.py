@@ -2,10 +2,14 @@
 
 Each delivery is one partition, written once. Repeating a delivery is therefore harmless, the
 cost of a write follows the delivery and not the table, and earlier states stay readable.
+
+Folding rewrites the newest partitions as one, with which a new log of partitions begins. Only the
+newest log is listed, so files and listings follow a table's size and not its age.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.changes import BEFORE_UPDATE, DELETE, diff
+from clickmill.operators.ordering import first_per_group
+from clickmill.session import shuffle_width
 from clickmill.sources import files
 from clickmill.sources.warehouse import (
-    ANY_FILE_AGE,
     COMPLETE_MARKER,
+    TARGET_FILE_BYTES,
     TableSpec,
     Warehouse,
     sql_text,
@@ -28,133 +34,214 @@ from clickmill.sources.warehouse import (
 
 FOLD_AFTER_DELIVERIES = 32
 
-_PART_PATH = re.compile(r"/log(\d+)/delivery_id=(-?\d+)/attempt=(\w+)/\w+$")
+_PART_PATH = re.compile(r"/log=(\d+)/through=(-?\d+)/attempt=(\d+)_(\d+)_(\w+)/\w+$")
 
 
 class _Part(NamedTuple):
-    """One write. Every attempt has its own folder, so an interrupted one is in nobody's way."""
+    """One write. Every attempt has its own folder, so an interrupted one is in nobody's way.
 
-    log: int
-    delivery_id: int
-    attempt: str
+    It holds the deliveries after the part before it, `through` its own number. A fold `follows`
+    the first part of an earlier log, or holds the whole table if that is 0.
+    """
 
-    @property
-    def subfolder(self) -> str:
-        return f"delivery_id={self.delivery_id}/attempt={self.attempt}"
+    log: int
+    through: int
+    follows: int
+    buckets: int
+    attempt: str = ""
 
 
 class DeliveryTable:
-    """Rows that are only ever added: the table `<name>_log<number>` behind the view `<name>`."""
+    """Rows that are only ever added: the table `<name>_log<number>` behind the view `<name>`.
+
+    A table with `bucket_by` gets a bucket for each shuffle partition of the session that starts
+    it, or that last folded all of it.
+    """
 
     bookkeeping_columns: dict[str, str] = {}
+    visible_if = "true"
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.warehouse = warehouse
         self.spec = spec
         self.name = warehouse.name_of(spec.name)
-        columns = {**spec.columns, **self.bookkeeping_columns}
+        columns = {**spec.columns, **self.bookkeeping_columns, "delivery_id": "bigint"}
         # Late events touch most days, so a folder per delivery and day would mean tiny files.
         self._file_spec = replace(spec, columns=columns, partition_by=())
         self._log_spec = replace(
-            spec, columns={**columns, "delivery_id": "bigint"}, partition_by=("delivery_id",)
+            spec, columns={**columns, "through": "bigint"}, partition_by=("through",)
         )
 
     def append(self, rows: DataFrame, delivery_id: int) -> None:
         """Store one delivery, unless it is stored already. Numbers must rise."""
         parts = self._live_parts()
-        if any(part.delivery_id == delivery_id for part in self._parts()):
+        if parts and delivery_id <= parts[-1].through:
+            holder = next(part for part in parts if part.through >= delivery_id)
+            if holder.through != delivery_id and not self._is_fold(holder, parts):
+                raise ValueError(f"{self.name} is already past delivery {delivery_id}")
             # The run that stored it may have ended before it told the catalog.
             self.publish()
-        elif parts and delivery_id < parts[-1].delivery_id:
-            raise ValueError(f"{self.name} is already past delivery {delivery_id}")
-        else:
-            written = self._write(rows, parts[-1].log if parts else 1, delivery_id)
-            self._register(written.log, [written], earlier=parts)
+            return
+        if sum(part.log == parts[-1].log for part in parts) >= FOLD_AFTER_DELIVERIES:
+            self.fold()
+            parts = self._live_parts()
+        place = _Part(parts[-1].log if parts else 1, delivery_id, 0, self._buckets(parts))
+        written = self._write(rows.withColumn("delivery_id", F.lit(delivery_id)), place)
+        self._publish([*parts, written])
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it was after the delivery `through`."""
-        return self.history(through).select(*self.spec.columns)
+        parts = self._live_parts(through)
+        return self._current(self._scan(parts), parts).select(*self.spec.columns)
 
-    def history(self, through: int | None = None) -> DataFrame:
-        """The stored rows, each with the `delivery_id` that wrote it."""
-        if parts := self._live_parts(through):
-            return self._scan(parts)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._log_spec.columns.items())
-        return self.warehouse.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    def history(self, after: int | None = None) -> DataFrame:
+        """What the deliveries `after` one have stored, with its bookkeeping and `delivery_id`."""
+        parts = [part for part in self._live_parts() if after is None or part.through > after]
+        return self._scan(parts).filter("true" if after is None else f"delivery_id > {after}")
 
     def read_delivery(self, delivery_id: int) -> DataFrame:
-        """The rows that one delivery wrote."""
-        parts = [part for part in self._parts() if part.delivery_id == delivery_id]
+        """The rows that one delivery wrote, with their bookkeeping."""
+        parts = [part for part in self._live_parts() if part.through >= delivery_id]
         if not parts:
             raise LookupError(f"{self.name} holds no delivery {delivery_id}")
-        return self._scan(parts[:1]).drop("delivery_id")
+        return self._scan(parts[:1]).filter(f"delivery_id = {delivery_id}").drop("delivery_id")
 
-    def read_stream(self) -> DataFrame:
-        """The deliveries that are complete now, as a stream that skips those it has seen."""
-        complete = ",".join(part.subfolder for part in self._parts())
-        pattern = f"{self._log_folder(1)}/{{{complete}}}"
-        reader = self.warehouse.spark.readStream.schema(self._file_spec.schema)
-        return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).parquet(pattern)
+    def matching(self, keys: DataFrame, through: int) -> DataFrame:
+        """What was stored `through` a delivery under the `bucket_by` values that `keys` holds.
+
+        Only the keys are shuffled. Each bucket's files stream past its keys, unsorted and
+        unmoved, and the plan is the same for any number of keys.
+        """
+        parts = self._live_parts(through)
+        if not parts:
+            return self._scan(parts)
+        # Only the catalog tells Spark that files are buckets.
+        stored = self.warehouse.spark.table(self._register(parts)).filter(f"through <= {through}")
+        wanted = keys.select(*self.spec.bucket_by).distinct()
+        wanted = wanted.repartition(parts[-1].buckets, *wanted.columns).hint("shuffle_hash")
+        return self._latest(stored.join(wanted, wanted.columns, "left_semi").drop("through"))
 
     def last_delivery(self) -> int | None:
         """The number of the newest complete delivery, if there is one."""
-        return max((part.delivery_id for part in self._parts()), default=None)
-
-    def has_deliveries_before(self, delivery_id: int) -> bool:
-        """False for a table's first delivery, which has nothing to be compared with."""
-        return any(part.delivery_id < delivery_id for part in self._parts())
+        return max((part.through for part in self._live_parts()), default=None)
 
     def publish(self) -> None:
         """Make the catalog show the complete deliveries, for those who read the table by name."""
+        self._publish(self._live_parts())
+
+    def fold(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the deliveries since the last fold as files of about `file_bytes`.
+
+        Earlier folds are taken in as long as their files are small or they are at most twice as
+        large as what is being folded. So a row is rewritten a logarithmic number of times.
+        """
         parts = self._live_parts()
-        self._register(parts[0].log if parts else 1, parts)
+        if not parts or self._is_fold(parts[-1], parts):
+            return
+        kept, size = list(parts), 0
+        while kept:
+            more, file_count = files.size_of(self.warehouse.spark, self._folder(kept[-1]))
+            begins_log = len(kept) == 1 or kept[-2].log != kept[-1].log
+            has_small_files = more < file_count * file_bytes / 4 and not self.spec.bucket_by
+            if size and begins_log and more > max(2 * size, file_bytes) and not has_small_files:
+                break
+            size += more
+            kept.pop()
+
+        rows = self._latest(self._scan(parts[len(kept) :]), is_whole=not kept)
+        file_count = math.ceil(size / file_bytes) or 1
+        follows = kept[-1].log if kept else 0
+        place = _Part(parts[-1].log + 1, parts[-1].through, follows, self._buckets(kept))
+        self._write(rows if place.buckets else rows.repartition(file_count), place)
+        self.publish()
 
-    def superseded_folders(self) -> list[str]:
-        """The logs that have been folded into a later one."""
-        return [self._log_folder(log) for log in sorted({part.log for part in self._parts()})[:-1]]
+    def live_folders(self) -> list[str]:
+        """The folders that readers of the table read now."""
+        return [self._folder(part) for part in self._live_parts()]
 
-    def _write(self, rows: DataFrame, log: int, delivery_id: int) -> _Part:
-        part = _Part(log, delivery_id, uuid.uuid4().hex)
-        table_writer(rows, self._file_spec).save(self._folder(part))
+    def superseded_folders(self) -> list[str]:
+        """The folders that have been folded, which only readers of earlier states still need."""
+        live = self._live_parts()
+        return [self._folder(part) for part in self._parts("*") if part not in live]
+
+    def _latest(self, stored: DataFrame, is_whole: bool = True) -> DataFrame:
+        """The `stored` rows that no later one has replaced."""
+        return stored
+
+    def _current(self, stored: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        return (self._latest(stored) if len(parts) > 1 else stored).filter(self.visible_if)
+
+    def _view_query(self, log: str) -> str:
+        return f"SELECT {', '.join(self.spec.columns)} FROM {log} WHERE {self.visible_if}"
+
+    def _buckets(self, earlier: Sequence[_Part]) -> int:
+        if earlier:
+            return earlier[-1].buckets
+        return shuffle_width(self.warehouse.spark) if self.spec.bucket_by else 0
+
+    @staticmethod
+    def _is_fold(part: _Part, parts: Sequence[_Part]) -> bool:
+        return part.log > 1 and part == next(other for other in parts if other.log == part.log)
+
+    def _write(self, rows: DataFrame, place: _Part) -> _Part:
+        part = place._replace(attempt=uuid.uuid4().hex)
+        writer = table_writer(rows, self._file_spec, part.buckets)
+        if part.buckets:
+            # Spark writes buckets only for a named table. Dropping the name leaves the files.
+            name = f"{self.name}_{part.attempt}"
+            writer.saveAsTable(name, path=self._folder(part))
+            rows.sparkSession.sql(f"DROP TABLE {name}")
+        else:
+            writer.save(self._folder(part))
         return part
 
-    def _register(self, log: int, parts: Sequence[_Part], earlier: Sequence[_Part] = ()) -> None:
-        """Add `parts` to the catalog, and the `earlier` ones if the table is new to it."""
-        table = f"{self.name}_log{log}"
-        if self.warehouse.create_table(table, self._log_spec, self._log_folder(log)):
-            parts = [*earlier, *parts]
+    def _publish(self, parts: Sequence[_Part]) -> None:
+        self.warehouse.create_view(self.name, self.spec, self._view_query(self._register(parts)))
+
+    def _register(self, parts: Sequence[_Part]) -> str:
+        """Make sure that the catalog's table of the newest log has `parts`, and name it."""
+        log = parts[-1].log if parts else 1
+        # Before its first delivery a table has no number of buckets, so that log has its own name.
+        table = f"{self.name}_log{log if parts else 0}"
+        buckets = parts[-1].buckets if parts else 0
+        self.warehouse.create_table(table, self._log_spec, self._log_folder(f"{log:08}"), buckets)
         partitions = " ".join(
-            f"PARTITION (delivery_id = {part.delivery_id}) LOCATION {sql_text(self._folder(part))}"
+            f"PARTITION (through = {part.through}) LOCATION {sql_text(self._folder(part))}"
             for part in parts
         )
         if partitions:
             self.warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        self.warehouse.create_view(self.name, self.spec, self._current_rows(table))
-
-    def _current_rows(self, log: str) -> str:
-        return f"SELECT {', '.join(self.spec.columns)} FROM {log}"
+        return table
 
-    def _log_folder(self, log: int | str) -> str:
-        return f"{self.warehouse.location}/{self.spec.name}/log{log}"
+    def _log_folder(self, log: str) -> str:
+        return f"{self.warehouse.location}/{self.spec.name}/log={log}"
 
     def _folder(self, part: _Part) -> str:
-        return f"{self._log_folder(part.log)}/{part.subfolder}"
+        attempt = f"{part.follows}_{part.buckets}_{part.attempt}"
+        return f"{self._log_folder(f'{part.log:08}')}/through={part.through}/attempt={attempt}"
 
-    def _parts(self) -> list[_Part]:
-        """The complete writes, oldest first."""
-        pattern = f"{self._log_folder('*')}/*/*/{COMPLETE_MARKER}"
-        names = (_PART_PATH.search(marker) for marker in files.glob(self.warehouse.spark, pattern))
-        return sorted(_Part(int(name[1]), int(name[2]), name[3]) for name in names)
+    def _parts(self, log: str) -> list[_Part]:
+        """The complete writes of a log, oldest first."""
+        markers = files.glob(self.warehouse.spark, f"{self._log_folder(log)}/*/*/{COMPLETE_MARKER}")
+        names = (_PART_PATH.search(marker).groups() for marker in markers)
+        return sorted(_Part(*map(int, numbers), attempt) for *numbers, attempt in names)
 
     def _live_parts(self, through: int | None = None) -> list[_Part]:
-        """The writes that make up the table after the delivery `through`: those of one log."""
-        parts = [part for part in self._parts() if through is None or part.delivery_id <= through]
-        return [part for part in parts if part.log == parts[-1].log]
+        """The writes that make up the table after the delivery `through`, oldest first."""
+        for folder in files.glob_backwards(self.warehouse.spark, self._log_folder("*")):
+            written = self._parts(folder.rpartition("=")[2])
+            if parts := [part for part in written if through is None or part.through <= through]:
+                while parts[0].follows:
+                    parts.insert(0, self._parts(f"{parts[0].follows:08}")[0])
+                return parts
+        return []
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.warehouse.spark.read.schema(f"{self._log_spec.schema}, attempt string")
-        reader = reader.option("basePath", self._log_folder(parts[0].log))
-        return reader.parquet(*map(self._folder, parts)).drop("attempt")
+        spark, columns = self.warehouse.spark, self._file_spec.columns
+        if not parts:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return spark.read.schema(self._file_spec.schema).parquet(*map(self._folder, parts))
 
 
 class UpsertTable(DeliveryTable):
@@ -162,50 +249,35 @@ class UpsertTable(DeliveryTable):
 
     Parquet cannot be changed in place, and one late event per day would have every partition
     rewritten. So a delivery holds only the rows that changed, and readers take each key's latest.
+    Filters and semi joins on key columns reach the scan, before the latest rows are chosen.
     """
 
     bookkeeping_columns = {"is_deleted": "boolean"}
+    visible_if = "NOT is_deleted"
 
     def upsert(self, rows: DataFrame, delivery_id: int, delete_if: str = "false") -> None:
         """Insert `rows`, replacing stored rows with the same key.
 
         A row that satisfies the SQL condition `delete_if` removes its key instead.
         """
-        self._store(rows.withColumn("is_deleted", F.expr(delete_if)), delivery_id)
+        self.append(rows.withColumn("is_deleted", F.expr(delete_if)), delivery_id)
 
     def replace(self, stale: DataFrame, rows: DataFrame, delivery_id: int) -> None:
         """Put `rows` in the place of the stored rows `stale`. Only differences are written."""
         changes = diff(stale, rows.select(*self.spec.columns), self.spec.key)
         outcomes = changes.filter(F.col("change_type") != BEFORE_UPDATE)
-        self._store(outcomes.withColumn("is_deleted", F.col("change_type") == DELETE), delivery_id)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table now, or as it was after the delivery `through`.
+        self.append(outcomes.withColumn("is_deleted", F.col("change_type") == DELETE), delivery_id)
 
-        Filters and semi joins on key columns reach the scan, before the latest rows are chosen.
-        """
-        history = self.history(through)
-        if len(self._live_parts(through)) <= 1:
-            return history.filter("NOT is_deleted").select(*self.spec.columns)
-        return self.warehouse.spark.sql(self._current_rows("{log}"), log=history)
-
-    def fold(self) -> None:
-        """Start a new log from the current rows, so that readers skip those that were replaced."""
-        newest = self._parts()[-1]
-        current = self.read().withColumn("is_deleted", F.lit(False))
-        self._write(current, newest.log + 1, newest.delivery_id)
-        self.publish()
-
-    def _store(self, rows: DataFrame, delivery_id: int) -> None:
-        self.append(rows, delivery_id)
-        if len(self._live_parts()) > FOLD_AFTER_DELIVERIES:
-            self.fold()
+    def _latest(self, stored: DataFrame, is_whole: bool = True) -> DataFrame:
+        """A deletion has to stay for as long as there are older rows that it hides."""
+        latest = first_per_group(stored, self.spec.key, [F.desc("delivery_id")])
+        return latest.filter(self.visible_if) if is_whole else latest
 
-    def _current_rows(self, log: str) -> str:
+    def _view_query(self, log: str) -> str:
         return f"""
             SELECT {", ".join(self.spec.columns)}
             FROM (
                 SELECT *, row_number() OVER (
                     PARTITION BY {", ".join(self.spec.key)} ORDER BY delivery_id DESC) AS age
                 FROM {log})
-            WHERE age = 1 AND NOT is_deleted"""
+            WHERE age = 1 AND {self.visible_if}"""

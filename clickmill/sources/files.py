@@ -16,18 +16,34 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """`path` as the operating system knows it, or None if it lies on other storage."""
-    location = qualified(spark, path)
-    return location.removeprefix("file:") if location.startswith("file:") else None
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`. Meant for version markers, not for data files."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return [match.getPath().toString() for match in file_system.globStatus(hadoop_path) or ()]
 
 
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Like `glob`, from the last name to the first, fetching only as many as are asked for."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or ()
+    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
+
+
+def size_of(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The bytes and the number of the data files in a complete folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength(), summary.getFileCount() - 1
+
+
+def date_in_task_order(spark: SparkSession, folder: str) -> None:
+    """Date the files of one write by the numbers of their tasks, for streams to follow."""
+    file_system, pattern = _resolve(spark, f"{folder}/part-*")
+    for match in file_system.globStatus(pattern):
+        path = match.getPath()
+        file_system.setTimes(path, (int(path.getName().split("-")[1]) + 1) * 1_000, -1)
+
+
 def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The columns that name the subfolders of a written table, outermost first."""
     file_system, pattern = _resolve(spark, f"{folder}/*=*")

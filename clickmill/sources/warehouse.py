@@ -14,10 +14,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill.session import shuffle_width
 from clickmill.sources import files
 
 COMPLETE_MARKER = "_SUCCESS"
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -27,7 +30,8 @@ class TableSpec:
     """What a stored table holds and how its files are laid out.
 
     `partition_by` columns become folders. `sort_by` columns order the rows inside each file, so
-    that filters on them can skip most of it. `key` identifies a row, where one does.
+    that filters on them can skip most of it. `key` identifies a row, where one does. A table of
+    deliveries is stored in buckets of its `bucket_by` columns, and joins on them without a shuffle.
     """
 
     name: str
@@ -37,6 +41,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -97,14 +102,16 @@ class Warehouse:
         """Where a stream records what it has processed."""
         return f"{self.location}/progress/{stream}"
 
-    def create_table(self, name: str, spec: TableSpec, folder: str) -> bool:
+    def create_table(self, name: str, spec: TableSpec, folder: str, buckets: int = 0) -> bool:
         """Register `folder` as the table `name`. False if the catalog knows the name already."""
         if self.spark.catalog.tableExists(name):
             return False
         files.make_folder(self.spark, folder)
         partitions = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        clustering = f"CLUSTERED BY ({', '.join(spec.bucket_by)}) INTO {buckets} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE {name} ({spec.schema}) USING parquet {partitions} "
+            f"CREATE TABLE {name} ({spec.schema}) USING parquet "
+            f"{partitions} {clustering if buckets else ''} "
             f"LOCATION {sql_text(folder)} {spec.description}"
         )
         return True
@@ -114,21 +121,38 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} {spec.description} AS {query}")
 
 
-def table_writer(rows: DataFrame, spec: TableSpec) -> DataFrameWriter:
+def table_writer(rows: DataFrame, spec: TableSpec, buckets: int = 0) -> DataFrameWriter:
     """A writer that gives `rows` the columns and file layout of `spec`."""
     rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in spec.columns.items()))
     if spec.partition_by:
         # One file per small partition, and as many tasks as it takes for a large one.
         rows = rows.hint("rebalance", *spec.partition_by)
-    if spec.sort_by:
-        rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+    if buckets:
+        writer = rows.repartition(buckets, *spec.bucket_by).write.bucketBy(buckets, *spec.bucket_by)
+        writer = writer.sortBy(*(spec.sort_by or spec.bucket_by))
+    elif spec.sort_by:
+        writer = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by).write
+    else:
+        writer = rows.write
     return (
-        rows.write.format("parquet")
+        writer.format("parquet")
         .partitionBy(*spec.partition_by)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
 
 
+def stream_files(
+    spark: SparkSession, folder: str, schema: str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files of a folder as a stream, oldest first, in micro-batches of bounded size.
+
+    By default a micro-batch takes one full-sized file for each shuffle partition.
+    """
+    limit = bytes_per_batch or shuffle_width(spark) * TARGET_FILE_BYTES
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, **ANY_FILE_AGE)
+    return reader.parquet(folder)
+
+
 class SnapshotTable:
     """A table that each refresh replaces as a whole.
 
@@ -230,8 +254,5 @@ class StreamTable:
         return self.warehouse.spark.table(self.name)
 
     def read_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its new rows, optionally in micro-batches of limited size."""
-        reader = self.warehouse.spark.readStream.schema(self.spec.schema).options(**ANY_FILE_AGE)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.folder)
+        """The table as a stream of its new rows, in micro-batches as those of `stream_files`."""
+        return stream_files(self.warehouse.spark, self.folder, self.spec.schema, bytes_per_batch)

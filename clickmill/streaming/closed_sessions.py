@@ -1,26 +1,27 @@
 """Emit each session once, soon after it closes, for consumers that cannot take revisions.
 
-A watermark bounds the state, but has two dangers: one clock that runs ahead closes everybody's
-sessions, and late rows vanish without a trace. So a first stream screens the events and stores
-each with the reason, if any, for setting it aside. A second one aggregates those it admitted.
+The stream's only state is the feed clock: the latest event time that a server has vouched for.
+Each micro-batch stores its events, with the reason if any is set aside, moves that clock, and
+sums up the half hours that it has left behind. Unlike with a watermark, one device clock that
+runs ahead cannot close everybody's sessions, and no late row vanishes without a trace.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.clock import SESSION_SECONDS, window_start
+from clickmill.functions.clock import FIRST_SECOND, SESSION_SECONDS, window_start
 from clickmill.operators.expectations import keep_passing
 from clickmill.plans import gold
-from clickmill.plans.layers import COPY_PRECEDENCE, SILVER_RULES, as_events
-from clickmill.session import shuffling_into
+from clickmill.plans.layers import SILVER_RULES, as_events, deduplicate, to_bronze
 from clickmill.sources.deliveries import DeliveryTable
-from clickmill.sources.warehouse import StreamTable, TableSpec, Warehouse
+from clickmill.sources.warehouse import TableSpec, Warehouse, stream_files
 from clickmill.streaming.micro_batches import for_each_micro_batch
-from clickmill.tables import SILVER_EVENTS, USER_SESSIONS
+from clickmill.tables import RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 
 SCREENED_EVENTS = TableSpec(
     name="screened_events",
@@ -31,8 +32,8 @@ SCREENED_EVENTS = TableSpec(
 
 FEED_CLOCK = TableSpec(
     name="screened_events_clock",
-    columns={"newest_second": "bigint"},
-    comment="The latest admitted event time after each micro-batch",
+    columns={"newest_second": "bigint", "oldest_open_batch": "bigint"},
+    comment="After each micro-batch, the feed clock and the first one with events of open sessions",
     quality="silver",
 )
 
@@ -52,68 +53,74 @@ class Patience:
     lateness: int = 3_600
     clock_error: int = 300
 
-    @property
-    def watermark_delay(self) -> int:
-        """Long enough that a feed in arrival order never finds a session closed too early."""
-        return self.lateness + self.clock_error
+    def is_open(self, feed_clock: int | None) -> Column:
+        """True for the events whose session a feed in order of arrival could still add to."""
+        if feed_clock is None:
+            return F.lit(True)
+        second = max(feed_clock - self.lateness - self.clock_error, FIRST_SECOND)
+        first_open = F.timestamp_seconds(F.lit(second - second % SESSION_SECONDS))
+        return F.col("event_timestamp") >= first_open
 
 
 def close_sessions(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    raw_folder: str,
+    clock: datetime | None = None,
     patience: Patience = Patience(),
-    state_stores: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> None:
-    """Screen the new rows of a bronze stream, then append the sessions that they close.
+    """Screen the unseen files of a raw table, and append the sessions that they close.
 
-    The first run fixes the number of `state_stores`, by default one per shuffle partition.
+    A micro-batch handles `bytes_per_batch` of those files and the events of the sessions that
+    were open before it, however long the backlog is.
     """
-    screened = DeliveryTable(warehouse, SCREENED_EVENTS)
-    clock = DeliveryTable(warehouse, FEED_CLOCK)
-    admitted = F.col("set_aside_as").isNull()
-
-    def screen(events: DataFrame, number: int) -> None:
-        newest_second = clock.read_delivery(number - 1).first().newest_second if number else None
-        newest = F.lit(newest_second).cast("bigint")
-        screened.append(events.withColumn("set_aside_as", _objection(newest, patience)), number)
-        latest = F.greatest(F.max(F.unix_seconds("event_timestamp")), newest)
-        kept = screened.read_delivery(number).filter(admitted)
-        clock.append(kept.agg(latest.alias("newest_second")), number)
-
-    valid = keep_passing(as_events(bronze), SILVER_RULES)
-    for_each_micro_batch(warehouse, SCREENED_EVENTS.name, valid, screen)
-    if screened.last_delivery() is not None:
-        sessions = _watermarked_sessions(screened.read_stream().filter(admitted), patience)
-        with shuffling_into(warehouse.spark, state_stores):
-            closing = StreamTable(warehouse, CLOSED_SESSIONS).append(sessions)
-        closing.awaitTermination()
-
-
-def _objection(newest_second: Column, patience: Patience) -> Column:
-    """Why an event is set aside, judged by the servers' clocks and not the device's; or null."""
-    arrival = F.unix_seconds(F.least("generation_time", "ingestion_timestamp"))
-    session_end = F.unix_seconds(window_start("event_timestamp")) + SESSION_SECONDS
-    return (
-        F.when(F.col("generation_time").isNull(), "unknown_arrival")
-        .when(F.unix_seconds("event_timestamp") > arrival + patience.clock_error, "clock_ahead")
-        .when(arrival >= session_end + patience.lateness, "too_late")
-        .when(session_end <= newest_second - patience.watermark_delay, "session_closed")
+    screened, clocks, closed = (
+        DeliveryTable(warehouse, spec) for spec in (SCREENED_EVENTS, FEED_CLOCK, CLOSED_SESSIONS)
     )
 
+    def advance(events: DataFrame, number: int) -> None:
+        before, oldest_open = clocks.read_delivery(number - 1).first() if number else (None, 0)
+        judged, now = _screen(events, before, patience)
+        screened.append(judged, number)
+        admitted = screened.history(after=oldest_open - 1).filter("set_aside_as IS NULL")
+        closing = admitted.filter(patience.is_open(before) & ~patience.is_open(now))
+        closed.append(gold.user_sessions(deduplicate(closing)), number)
+        state = admitted.filter(patience.is_open(now)).agg(
+            F.lit(now).alias("newest_second"),
+            F.coalesce(F.min("delivery_id"), F.lit(number + 1)).alias("oldest_open_batch"),
+        )
+        clocks.append(state, number)
+
+    raw = stream_files(warehouse.spark, raw_folder, RAW_EVENTS.schema, bytes_per_batch)
+    valid = keep_passing(as_events(to_bronze(raw, clock)), SILVER_RULES)
+    for_each_micro_batch(warehouse, SCREENED_EVENTS.name, valid, advance)
+
+
+def _screen(
+    events: DataFrame, before: int | None, patience: Patience
+) -> tuple[DataFrame, int | None]:
+    """Add `set_aside_as`, and give the feed clock after these events.
 
-def _watermarked_sessions(events: DataFrame, patience: Patience) -> DataFrame:
-    """Two windowed aggregates, copies to events to sessions. Both reduce before shuffling."""
-    nulls_last = (part for name in COPY_PRECEDENCE for part in (F.isnull(name), F.col(name)))
-    window = F.window("event_timestamp", f"{SESSION_SECONDS} seconds")
-    summaries = (
-        events.withWatermark("event_timestamp", f"{patience.watermark_delay} seconds")
-        .groupBy(window, "row_hash", "user_id", "event_type")
-        .agg(
-            F.min_by("platform", F.struct(*nulls_last)).alias("platform"),
-            F.min("event_timestamp").alias("event_timestamp"),
+    A record that names no arrival came while the feed clock went through this micro-batch. It is
+    judged at the moment of that span which is nearest to its own time, and never moves the clock.
+    """
+    second = F.unix_seconds("event_timestamp")
+    session_end = F.unix_seconds(window_start("event_timestamp")) + SESSION_SECONDS
+
+    def objection(arrival: Column) -> Column:
+        return (
+            F.when(arrival.isNull(), "unknown_arrival")
+            .when(second > arrival + patience.clock_error, "clock_ahead")
+            .when(arrival >= session_end + patience.lateness, "too_late")
+            .when(~patience.is_open(before), "session_closed")
         )
-        .groupBy("window", "user_id", "platform")
-        .agg(*gold.session_figures())
-        .withColumn("session_start", F.col("window.start"))
-    )
-    return gold.describe_sessions(summaries)
+
+    arrived = F.least("generation_time", "ingestion_timestamp")
+    arrival = F.when(F.col("generation_time").isNotNull(), F.unix_seconds(arrived))
+    timely = events.filter(objection(arrival).isNull())
+    oldest, newest = timely.agg(F.min(second), F.max(second)).first()
+    start = oldest if before is None else before
+    now = start if newest is None else max(start, newest)
+    if now is not None:
+        arrival = F.coalesce(arrival, F.least(F.greatest(second, F.lit(start)), F.lit(now)))
+    return events.withColumn("set_aside_as", objection(arrival)), now

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -12,12 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.operators.expectations import Rule, count_outcomes
 from clickmill.plans.layers import BRONZE_RULES, to_bronze
+from clickmill.session import side_by_side
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import StreamTable, TableSpec, Warehouse
 from clickmill.streaming.micro_batches import for_each_micro_batch
 from clickmill.tables import BRONZE_EVENTS, RAW_EVENTS
 
-RULE_FAILURES = "bronze_rule_failures"
+BRONZE_RULE_COUNTS = TableSpec(
+    name="bronze_rule_counts",
+    columns={"rule_name": "string", "passed_rows": "bigint", "failed_rows": "bigint"},
+    comment="How the raw rows of each bronze delivery fared under each bronze rule",
+    quality="bronze",
+)
 
 RULE_METRICS = TableSpec(
     name="bronze_rule_metrics",
@@ -45,22 +50,32 @@ def start_bronze(
     clock: datetime | None = None,
     rules: Sequence[Rule] = BRONZE_RULES,
 ) -> StreamingQuery:
-    """Start appending the usable rows of a raw stream to the bronze table.
+    """Start appending the usable rows of a raw stream to the bronze table."""
+    return StreamTable(warehouse, BRONZE_EVENTS).append(to_bronze(raw, clock, rules))
+
 
-    The rules' failures are counted on the way, for `rule_failures` and for Spark's listeners.
+def deliver_bronze(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    clock: datetime | None = None,
+    rules: Sequence[Rule] = BRONZE_RULES,
+) -> None:
+    """Store each micro-batch of a raw stream as a delivery of bronze, with its rule counts.
+
+    Unlike the table of `start_bronze`, this one can be compacted while others follow it. Use one
+    of the two in a warehouse.
     """
-    failures = [F.count_if(rule.fails()).alias(rule.name) for rule in rules]
-    counted = raw.observe(RULE_FAILURES, *failures) if failures else raw
-    return StreamTable(warehouse, BRONZE_EVENTS).append(to_bronze(counted, clock, rules))
-
-
-def rule_failures(loading: StreamingQuery) -> Counter[str]:
-    """How many rows failed each rule in the recent micro-batches of `start_bronze`."""
-    failures: Counter[str] = Counter()
-    for progress in loading.recentProgress:
-        if RULE_FAILURES in progress.observedMetrics:
-            failures.update(progress.observedMetrics[RULE_FAILURES].asDict())
-    return failures
+    bronze = DeliveryTable(warehouse, BRONZE_EVENTS)
+    counts = DeliveryTable(warehouse, BRONZE_RULE_COUNTS)
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        side_by_side(
+            warehouse.spark,
+            lambda: bronze.append(to_bronze(rows, clock, rules), number),
+            lambda: counts.append(count_outcomes(rows, rules), number),
+        )
+
+    for_each_micro_batch(warehouse, BRONZE_EVENTS.name, raw, deliver)
 
 
 def load_backlog(warehouse: Warehouse, landed: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.session import shared_folder
-from clickmill.sources.files import temporary_folder
+from clickmill.sources.files import date_in_task_order, temporary_folder
 from clickmill.sources.warehouse import ANY_FILE_AGE
 
 INSTALMENTS = 3
@@ -38,6 +39,20 @@ def replay(raw: DataFrame, instalments: int = INSTALMENTS) -> Iterator[DataFrame
             yield reader.parquet(f"{feed}/instalment={{{released}}}")
 
 
+@contextmanager
+def in_arrival_order(raw: DataFrame) -> Iterator[str]:
+    """A folder with a copy of `raw`, whose files a stream takes in the order of their arrival.
+
+    A record without a `generation_time` is placed by the time of its event.
+    """
+    spark = raw.sparkSession
+    arrival = F.coalesce(F.unix_seconds("generation_time"), "event_date")
+    with temporary_folder(spark, shared_folder(spark)) as feed:
+        raw.repartitionByRange(arrival, "event_id").write.parquet(feed, mode="append")
+        date_in_task_order(spark, feed)
+        yield feed
+
+
 def _instalment(raw: DataFrame, count: int) -> Column:
     """Each row's instalment from 0: how many of the quantiles of arrival lie before its own."""
     arrival = "unix_micros(generation_time)"

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.plans.layers import to_silver
 from clickmill.queries.inputs import scratch_namespace
-from clickmill.session import build_session
+from clickmill.session import LOCAL_TUNING, build_session
 from clickmill.sources.warehouse import Warehouse
 from tests import awkward, events
 
 # Tiny inputs never repay a large heap, large sort buffers or the optimizing compiler.
 SMALL_DATA_SETTINGS = {
+    **LOCAL_TUNING,
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "1m",

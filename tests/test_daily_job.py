@@ -13,9 +13,13 @@ import pytest
 
 from clickmill import cli
 from clickmill.jobs.daily import DailyJob, JobSettings
+from clickmill.jobs.land import land_new_batches
+from clickmill.jobs.run_log import receive_changes
 from clickmill.plans import gold, runs
+from clickmill.plans.landing_audits import backlog
 from clickmill.plans.layers import TimeRange
 from clickmill.queries.inputs import scratch_namespace
+from clickmill.sources.landing import list_entries
 from clickmill.streaming.ingest import start_raw
 from tests import events
 from tests.events import LOADED_AT, MORNING, TEN, Event
@@ -111,15 +115,69 @@ def test_failed_ingestion_stops_the_job_and_a_restart_doubles_nothing(spark, job
 def test_optional_time_rule_keeps_wrong_clocks_out_of_bronze(spark, job_settings):
     land(job_settings, "0000", [Event(event_date=TEN + second) for second in (-1, 0, 59, 60)])
     job = DailyJob(spark, replace(job_settings, allowed_times=TimeRange(TEN, TEN + 60)))
-    assert job.ingest()["event_date_in_range"] == 2
+    job.run()
+    assert ("event_date_in_range", 2) in tuples(job.rule_log.read(), "rule_name", "failed_rows")
     assert_same_rows(job.bronze.read().select("event_date"), [(TEN,), (TEN + 59,)])
 
 
-def test_each_run_counts_the_rows_that_its_rules_drop(spark, job_settings):
-    land(job_settings, "0000", [*MORNING, Event(None, action=None)])
-    job = DailyJob(spark, job_settings)
-    assert job.ingest() == {"user_id_not_null": 2, "action_not_null": 2, "event_date_exists": 1}
-    assert job.ingest() == {}
+@pytest.mark.parametrize("incremental", [False, True])
+def test_runs_log_rules_publish_changes_and_stay_compact(spark, job_settings, incremental):
+    options = {"files_per_batch": 1, "bytes_per_batch": 1, "file_bytes": 1 << 20}
+    settings = replace(job_settings, incremental=incremental, publish_changes=True, **options)
+    land(settings, "0000", [*MORNING, Event(None, action=None)])
+    first = run(spark, settings)
+    receive_changes(first.warehouse, "consumer")
+    states = [(first.raw.read(), first.bronze.read())]
+
+    land(settings, "0001", MORNING)
+    # A run that ends after loading leaves its rows to be counted by the next.
+    DailyJob(spark, replace(settings, clock=LOADED_AT + timedelta(hours=1))).ingest()
+    land(settings, "0002", [Event("u9"), Event("u9", uri=None)])
+    job = run(spark, settings, day=1)
+
+    counts = {
+        ("bronze", "user_id_not_null"): [(14, 2, 14, 2), (16, 1, 30, 3)],
+        ("bronze", "action_not_null"): [(14, 2, 14, 2), (16, 1, 30, 3)],
+        ("bronze", "event_date_exists"): [(15, 1, 15, 1), (16, 1, 31, 2)],
+        ("silver", "valid_action"): [(10, 1, 10, 1), (2, 0, 12, 1)],
+        ("silver", "event_id_not_null"): [(10, 1, 10, 1), (2, 0, 12, 1)],
+        ("silver", "uri_not_null"): [(10, 1, 10, 1), (1, 1, 11, 2)],
+    }
+    assert_same_rows(
+        job.rule_log.read(),
+        [
+            (day + 1, LOADED_AT + timedelta(day), *rule, *figures)
+            for rule, by_run in counts.items()
+            for day, figures in enumerate(by_run)
+        ],
+    )
+    for _ in range(2):
+        received = receive_changes(job.warehouse, "consumer").read()
+        assert_same_rows(
+            received.select("published_as", "change_type", "row_hash"),
+            job.silver.read().selectExpr("bigint(day(load_date))", "'insert'", "row_hash"),
+        )
+
+    for table in (job.bronze, job.sessions, job.daily):
+        assert len(table.read().inputFiles()) == 1
+    states.append((job.raw.read(), job.bronze.read()))
+    assert_same_rows(runs.ingest_log(states), [(1, 1, 16, 12, 16, 12), (2, 2, 17, 14, 33, 26)])
+    behind = runs.with_bronze_rows(job.daily.read(), job.bronze.read())
+    assert ("click", 3, 10) in tuples(behind, "event_type", "event_count", "bronze_rows")
+    totals = runs.rows_per_day(job.tables()).groupBy("table_name").sum("row_count", "event_count")
+    assert sorted(row[1:] for row in tuples(totals)) == [(5, 9), (6, 9), (9, 9), (26, 26)]
+
+
+def test_the_backlog_audit_reads_a_zone_of_landed_batches(spark, job_settings, tmp_path):
+    zone = tmp_path / "a zone"
+    job = DailyJob(spark, replace(job_settings, landing_path=str(zone)))
+    land_new_batches(events.raw(spark, [Event(file_index=0), Event(file_index=1)]), str(zone))
+    job.ingest()
+    land_new_batches(events.raw(spark, [Event()]), str(zone))
+    for expired in zone.glob("*0000.json/part-*"):
+        expired.unlink()
+    audit = backlog(list_entries(spark, str(zone)), job.raw.read()).orderBy("batch_folder")
+    assert tuples(audit, "status") == [("gone",), ("loaded",), ("waiting",)]
 
 
 @pytest.mark.parametrize("environment", ["dev", "prod"])
@@ -154,14 +212,17 @@ def test_commands_land_load_check_and_report(spark, settings_file, tmp_path, cap
     for command in ("daily", "reconcile", "quarantine"):
         cli.main([command, settings_file])
 
-    cli.main(["compact", settings_file, "bronze"])
     job = DailyJob(spark, JobSettings.from_file(settings_file))
-    compacted = spark.table(job.warehouse.name_of("bronze_events_compacted"))
-    assert_same_rows(compacted, job.bronze.read())
+    fragmented = job.bronze.read()
+    cli.main(["compact", settings_file])
+    assert_same_rows(spark.table(job.bronze.name), fragmented)
+    assert len(job.bronze.read().inputFiles()) == 1 < len(fragmented.inputFiles())
     assert spark.table(job.warehouse.name_of("quarantined_events")).count() == 6
 
     cli.main(["report", settings_file, "rejected_action_spellings"])
     assert "Click" in capsys.readouterr().out
+    cli.main(["rules", settings_file])
+    assert "valid_action" in capsys.readouterr().out
 
     output = str(tmp_path / "widgets")
     cli.main(["dashboard", settings_file, "--today=2024-01-04", "--platform", "--output", output])
@@ -174,7 +235,9 @@ def test_commands_land_load_check_and_report(spark, settings_file, tmp_path, cap
         cli.main(["reconcile", settings_file])
     for command in ("daily", "reconcile", "superseded"):
         cli.main([command, settings_file])
-    assert capsys.readouterr().out.split() == [f"{job.warehouse.location}/gold_daily_actions/v1"]
+    listed = capsys.readouterr().out.replace(f"{job.warehouse.location}/", "").split()
+    tables = [folder.partition("/through")[0] for folder in listed]
+    assert tables == ["bronze_events/log=00000001", "gold_daily_actions/v1"]
 
 
 def test_named_queries_can_be_listed_and_run(spark, awkward_data, capsys):

@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import ACTIONS, page_of
-from clickmill.jobs.dev_sample import is_sampled, store_dev_sample
+from clickmill.jobs.dev_sample import is_sampled
 from clickmill.models import anomalies, forecast, platforms, purchases, recommendations, segments
 from clickmill.operators import joins
 from clickmill.plans import gold, sketches
-from clickmill.queries import inputs
+from clickmill.queries import estimates, inputs
 from clickmill.queries.estimates import TRAIN_BEFORE
 from clickmill.security.policies import MASK_USER_ID
 from clickmill.session import stage
@@ -34,6 +34,12 @@ def silver(spark, data_root):
     return stage(inputs.silver(spark, str(data_root / "sf0.1")))
 
 
+@pytest.fixture
+def answer(spark, data_root):
+    """Run a named query on that sample."""
+    return lambda query: query(spark, str(data_root / "sf0.1"))
+
+
 def assert_close_counts(estimated, exact):
     assert estimated.keys() == exact.keys()
     for key, count in exact.items():
@@ -67,15 +73,30 @@ def test_user_sketches_stay_small_and_merge_into_any_period(spark):
         assert_close_counts({row[:2]: row[column] for row in periods}, counts)
 
 
-def test_duration_quantiles_are_within_half_a_percent_of_their_rank(silver):
+def test_estimated_users_are_within_five_percent(silver, answer):
+    daily = tuples(answer(estimates.approx_daily_unique_users))
+    exact = tuples(gold.daily_actions(silver))
+    assert_close_counts(*({row[:3]: row[3] for row in rows} for rows in (daily, exact)))
+
+    starts = "'day', event_date, 'week', trunc(event_date, 'week'), "
+    starts += "'month', trunc(event_date, 'month')"
+    periods = silver.selectExpr("*", f"stack(4, {starts}, 'all', NULL) AS (grain, start)")
+    buyers = F.count_distinct(F.expr("if(event_type = 'purchase', user_id, NULL)"))
+    exact = tuples(periods.groupBy("grain", "start").agg(F.count_distinct("user_id"), buyers))
+    rollup = tuples(answer(estimates.approx_unique_users_rollup))
+    for column in (2, 3):
+        assert_close_counts(*({row[:2]: row[column] for row in rows} for rows in (rollup, exact)))
+
+
+def test_duration_quantiles_are_within_half_a_percent_of_their_rank(silver, answer):
     sessions, durations = gold.user_sessions(silver), defaultdict(list)
     columns = ("platform", "session_status", "session_duration_seconds")
     for *group, seconds in tuples(sessions, *columns):
         durations[tuple(group)].append(seconds)
 
-    estimates = tuples(sketches.approx_duration_quantiles(sessions))
-    assert {row[:2]: row[2] for row in estimates} == {k: len(v) for k, v in durations.items()}
-    for platform, status, _, *quantiles in estimates:
+    found = tuples(answer(estimates.approx_session_duration_quantiles))
+    assert {row[:2]: row[2] for row in found} == {k: len(v) for k, v in durations.items()}
+    for platform, status, _, *quantiles in found:
         values = np.array(durations[platform, status])
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles):
             assert quantile in values
@@ -83,9 +104,9 @@ def test_duration_quantiles_are_within_half_a_percent_of_their_rank(silver):
             assert (values <= quantile).mean() >= share - 0.005
 
 
-def test_dev_sample_holds_all_masked_sessions_of_a_stable_tenth(warehouse, silver):
+def test_dev_sample_holds_all_masked_sessions_of_a_stable_tenth(silver, answer):
     sessions = gold.user_sessions(silver)
-    sample = tuples(store_dev_sample(warehouse, sessions))
+    sample = tuples(answer(estimates.sample_users_for_dev))
     everything = tuples(sessions.withColumn("user_id", MASK_USER_ID.apply("user_id")))
     chosen, users = {row[0] for row in sample}, len({row[0] for row in everything})
     assert abs(len(chosen) - users / 10) <= 1.5 * math.sqrt(users) + 1
@@ -95,8 +116,8 @@ def test_dev_sample_holds_all_masked_sessions_of_a_stable_tenth(warehouse, silve
     assert {user for (user,) in later.distinct().collect()} <= chosen
 
 
-def test_purchase_model_beats_the_base_rate_on_later_sessions(silver):
-    scored = purchases.score_later_sessions(silver, TRAIN_BEFORE)
+def test_purchase_model_beats_the_base_rate_on_later_sessions(silver, answer):
+    scored = answer(estimates.session_purchase_model)
     bought, predicted = np.array(tuples(scored, "has_purchase", "purchase_probability")).T
     earlier = gold.user_sessions(silver.filter(f"NOT {IS_HELD_OUT}"))
     base_rate = earlier.filter("purchase_count > 0").count() / earlier.count()
@@ -117,13 +138,12 @@ def test_purchase_model_does_not_see_the_purchases_it_predicts(silver):
     assert blind == pytest.approx({session: seeing[session] for session in blind}, abs=1e-6)
 
 
-def test_platform_model_is_mostly_right_without_seeing_held_out_platforms(silver):
+def test_platform_model_is_mostly_right_without_seeing_held_out_platforms(silver, answer):
     swapped = f"""CASE WHEN {IS_HELD_OUT} AND platform = 'web' THEN 'mobile'
                        WHEN {IS_HELD_OUT} AND platform = 'mobile' THEN 'web' ELSE platform END"""
-    honest, misled = (
-        tuples(platforms.infer_platforms(rows, TRAIN_BEFORE))
-        for rows in (silver, silver.withColumn("platform", F.expr(swapped)))
-    )
+    honest = tuples(answer(estimates.missing_platform_model))
+    misleading = silver.withColumn("platform", F.expr(swapped))
+    misled = tuples(platforms.infer_platforms(misleading, TRAIN_BEFORE))
     assert np.mean([row[1] == row[4] for row in honest if row[1]]) >= 0.75
     without_platform = gold.user_sessions(silver).filter("platform IS NULL")
     assert_same_rows([r[:3] for r in honest if r[1] is None], without_platform.select(*SESSION_KEY))
@@ -131,9 +151,9 @@ def test_platform_model_is_mostly_right_without_seeing_held_out_platforms(silver
     assert sorted(row[3] for row in misled) == pytest.approx(probabilities, abs=1e-6)
 
 
-def test_segments_are_tight_and_users_lie_nearest_to_their_own(silver):
+def test_segments_are_tight_and_users_lie_nearest_to_their_own(answer):
     columns = [f"{action}_share" for action in ACTIONS]
-    users = np.array(tuples(segments.user_segments(silver), *columns, "segment"))
+    users = np.array(tuples(answer(estimates.user_segments), *columns, "segment"))
     shares, segment = users[:, :-1], users[:, -1].astype(int)
     assert set(segment) == {0, 1, 2, 3}
     assert np.allclose(shares.sum(axis=1), 1)
@@ -169,10 +189,10 @@ def pages_by_user(rows):
     return pages
 
 
-def test_recommendations_beat_the_most_popular_pages(silver):
+def test_recommendations_beat_the_most_popular_pages(silver, answer):
     visits = silver.withColumn("page", page_of("uri"))
     seen, later = (pages_by_user(visits.filter(f"{no} {IS_HELD_OUT}")) for no in ("NOT", ""))
-    recommended = pages_by_user(recommendations.recommend_pages(silver, TRAIN_BEFORE))
+    recommended = pages_by_user(answer(estimates.page_recommendations))
     popular = [page for page, _ in Counter(p for ps in seen.values() for p in ps).most_common()]
 
     hits = popular_hits = 0
@@ -229,6 +249,13 @@ def test_planted_crawler_and_shared_id_are_flagged_and_nobody_else(spark):
     }
 
 
+def test_huge_sessions_of_the_sample_are_flagged_and_few_users(answer):
+    scored = answer(estimates.unusual_session_detection)
+    rows = tuples(scored, "user_id", "event_count", "is_unusual")
+    assert {is_unusual for _, count, is_unusual in rows if count >= 100} == {True}
+    assert len({row[0] for row in rows if row[2]}) < 0.02 * len({row[0] for row in rows})
+
+
 @pytest.mark.parametrize("rows", [[], [Event(event_date=TEN + 99 * DAY)]], ids=["none", "one"])
 def test_models_cope_with_nothing_to_learn_from(spark, rows):
     few = events.silver(spark, rows)

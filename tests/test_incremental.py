@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from clickmill.jobs import incremental
 from clickmill.jobs.incremental import Delivery
 from clickmill.operators.changes import as_inserts, diff
-from clickmill.plans import engagement, gold
+from clickmill.plans import conversion, engagement, gold
 from clickmill.plans.layers import to_bronze, to_silver
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
-from clickmill.sources.warehouse import StreamTable
 from clickmill.streaming import closed_sessions
 from clickmill.streaming.ingest import RULE_METRICS, monitor_rules
 from clickmill.streaming.micro_batches import for_each_micro_batch, keep_current
-from clickmill.streaming.replay import replay
+from clickmill.streaming.replay import in_arrival_order, replay
 from clickmill.tables import DAILY_ACTIONS, RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 from tests import events
 from tests.events import DAY, HOUR, LOADED_AT, MINUTE, TEN, Event, at
@@ -62,7 +61,7 @@ def test_repeated_and_empty_deliveries_end_as_a_rebuild(spark, warehouse):
         incremental.update_user_totals(warehouse, delivery)
 
     silver = to_silver(reduce(DataFrame.union, loads))
-    assert_same_rows(DeliveryTable(warehouse, SILVER_EVENTS).read(), silver)
+    assert_same_rows(incremental.SilverLog(warehouse).read(), silver)
     for table, rebuilt in (
         (USER_SESSIONS, gold.user_sessions(silver)),
         (DAILY_ACTIONS, gold.daily_actions(silver)),
@@ -107,6 +106,53 @@ def test_copies_that_split_their_ids_at_different_bars_are_one_event(deliver):
     assert users(1, Event("b|c", event_id="a", file_index=1)) == [("b|c",)]
 
 
+# Each pair has one hash: first an invalid and a valid row, then two that spell different times.
+EARLIER_TWINS = [
+    Event("a|b", event_id=None),
+    Event("c", event_id="d", action="purchase"),
+    Event("u", uri="2024-01-01 10:00:01|click|x"),
+    Event("v|2024-01-01 10:00:00|click", event_date=TEN + DAY, uri="x"),
+]
+LATER_TWINS = [
+    Event("b", event_id="a", file_index=1),
+    Event("d|c", event_id=None, action="purchase", file_index=1),
+    Event("u|2024-01-01 10:00:00|click", event_date=TEN + 1, uri="x", file_index=1),
+    Event("v", uri="2024-01-02 10:00:00|click|x", file_index=1),
+]
+
+
+@pytest.mark.parametrize("parts", [[LATER_TWINS + EARLIER_TWINS], [EARLIER_TWINS, LATER_TWINS]])
+def test_copies_with_different_fields_are_merged_as_in_a_rebuild(spark, warehouse, deliver, parts):
+    silver = events.silver(spark, EARLIER_TWINS + LATER_TWINS)
+    purchases, carts = (silver.filter(silver.event_type == x) for x in ("purchase", "add_to_cart"))
+    assert silver.count() == 3
+    for update, table, rebuilt in (
+        (incremental.update_sessions, USER_SESSIONS, gold.user_sessions(silver)),
+        (incremental.update_daily_actions, DAILY_ACTIONS, gold.daily_actions(silver)),
+        (incremental.update_user_totals, incremental.USER_TOTALS, engagement.user_totals(silver)),
+        (
+            incremental.update_cart_matches,
+            incremental.CART_MATCHES,
+            conversion.carts_before_purchases(purchases, carts),
+        ),
+    ):
+        states = [deliver(update, number, rows, table) for number, rows in enumerate(parts)]
+        assert_same_rows(states[-1], rebuilt.select(*table.columns))
+    assert_same_rows(incremental.SilverLog(warehouse).read(), silver)
+
+
+@pytest.mark.parametrize("parts", [[EARLIER_TWINS, LATER_TWINS], [LATER_TWINS, EARLIER_TWINS]])
+def test_sessions_and_visits_follow_such_copies_in_either_order(spark, deliver, parts):
+    silver = events.silver(spark, EARLIER_TWINS + LATER_TWINS)
+    visits = engagement.visits(gold.session_summaries(silver))
+    for update, table, rebuilt in (
+        (incremental.update_sessions_in_any_order, USER_SESSIONS, gold.user_sessions(silver)),
+        (incremental.update_visits, incremental.VISITS, visits),
+    ):
+        states = [deliver(update, number, rows, table) for number, rows in enumerate(parts)]
+        assert_same_rows(states[-1], rebuilt.select(*table.columns))
+
+
 def test_a_late_event_joins_two_visits_and_its_departure_splits_them(deliver):
     def visits(number, *rows):
         columns = ("platform", "session_start", "event_count")
@@ -174,25 +220,46 @@ def test_rule_counts_add_up_across_restarts(warehouse, arrive):
     )
 
 
-def test_sessions_close_once_and_no_event_vanishes(warehouse, arrive):
-    def sent(user, second, arrival):
-        return Event(user, event_date=TEN + second, generation_time=at(TEN + arrival))
+def sent(user, second, arrival):
+    return Event(user, event_date=TEN + second, generation_time=at(TEN + arrival))
 
-    def closed_after(*rows):
-        closed_sessions.close_sessions(warehouse, to_bronze(arrive(*rows), LOADED_AT))
-        table = StreamTable(warehouse, closed_sessions.CLOSED_SESSIONS)
-        return tuples(table.read(), "user_id", "session_start", "event_count")
 
-    assert closed_after(sent("u1", 0, 1), sent("fast clock", 400 * DAY, 2), Event("no time")) == []
+def test_sessions_close_once_and_no_event_vanishes(warehouse, arrive, tmp_path):
+    def closed_after(*rows):
+        arrive(*rows)
+        closed_sessions.close_sessions(warehouse, str(tmp_path / "feed"), LOADED_AT)
+        table = DeliveryTable(warehouse, closed_sessions.CLOSED_SESSIONS)
+        return sorted(tuples(table.read(), "user_id", "session_start", "event_count"))
+
+    undated = [Event("undated"), Event("old", event_date=0), Event("ahead", event_date=TEN + DAY)]
+    assert closed_after(Event("before any clock")) == []
+    assert closed_after(sent("u1", 0, 1), sent("fast clock", 400 * DAY, 2), *undated) == []
     assert closed_after(sent("u1", 0, HOUR), sent("u1", 9, 89 * MINUTE)) == []
-    closed = [("u1", at(TEN), 2)]
+    closed = [("u1", at(TEN), 2), ("undated", at(TEN), 1)]
     assert closed_after(sent("u2", 2 * HOUR, 2 * HOUR), sent("late", 0, 90 * MINUTE)) == closed
     assert closed_after(sent("held up", 5, 6)) == closed
 
     screened = DeliveryTable(warehouse, closed_sessions.SCREENED_EVENTS).read()
     assert dict(tuples(screened.select("user_id", "set_aside_as").dropna())) == {
+        "before any clock": "unknown_arrival",
         "fast clock": "clock_ahead",
-        "no time": "unknown_arrival",
+        "ahead": "clock_ahead",
+        "old": "too_late",
         "late": "too_late",
         "held up": "session_closed",
     }
+
+
+def test_a_backlog_is_closed_file_by_file_and_little_stays_open(spark, warehouse, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [sent(f"u{n % 3}", n * 600, n * 600 + n % 5 * 700) for n in range(240)]
+    with in_arrival_order(events.raw(spark, rows[::-1])) as backlog:
+        closed_sessions.close_sessions(warehouse, backlog, LOADED_AT, bytes_per_batch=1)
+
+    clocks = DeliveryTable(warehouse, closed_sessions.FEED_CLOCK).history()
+    batches = tuples(clocks, "delivery_id", "oldest_open_batch")
+    assert len(batches) == 8 and all(number - oldest <= 1 for number, oldest in batches)
+    assert_same_rows(
+        DeliveryTable(warehouse, closed_sessions.CLOSED_SESSIONS).read(),
+        gold.user_sessions(events.silver(spark, rows[:231])),
+    )

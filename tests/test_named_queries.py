@@ -8,16 +8,36 @@ from collections import Counter
 import pytest
 
 from clickmill.queries.inputs import LAYERS_SQL
+from clickmill.session import LOCAL_TUNING
 from clickmill.sources.landing import FILES_PER_MICRO_BATCH
 from clickmill.tables import SILVER_CONTENT
 from tests.cross_check import QUERIES, SQL, assert_matches_sql, comparable, run_sql, running
 
+SLOW_STEPS = ("EvalPython", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin")
+
+
+@pytest.fixture(scope="module")
+def written_plans(spark):
+    """The plan of all that the queries write on their way. Leaving DataFrames for RDDs fails."""
+    plans, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(recording))
+        patch.setattr(kind, "rdd", property(lambda rows: pytest.fail("Rows go through Python")))
+        yield plans
+
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_data):
+def outcomes(request, spark, awkward_data, written_plans):
     """The pending outcome of each query that a selected test takes as its `name`."""
     selected = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    named = (item for item in selected if hasattr(item, "callspec"))
+    names = dict.fromkeys(item.callspec.params["name"] for item in named)
     with running(spark, {name: QUERIES[name] for name in names}, awkward_data) as pending:
         yield pending
 
@@ -32,7 +52,7 @@ def test_query_returns_the_rows_of_its_sql(outcomes, awkward_data, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_stays_in_the_jvm_and_joins_on_keys(outcomes, name):
     plan = outcomes[name].result().plan
-    for slow_step in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"):
+    for slow_step in SLOW_STEPS:
         assert slow_step not in plan
 
 
@@ -57,3 +77,20 @@ def test_backlog_is_loaded_once_in_full_micro_batches(outcomes, awkward_data, na
     files_taken = Counter(rows["micro_batch"].to_pylist())
     assert max(files_taken.values()) <= FILES_PER_MICRO_BATCH
     assert max(files_taken) < math.ceil(landed / FILES_PER_MICRO_BATCH)
+
+
+def test_written_plans_stay_in_the_jvm_and_join_on_keys(outcomes, written_plans):
+    for outcome in outcomes.values():
+        outcome.result()
+    assert len(written_plans) >= len(outcomes) // 2
+    assert [step for step in SLOW_STEPS if any(step in plan for plan in written_plans)] == []
+
+
+def test_a_query_changes_no_setting_but_the_time_zone(spark, awkward_data):
+    session = spark.newSession()
+    for setting in LOCAL_TUNING:
+        session.conf.unset(setting)
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    before = session.conf.getAll
+    QUERIES["silver_events"](session, awkward_data)
+    assert session.conf.getAll == {**before, "spark.sql.session.timeZone": "UTC"}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,24 +162,6 @@ def test_diff_lists_each_kind_of_change_and_leads_to_the_new_state(spark):
             ("update_postimage", None, 3),
         ],
     )
-    assert_same_rows(changes.apply_changes(old, found, ["k"]), new)
-    assert_same_rows(changes.apply_changes(new, found, ["k"]), new)
-
-
-@pytest.mark.parametrize("day_count", [0, 3, 60, pruning.MAX_LISTED_DAYS + 1])
-def test_day_ranges_stay_few_and_miss_no_day(spark, chance, day_count):
-    days = [(date.min + timedelta(n),) for n in chance.sample(range(3_000_000), day_count)]
-    rows = frame(spark, "day date", days)
-    covered = pruning.DayRanges.of(rows, F.col("day"))
-    assert len(covered.ranges) <= pruning.MAX_RANGES
-    assert covered.row_count >= rows.filter(covered.hold("day")).count() == day_count
-
-
-def test_day_ranges_hold_no_other_day_unless_widened(spark):
-    days = frame(spark, "day date", [(date(1970, 1, 1) + timedelta(n),) for n in range(-2, 3)])
-    covered = pruning.DayRanges.of(days.filter("day = '1970-01-01'"), F.col("day"))
-    assert tuples(days.filter(covered.hold("day"))) == [(date(1970, 1, 1),)]
-    assert days.filter(covered.widened(1).hold("day")).count() == 3
 
 
 def test_every_repeated_key_is_flagged_and_no_row_is_lost(spark):
@@ -189,9 +170,3 @@ def test_every_repeated_key_is_flagged_and_no_row_is_lost(spark):
         pruning.flag_likely_repeats(rows, F.col("k")),
         [("hot", True)] * 50 + [(None, True)] * 2 + [("", False), ("once", False)],
     )
-
-
-def test_keys_are_broadcast_only_while_they_are_few(spark):
-    stored, new = frame(spark, "k string", [("a",), ("b",)]), frame(spark, "k string", [("b",)] * 2)
-    assert tuples(pruning.likely_matches(stored, new, "k", 2)) == [("b",)]
-    assert pruning.likely_matches(stored, new, "k", pruning.MAX_BROADCAST_KEYS + 1) is stored

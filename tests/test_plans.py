@@ -7,10 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from clickmill.jobs import incremental
+from clickmill.jobs.incremental import Delivery
 from clickmill.operators import joins
-from clickmill.plans import gold, layers
+from clickmill.plans import gold
 from clickmill.queries import inputs
+from clickmill.queries.dashboard import filter_by_date
 from clickmill.session import stage
+from clickmill.sources import deliveries
+from clickmill.sources.warehouse import table_writer
 from tests import events
 from tests.events import TEN, Event
 
@@ -60,9 +65,55 @@ def test_daily_table_scans_silver_once_and_spreads_a_day_by_user(stored_silver,
     assert "user_id" in re.findall(r"Exchange .*", text)[-1]
 
 
-def test_a_merge_shuffles_each_side_once(spark, awkward_data, stored_silver, plan):
-    arriving = layers.valid_first_copies(inputs.bronze(spark, awkward_data))
-    assert shuffles(plan(layers.without_known(arriving, stored_silver))) == 2
+def stage_above(scan, plan_text):
+    """The steps from a scan up to the join that reads it."""
+    lines = plan_text.splitlines()
+    steps, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        if (indent := re.match(r"[ :+-]*", line).end()) < depth:
+            steps, depth = [*steps, line], indent
+            if "Join" in line:
+                return "\n".join(steps)
+    pytest.fail(f"No join reads {lines[scan]}")
+
+
+@pytest.mark.parametrize(
+    "update",
+    [
+        incremental.update_sessions,
+        incremental.update_daily_actions,
+        incremental.update_visits,
+        incremental.update_user_totals,
+        incremental.update_cart_matches,
+    ],
+)
+def test_an_update_neither_shuffles_nor_sorts_nor_hashes_the_history(
+    spark, warehouse, configure, plan, monkeypatch, update
+):
+    feed, plans = events.random_feed(seed=2), []
+    update(warehouse, Delivery(0, events.bronze(spark, feed[:150])))
+
+    def recording(rows, *layout):
+        plans.append(plan(rows))
+        return table_writer(rows, *layout)
+
+    monkeypatch.setattr(deliveries, "table_writer", recording)
+    configure("spark.sql.shuffle.partitions", "11")
+    update(warehouse, Delivery(1, events.bronze(spark, feed[150:])))
+    stages = [
+        stage_above(number, text)
+        for text in plans
+        for number, line in enumerate(text.splitlines())
+        if re.search(r"FileScan parquet \S+_log1", line)
+    ]
+    assert len(stages) >= 2
+    for steps in stages:
+        assert "Bucketed: true" in steps and not re.search("Exchange|Sort|sha2", steps), steps
+
+
+def test_the_day_selector_acts_before_the_deduplication(spark, awkward_data, plan):
+    below_first_shuffle = plan(filter_by_date(spark, awkward_data)).rpartition("Exchange")[2]
+    assert re.search(rf"Filter .*{inputs.TODAY}", below_first_shuffle)
 
 
 @pytest.mark.parametrize("excess_bytes", [0, 1])
@@ -71,8 +122,11 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, plan, excess_by
     assert ("Broadcast" in plan(spark.range(9).join(lookup, "id"))) == (excess_bytes == 0)
 
 
-def test_one_user_in_one_second_is_spread_over_all_tasks(spark, configure):
+def test_one_user_in_one_second_is_spread_over_all_tasks_and_buckets(spark, warehouse, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     flood = [Event("shared", event_date=TEN, event_id=str(number)) for number in range(4_000)]
     sizes = events.silver(spark, flood).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < len(flood) / 6
+    merged = incremental.merge_silver(warehouse, Delivery(0, events.bronze(spark, flood)))
+    sizes = merged.groupBy(F.input_file_name()).count()
+    assert sizes.agg(F.max("count")).first()[0] < len(flood) / 6

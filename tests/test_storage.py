@@ -13,10 +13,10 @@ from clickmill import session
 from clickmill.jobs import compaction, refresh
 from clickmill.jobs.quarantine import ACCEPTED_EVENTS, quarantine_rows
 from clickmill.queries.inputs import scratch_namespace
-from clickmill.sources import deliveries
+from clickmill.sources import deliveries, files
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.files import temporary_folder
-from clickmill.sources.warehouse import SnapshotTable, StreamTable, TableSpec, Warehouse
+from clickmill.sources.warehouse import SnapshotTable, TableSpec, Warehouse
 from tests import events
 from tests.events import Event
 from tests.frames import assert_same_rows, frame, tuples
@@ -77,18 +77,37 @@ def test_interrupted_delivery_is_invisible_and_a_repeated_one_harmless(
         table.append(scores(("c", 3)), 0)
 
 
-def test_a_stream_of_deliveries_skips_what_an_interrupted_one_left(warehouse, scores):
-    table, copy = DeliveryTable(warehouse, SCORES), replace(SCORES, name="copy")
-    table.append(scores(("a", 1)), 1)
-    written = next(Path(urlparse(warehouse.location).path).rglob("*.parquet"))
-    leftover = written.parents[2] / "delivery_id=2" / "attempt=broken"
-    leftover.mkdir(parents=True)
-    (leftover / written.name).write_text("made up for the test: no Parquet")
+def test_files_and_listings_stay_few_over_many_deliveries(spark, warehouse, scores, monkeypatch):
+    table, listed, glob = DeliveryTable(warehouse, SCORES), [], files.glob
+
+    def counting(*arguments):
+        listed.append(len(found := glob(*arguments)))
+        return found
 
-    for number in (2, 3):
-        StreamTable(warehouse, copy).append(table.read_stream()).awaitTermination()
-        table.append(scores(("b", number)), number)
-    assert_same_rows(StreamTable(warehouse, copy).read(), [("a", 1), ("b", 2)])
+    monkeypatch.setattr(files, "glob", counting)
+    for number in [*range(100), 5]:
+        table.append(scores(("a", number)), number)
+    assert max(listed) <= deliveries.FOLD_AFTER_DELIVERIES
+    assert len(table.read().inputFiles()) <= deliveries.FOLD_AFTER_DELIVERIES
+    assert_same_rows(spark.table(table.name), [("a", number) for number in range(100)])
+    assert tuples(table.read_delivery(5)) == [("a", 5)]
+    assert_same_rows(table.history(after=60), [("a", n, n) for n in range(61, 100)])
+
+
+@pytest.mark.parametrize("bucket_by", [(), ("k",)])
+def test_a_fold_leaves_large_files_alone_and_keeps_hiding_deleted_rows(
+    spark, warehouse, scores, bucket_by
+):
+    table = UpsertTable(warehouse, replace(SCORES, bucket_by=bucket_by))
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS k", "xxhash64(id) AS v"), 0)
+    large = table.live_folders()
+    for number in (1, 2, 3):
+        table.upsert(scores((str(number), 0), ("9", number)), number, delete_if="v = 0")
+        table.fold(file_bytes=100_000)
+    assert table.live_folders()[:-1] == large
+    assert table.read().count() == spark.table(table.name).count() == 49_997
+    if bucket_by:
+        assert tuples(table.matching(scores(("1", 0), ("9", 0)), 3), "k", "v") == [("9", 3)]
 
 
 def test_upserts_write_only_changes_and_keep_earlier_states(spark, warehouse, scores):
@@ -109,7 +128,7 @@ def test_many_upserts_are_folded_so_that_reading_stays_cheap(spark, warehouse, s
     for number in (0, 1, 2, 2, 3):
         table.upsert(scores(("a", number)), number)
     assert table.history().count() == 2
-    assert len(table.superseded_folders()) == 1
+    assert len(table.superseded_folders()) == 4 and len(table.live_folders()) == 2
     assert tuples(spark.table(table.name)) == [("a", 3)]
     assert tuples(table.read(through=1)) == [("a", 1)]
 
@@ -200,13 +219,6 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [tmp_path / "kept"]
 
 
-def test_a_changed_shuffle_width_is_restored_even_after_a_failure(spark):
-    with pytest.raises(OSError), session.shuffling_into(spark, 3):
-        assert session.shuffle_width(spark) == 3
-        raise OSError
-    assert session.shuffle_width(spark) == 8
-
-
 def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, warehouse, scores, failing):
     table = SnapshotTable(warehouse, SCORES)
     with pytest.raises(Exception, match="task lost"):
