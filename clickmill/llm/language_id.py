@@ -124,8 +124,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.concat_arrays([pa.array([], PREDICTION), *predictions])
 
     with_letter = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    predicted = docs.select(whole_row(docs, *PREDICTION.names), predict(with_letter).alias("new"))
-    return predicted.select("row.*", "new.*")
+    # Without this mark, a later filter on the prediction would have Spark make it a second time.
+    new = predict.asNondeterministic()(with_letter).alias("new")
+    return docs.select(whole_row(docs, *PREDICTION.names), new).select("row.*", "new.*")
 
 
 def keep_identified(
@@ -138,9 +139,8 @@ def keep_identified(
     """
     predicted = identify_languages(docs.select(whole_row(docs), "text"), model)
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    # A plain filter would be pushed below the prediction, which would then be made twice.
-    relabelled = F.array(F.col("row").withField("lang", F.col("lang_pred")))
-    return predicted.select(F.inline(F.slice(relabelled, 1, F.when(is_clear, 1).otherwise(0))))
+    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
+    return predicted.filter(is_clear).select(relabelled.alias("row")).select("row.*")
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
