@@ -59,14 +59,19 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads the shuffles behind a stored table again, so Spark may release them at once."""
+    """Nothing reads the shuffles behind a stored table again, so Spark may release them at once.
+
+    That is asked for only during the write, and not if the session's owner has decided it.
+    """
     spark = rows.sparkSession
-    configured = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    is_unset = spark.conf.get(RELEASE_SHUFFLES, None) is None
+    if is_unset:
+        spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, configured)
+        if is_unset:
+            spark.conf.unset(RELEASE_SHUFFLES)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -185,7 +185,9 @@ class _Reader:
             node.chars += child.chars
             if not child.is_furniture:
                 node.holds |= child.holds
-        # A form around the whole page, or a class such as `with-sidebar`, is no furniture.
+        # A form around the whole page, a class such as `with-sidebar` or a menu that lacks its end
+        # tag is no furniture. Only a landmark shows the last, since a page's header may have an h1.
         is_most = "h1" in node.holds and 2 * node.chars > self.page_chars
-        if node.tag not in FURNITURE - {"form"} and ("main" in node.holds or is_most):
+        may_wrap = "article" in node.holds or node.tag == "form" or node.tag not in FURNITURE
+        if "main" in node.holds or (is_most and may_wrap):
             node.is_furniture = False

@@ -211,9 +211,13 @@ def _article(node: Node, slot: Slot, in_landmark: bool) -> Iterator[tuple[str, b
 
 
 def _blocks(node: Node, slot: Slot, in_landmark: bool) -> Iterator[tuple[str, bool]]:
-    """The texts below `node` that are no menus, each with whether it belongs to the template."""
+    """The texts below `node` that are no menus, each with whether it belongs to the template.
+
+    Inside a landmark, headings and unnamed prose are the article's own, however often they recur.
+    """
+    is_box = node.tag not in HEADINGS and ("." in node.label or node.tag in ("div", "section"))
     for child, place in slot.match(node):
         if child.tag != TEXT:
             yield from _blocks(child, place, in_landmark)
         elif in_landmark or node.tag in HEADINGS or not place.is_menu:
-            yield child.text, place.is_template and not (in_landmark and node.tag in HEADINGS)
+            yield child.text, place.is_template and (is_box or not in_landmark)

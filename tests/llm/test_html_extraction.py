@@ -101,11 +101,12 @@ def test_copies_and_versions_of_an_article_are_no_template():
         ("plain 1 < 2 text", "plain 1 < 2 text"),
         ("<p>a<span hidden>b</span><span class=ad>c</span></i></div>d<style>p{}", "a\n\nd"),
         ("<nav>only a menu</nav><article></article><footer>and a footer", ""),
+        ("<nav><li>menu<article><h1>a</h1><p>story</article>", "a\n\nstory"),
         ("<p>cut <a href='x", "cut"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
         ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
     ],
-    ids=["inline", "unclosed", "plain", "hidden", "no-article", "cut", "deep", "huge-reference"],
+    ids="inline unclosed plain hidden no-article open-menu cut deep huge-reference".split(),
 )
 def test_broken_and_lonely_pages(source, text):
     assert extracted(source) == [text]
