@@ -7,7 +7,7 @@ import pytest
 from clickmill.jobs.daily import DailyJob, JobSettings
 from clickmill.jobs.reports import REPORTS, run_report
 from clickmill.queries import inputs
-from clickmill.streaming.ingest import start_bronze, start_raw
+from clickmill.streaming.ingest import deliver_bronze, start_raw
 from tests.cross_check import SQL, assert_matches_sql, running
 
 
@@ -16,7 +16,7 @@ def outcomes(spark, awkward_data, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("tables"))
     job = DailyJob(spark, JobSettings("unused", inputs.scratch_namespace(), location))
     start_raw(job.warehouse, inputs.raw_stream(spark, awkward_data)).awaitTermination()
-    start_bronze(job.warehouse, job.raw.read_stream(), inputs.LOAD_CLOCK).awaitTermination()
+    deliver_bronze(job.warehouse, job.raw.read_stream(), inputs.LOAD_CLOCK)
     job.refresh()
 
     def as_query(name):
