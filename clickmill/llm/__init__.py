@@ -3,6 +3,7 @@
 A corpus is a DataFrame with an integer `doc_id` and a `text`. Either may be null, and neither has
 to be unique: a document is identified by the two together, so rows that repeat both are the same
 document and get the same result. Other columns are ignored or passed on, whatever their names.
+Every text is processed whole, so a task needs memory in proportion to its longest one.
 """
 
 import sys

@@ -49,7 +49,9 @@ def find_overlaps(
 
     Returns `doc_id`, `n_words`, the ascending positions `hit_words` from 0, the distinct sorted
     `item_ids`, and the `text_hash` that tells equal ids apart. A null text or item has no words.
-    An item without an `item_id` hits words but is not listed. Repeated rows each get their row.
+    An item without an `item_id` hits words but is not listed. Texts of any length are searched
+    whole, and other columns are ignored. Repeated rows each get their row, no rows give no rows,
+    and an empty benchmark hits nothing.
     """
     if not 1 <= gram <= window:
         raise ValueError("A fingerprint needs from one word to a whole window")

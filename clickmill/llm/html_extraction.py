@@ -35,7 +35,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks are joined by a blank line. A page that is alone on its host is judged by its own markup.
 
     Null or empty HTML gives an empty text. Pages without a host are aligned with each other. Null
-    ids and repeated rows each get their row, and no rows give no rows.
+    ids and repeated rows each get their row. Pages of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     hosted = pages.select(
         url_host(F.col("url")).cast("binary").alias("host"),

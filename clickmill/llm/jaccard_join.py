@@ -32,8 +32,9 @@ def similar_groups(
     their intersection is at least `threshold` of their union, and a group is all that links reach.
 
     `doc` and `leader` are structs with a `doc_id`. The leader has the least id, a null id being
-    the greatest. A null or blank text links with nothing and leads itself. Repeated rows each get
-    their row, and no rows give no rows.
+    the greatest. A text counts whole, however long; a null or blank one links with nothing and
+    leads itself. Repeated rows each get their row, other columns are ignored, and no rows give
+    no rows.
     """
     if not 0 < threshold <= 1 or min(shingle_words, fragments) < 1:
         raise ValueError("The threshold must be in (0, 1], and the other settings at least 1")

@@ -111,7 +111,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_pred` is the language with the shortest code, and the first by name if several tie.
     `score` is its probability among the known languages, and `bits_per_byte` its code length over
     the text's size. A text that is null or has no letter, and any text under a model without
-    languages, gets `und`, 0 and null. No rows give no rows.
+    languages, gets `und`, 0 and null. Other columns and repeated rows are passed on, and no rows
+    give no rows.
     """
     shared, order = docs.sparkSession.sparkContext.broadcast(dict(model.counts)), model.order
 

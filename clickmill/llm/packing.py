@@ -74,7 +74,8 @@ def pack_examples(
     An example is the ids of the `prompt` column, if one is named, then those of `text` and the end
     id. Only the prompt bears no loss. An example is cut only if it exceeds a limit by itself, and
     each of its ids lies in exactly one segment. Null texts are empty, and null ids and repeated
-    rows are packed like any others. No examples give no sequences.
+    rows are packed like any others. Of pieces that fit equally well, a hash of their rows picks
+    one. Other columns are ignored, and no examples give no sequences.
 
     Returns `sequence_id`, which is unique but has gaps, `n_tokens`, `n_loss_tokens`, the unpadded
     `ids` as little-endian unsigned 32-bit integers, and the `segments` in their order. A segment

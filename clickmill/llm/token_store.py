@@ -35,7 +35,8 @@ def write_tokens(
     """Encode every whole text, append the end id, and write the ids to a new folder.
 
     A null or empty text is the end id alone. Null ids come last, equal ids are ordered by a hash
-    of their texts, and a repeated row is written each time. No documents give an empty store.
+    of their texts, and a repeated row is written each time. A text of any length is one row. Other
+    columns are ignored, and no documents give an empty store.
     """
     spark = docs.sparkSession
     encoder = vocabulary.share(spark)
