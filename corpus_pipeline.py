@@ -3,6 +3,7 @@
 Each stage takes all that the one before it kept. All but the last return the columns of their
 input, and every result is written to shared storage, so no stage is ever computed twice. Rows
 with the same `doc_id` and `text` are one document, a null id sorts last, and no rows give no rows.
+Texts are read whole, and further columns of any name are carried along until the packing.
 """
 
 from __future__ import annotations
