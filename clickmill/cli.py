@@ -38,7 +38,7 @@ def land(options: argparse.Namespace) -> None:
 
 def daily(options: argparse.Namespace) -> None:
     """Load new landed files, refresh silver and gold, and apply the access policies."""
-    DailyJob(build_session(), options.settings).run()
+    DailyJob(build_session(), options.settings).run(options.full_refresh)
 
 
 def reconcile(options: argparse.Namespace) -> None:
@@ -131,7 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("events", help="a Parquet table with the eight fields of an event")
     command.add_argument("--batches", type=int, default=BATCHES_PER_RUN)
 
-    add(daily, settings)
+    command = add(daily, settings)
+    command.add_argument(
+        "--full-refresh", action="store_true", help="rebuild every table from the landed files"
+    )
+
     add(reconcile, settings)
     add(quarantine, settings)
     add(superseded, settings)

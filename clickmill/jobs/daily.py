@@ -97,8 +97,14 @@ class DailyJob:
         self.daily = gold_table(self.warehouse, DAILY_ACTIONS)
         self.rule_log = RuleLog(self.warehouse)
 
-    def run(self) -> None:
-        """Load the unseen files, bring silver and gold up to date, and secure them."""
+    def run(self, full_refresh: bool = False) -> None:
+        """Load the unseen files, bring silver and gold up to date, and secure them.
+
+        A `full_refresh` first forgets all tables, logs and progress, and so loads what the landing
+        zone holds now. That removes the rows of withdrawn files, and later runs go on from there.
+        """
+        if full_refresh:
+            self.warehouse.start_afresh(RAW_EVENTS)
         self.ingest()
         self.refresh()
         if self.settings.file_bytes:

@@ -91,3 +91,20 @@ def rows_per_day(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("table_name", "load_date", "event_date")
         .agg(F.count("*").alias("row_count"), F.sum("events").alias("event_count"))
     )
+
+
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows, the events that they stand for, and the first day on which any loaded."""
+
+    def size(name: str) -> DataFrame:
+        columns = tables[name].columns
+        events = F.col("event_count") if "event_count" in columns else F.lit(1)
+        loaded = F.col("load_date") if "load_date" in columns else F.lit(None).cast("date")
+        return tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.coalesce(F.sum(events), F.lit(0)).alias("event_count"),
+            F.min(loaded).alias("first_load_date"),
+        )
+
+    return reduce(DataFrame.union, map(size, tables))

@@ -52,7 +52,7 @@ class _Part(NamedTuple):
 
 
 class DeliveryTable:
-    """Rows that are only ever added: the table `<name>_log<number>` behind the view `<name>`.
+    """Rows that are only ever added: a table for each log, and the view `<name>` on the newest.
 
     A table with `bucket_by` gets a bucket for each shuffle partition of the session that starts
     it, or that last folded all of it.
@@ -148,11 +148,15 @@ class DeliveryTable:
             size += more
             kept.pop()
 
-        rows = self._latest(self._scan(parts[len(kept) :]), is_whole=not kept)
+        stored = self._scan(parts[len(kept) :])
+        rows = self._latest(stored, is_whole=not kept)
         file_count = math.ceil(size / file_bytes) or 1
         follows = kept[-1].log if kept else 0
         place = _Part(parts[-1].log + 1, parts[-1].through, follows, self._buckets(kept))
-        self._write(rows if place.buckets else rows.repartition(file_count), place)
+        if place.buckets:
+            self._write(rows, place, math.ceil(stored.count() / file_count))
+        else:
+            self._write(rows.repartition(file_count), place)
         self.publish()
 
     def live_folders(self) -> list[str]:
@@ -183,13 +187,13 @@ class DeliveryTable:
     def _is_fold(part: _Part, parts: Sequence[_Part]) -> bool:
         return part.log > 1 and part == next(other for other in parts if other.log == part.log)
 
-    def _write(self, rows: DataFrame, place: _Part) -> _Part:
+    def _write(self, rows: DataFrame, place: _Part, rows_per_file: int = 0) -> _Part:
         part = place._replace(attempt=uuid.uuid4().hex)
         writer = table_writer(rows, self._file_spec, part.buckets)
         if part.buckets:
             # Spark writes buckets only for a named table. Dropping the name leaves the files.
             name = f"{self.name}_{part.attempt}"
-            writer.saveAsTable(name, path=self._folder(part))
+            writer.saveAsTable(name, path=self._folder(part), maxRecordsPerFile=rows_per_file)
             rows.sparkSession.sql(f"DROP TABLE {name}")
         else:
             writer.save(self._folder(part))
@@ -202,7 +206,7 @@ class DeliveryTable:
         """Make sure that the catalog's table of the newest log has `parts`, and name it."""
         log = parts[-1].log if parts else 1
         # Before its first delivery a table has no number of buckets, so that log has its own name.
-        table = f"{self.name}_log{log if parts else 0}"
+        table = self.warehouse.name_behind(self.spec.name, f"log{log if parts else 0}")
         buckets = parts[-1].buckets if parts else 0
         self.warehouse.create_table(table, self._log_spec, self._log_folder(f"{log:08}"), buckets)
         partitions = " ".join(

@@ -79,6 +79,7 @@ class Warehouse:
     catalog need not outlive the application. Each table expects one writer at a time.
 
     `partition_by` gives snapshot tables, by name, other partition columns than their specs have.
+    The warehouse opens on its newest generation, if `start_afresh` has made any.
     """
 
     def __init__(
@@ -91,8 +92,29 @@ class Warehouse:
         self.spark = spark
         self.partition_by = partition_by or {}
         self.namespace = sql_name(namespace)
-        self.location = files.qualified(spark, location)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self.location)}")
+        self._root = files.qualified(spark, location)
+        later = files.glob(spark, f"{self._root}/generation-*")
+        self._generation = max((int(folder.rpartition("-")[2]) for folder in later), default=0)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self._root)}")
+
+    @property
+    def location(self) -> str:
+        """The folder of the current tables and of the streams' progress."""
+        return f"{self._root}/generation-{self._generation}" if self._generation else self._root
+
+    def start_afresh(self, *stream_tables: TableSpec) -> None:
+        """Go on in a new, empty folder. Each view shows its old rows until it is published anew.
+
+        The `stream_tables` have no view before them, so their names are freed. No file is removed.
+        """
+        for table in stream_tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table.name)}")
+        self._generation += 1
+        files.make_folder(self.spark, self.location)
+
+    def name_behind(self, view: str, version: str) -> str:
+        """The qualified name of the table that holds one version of a view's rows."""
+        return self.name_of(f"{view}_g{self._generation}_{version}")
 
     def name_of(self, table: str) -> str:
         """The qualified name of a table."""
@@ -156,7 +178,7 @@ def stream_files(
 class SnapshotTable:
     """A table that each refresh replaces as a whole.
 
-    A refresh is stored as the table `<name>_v<number>`, and the view `<name>` then switches to
+    A refresh is stored as a table of its own, and the view `<name>` then switches to
     it. A DataFrame keeps reading the version it was made from, whatever is published later.
     """
 
@@ -215,7 +237,8 @@ class SnapshotTable:
 
     def _select(self, version: int) -> str:
         spark = self.warehouse.spark
-        table, folder = f"{self.name}_v{version}", self._folder(version)
+        table = self.warehouse.name_behind(self.spec.name, f"v{version}")
+        folder = self._folder(version)
         # An earlier version may have been written under other settings.
         stored = replace(self.spec, partition_by=files.partition_columns(spark, folder))
         if self.warehouse.create_table(table, stored, folder) and stored.partition_by:
@@ -234,7 +257,11 @@ class StreamTable:
         self.warehouse = warehouse
         self.spec = spec
         self.name = warehouse.name_of(spec.name)
-        self.folder = f"{warehouse.location}/{spec.name}"
+
+    @property
+    def folder(self) -> str:
+        """Where the files lie."""
+        return f"{self.warehouse.location}/{self.spec.name}"
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start appending what `stream` has not delivered before; the query ends once caught up."""

@@ -168,6 +168,23 @@ def test_runs_log_rules_publish_changes_and_stay_compact(spark, job_settings, in
     assert sorted(row[1:] for row in tuples(totals)) == [(5, 9), (6, 9), (9, 9), (26, 26)]
 
 
+def test_a_full_refresh_forgets_withdrawn_files_and_later_runs_go_on(spark, job_settings):
+    settings = replace(job_settings, incremental=True)
+    land(settings, "0000", [Event("kept")])
+    withdrawn = land(settings, "0001", [Event("bad")])
+    job = DailyJob(spark, settings)
+    job.run()
+    withdrawn.unlink()
+
+    job.warehouse.start_afresh(job.raw.spec)
+    assert spark.table(job.sessions.name).count() == 2
+    DailyJob(spark, settings).run(full_refresh=True)
+    land(settings, "0002", [Event("later")])
+    DailyJob(spark, settings).run()
+    for table in (job.raw, job.bronze, job.silver, job.sessions):
+        assert sorted(tuples(spark.table(table.name), "user_id")) == [("kept",), ("later",)]
+
+
 def test_the_backlog_audit_reads_a_zone_of_landed_batches(spark, job_settings, tmp_path):
     zone = tmp_path / "a zone"
     job = DailyJob(spark, replace(job_settings, landing_path=str(zone)))
