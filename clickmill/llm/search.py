@@ -13,7 +13,9 @@ lists, which hold most of a query's postings, are touched only at the pivots.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from clickmill.llm.frames import ids_and_texts, store, text_hash
 # Each row holds the posting lists of some of a shard's terms. The first also lists its documents.
 PARTS_SCHEMA = """
     shard long, part long, terms array<long>, frequencies array<int>,
-    documents array<int>, counts array<int>, doc_ids array<long>, lengths array<long>
+    postings binary, doc_ids array<long>, lengths array<long>
 """
 POSTINGS_PER_PART = 1 << 15
 
@@ -76,9 +78,9 @@ class Bm25:
     def weights(self, frequencies: np.ndarray) -> np.ndarray:
         return np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5))
 
-    def impacts(self, counts: np.ndarray, documents: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def impacts(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         norms = self.k1 * (1 - self.b + self.b * lengths * self.documents / max(self.words, 1))
-        return counts * (self.k1 + 1) / (counts + norms[documents])
+        return counts * (self.k1 + 1) / (counts + norms)
 
 
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> InvertedIndex:
@@ -93,8 +95,6 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> InvertedInde
     parts = (
         docs.select("*", text_hash())
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(shards)))
-        .repartition("shard")
-        .dropDuplicates(["shard", "doc_id", "text_hash"])
         .groupBy("shard")
         .applyInArrow(_invert, PARTS_SCHEMA)
     )
@@ -157,8 +157,12 @@ class Shard:
         self.terms = pa.array(flat(parts, "terms"))
         self.frequencies = flat(parts, "frequencies")
         self.offsets = offsets_of(self.frequencies)
-        self.documents = flat(parts, "documents")
-        self.impacts = bm25.impacts(flat(parts, "counts"), self.documents, flat(parts, "lengths"))
+        self.documents = np.empty(self.offsets[-1], np.int32)
+        self.impacts = np.empty(self.offsets[-1])
+        lengths = flat(parts, "lengths")
+        for place, documents, counts in _postings(parts):
+            self.documents[place] = documents
+            self.impacts[place] = bm25.impacts(counts, lengths[documents])
         self.doc_ids = pc.list_flatten(parts["doc_ids"]).combine_chunks()
         self.id_ranks = pc.rank(self.doc_ids, tiebreaker="first").to_numpy()
 
@@ -204,40 +208,68 @@ class Shard:
         return np.bincount(self.documents.take(postings), shares, self.long_lists.shape[1])
 
 
-def _invert(docs: pa.Table) -> pa.Table:
-    """Documents are numbered by length, which makes the impacts inside a block alike."""
-    split = (Words(chunk["text"], NOT_PUNCTUATION) for chunk in chunks(docs.to_batches()))
-    hashes, lengths = zip(*((words.hashes.view(np.int64), words.counts) for words in split))
-    lengths = np.concatenate(lengths)
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Invert a shard chunk by chunk, then put each term's lists together, one part at a time.
+
+    Documents are numbered by length, which makes the impacts inside a block alike.
+    """
+    numbers: dict[tuple[int | None, int], int] = {}
+    inverted = []
+    for chunk in chunks(batches):
+        shard, first = chunk["shard"][0].as_py(), len(numbers)
+        keys = zip(chunk["doc_id"].to_pylist(), chunk["text_hash"].to_pylist())
+        is_new = [len(numbers) == numbers.setdefault(key, len(numbers)) for key in keys]
+        inverted.append(_invert_chunk(chunk["text"].filter(is_new), first))
+    lengths, hashes, sizes, documents, counts = map(np.concatenate, zip(*inverted))
+    del inverted
+
     by_length = np.argsort(lengths, kind="stable")
-    coded = pa.chunked_array(hashes, pa.int64()).dictionary_encode().combine_chunks()
-    del hashes
-    occurrences = coded.indices.to_numpy().astype(np.int64)
-    occurrences <<= 32
-    occurrences |= np.repeat(np.argsort(by_length).astype(np.int32), lengths)
-    occurrences.sort()
-    firsts, counts = runs(occurrences)
-    postings = occurrences[firsts]
-    del occurrences, firsts
-
-    term_starts, frequencies = runs(postings >> 32)
-    later_parts = runs(term_starts // POSTINGS_PER_PART)[0][1:]
-    term_cuts = np.array([0, *later_parts, len(term_starts)])
-    posting_cuts = np.append(term_starts, len(postings))[term_cuts]
-    parts = len(term_cuts) - 1
-    document_cuts = np.array([0, *[len(docs)] * parts])
-    return pa.table(
-        {
-            "shard": pa.repeat(docs["shard"][0], parts),
-            "part": np.arange(parts),
-            "terms": lists(term_cuts, coded.dictionary),
-            "frequencies": lists(term_cuts, frequencies.astype(np.int32)),
-            "documents": lists(posting_cuts, postings.astype(np.int32)),
-            "counts": lists(posting_cuts, counts.astype(np.int32)),
-            "doc_ids": lists(document_cuts, docs["doc_id"].take(by_length).combine_chunks()),
-            "lengths": lists(document_cuts, lengths[by_length]),
+    renumbered = np.argsort(by_length).astype(np.int32)
+    doc_ids = pa.array([doc_id for doc_id, _ in numbers], pa.int64())
+    by_term = np.argsort(hashes)
+    hashes, starts, sizes = hashes[by_term], offsets_of(sizes)[by_term], sizes[by_term]
+    term_starts, _ = runs(hashes)
+    part_starts = term_starts[runs(offsets_of(sizes)[term_starts] // POSTINGS_PER_PART)[0]]
+    for part, (start, stop) in enumerate(pairwise([0, *part_starts[1:], len(hashes)])):
+        firsts, _ = runs(hashes[start:stop])
+        postings = ranges(starts[start:stop], sizes[start:stop])
+        listed = by_length[: 0 if part else None]
+        arrays = {
+            "terms": hashes[start + firsts],
+            "frequencies": np.add.reduceat(sizes[start:stop], firsts, dtype=np.int32),
+            "doc_ids": doc_ids.take(listed),
+            "lengths": lengths[listed],
         }
-    )
+        packed = _pack(renumbered[documents[postings]], counts[postings])
+        row = {name: lists([0, len(values)], values) for name, values in arrays.items()}
+        yield pa.record_batch({"shard": [shard], "part": [part], "postings": [packed], **row})
+
+
+def _invert_chunk(texts: pa.Array, first: int) -> tuple[np.ndarray, ...]:
+    """The texts' lengths, their terms, the size of each term's list, and the lists end to end."""
+    words = Words(texts, NOT_PUNCTUATION)
+    coded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
+    occurrences = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | words.owners() + first)
+    starts, counts = runs(occurrences)
+    _, sizes = runs(occurrences[starts] >> 32)
+    narrow = (values.astype(np.int32) for values in (sizes, occurrences[starts], counts))
+    return words.counts, coded.dictionary.to_numpy(), *narrow
+
+
+def _pack(documents: np.ndarray, counts: np.ndarray) -> bytes:
+    """Compress two columns of 32-bit integers byte plane by byte plane: most planes are zeros."""
+    planes = np.column_stack([documents, counts]).astype("<i4").view(np.uint8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _postings(parts: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each part, where its postings lie among those of all parts, and their two columns."""
+    start = 0
+    for frequencies, packed in zip(parts["frequencies"], parts["postings"]):
+        size = int(frequencies.values.to_numpy().sum())
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * size, "zstd"), np.uint8)
+        yield slice(start, start + size), *planes.reshape(8, size).T.copy().view("<i4").T
+        start += size
 
 
 def _with_corpus_frequencies(query_parts: DataFrame, index_parts: DataFrame) -> DataFrame:
@@ -254,7 +286,7 @@ def _with_corpus_frequencies(query_parts: DataFrame, index_parts: DataFrame) ->
         .groupBy("shard", "part")
         .agg(F.sort_array(F.collect_list(entry))["total"].alias("corpus_frequencies"))
     )
-    return query_parts.drop("counts", "lengths").join(totals, ["shard", "part"])
+    return query_parts.drop("lengths").join(totals, ["shard", "part"])
 
 
 def _search_shard(parts: pa.Table, block: pa.Table, bm25: Bm25, k: int) -> pa.Table:
@@ -265,13 +297,16 @@ def _search_shard(parts: pa.Table, block: pa.Table, bm25: Bm25, k: int) -> pa.Ta
     weights = bm25.weights(flat(block, "corpus_frequencies"))
 
     # The block lists the queries of each term. Turn it into the known terms of each query.
-    terms = np.repeat(np.arange(len(places)), flat(block, "frequencies"))
-    asked = np.sort((flat(block, "documents").astype(np.int64) << 32 | terms)[places[terms] >= 0])
+    asked = np.repeat(np.arange(len(places)), flat(block, "frequencies"))
+    is_known = (places >= 0)[asked]
+    for place, queries, _ in _postings(block):
+        asked[place] |= queries.astype(np.int64) << 32
+    asked = np.sort(asked[is_known])
     if not len(asked):
         return pa.table({})
     starts, _ = runs(asked >> 32)
     queries = asked[starts] >> 32
-    own_terms = np.split(asked % 2**32, starts[1:])
+    own_terms = (own % 2**32 for own in np.split(asked, starts[1:]))
     answers = [shard.top(places[own], weights[own], k) for own in own_terms]
 
     best, scores = map(np.concatenate, zip(*answers))
