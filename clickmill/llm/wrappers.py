@@ -23,6 +23,9 @@ MIN_TEMPLATE_PAGES = 3
 # A part is the article, or a slot is a menu, if it has this share of the text or of the links.
 DOMINANT_SHARE = 2 / 3
 
+# Repeated records of several fields are mostly comments or teasers, so their text counts less.
+RECORD_WEIGHT = 0.1
+
 
 @dataclass(slots=True)
 class Pattern:
@@ -109,7 +112,7 @@ class Slot:
     varies: bool = False
     chars: int = 0
     link_chars: int = 0
-    own_chars: int = 0
+    own_chars: float = 0
 
     @property
     def is_template(self) -> bool:
@@ -119,6 +122,11 @@ class Slot:
     def is_menu(self) -> bool:
         return self.link_chars > DOMINANT_SHARE * self.chars
 
+    @property
+    def is_record(self) -> bool:
+        is_section = any(label in HEADINGS for label, _ in self.below)
+        return self.pattern.repeats and len(self.below) > 1 and not is_section
+
     @property
     def weight(self) -> float:
         """The text here that is neither template nor link, on average for a page."""
@@ -148,7 +156,7 @@ class Slot:
         self.own_chars = 0 if self.is_template else max(self.chars - self.link_chars, 0)
         for slot in self.below.values():
             slot.weigh()
-            self.own_chars += slot.own_chars
+            self.own_chars += slot.own_chars * (RECORD_WEIGHT if slot.is_record else 1)
 
 
 class Wrapper:
@@ -199,7 +207,7 @@ def _article(node: Node, slot: Slot, in_landmark: bool) -> Iterator[tuple[str, b
     best, best_slot = max(rivals, key=lambda part: part[1].weight)
     stands_out = best_slot.weight > DOMINANT_SHARE * sum(place.weight for _, place in rivals)
     is_container = best.tag not in PROSE | {TEXT} and not best_slot.pattern.repeats
-    if not landmarks and (in_landmark or not stands_out or not is_container):
+    if not landmarks and not (stands_out and is_container):
         yield from _blocks(node, slot, in_landmark)
         return
     for child, place in parts:
@@ -219,5 +227,5 @@ def _blocks(node: Node, slot: Slot, in_landmark: bool) -> Iterator[tuple[str, bo
     for child, place in slot.match(node):
         if child.tag != TEXT:
             yield from _blocks(child, place, in_landmark)
-        elif in_landmark or node.tag in HEADINGS or not place.is_menu:
+        elif not place.is_menu or node.tag in HEADINGS or (in_landmark and node.tag == "p"):
             yield child.text, place.is_template and (is_box or not in_landmark)

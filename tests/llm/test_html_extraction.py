@@ -32,6 +32,9 @@ LAYOUTS = {
     "nameless": f"""<div>{MENU}</div><div><p>{prose(0, 400)}</p></div>
         <div><h1>{{title}}</h1>{{body}}</div><div>{{advert}}</div><div>{{comments}}</div>
         <p>All rights reserved</p>""",
+    "talkative": f"""<div class=qa>{MENU}</div><main><div class=qb><h1>{{title}}</h1>{{body}}{MENU}
+        </div><div class=qc><h3>Replies</h3>{"{comments}" * 30}</div></main>
+        <div class=qd>{{advert}}""",
     "table": f"<table><tr><td>{MENU}<td><h2>{{title}}</h2>{{body}}<td>{{advert}}<tr><td>Imprint",
 }
 
