@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.batches import parent_folder
 from clickmill.functions.clock import instant
 from clickmill.functions.events import page_of
-from clickmill.operators.joins import as_lookup, null_safe_join
+from clickmill.operators.joins import as_lookup, may_broadcast, null_safe_join
 from clickmill.operators.ordering import number_rows, top_per_group
 from clickmill.session import shuffle_width, stage
 
@@ -52,8 +52,17 @@ def recommend_pages(
         F.sum(2 * F.octet_length("page") + BYTES_BESIDE_TEXT),
     ).first()
 
-    lists = as_lookup(_popularity_lists(pages), list_bytes or 0)
-    candidates = null_safe_join(_ranks_worth_scoring(listed, count), lists, ["section", "position"])
+    # Every user asks for the top of the whole site's list, so a shuffle gives each task a copy.
+    tasks = 1 if may_broadcast(list_bytes or 0) else shuffle_width(silver.sparkSession)
+    by_demand = F.least(F.ceil(tasks * count / F.col("position")), F.lit(tasks))
+    copies = F.when(whole_site, by_demand).otherwise(1)
+    lists = _popularity_lists(pages).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    asked = _ranks_worth_scoring(listed, count)
+    candidates = null_safe_join(
+        asked.withColumn("copy", F.pmod(F.xxhash64("user_id"), copies) + 1),
+        as_lookup(lists, list_bytes or 0),
+        ["section", "position", "copy"],
+    )
     own_weight = F.when(whole_site, 0).otherwise(F.col("seen"))
     score = own_weight * F.col("share") + crowd_weight * F.col("visitors") / (visits or 1)
     unvisited = (

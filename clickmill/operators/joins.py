@@ -12,12 +12,17 @@ from clickmill.functions.clock import DAY_SECONDS
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def may_broadcast(size_bytes: int) -> bool:
+    """True if a table of that measured size may be copied to every executor."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Have a join broadcast `rows` if their measured size allows it, and otherwise neither side.
 
     This is for joins with exploded rows, whose size Spark takes to be that before the explosion.
     """
-    return rows.hint("broadcast" if size_bytes <= MAX_BROADCAST_BYTES else "merge")
+    return rows.hint("broadcast" if may_broadcast(size_bytes) else "merge")
 
 
 def null_safe_join(
