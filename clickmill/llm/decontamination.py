@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.arrays import NOT_PUNCTUATION, Words, chunks, lists, runs
 from clickmill.llm.frames import (
+    MAX_FILTER_WORDS,
+    bloom_words,
     identity,
     ids_and_texts,
     spread_join,
@@ -34,8 +36,7 @@ from clickmill.llm.frames import (
 FINGERPRINT = "struct<fingerprint: long, length: int, origin: long, context: array<binary>>"
 
 # A one-hash Bloom filter of the benchmark stops most of the corpus's fingerprints in their task.
-FILTER_BITS_PER_FINGERPRINT = 4_096
-MAX_FILTER_BITS = 1 << 27
+FILTER_WORDS_PER_FINGERPRINT = 64
 
 
 def find_overlaps(
@@ -168,14 +169,10 @@ def _winnow_documents(
 
 
 def _bloom_filter(prints: DataFrame, count: int) -> np.ndarray:
-    bits = min(1 << (FILTER_BITS_PER_FINGERPRINT * (count + 1)).bit_length(), MAX_FILTER_BITS)
-    bloom = np.zeros(bits // 64, np.int64)
-    filled = (
-        prints.groupBy(F.shiftright("fingerprint", 6).bitwiseAND(len(bloom) - 1).alias("index"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) AS bits"))
-        .toArrow()
-    )
-    bloom[filled["index"].to_numpy()] = filled["bits"].to_numpy()
+    words = min(1 << (FILTER_WORDS_PER_FINGERPRINT * count).bit_length(), MAX_FILTER_WORDS)
+    filled = bloom_words(prints, F.col("fingerprint"), words).toArrow()
+    bloom = np.zeros(words, np.int64)
+    bloom[filled["word_index"].to_numpy()] = filled["bits"].to_numpy()
     return bloom
 
 

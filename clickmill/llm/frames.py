@@ -21,6 +21,9 @@ ROWS_PER_SLICE = 256
 # The bound on what is broadcast. Any key beyond these holds at most one in so many rows.
 MAX_HOT_KEYS = 20_000
 
+# The bound on a broadcast Bloom filter, in words of 64 bits.
+MAX_FILTER_WORDS = 1 << 21
+
 
 def text_hash() -> Column:
     """Tells apart the documents that share a `doc_id`."""
@@ -75,6 +78,28 @@ def _write(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def bloom_words(keys: DataFrame, hashed: Column, words: int = MAX_FILTER_WORDS) -> DataFrame:
+    """The words of a one-hash Bloom filter that are not zero, as `word_index` and `bits`."""
+    index, bit = _filter_place(hashed, words)
+    return keys.groupBy(index.alias("word_index")).agg(F.bit_or(bit).alias("bits"))
+
+
+def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """At least the `rows` whose `key` is among `keys`, to spare a later join most of its shuffle.
+
+    The filter has a bounded size, so more rows pass as the keys grow beyond some ten million.
+    """
+    hashed = F.xxhash64(key)
+    index, bit = _filter_place(hashed, MAX_FILTER_WORDS)
+    passes = (index == F.col("word_index")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(bloom_words(keys, hashed)), passes, "semi")
+
+
+def _filter_place(hashed: Column, words: int) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    return F.shiftright(hashed, 6).bitwiseAND(words - 1), bit
+
+
 def slices_for(spark: SparkSession, size: Column, rows_per_slice: int = ROWS_PER_SLICE) -> Column:
     """Into how many slices to cut a group: more than a few for each task would not help."""
     wanted = F.greatest(F.ceil(size / rows_per_slice), F.lit(1))

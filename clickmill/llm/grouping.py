@@ -33,7 +33,7 @@ def connect(
 
     `members` has a row for each `bucket` and `id`. Two members are compared only if at least one
     is an `anchor` in that bucket, and pivots are chosen by least `rank`. `plausible` is a cheap
-    test of two `item` structs. `verify` filters stored pairs of ids, `source` and `target`.
+    test of two `item` values. `verify` filters stored pairs of ids, `source` and `target`.
     """
     members = members.select(*MEMBER_COLUMNS, F.col("id").alias("group"))
     groups = members.select("id", "group").limit(0)
