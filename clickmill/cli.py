@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from clickmill.jobs.daily import DailyJob, JobSettings
+from clickmill.jobs.erasure import census, erasure_report, move_without_users
 from clickmill.jobs.land import land_new_batches
 from clickmill.jobs.quarantine import quarantine_rows
 from clickmill.jobs.reports import REPORTS, run_report
@@ -19,7 +20,7 @@ from clickmill.plans.dashboard import Selection, all_widgets
 from clickmill.queries.catalog import named_queries
 from clickmill.security.directory import look_up
 from clickmill.security.policies import Reader
-from clickmill.session import build_session
+from clickmill.session import build_session, stage
 from clickmill.sources.landing import BATCHES_PER_RUN
 from clickmill.sources.warehouse import TARGET_FILE_BYTES
 from clickmill.tables import DAILY_ACTIONS, USER_SESSIONS
@@ -74,6 +75,17 @@ def quarantine(options: argparse.Namespace) -> None:
     log.info("Quarantined %d rows", quarantine_rows(job.warehouse, job.raw.read()).count())
 
 
+def erase(options: argparse.Namespace) -> None:
+    """Move the tables to a new folder without the users who asked for it, and show the proof."""
+    job = DailyJob(build_session(), options.settings)
+    requests = job.warehouse.spark.read.parquet(options.requests)
+    before = stage(census(job.tables(), requests))
+    moved = move_without_users(job, requests, options.location)
+    moved.secure()
+    _deliver(erasure_report(before, census(moved.tables(), requests)), options.output)
+    log.info("Now set location to %s, and remove %s", moved.warehouse.root, job.warehouse.root)
+
+
 def superseded(options: argparse.Namespace) -> None:
     """List the folders of old table versions, which a retention rule may remove."""
     job = DailyJob(build_session(), options.settings)
@@ -141,6 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     add(superseded, settings)
     add(rules, settings, output)
 
+    command = add(erase, settings, output)
+    command.add_argument("requests", help="a Parquet table with the user_id of each request")
+    command.add_argument("location", help="a new folder for the tables")
+
     command = add(report, settings, output)
     command.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
 

@@ -18,11 +18,15 @@ from clickmill.plans.layers import BRONZE_RULES, TimeRange, as_events, deduplica
 from clickmill.security.policies import AccessPolicies
 from clickmill.session import side_by_side
 from clickmill.sources.deliveries import DeliveryTable, UpsertTable
+from clickmill.sources.exclusions import ExclusionList
 from clickmill.sources.landing import FILES_PER_MICRO_BATCH, stream_events
 from clickmill.sources.warehouse import TARGET_FILE_BYTES, SnapshotTable, StreamTable, Warehouse
 from clickmill.streaming.ingest import deliver_bronze, start_raw
 from clickmill.tables import BRONZE_EVENTS, DAILY_ACTIONS, RAW_EVENTS, SILVER_EVENTS, USER_SESSIONS
 
+# The delivery of the rows that a job starts from. Its own micro-batches count from 0.
+CARRIED_DELIVERY = -1
+
 log = logging.getLogger(__name__)
 
 
@@ -96,6 +100,13 @@ class DailyJob:
         self.sessions = gold_table(self.warehouse, USER_SESSIONS)
         self.daily = gold_table(self.warehouse, DAILY_ACTIONS)
         self.rule_log = RuleLog(self.warehouse)
+        self.erased_users = ExclusionList(spark, f"{self.warehouse.root}/erased_users", "user_id")
+
+    @property
+    def carried_files(self) -> ExclusionList:
+        """The files that were loaded before the tables came here. A full refresh forgets them."""
+        folder = f"{self.warehouse.location}/carried_files"
+        return ExclusionList(self.warehouse.spark, folder, "source_filename")
 
     def run(self, full_refresh: bool = False) -> None:
         """Load the unseen files, bring silver and gold up to date, and secure them.
@@ -111,10 +122,23 @@ class DailyJob:
             self.compact(self.settings.file_bytes)
         self.secure()
 
+    def start_from(self, raw: DataFrame, bronze: DataFrame) -> None:
+        """Fill a new location with rows that were loaded elsewhere, and build silver and gold."""
+        self.bronze.append(bronze, CARRIED_DELIVERY)
+        if self.settings.incremental:
+            self._merge(CARRIED_DELIVERY)
+        else:
+            refresh_all(self.warehouse, self.bronze.read())
+        self.raw.seed(raw)
+
     def ingest(self) -> None:
         """Carry the files that no earlier run has loaded to raw, and their rows on to bronze."""
         log.info("Loading new files from %s", self.settings.landing_path)
         start_raw(self.warehouse, self.landed_files()).awaitTermination()
+        self.load_bronze()
+
+    def load_bronze(self) -> None:
+        """Carry the raw rows that bronze has not taken yet on to it."""
         new_rows = self.raw.read_stream(self.settings.bytes_per_batch)
         deliver_bronze(self.warehouse, new_rows, self.settings.clock, self.bronze_rules)
 
@@ -150,13 +174,14 @@ class DailyJob:
         self.policies.apply()
 
     def landed_files(self) -> DataFrame:
-        """The landing zone as a stream of raw rows."""
-        return stream_events(
+        """The landing zone as a stream of raw rows, without carried files and erased users."""
+        landed = stream_events(
             self.warehouse.spark,
             self.settings.landing_path,
             self.settings.multiline,
             self.settings.files_per_batch,
         )
+        return self.erased_users.remove_from(self.carried_files.remove_from(landed))
 
     def tables(self) -> dict[str, DataFrame]:
         """The five stored tables by name, unmasked and as they are now."""
@@ -170,9 +195,12 @@ class DailyJob:
             for number in (self.daily.last_delivery(), self.bronze.last_delivery())
         )
         for number in range(merged + 1, loaded + 1):
-            delivery = Delivery(number, self.bronze.read_delivery(number))
-            update_sessions(self.warehouse, delivery)
-            update_daily_actions(self.warehouse, delivery)
+            self._merge(number)
+
+    def _merge(self, number: int) -> None:
+        delivery = Delivery(number, self.bronze.read_delivery(number))
+        update_sessions(self.warehouse, delivery)
+        update_daily_actions(self.warehouse, delivery)
 
     def _log_run(self, first_copies: DataFrame) -> None:
         self.rule_log.add_run(self.bronze_rules, first_copies, self.settings.clock)

@@ -84,11 +84,15 @@ class RuleLog(DeliveryTable):
 
 
 def publish_merged_changes(warehouse: Warehouse) -> None:
-    """Publish what each logged run merged into silver, under its number. Merges only insert."""
+    """Publish what each logged run merged into silver, under its number. Merges only insert.
+
+    The first run also publishes the rows that the job started from.
+    """
     log, silver = RuleLog(warehouse), SilverLog(warehouse)
     feed = DeliveryTable(warehouse, SILVER_CHANGES)
     for run in range((feed.last_delivery() or 0) + 1, (log.last_delivery() or 0) + 1):
-        merged = silver.history(after=log.bronze_through(run - 1)).filter(silver.visible_if)
+        published = log.bronze_through(run - 1) if run > 1 else None
+        merged = silver.history(after=published).filter(silver.visible_if)
         feed.append(as_inserts(merged.filter(f"delivery_id <= {log.bronze_through(run)}")), run)
 
 

@@ -13,6 +13,7 @@ from clickmill.queries import (
     dashboard,
     estimates,
     ingest,
+    privacy,
     refresh,
     security,
     steps,
@@ -21,7 +22,18 @@ from clickmill.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (ingest, refresh, streams, dashboard, security, audits, analytics, estimates, steps)
+TOPICS = (
+    ingest,
+    refresh,
+    streams,
+    dashboard,
+    security,
+    privacy,
+    audits,
+    analytics,
+    estimates,
+    steps,
+)
 
 
 def named_queries() -> dict[str, Query]:

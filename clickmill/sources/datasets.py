@@ -26,6 +26,8 @@ SCHEMAS = {
         "request_id bigint, reader_name string, requested_at timestamp, selected_date date, "
         "platform_chosen boolean, selected_platform string"
     ),
+    # Visitors' requests to have their data erased.
+    "erasure_requests": "request_id bigint, user_id string, requested_at timestamp",
 }
 
 

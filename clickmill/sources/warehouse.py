@@ -8,6 +8,7 @@ has marked it complete. Nothing is deleted: `superseded_folders` tells a retenti
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -72,6 +73,11 @@ def sql_name(name: str) -> str:
     return name
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True if a `table_writer` has finished writing `folder`."""
+    return bool(files.glob(spark, f"{folder}/{COMPLETE_MARKER}"))
+
+
 class Warehouse:
     """A catalog namespace (`schema` or `catalog.schema`) and the folder that holds its tables.
 
@@ -92,29 +98,38 @@ class Warehouse:
         self.spark = spark
         self.partition_by = partition_by or {}
         self.namespace = sql_name(namespace)
-        self._root = files.qualified(spark, location)
-        later = files.glob(spark, f"{self._root}/generation-*")
+        self.root = files.qualified(spark, location)
+        later = files.glob(spark, f"{self.root}/generation-*")
         self._generation = max((int(folder.rpartition("-")[2]) for folder in later), default=0)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self._root)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self.root)}")
 
     @property
     def location(self) -> str:
         """The folder of the current tables and of the streams' progress."""
-        return f"{self._root}/generation-{self._generation}" if self._generation else self._root
+        return f"{self.root}/generation-{self._generation}" if self._generation else self.root
 
     def start_afresh(self, *stream_tables: TableSpec) -> None:
         """Go on in a new, empty folder. Each view shows its old rows until it is published anew.
 
-        The `stream_tables` have no view before them, so their names are freed. No file is removed.
+        The `stream_tables` are not published, so their names are freed. No file is removed.
         """
         for table in stream_tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table.name)}")
+            self.free_name(self.name_of(table.name))
         self._generation += 1
         files.make_folder(self.spark, self.location)
 
+    def free_name(self, name: str) -> None:
+        """Take a table or view of this warehouse out of the catalog. Its files stay."""
+        if not self.spark.catalog.tableExists(name):
+            return
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table, whose files would go with its name")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
     def name_behind(self, view: str, version: str) -> str:
         """The qualified name of the table that holds one version of a view's rows."""
-        return self.name_of(f"{view}_g{self._generation}_{version}")
+        return self.name_of(f"{view}_{zlib.crc32(self.location.encode()):08x}_{version}")
 
     def name_of(self, table: str) -> str:
         """The qualified name of a table."""
@@ -250,7 +265,8 @@ class StreamTable:
     """An append-only table fed by one stream.
 
     Spark's file sink logs the files of every finished micro-batch and readers follow that log,
-    so each row appears exactly once and leftovers of an interrupted run stay invisible.
+    so each row appears exactly once and leftovers of an interrupted run stay invisible. Nothing
+    else can be added to that log, so rows from before the stream lie beside it, behind a view.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
@@ -263,9 +279,15 @@ class StreamTable:
         """Where the files lie."""
         return f"{self.warehouse.location}/{self.spec.name}"
 
+    def seed(self, rows: DataFrame) -> None:
+        """Begin a new table with `rows`. It takes over the name from any earlier one."""
+        table_writer(rows, self.spec).save(self._seed_folder)
+        self.warehouse.free_name(self.name)
+        self._register()
+
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Start appending what `stream` has not delivered before; the query ends once caught up."""
-        self.warehouse.create_table(self.name, self.spec, self.folder)
+        self._register()
         return (
             stream.select(*self.spec.columns)
             .writeStream.format("parquet")
@@ -276,10 +298,25 @@ class StreamTable:
 
     def read(self) -> DataFrame:
         """The rows committed so far."""
-        self.warehouse.create_table(self.name, self.spec, self.folder)
-        self.warehouse.spark.catalog.refreshTable(self.name)
+        self.warehouse.spark.catalog.refreshTable(self._register())
         return self.warehouse.spark.table(self.name)
 
     def read_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its new rows, in micro-batches as those of `stream_files`."""
         return stream_files(self.warehouse.spark, self.folder, self.spec.schema, bytes_per_batch)
+
+    @property
+    def _seed_folder(self) -> str:
+        return f"{self.folder}_seed"
+
+    def _register(self) -> str:
+        """Make sure that the catalog has the table, and name the part that the stream writes."""
+        warehouse, spec = self.warehouse, self.spec
+        if not is_complete(warehouse.spark, self._seed_folder):
+            warehouse.create_table(self.name, spec, self.folder)
+            return self.name
+        seed, streamed = (warehouse.name_behind(spec.name, part) for part in ("seed", "stream"))
+        warehouse.create_table(seed, spec, self._seed_folder)
+        warehouse.create_table(streamed, spec, self.folder)
+        warehouse.create_view(self.name, spec, f"TABLE {seed} UNION ALL TABLE {streamed}")
+        return streamed

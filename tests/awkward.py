@@ -126,6 +126,10 @@ EXTRA_ROWS = {
         (-3, "looped", datetime(2024, 1, 4), date(2024, 1, 1), True, ""),
         (-4, "", datetime(9999, 12, 31), None, True, "unknown"),
     ],
+    # Without the first of them, the copy that it hid becomes another user's event.
+    "erasure_requests": [
+        (-number, user, None) for number, user in enumerate(["b|c", "U1", "U1", "", None], 1)
+    ],
 }
 
 

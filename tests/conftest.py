@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.jobs.daily import JobSettings
 from clickmill.plans.layers import to_silver
 from clickmill.queries.inputs import scratch_namespace
 from clickmill.session import LOCAL_TUNING, build_session
@@ -72,6 +73,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, scratch_namespace(), str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def job_settings(tmp_path: Path) -> JobSettings:
+    (tmp_path / "landing").mkdir()
+    folders = {"landing_path": str(tmp_path / "landing"), "location": str(tmp_path / "tables")}
+    return JobSettings(namespace=scratch_namespace(), clock=events.LOADED_AT, **folders)
+
+
 @pytest.fixture(scope="session")
 def morning_silver(spark: SparkSession) -> DataFrame:
     """The eight valid events of `events.MORNING`."""

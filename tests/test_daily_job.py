@@ -18,36 +18,14 @@ from clickmill.jobs.run_log import receive_changes
 from clickmill.plans import gold, runs
 from clickmill.plans.landing_audits import backlog
 from clickmill.plans.layers import TimeRange
-from clickmill.queries.inputs import scratch_namespace
 from clickmill.sources.landing import list_entries
 from clickmill.streaming.ingest import start_raw
 from tests import events
+from tests.daily_runs import land, run
 from tests.events import LOADED_AT, MORNING, TEN, Event
 from tests.frames import assert_same_rows, tuples
 
 
-@pytest.fixture
-def job_settings(tmp_path):
-    (tmp_path / "landing").mkdir()
-    folders = {"landing_path": str(tmp_path / "landing"), "location": str(tmp_path / "tables")}
-    return JobSettings(namespace=scratch_namespace(), clock=LOADED_AT, **folders)
-
-
-def land(settings, name, rows):
-    part = Path(settings.landing_path, f"events_batch_{name}.json", "part.json")
-    part.parent.mkdir()
-    part.write_text("".join(json.dumps(row._asdict()) + "\n" for row in rows))
-    return part
-
-
-def run(spark, settings, day=0):
-    """Run the job as a new application would: with nothing in its catalog."""
-    clock = settings.clock + timedelta(days=day)
-    job = DailyJob(spark, replace(settings, namespace=scratch_namespace(), clock=clock))
-    job.run()
-    return job
-
-
 @pytest.mark.parametrize("incremental", [False, True])
 def test_late_events_revise_gold_and_redeliveries_do_not(
     spark, job_settings, morning_silver, incremental
