@@ -57,6 +57,12 @@ def copy_fingerprint() -> Column:
     return F.expr(f"xxhash64({_SECOND_LEFT_OUT}, {_SHORT_IDENTITY})")
 
 
+def fields_fingerprint() -> Column:
+    """Tells apart the copies of an event whose hashed fields differ. It is 0 without a bar."""
+    fields = "xxhash64(isnull(event_id), event_id, user_id, event_timestamp, event_type, uri)"
+    return F.when(has_separator(), F.expr(fields)).otherwise(0)
+
+
 def has_separator() -> Column:
     """True if a hashed field holds a bar, so that different fields could give the same hash."""
     return F.expr(f"contains({_TEXT_FIELDS}, '|')")

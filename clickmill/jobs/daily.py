@@ -11,9 +11,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.jobs.incremental import Delivery, SilverLog, update_daily_actions, update_sessions
+from clickmill.jobs.incremental import update_daily_actions, update_sessions
 from clickmill.jobs.refresh import publish_silver_changes, refresh_all
 from clickmill.jobs.run_log import RuleLog, publish_merged_changes
+from clickmill.jobs.silver_log import Delivery, SilverLog
 from clickmill.plans.layers import BRONZE_RULES, TimeRange, as_events, deduplicate
 from clickmill.security.policies import AccessPolicies
 from clickmill.session import side_by_side

@@ -10,14 +10,13 @@ delivery and the stored rows that it touches are shuffled, however large or late
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import SESSION_SECONDS, plus_seconds
-from clickmill.functions.events import COPY_KEY, action_bit, copy_key, has_separator, is_action
-from clickmill.operators.changes import adds_row, as_inserts
+from clickmill.functions.events import COPY_KEY, action_bit, has_separator, is_action
+from clickmill.jobs.silver_log import COPY_KEY_COLUMNS, Delivery, UnorderedSilverLog, merge_silver
+from clickmill.operators.changes import adds_row, as_deletes, as_inserts
 from clickmill.operators.expectations import all_pass
 from clickmill.plans import conversion, engagement, gold
 from clickmill.plans.layers import (
@@ -31,8 +30,6 @@ from clickmill.sources.deliveries import DeliveryTable, UpsertTable
 from clickmill.sources.warehouse import TableSpec, Warehouse
 from clickmill.tables import DAILY_ACTIONS, SESSION_KEY, SILVER_EVENTS, USER_SESSIONS
 
-_COPY_KEY_COLUMNS = dict(zip(COPY_KEY, ("bigint", "binary")))
-
 # A user's half hour on all platforms. Even the busiest user is spread over the buckets by it.
 _HALF_HOUR = ("user_id", "session_start")
 
@@ -49,7 +46,7 @@ def _silver_columns(*names: str) -> dict[str, str]:
 EVENT_COPIES = TableSpec(
     name="silver_event_copies",
     columns={
-        **_COPY_KEY_COLUMNS,
+        **COPY_KEY_COLUMNS,
         **_silver_columns("user_id", "event_type", "event_timestamp", *COPY_PRECEDENCE),
         "is_valid": "boolean",
     },
@@ -78,6 +75,7 @@ SHOPPING_EVENTS = TableSpec(
     },
     comment="Each cart event and purchase once",
     quality="silver",
+    key=(*_HALF_HOUR, "event_timestamp", "event_type", "event_id", "uri"),
     bucket_by=_HALF_HOUR,
 )
 
@@ -166,42 +164,6 @@ CART_MATCHES = TableSpec(
 )
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Bronze rows that arrive together. Each later delivery has a higher `number`."""
-
-    number: int
-    bronze: DataFrame
-
-
-class SilverLog(DeliveryTable):
-    """Silver as deliveries of first copies, each with its key. Readers see only the valid ones.
-
-    The others are kept so that their later copies are known as repeats, as a rebuild knows them.
-    """
-
-    bookkeeping_columns = {**_COPY_KEY_COLUMNS, "is_valid": "boolean"}
-    visible_if = "is_valid"
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, replace(SILVER_EVENTS, bucket_by=COPY_KEY))
-
-    def unseen(self, delivery: Delivery) -> DataFrame:
-        """The first copies of a delivery whose key no earlier one has brought."""
-        events = as_events(delivery.bronze)
-        known = self.matching(events.withColumns(copy_key()), delivery.number - 1)
-        new = first_copies(events).join(known.hint("shuffle_hash"), list(COPY_KEY), "left_anti")
-        return new.withColumn("is_valid", all_pass(SILVER_RULES))
-
-
-def merge_silver(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Insert the valid events never seen before, and return them. Stored events never change."""
-    silver = SilverLog(warehouse)
-    silver.append(silver.unseen(delivery), delivery.number)
-    stored = silver.read_delivery(delivery.number)
-    return stored.filter(silver.visible_if).select(*SILVER_EVENTS.columns)
-
-
 def update_sessions(warehouse: Warehouse, delivery: Delivery) -> None:
     """Merge a delivery into silver, and upsert the sessions that gain events, however old."""
     number, parts = delivery.number, DeliveryTable(warehouse, SESSION_PARTS)
@@ -238,6 +200,12 @@ def update_daily_actions(warehouse: Warehouse, delivery: Delivery) -> None:
     apply_silver_changes(warehouse, as_inserts(merge_silver(warehouse, delivery)), delivery.number)
 
 
+def update_daily_actions_in_any_order(warehouse: Warehouse, delivery: Delivery) -> None:
+    """`update_daily_actions` for a feed in which the copy that takes precedence may arrive last."""
+    added, withdrawn = UnorderedSilverLog(warehouse).merge(delivery)
+    apply_silver_changes(warehouse, as_inserts(added).union(as_deletes(withdrawn)), delivery.number)
+
+
 def apply_silver_changes(warehouse: Warehouse, changes: DataFrame, number: int) -> None:
     """Bring the daily table up to date from one delivery of silver's change feed alone.
 
@@ -261,18 +229,29 @@ def apply_silver_changes(warehouse: Warehouse, changes: DataFrame, number: int)
 
 
 def update_user_totals(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Merge a delivery into silver, and add its new events to their users' stored totals."""
-    events, totals = merge_silver(warehouse, delivery), UpsertTable(warehouse, USER_TOTALS)
-    earlier = totals.matching(events, delivery.number - 1).select(*USER_TOTALS.columns)
-    totals.upsert(engagement.user_totals(events, earlier), delivery.number)
+    """Merge a delivery into silver, and add its new events to their users' stored totals.
+
+    A sighting cannot be subtracted, so the rare user who loses an event is counted anew.
+    """
+    silver, totals = UnorderedSilverLog(warehouse), UpsertTable(warehouse, USER_TOTALS)
+    added, withdrawn = silver.merge(delivery)
+    earlier = totals.matching(added, delivery.number - 1).select(*USER_TOTALS.columns)
+    rows = engagement.user_totals(added, earlier)
+    if not withdrawn.isEmpty():
+        users = withdrawn.select("user_id").distinct()
+        remaining = silver.read(delivery.number).join(users, "user_id", "left_semi")
+        recounted = users.join(engagement.user_totals(remaining), "user_id", "left").fillna(0)
+        rows = rows.join(users, "user_id", "left_anti").unionByName(recounted)
+    totals.upsert(rows, delivery.number, delete_if=_IS_EMPTY)
 
 
 def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
     """Match new purchases with earlier cart events, and stored purchases with late cart events."""
-    shopping = DeliveryTable(warehouse, SHOPPING_EVENTS)
-    events = merge_silver(warehouse, delivery)
-    new = gold.with_session_start(events.filter(conversion.is_shopping()))
-    shopping.append(new, delivery.number)
+    shopping = UpsertTable(warehouse, SHOPPING_EVENTS)
+    added, withdrawn = UnorderedSilverLog(warehouse).merge(delivery)
+    changes = as_inserts(added).union(as_deletes(withdrawn))
+    new = gold.with_session_start(changes.filter(conversion.is_shopping()))
+    shopping.apply(new, delivery.number)
 
     def around_new_events(action: str, *windows_on: int) -> DataFrame:
         shifts = (offset * conversion.CART_LOOKBACK_SECONDS for offset in windows_on)
@@ -283,8 +262,11 @@ def update_cart_matches(warehouse: Warehouse, delivery: Delivery) -> None:
     # A new event bears on purchases in its own half hour and the next, which each look one back.
     purchases = around_new_events("purchase", 0, 1)
     carts = around_new_events("add_to_cart", -1, 0, 1)
-    matches = conversion.carts_before_purchases(purchases, carts)
-    UpsertTable(warehouse, CART_MATCHES).upsert(matches, delivery.number)
+    matches = as_inserts(conversion.carts_before_purchases(purchases, carts))
+    undone = withdrawn.filter(is_action("purchase"))
+    deletes = as_deletes(undone.withColumnRenamed("event_timestamp", "purchased_at"))
+    outcomes = matches.unionByName(deletes, allowMissingColumns=True)
+    UpsertTable(warehouse, CART_MATCHES).apply(outcomes, delivery.number)
 
 
 def _daily_movements(entries: DataFrame, number: int) -> DataFrame:

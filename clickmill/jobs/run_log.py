@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import instant
-from clickmill.jobs.incremental import SilverLog
 from clickmill.jobs.refresh import SILVER_CHANGES
+from clickmill.jobs.silver_log import SilverLog
 from clickmill.operators.changes import as_inserts
 from clickmill.operators.expectations import Rule, count_outcomes
 from clickmill.plans.layers import SILVER_RULES

@@ -23,6 +23,11 @@ def as_inserts(rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(INSERT).alias("change_type"), "*")
 
 
+def as_deletes(rows: DataFrame) -> DataFrame:
+    """The changes that lead from `rows` to an empty table."""
+    return rows.select(F.lit(DELETE).alias("change_type"), "*")
+
+
 def diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """`change_type` and the row, for everything that differs. An update gives both of its rows.
 

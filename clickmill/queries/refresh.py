@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.clock import instant
 from clickmill.jobs import incremental, refresh
-from clickmill.jobs.incremental import Delivery
+from clickmill.jobs.silver_log import Delivery, SilverLog, merge_silver
 from clickmill.operators.changes import as_inserts
 from clickmill.plans import gold, revisions
 from clickmill.plans.layers import to_bronze, to_silver
@@ -106,8 +106,8 @@ LATE_EVENT_REFRESH_SQL = GOLD_USER_SESSIONS_SQL
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two deliveries into stored silver; the second inserts only events never seen."""
-    warehouse = _after_two_deliveries(spark, data_dir, incremental.merge_silver)
-    return incremental.SilverLog(warehouse).read()
+    warehouse = _after_two_deliveries(spark, data_dir, merge_silver)
+    return SilverLog(warehouse).read()
 
 
 SILVER_INCREMENTAL_MERGE_SQL = f"{TWO_LOAD_LAYERS_SQL} SELECT * FROM silver"

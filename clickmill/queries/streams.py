@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.events import ACTIONS
 from clickmill.jobs import incremental
+from clickmill.jobs.silver_log import Delivery, UnorderedSilverLog
 from clickmill.plans.layers import to_bronze
 from clickmill.queries import inputs
 from clickmill.queries.analytics import INACTIVITY_SESSIONS_SQL
@@ -25,8 +26,12 @@ from clickmill.tables import DAILY_ACTIONS, SILVER_CONTENT, USER_SESSIONS
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each valid event to silver once, however late its copies arrive."""
-    warehouse = _kept_current(spark, data_dir, incremental.merge_silver)
-    return incremental.SilverLog(warehouse).read().select(*SILVER_CONTENT)
+
+    def merge(warehouse: Warehouse, delivery: Delivery) -> None:
+        silver = UnorderedSilverLog(warehouse)
+        silver.append(silver.unseen(delivery), delivery.number)
+
+    return UnorderedSilverLog(_kept_current(spark, data_dir, merge)).read().select(*SILVER_CONTENT)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ STREAM_USER_SESSIONS_SQL = f"{LAYERS_SQL} SELECT * FROM sessions"
 
 def stream_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the daily table after each micro-batch, with exact distinct users and shares."""
-    warehouse = _kept_current(spark, data_dir, incremental.update_daily_actions)
+    warehouse = _kept_current(spark, data_dir, incremental.update_daily_actions_in_any_order)
     return UpsertTable(warehouse, DAILY_ACTIONS).read()
 
 

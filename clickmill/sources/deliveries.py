@@ -268,7 +268,10 @@ class UpsertTable(DeliveryTable):
 
     def replace(self, stale: DataFrame, rows: DataFrame, delivery_id: int) -> None:
         """Put `rows` in the place of the stored rows `stale`. Only differences are written."""
-        changes = diff(stale, rows.select(*self.spec.columns), self.spec.key)
+        self.apply(diff(stale, rows.select(*self.spec.columns), self.spec.key), delivery_id)
+
+    def apply(self, changes: DataFrame, delivery_id: int) -> None:
+        """Store the outcome of rows with a `change_type`, which change each key at most once."""
         outcomes = changes.filter(F.col("change_type") != BEFORE_UPDATE)
         self.append(outcomes.withColumn("is_deleted", F.col("change_type") == DELETE), delivery_id)
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickmill.jobs.incremental import Delivery
+from clickmill.jobs.silver_log import Delivery
 from clickmill.sources.warehouse import Warehouse
 
 Update = Callable[[Warehouse, Delivery], object]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clickmill.jobs import incremental
-from clickmill.jobs.incremental import Delivery
+from clickmill.jobs.silver_log import Delivery, SilverLog, UnorderedSilverLog
 from clickmill.operators.changes import as_inserts, diff
 from clickmill.plans import conversion, engagement, gold
 from clickmill.plans.layers import to_bronze, to_silver
@@ -61,7 +61,7 @@ def test_repeated_and_empty_deliveries_end_as_a_rebuild(spark, warehouse):
         incremental.update_user_totals(warehouse, delivery)
 
     silver = to_silver(reduce(DataFrame.union, loads))
-    assert_same_rows(incremental.SilverLog(warehouse).read(), silver)
+    assert_same_rows(SilverLog(warehouse).read(), silver)
     for table, rebuilt in (
         (USER_SESSIONS, gold.user_sessions(silver)),
         (DAILY_ACTIONS, gold.daily_actions(silver)),
@@ -138,7 +138,7 @@ def test_copies_with_different_fields_are_merged_as_in_a_rebuild(spark, warehous
     ):
         states = [deliver(update, number, rows, table) for number, rows in enumerate(parts)]
         assert_same_rows(states[-1], rebuilt.select(*table.columns))
-    assert_same_rows(incremental.SilverLog(warehouse).read(), silver)
+    assert_same_rows(SilverLog(warehouse).read(), silver)
 
 
 @pytest.mark.parametrize("parts", [[EARLIER_TWINS, LATER_TWINS], [LATER_TWINS, EARLIER_TWINS]])
@@ -153,6 +153,50 @@ def test_sessions_and_visits_follow_such_copies_in_either_order(spark, deliver,
         assert_same_rows(states[-1], rebuilt.select(*table.columns))
 
 
+# A cart event that turns out to be another user's, between two events that its first user keeps.
+TAKEN_CART = [Event("g|f", action="add_to_cart", event_id="h")]
+GIVEN_CART = [
+    Event("f", action="add_to_cart", event_id="h|g", file_index=1),
+    Event("f", action="add_to_cart", event_date=TEN - MINUTE),
+    Event("f", action="purchase", event_date=TEN + MINUTE),
+]
+FIRST_COPIES, OTHER_COPIES = EARLIER_TWINS + TAKEN_CART, LATER_TWINS + GIVEN_CART
+
+
+@pytest.mark.parametrize("parts", [[FIRST_COPIES, OTHER_COPIES], [OTHER_COPIES, FIRST_COPIES]])
+def test_the_other_streams_follow_such_copies_in_either_order(spark, warehouse, deliver, parts):
+    silver = events.silver(spark, FIRST_COPIES + OTHER_COPIES)
+    purchases, carts = (silver.filter(silver.event_type == x) for x in ("purchase", "add_to_cart"))
+    matches = conversion.carts_before_purchases(purchases, carts)
+    for update, table, rebuilt in (
+        (incremental.update_daily_actions_in_any_order, DAILY_ACTIONS, gold.daily_actions(silver)),
+        (incremental.update_user_totals, incremental.USER_TOTALS, engagement.user_totals(silver)),
+        (incremental.update_cart_matches, incremental.CART_MATCHES, matches),
+    ):
+        states = [deliver(update, number, rows, table) for number, rows in enumerate(parts)]
+        assert_same_rows(states[-1], rebuilt.select(*table.columns))
+    log = UnorderedSilverLog(warehouse)
+    assert_same_rows(log.read(), silver)
+    assert_same_rows(spark.table(log.name), silver)
+
+
+def test_a_repeat_defends_its_event_and_corrections_survive_a_fold(spark, warehouse):
+    log = UnorderedSilverLog(warehouse)
+    one, other = Event("c", event_id="a|b"), Event("b|c", event_id="a")
+
+    def users(number, copy, file_index):
+        bronze = events.bronze(spark, [copy._replace(file_index=file_index)])
+        return [tuples(rows, "user_id") for rows in log.merge(Delivery(number, bronze))]
+
+    assert users(0, one, None) == [[("c",)], []]
+    assert users(1, one, 5) == [[], []]
+    assert users(2, other, 7) == [[], []]
+    assert users(3, other, 3) == [[("b|c",)], [("c",)]]
+    log.fold()
+    assert users(4, one, 1) == users(4, one, 1) == [[("c",)], [("b|c",)]]
+    assert tuples(log.read(), "user_id", "file_index") == [("c", 1)]
+
+
 def test_a_late_event_joins_two_visits_and_its_departure_splits_them(deliver):
     def visits(number, *rows):
         columns = ("platform", "session_start", "event_count")

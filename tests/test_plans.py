@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.jobs import incremental
-from clickmill.jobs.incremental import Delivery
+from clickmill.jobs.silver_log import Delivery, merge_silver
 from clickmill.operators import joins
 from clickmill.plans import gold
 from clickmill.queries import inputs
@@ -82,6 +82,7 @@ def stage_above(scan, plan_text):
     [
         incremental.update_sessions,
         incremental.update_daily_actions,
+        incremental.update_daily_actions_in_any_order,
         incremental.update_visits,
         incremental.update_user_totals,
         incremental.update_cart_matches,
@@ -127,6 +128,6 @@ def test_one_user_in_one_second_is_spread_over_all_tasks_and_buckets(spark, ware
     flood = [Event("shared", event_date=TEN, event_id=str(number)) for number in range(4_000)]
     sizes = events.silver(spark, flood).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < len(flood) / 6
-    merged = incremental.merge_silver(warehouse, Delivery(0, events.bronze(spark, flood)))
+    merged = merge_silver(warehouse, Delivery(0, events.bronze(spark, flood)))
     sizes = merged.groupBy(F.input_file_name()).count()
     assert sizes.agg(F.max("count")).first()[0] < len(flood) / 6
