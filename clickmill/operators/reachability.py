@@ -1,4 +1,4 @@
-"""What is connected to what in a graph. Long chains take a logarithmic number of passes."""
+"""What is connected to what in a graph. Whole graphs take a logarithmic number of passes."""
 
 from __future__ import annotations
 
@@ -9,6 +9,20 @@ from clickmill.operators.joins import null_safe_join
 from clickmill.session import stage
 
 
+def reachable_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` of `starts`, and every one that directed `edges` lead to from them, once.
+
+    It takes a pass for each hop, but forms no pairs: only the newest nodes are followed.
+    """
+    found, hops = stage(starts.select("node", F.lit(0).alias("hops")).distinct()), 0
+    while not (newest := found.filter(F.col("hops") == hops)).isEmpty():
+        hops += 1
+        followed = edges.join(newest, F.col("source") == F.col("node"), "left_semi")
+        candidates = found.union(followed.select("target", F.lit(hops)))
+        found = stage(candidates.groupBy("node").agg(F.min("hops").alias("hops")))
+    return found.select("node")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """`source`, `target` and the least `hops` for all pairs joined by directed `edges`.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.reachability import shortest_paths
+from clickmill.operators.reachability import reachable_from, shortest_paths
 from clickmill.security.policies import PRIVILEGED_GROUP, Reader
 
 
@@ -17,13 +17,7 @@ def reader_groups(members: DataFrame) -> DataFrame:
     Nesting is resolved among the groups first, which are far fewer than the readers. Names match
     exactly, and a reader is never confused with a group of the same name.
     """
-    kind = F.col("member_kind")
-    direct = members.filter(kind == "reader").select(
-        F.col("member_name").alias("reader_name"), "group_name", F.lit(1).alias("depth")
-    )
-    nesting = members.filter(kind == "group").select(
-        F.col("member_name").alias("source"), F.col("group_name").alias("target")
-    )
+    direct, nesting = _direct(members).withColumn("depth", F.lit(1)), _nesting(members)
     inherited = direct.join(shortest_paths(nesting), F.col("group_name") == F.col("source")).select(
         "reader_name", F.col("target").alias("group_name"), (F.col("hops") + 1).alias("depth")
     )
@@ -37,11 +31,29 @@ def reader_groups(members: DataFrame) -> DataFrame:
 
 def reader_privileges(members: DataFrame) -> DataFrame:
     """One row per known reader, with whether they are `privileged`."""
-    memberships = reader_groups(members)
-    return memberships.groupBy("reader_name").agg(F.bool_or("grants_privilege").alias("privileged"))
+    top = members.sparkSession.range(1).select(F.lit(PRIVILEGED_GROUP).alias("node"))
+    downwards = _nesting(members).selectExpr("target AS source", "source AS target")
+    return (
+        _direct(members)
+        .join(reachable_from(top, downwards), F.col("group_name") == F.col("node"), "left")
+        .groupBy("reader_name")
+        .agg((F.count("node") > 0).alias("privileged"))
+    )
 
 
 def look_up(members: DataFrame, login: str, today: date | None = None) -> Reader:
     """A login as the access policies need it. An unknown one is in no group."""
-    groups = reader_groups(members).filter(F.col("reader_name") == login).select("group_name")
+    own = _direct(members).filter(F.col("reader_name") == login)
+    groups = reachable_from(own.selectExpr("group_name AS node"), _nesting(members))
     return Reader(tuple(sorted(name for (name,) in groups.collect())), today)
+
+
+def _direct(members: DataFrame) -> DataFrame:
+    readers = members.filter(F.col("member_kind") == "reader")
+    return readers.selectExpr("member_name AS reader_name", "group_name")
+
+
+def _nesting(members: DataFrame) -> DataFrame:
+    """An edge from each group to every group that holds it."""
+    groups = members.filter(F.col("member_kind") == "group")
+    return groups.selectExpr("member_name AS source", "group_name AS target")

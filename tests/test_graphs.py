@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from clickmill.operators.propagation import accumulate, page_rank
-from clickmill.operators.reachability import connected_components, shortest_paths
+from clickmill.operators.reachability import connected_components, reachable_from, shortest_paths
 from tests.frames import assert_same_rows, frame
 
 EDGES = "source string, target string"
@@ -44,6 +44,15 @@ GRAPHS = {
 }
 
 
+@pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
+def test_reachable_from(spark, edges):
+    starts = ["n5", "", "n5", "unknown"]
+    expected = set(starts).union(*(hops_from(start, edges) for start in starts))
+    nodes = frame(spark, "node string", [(start,) for start in starts])
+    found = reachable_from(nodes, frame(spark, EDGES, edges))
+    assert_same_rows(found, [(node,) for node in expected])
+
+
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_shortest_paths(spark, edges):
     expected = [(node, *reached) for node in NODES for reached in hops_from(node, edges).items()]

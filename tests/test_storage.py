@@ -232,3 +232,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         session.scratch_folder(spark)
+
+
+def test_the_name_of_a_managed_table_is_not_freed(spark, warehouse):
+    name = warehouse.name_of("managed")
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.free_name(name)
+    assert spark.table(name).count() == 3
