@@ -104,6 +104,15 @@ def test_exclusion_compares_text_exactly_at_any_size(spark, tmp_path, monkeypatc
     assert join in kept._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_lists_too_long_to_broadcast_filter_the_stream(spark, job_settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    land(job_settings, "0000", MORNING)
+    job = run(spark, job_settings)
+    moved = move_without_users(job, requests(spark, "u1"), str(tmp_path / "new"))
+    land(job_settings, "0001", LATER)
+    assert_built_from(run(spark, moved.settings, day=1), MORNING + LATER, without={"u1"})
+
+
 def test_empty_tables_count_as_zero(spark, morning_silver):
     empty = morning_silver.limit(0)
     counts = census({"silver": empty, "daily": gold.daily_actions(empty)}, requests(spark, "u1"))
