@@ -62,6 +62,25 @@ def test_most_matching_documents_are_never_scored(spark):
     assert shard.fully_scored < shard.frequencies[terms[0]] / 10
 
 
+def test_a_floor_spares_work_and_keeps_the_scores_that_reach_it(spark):
+    parts = build_index(corpus(spark, enumerate(zipf_texts(3, 4_000, 80)))).parts.toArrow()
+    bm25 = Bm25(4_000, 160_000, 1.2, 0.75)
+    plain, floored = Shard(parts, bm25), Shard(parts, bm25)
+    terms = np.argsort(-plain.frequencies)[[0, 1, 2, 150, 300]]
+    weights = bm25.weights(plain.frequencies[terms])
+    best, scores = plain.top(terms, weights, 10)
+    found, _ = next(floored.tops(terms, weights, [np.arange(5)], scores[[1]], 10))
+    assert found.tolist() == best[scores >= scores[1]].tolist()
+    assert floored.fully_scored < plain.fully_scored
+
+
+@pytest.mark.parametrize(("shards", "blocks"), [(1, 1), (23, 1), (270, 6), (5_000, 100)])
+def test_passes_take_each_shard_once_and_copy_no_more_than_the_index(shards, blocks):
+    passes = list(searching._passes(shards, blocks, cores=12))
+    assert [shard for taken in passes for shard in taken] == list(range(shards))
+    assert max(map(len, passes)) * blocks <= shards
+
+
 def test_either_side_may_be_empty(spark):
     assert tuples(search(build_index(corpus(spark, [(1, "a")])), frame(spark, QUERIES, []))) == []
     for docs in ([], [(1, None)]):
