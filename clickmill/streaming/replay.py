@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill.session import shared_folder
 from clickmill.sources.files import date_in_task_order, temporary_folder
-from clickmill.sources.warehouse import ANY_FILE_AGE
+from clickmill.sources.warehouse import ANY_FILE_AGE, COMPRESSION
 
 INSTALMENTS = 3
 
@@ -32,7 +32,7 @@ def replay(raw: DataFrame, instalments: int = INSTALMENTS) -> Iterator[DataFrame
             raw.withColumn("instalment", _instalment(raw, instalments))
             .write.option("parquet.block.size", ROW_GROUP_BYTES)
             .partitionBy("instalment")
-            .parquet(feed, mode="append")
+            .parquet(feed, mode="append", compression=COMPRESSION)
         )
         for count in range(1, instalments + 1):
             released = ",".join(map(str, range(count)))

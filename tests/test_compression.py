@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.sources.warehouse import SnapshotTable
+from clickmill.sources.warehouse import SnapshotTable, StreamTable
+from clickmill.streaming.replay import replay
 from clickmill.tables import RAW_EVENTS
 from tests import events
 
@@ -29,3 +30,11 @@ def test_a_snapshot_compresses_ids(warehouse, raw):
     table = SnapshotTable(warehouse, RAW_EVENTS)
     assert table.replace(raw).count() == ROWS
     assert 0 < stored_bytes(table) < 0.6 * ROWS * ID_BYTES
+
+
+def test_a_replayed_stream_compresses_ids(warehouse, raw):
+    table = StreamTable(warehouse, RAW_EVENTS)
+    for stream in replay(raw, instalments=1):
+        table.append(stream).awaitTermination()
+    assert table.read().count() == ROWS
+    assert 0 < stored_bytes(table) < 0.6 * ROWS * ID_BYTES
