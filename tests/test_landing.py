@@ -145,6 +145,20 @@ def test_archived_documents_keep_their_paths(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_top_folders_of_a_restored_zone_do_not_grow_with_its_files(spark, tmp_path, multiline):
+    paths = [f"/batch{n}/part.json" for n in range(150)]
+    lines = frame(spark, SCHEMAS["landing_lines"], [(path, 1, "{}") for path in paths])
+    if multiline:
+        archive.restore_documents(lines.withColumnRenamed("line_text", "body"), str(tmp_path))
+    else:
+        archive.restore_lines(lines, str(tmp_path))
+    assert sum(entry.is_dir() for entry in tmp_path.iterdir()) <= 64
+    assert len(list(tmp_path.rglob("part-*"))) == len(paths)
+    landed = landing.read_events(spark, str(tmp_path), multiline)
+    assert_same_rows(landed.select("source_filename"), [(path,) for path in paths])
+
+
 def test_schema_audit_tells_the_json_types_apart(spark):
     texts = [
         '{"event_date":1,"file_index":1.0,"uri":null,"uri":null,"Uri":[]}',

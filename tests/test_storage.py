@@ -240,3 +240,13 @@ def test_the_name_of_a_managed_table_is_not_freed(spark, warehouse):
     with pytest.raises(ValueError, match="managed table"):
         warehouse.free_name(name)
     assert spark.table(name).count() == 3
+
+
+def test_a_series_of_deliveries_tells_the_catalog_once(spark, warehouse, scores, monkeypatch):
+    table, views, create_view = DeliveryTable(warehouse, SCORES), [], warehouse.create_view
+    monkeypatch.setattr(warehouse, "create_view", lambda *view: views.append(create_view(*view)))
+    with table.appending() as append:
+        for number in (0, 1, 1, 2):
+            append(scores(("a", number)), number)
+    assert len(views) == 1
+    assert_same_rows(spark.table(table.name), [("a", 0), ("a", 1), ("a", 2)])
