@@ -13,7 +13,7 @@ from clickmill.security.policies import Reader
 from clickmill.session import scratch_folder, shuffle_width
 from clickmill.sources import archive, landing
 from clickmill.sources.warehouse import StreamTable
-from clickmill.streaming.ingest import load_backlog, start_bronze, start_raw
+from clickmill.streaming.ingest import load_backlog, load_raw, start_bronze, start_raw
 from clickmill.streaming.replay import replay
 from clickmill.tables import BRONZE_EVENTS, RAW_EVENTS, USER_SESSIONS
 
@@ -186,5 +186,5 @@ def _restored_documents(spark: SparkSession, data_dir: str) -> str:
 
 def _stored_raw(landed: DataFrame) -> DataFrame:
     warehouse = inputs.scratch_warehouse(landed.sparkSession)
-    start_raw(warehouse, landed).awaitTermination()
+    load_raw(warehouse, landed)
     return StreamTable(warehouse, RAW_EVENTS).read()
