@@ -140,7 +140,9 @@ JSON_STREAM_SCAN_SQL = RAW_EVENTS_SQL
 
 def json_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look at the records of the archived JSON documents without loading them into a table."""
-    return landing.read_events(spark, _restored_documents(spark, data_dir), multiline=True)
+    landed = landing.read_events(spark, _restored_documents(spark, data_dir), multiline=True)
+    # However small the documents are, Spark would start a task for every 32 of them.
+    return landed.coalesce(shuffle_width(spark))
 
 
 JSON_MULTILINE_SCAN_SQL = RAW_EVENTS_MULTILINE_SQL

@@ -6,11 +6,13 @@ from pathlib import Path
 
 from pyspark import TaskContext
 
-from clickmill.session import LISTING_SETTING
+from clickmill.queries.ingest import json_multiline_scan
+from clickmill.session import LISTING_SETTING, shuffle_width
 from clickmill.sources import landing
 from clickmill.sources.warehouse import StreamTable
 from clickmill.streaming.ingest import load_raw
 from clickmill.tables import RAW_EVENTS
+from tests.frames import tuples
 
 
 def test_a_micro_batch_is_not_listed_with_a_task_for_each_file(
@@ -31,3 +33,11 @@ def test_a_micro_batch_is_not_listed_with_a_task_for_each_file(
     assert tasks_so_far() - before < count / 2
     assert StreamTable(warehouse, RAW_EVENTS).read().count() == count
     assert spark.conf.get(LISTING_SETTING, None) is None
+
+
+def test_the_tasks_of_a_document_scan_do_not_follow_its_files(spark, tmp_path):
+    documents = spark.range(400).selectExpr("concat('/', id) AS file_path", "'{}' AS body")
+    documents.write.parquet(str(tmp_path / "landing_documents.parquet"))
+    scanned = json_multiline_scan(spark, str(tmp_path))
+    assert scanned.rdd.getNumPartitions() <= shuffle_width(spark)
+    assert sorted(tuples(scanned, "source_filename")) == sorted(tuples(documents, "file_path"))
