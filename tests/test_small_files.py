@@ -8,9 +8,9 @@ from pyspark import TaskContext
 
 from clickmill.queries.ingest import json_multiline_scan
 from clickmill.session import LISTING_SETTING, shuffle_width
-from clickmill.sources import landing
+from clickmill.sources import deliveries, landing
 from clickmill.sources.warehouse import StreamTable
-from clickmill.streaming.ingest import load_raw
+from clickmill.streaming.ingest import load_backlog, load_raw
 from clickmill.tables import RAW_EVENTS
 from tests.frames import tuples
 
@@ -35,6 +35,24 @@ def test_a_micro_batch_is_not_listed_with_a_task_for_each_file(
     assert spark.conf.get(LISTING_SETTING, None) is None
 
 
+def test_a_backlog_is_written_once_and_folded_by_the_next(
+    spark, warehouse, job_settings, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "FOLD_AFTER_DELIVERIES", 2)
+    table, zone = deliveries.DeliveryTable(warehouse, RAW_EVENTS), job_settings.landing_path
+
+    def load(*numbers: int) -> list[tuple]:
+        for number in numbers:
+            Path(zone, f"{number}.json").write_text("{}")
+        loaded = load_backlog(warehouse, landing.stream_events(spark, zone, files_per_batch=1))
+        return sorted(tuples(loaded, "micro_batch", "row_count"))
+
+    assert load(0, 1, 2) == [(number, 1) for number in range(3)]
+    assert table.superseded_folders() == []
+    assert load(3) == [(number, 1) for number in range(4)]
+    assert len(table.live_folders()) == 2
+
+
 def test_the_tasks_of_a_document_scan_do_not_follow_its_files(spark, tmp_path):
     documents = spark.range(400).selectExpr("concat('/', id) AS file_path", "'{}' AS body")
     documents.write.parquet(str(tmp_path / "landing_documents.parquet"))
