@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,22 @@ def test_passes_take_each_shard_once_and_copy_no_more_than_the_index(shards, blo
     assert max(map(len, passes)) * blocks <= shards
 
 
+def test_a_search_unpacks_only_the_lists_that_its_queries_need(spark):
+    texts = [" ".join(f"t{(7 * n + at) % 9_000}" for at in range(400)) for n in range(2_000)]
+    parts = build_index(corpus(spark, enumerate(texts))).parts.toArrow()
+    block = build_index(corpus(spark, [(0, texts[5])])).parts.toArrow()
+    parts = parts.append_column("block", parts["shard"])
+    block = block.append_column("corpus_frequencies", block["frequencies"])
+    tracemalloc.start()
+    try:
+        found = searching._search_shard(parts, block, Bm25(2_000, 800_000, 1.2, 0.75), 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [hit["doc_id"] for hit in found["hits"][0].as_py()] == [5]
+    assert peak < 8 * 800_000
+
+
 def test_either_side_may_be_empty(spark):
     assert tuples(search(build_index(corpus(spark, [(1, "a")])), frame(spark, QUERIES, []))) == []
     for docs in ([], [(1, None)]):
