@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from clickmill.llm import grouping
 from clickmill.llm.frames import RELEASE_SHUFFLES, spread_join, store
 from clickmill.llm.grouping import connect
 from tests.frames import frame, tuples
@@ -36,6 +37,17 @@ def test_no_link_is_lost_where_pivots_link_to_nothing(spark):
     assert sorted(tuples(groups)) == expected
 
 
+def test_items_that_share_many_buckets_meet_only_once(spark):
+    members = frame(
+        spark,
+        "bucket long, id long, anchor boolean, rank long, item long, group long",
+        [(bucket, n, True, n, n, n) for bucket in range(20) for n in range(30)],
+    )
+    seated = store(members.join(grouping._unsettled_buckets(members), "bucket"))
+    met = grouping._across_groups(seated).selectExpr("a.id AS a", "b.id AS b")
+    assert sorted(tuples(met)) == list(combinations(range(30), 2))
+
+
 def test_a_hot_key_is_dealt_over_the_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
