@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from clickmill.jobs.refresh import silver_changes
-from clickmill.operators.changes import diff, without_equal_groups
+from clickmill.operators.changes import diff, split_by_shared_keys, without_equal_groups
+from clickmill.plans.layers import to_silver, to_whole_silver
 from clickmill.tables import SILVER_CONTENT
 from tests import events
 from tests.events import MORNING, Event
@@ -29,3 +30,25 @@ def test_only_groups_with_a_change_are_compared(spark):
     old, new = without_equal_groups(*states, "k")
     assert_same_rows(old, before)
     assert_same_rows(new, after)
+
+
+def test_only_keys_that_both_states_have_are_left_to_compare(spark):
+    shared, own = split_by_shared_keys(spark.range(100), spark.range(98, 200), "id")
+    for found, ids in zip([*shared, *own], [(98, 99), (98, 99), range(98), range(100, 200)]):
+        assert_same_rows(found, [(number,) for number in ids])
+
+
+def test_stored_silver_is_the_same_without_a_hash_in_its_shuffle(spark):
+    odd = [
+        Event("b|c", event_id="a"),
+        Event("c", event_id="a|b", file_index=1),
+        Event("x|y", event_id=None),
+        Event("y", event_id="x", file_index=1),
+        Event("", event_id="", uri=""),
+        Event("é ü", event_id="😀", uri="ß"),
+    ]
+    bronze = events.bronze(spark, odd + events.random_feed(seed=3))
+    silver = to_whole_silver(bronze)
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "sha2" not in plan.partition("Exchange")[2]
+    assert_same_rows(silver, to_silver(bronze))
