@@ -112,6 +112,28 @@ def test_an_update_neither_shuffles_nor_sorts_nor_hashes_the_history(
         assert "Bucketed: true" in steps and not re.search("Exchange|Sort|sha2", steps), steps
 
 
+@pytest.mark.parametrize(
+    ("update", "table"),
+    [
+        (incremental.update_visits, "session_summaries"),
+    ],
+)
+def test_changed_sessions_are_summed_up_inside_their_buckets(
+    spark, warehouse, plan, monkeypatch, update, table
+):
+    plans = []
+
+    def recording(rows, spec, *layout):
+        if spec.name == table:
+            plans.append(plan(rows))
+        return table_writer(rows, spec, *layout)
+
+    monkeypatch.setattr(deliveries, "table_writer", recording)
+    for number in range(2):
+        update(warehouse, Delivery(number, events.bronze(spark, [Event(event_id=str(number))])))
+    assert [shuffles(text) for text in plans] == [0, 0]
+
+
 def test_the_day_selector_acts_before_the_deduplication(spark, awkward_data, plan):
     below_first_shuffle = plan(filter_by_date(spark, awkward_data)).rpartition("Exchange")[2]
     assert re.search(rf"Filter .*{inputs.TODAY}", below_first_shuffle)
