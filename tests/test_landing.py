@@ -9,7 +9,7 @@ import pytest
 from clickmill.jobs.land import land_new_batches
 from clickmill.plans import landing_audits
 from clickmill.queries import audits, ingest
-from clickmill.sources import archive, landing
+from clickmill.sources import archive, json_records, landing
 from clickmill.sources.datasets import SCHEMAS
 from tests import awkward, events
 from tests.events import Event
@@ -52,6 +52,21 @@ def test_generation_time_must_be_iso_8601(spark, tmp_path):
     assert_same_rows(raw.select("file_index", "generation_time"), enumerate(parsed.values()))
 
 
+def test_plain_lines_take_a_short_path_to_the_same_rows(spark, tmp_path, monkeypatch):
+    days = ("2024-02-29", "2023-02-29", "2024-13-01", "2024-00-10", "2024-04-31")
+    clocks = ("00:00:00", "23:59:59.999999", "10:00:00.5", "24:00:00", "23:59:60", "10:00:00.")
+    lines = [f'{{"generation_time":"{day}T{clock}Z"}}' for day in days for clock in clocks]
+    values = ("0", "-0", "01", "-", "9" * 19, "null", "nul", '""', '"a\tb"', '"a"b"', '"}"', "1,")
+    lines += [f'{{"user_id":"a", "uri": {value}}}{end}' for value in values for end in ("", "}")]
+    (tmp_path / "part.json").write_text("\n".join(lines))
+    with monkeypatch.context() as patch:
+        patch.setattr(json_records, "ISO_8601", ("'never'",))
+        short = landing.read_events(spark, str(tmp_path))
+    for pattern in ("_PLAIN_OBJECT", "_PLAIN_TIME"):
+        monkeypatch.setattr(json_records, pattern, "(?!)")
+    assert_same_rows(short, landing.read_events(spark, str(tmp_path)))
+
+
 def test_loader_and_audit_agree_on_every_line(spark, tmp_path):
     good = '{"user_id":"a"}'
     valid = [good, f" {good}\t\r", '{"user_id":"a","end_of_line":[1]}']
