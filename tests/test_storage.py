@@ -122,6 +122,28 @@ def test_upserts_write_only_changes_and_keep_earlier_states(spark, warehouse, sc
     assert description(spark, table.name) == ("Each key's score", "gold")
 
 
+def test_a_fold_does_not_rewrite_appended_files_that_are_large_enough(spark, warehouse):
+    table, folders = DeliveryTable(warehouse, SCORES), []
+    for number in range(3):
+        table.append(spark.range(5_000).selectExpr("'k' AS k", "xxhash64(id) AS v"), number)
+        table.fold(file_bytes=100_000)
+        assert table.live_folders()[:-1] == folders
+        folders = table.live_folders()
+    assert len(table.read().inputFiles()) == 3
+    assert spark.table(table.name).count() == 15_000
+
+
+def test_a_first_delivery_in_buckets_is_compact_already(warehouse, scores):
+    table = DeliveryTable(warehouse, replace(SCORES, bucket_by=("k",)))
+    table.append(scores(("a", 1)), 0)
+    table.fold()
+    assert table.superseded_folders() == []
+    table.append(scores(("a", 2)), 1)
+    table.fold()
+    assert len(table.live_folders()) == 1
+    assert_same_rows(table.read(), [("a", 1), ("a", 2)])
+
+
 def test_many_upserts_are_folded_so_that_reading_stays_cheap(spark, warehouse, scores, monkeypatch):
     monkeypatch.setattr(deliveries, "FOLD_AFTER_DELIVERIES", 2)
     table = UpsertTable(warehouse, SCORES)
