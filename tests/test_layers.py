@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.clock import FIRST_SECOND, LAST_SECOND
-from clickmill.plans import audits, dashboard, gold
+from clickmill.plans import audits, dashboard, gold, layers
 from clickmill.plans.layers import to_bronze, to_silver
 from tests import events
 from tests.awkward import TIMES
@@ -196,3 +196,17 @@ def test_reconciliation_notices_a_stale_table(spark, morning_silver):
         audits.reconcile_layers(bronze, morning_silver, stale, daily),
         [(FIRST, 11, 1, 3, 7, 7, 7, True), (SECOND, 1, 0, 0, 1, 0, 1, False)],
     )
+
+
+def test_silver_and_the_rejected_first_copies_are_all_first_copies(spark):
+    # Through the bar, each invalid row is a copy of a valid one. It wins once and loses once.
+    rivals = [
+        Event("a|b", event_id=None),
+        Event("b", event_id="a", file_index=1),
+        Event("c|d", event_id=None, file_index=1),
+        Event("d", event_id="c"),
+    ]
+    for feed in (MORNING * 2, MORNING + rivals):
+        bronze = events.bronze(spark, feed)
+        found = to_silver(bronze).union(layers.rejected_first_copies(bronze))
+        assert_same_rows(found, layers.deduplicate(layers.as_events(bronze)).select(*found.columns))
