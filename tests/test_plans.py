@@ -115,6 +115,7 @@ def test_an_update_neither_shuffles_nor_sorts_nor_hashes_the_history(
 @pytest.mark.parametrize(
     ("update", "table"),
     [
+        (incremental.update_sessions, "gold_user_sessions"),
         (incremental.update_visits, "session_summaries"),
     ],
 )
