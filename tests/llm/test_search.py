@@ -98,6 +98,22 @@ def test_a_search_unpacks_only_the_lists_that_its_queries_need(spark):
     assert peak < 8 * 800_000
 
 
+def test_queries_without_a_hit_keep_no_scores_in_memory(spark):
+    parts = build_index(corpus(spark, enumerate(zipf_texts(3, 4_000, 80)))).parts.toArrow()
+    bm25, count = Bm25(4_000, 160_000, 1.2, 0.75), 2_000
+    shard = Shard(parts, bm25)
+    terms = np.argsort(-shard.frequencies)[[0, 1, 2, 150, 300]]
+    weights, floors = bm25.weights(shard.frequencies[terms]), np.full(count, 1_000.0)
+    tracemalloc.start()
+    try:
+        answers = list(shard.tops(terms, weights, [np.arange(5)] * count, floors, 10))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [len(found) for found, _ in answers] == [0] * count
+    assert held < 1_000 * count
+
+
 def test_either_side_may_be_empty(spark):
     assert tuples(search(build_index(corpus(spark, [(1, "a")])), frame(spark, QUERIES, []))) == []
     for docs in ([], [(1, None)]):
