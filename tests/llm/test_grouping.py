@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm import grouping
@@ -37,6 +38,26 @@ def test_no_link_is_lost_where_pivots_link_to_nothing(spark):
     assert sorted(tuples(groups)) == expected
 
 
+@pytest.mark.parametrize("strangers", [10, 6_000])
+def test_copies_that_resemble_no_pivot_are_not_all_paired(spark, strangers):
+    copies, compared = range(strangers, strangers + 600), []
+    # Two of the strangers are alike, and hardly any sample holds that one pair.
+    items = {n: n for n in range(strangers)} | {9: 8} | dict.fromkeys(copies, -1)
+    members = frame(
+        spark,
+        "bucket long, id long, anchor boolean, rank long, item long",
+        [(0, n, True, n, item) for n, item in items.items()],
+    )
+
+    def verify(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    groups = connect(members, lambda a, b: a == b, verify, store)
+    assert sorted(tuples(groups)) == [(8, 8), (9, 8), *((n, strangers) for n in copies)]
+    assert sum(compared) < 15 * len(copies)
+
+
 def test_items_that_share_many_buckets_meet_only_once(spark):
     members = frame(
         spark,
